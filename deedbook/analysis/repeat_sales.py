@@ -54,7 +54,7 @@ def repeat_sale_uplift(sales: DataFrame) -> DataFrame:
     group = [*district, "measure"]
     counts = count_values(homes.unpivot(district, measures, "measure", "value"), group, "value")
     return (
-        medians(counts, group, "value", relative_bands)
+        medians(counts, group, "value", bands=relative_bands)
         .groupBy(*district)
         .agg(
             F.max("size").alias("home_count"),

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.dates import month_number, month_start, months_apart, year_month
 from deedbook.functions.figures import correlation, growth_pct
-from deedbook.operators.prices import district_and_national_medians, median_price, tier_and_national_medians
+from deedbook.operators.prices import (
+    district_and_national_medians,
+    median_price,
+    regrouped_median_price,
+    tier_and_national_medians,
+)
 from deedbook.operators.quantiles import count_values
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
 
@@ -35,27 +40,25 @@ def rolling_median(sales: DataFrame, months: int = 12) -> DataFrame:
 
     A month's counts per price, not its sales, are handed on to the later months whose window includes it.
     """
-    counts = count_values(with_month(sales), _DISTRICT_MONTH, "price")
-    handed_on = counts.withColumn("ahead", F.explode(F.lit(list(range(months))))).withColumn(
-        "month", F.add_months("month", F.col("ahead"))
-    )
-    medians = median_price(handed_on, _DISTRICT_MONTH, F.col("weight"))
 
-    trailing = Window.partitionBy("postcode_district").orderBy(month_number("month")).rangeBetween(1 - months, 0)
+    def hand_on(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("month", F.explode(F.sequence("month", F.col("month") + (months - 1))))
+
+    numbered = sales.withColumn("month", month_number("transfer_date"))
+    counts = count_values(numbered, _DISTRICT_MONTH, "price")
+    medians = regrouped_median_price(counts, _DISTRICT_MONTH, hand_on)
+
+    trailing = Window.partitionBy("postcode_district").orderBy("month").rangeBetween(1 - months, 0)
     activity = (
-        counts.groupBy(*_DISTRICT_MONTH)
-        .agg(F.sum("weight").alias("sales"))
-        .select(
-            *_DISTRICT_MONTH,
-            F.sum("sales").over(trailing).alias("rolling_sale_count"),
-            F.count("*").over(trailing).cast("int").alias("active_months"),
-        )
+        numbered.groupBy(*_DISTRICT_MONTH)
+        .agg(F.min("transfer_date").alias("first_sale"))
+        .withColumn("active_months", F.count("*").over(trailing).cast("int"))
     )
     return medians.join(activity, _DISTRICT_MONTH).select(
         "postcode_district",
-        year_month("month").alias("year_month"),
+        year_month("first_sale").alias("year_month"),
         F.col("median_price").alias("rolling_median_price"),
-        "rolling_sale_count",
+        F.col("sale_count").alias("rolling_sale_count"),
         "active_months",
     )
 

@@ -22,24 +22,26 @@ _STREET_TYPES = {
 }
 
 
-def plain_words(text: Column | str) -> Column:
+def plain_words(text: Column) -> Column:
     """Capitals and digits in words one space apart, without apostrophes or other punctuation; '' for null."""
-    unquoted = F.translate(F.upper(text), "'’", "")
-    return F.coalesce(F.trim(F.regexp_replace(unquoted, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
+    is_plain = text.rlike(r"\A[A-Z0-9 ]*\z") & ~text.contains("  ")
+    rewritten = F.regexp_replace(F.regexp_replace(F.upper(text), "['’]", ""), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.coalesce(F.trim(F.when(is_plain, text).otherwise(rewritten)), F.lit(""))
 
 
-def standard_house(paon: Column | str) -> Column:
-    """A house number or name, without a leading 'No.' before a number."""
-    return F.regexp_replace(plain_words(paon), r"^(?:NO|NUMBER) ?(?=[0-9])", "")
+def standard_house(words: Column) -> Column:
+    """The ``plain_words`` of a house without a leading 'No.' before its number."""
+    return F.when(words.startswith("N"), F.regexp_replace(words, "^(?:NO|NUMBER) ?(?=[0-9])", "")).otherwise(words)
 
 
-def standard_flat(saon: Column | str) -> Column:
-    """A flat, whether it is written as a flat, an apartment or an abbreviation of either."""
-    return F.regexp_replace(plain_words(saon), r"^(?:FLAT|FLT|APARTMENT|APT)(?: NO)?(?: |(?=[0-9]))", "FLAT ")
+def standard_flat(words: Column) -> Column:
+    """The ``plain_words`` of a flat, whether it is called a flat, an apartment or an abbreviation of either."""
+    return F.regexp_replace(words, "^(?:FLAT|FLT|APARTMENT|APT)(?: NO)?(?: |(?=[0-9]))", "FLAT ")
 
 
-def standard_street(words: Column | str) -> Column:
+def standard_street(words: Column) -> Column:
     """The ``plain_words`` of a street with its type spelt out. Only the last word is: a leading 'ST' is a saint."""
-    abbreviation = F.regexp_extract(words, f" ({'|'.join(_STREET_TYPES)})$", 1)
-    in_full = F.try_element_at(F.map_from_arrays(F.lit([*_STREET_TYPES]), F.lit([*_STREET_TYPES.values()])), abbreviation)
-    return F.coalesce(F.concat(F.regexp_replace(words, "[^ ]+$", ""), in_full), words)
+    last_word = F.substring_index(words, " ", -1)
+    street_types = F.map_from_arrays(F.lit([*_STREET_TYPES]), F.lit([*_STREET_TYPES.values()]))
+    name = F.left(words, F.length(words) - F.length(last_word))
+    return F.coalesce(F.concat(name, F.try_element_at(street_types, last_word)), words)

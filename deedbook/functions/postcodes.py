@@ -28,8 +28,12 @@ def compact_postcode(postcode: Column | str) -> Column:
     return F.upper(F.regexp_replace(postcode, "[^A-Za-z0-9]", ""))
 
 
-def repair_postcode(postcode: Column | str) -> Column:
-    """The standard spelling of a postcode with stray or missing separators, or null if it has none."""
-    compact = compact_postcode(postcode)
-    halves = rf"\A({_OUTWARD_CODE})({_INWARD_CODE})\z"
-    return F.when(compact.rlike(halves), F.regexp_replace(compact, halves, "$1 $2"))
+def is_well_spaced(postcode: Column | str) -> Column:
+    """Whether the text is a postcode with spaces between its halves, whatever its case and outer spaces."""
+    return F.rlike(postcode, F.lit(rf"(?i)\A *{_OUTWARD_CODE} +{_INWARD_CODE} *\z"))
+
+
+def spaced_postcode(compact: Column) -> Column:
+    """The standard spelling of a ``compact_postcode``, or null if it is not a valid one."""
+    is_valid = compact.rlike(rf"\A{_OUTWARD_CODE}{_INWARD_CODE}\z")
+    return F.when(is_valid, F.overlay(compact, F.lit(" "), F.length(compact) - 2, 0))

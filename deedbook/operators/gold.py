@@ -1,8 +1,5 @@
 """The four gold tables, from enriched sales."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from deedbook.operators.enrichment import keep_community, keep_periods, keep_tie
 from deedbook.operators.prices import median_price, side_by_side, tier_and_national_medians
 from deedbook.operators.quantiles import count_values
 from deedbook.periods import BASELINE, BNO_ONLY
+from deedbook.sources.scratch import written
 
 _PERIOD_GROUP = ("postcode_district", "county", "period", "hk_concentration", "is_hk_community")
 _MONTHLY_GROUP = (*_PERIOD_GROUP, "month")
@@ -69,21 +67,18 @@ def join_periods(period_table: DataFrame, before: str = BASELINE, after: str = B
     )
 
 
-@contextmanager
-def gold_tables(sales: DataFrame) -> Iterator[dict[str, DataFrame]]:
-    """All four tables by name from one pass over the sales; their shared counts are cached inside the block."""
-    tallies = count_values(_as_tallies(sales), _MONTHLY_GROUP, "price", totals={"with_id": F.col("with_id")}).persist()
-    period_table = _period_table(tallies).persist()
-    try:
-        yield {
-            schemas.PERIOD_TABLE: period_table,
-            schemas.MONTHLY_TABLE: _monthly_table(tallies),
-            schemas.UPLIFT_TABLE: join_periods(period_table),
-            schemas.COMPARISON_TABLE: _comparison_table(tallies),
-        }
-    finally:
-        period_table.unpersist()
-        tallies.unpersist()
+def tables_from_one_pass(sales: DataFrame, workspace: str) -> dict[str, DataFrame]:
+    """The period, monthly and comparison tables by name; the uplift table follows from the first.
+
+    The sales are tallied by price at the finest grain and stored in the workspace, and all three roll up from there.
+    """
+    finest = count_values(_as_tallies(sales), _MONTHLY_GROUP, "price", totals={"with_id": "with_id"})
+    tallies = written(finest, workspace)
+    return {
+        schemas.PERIOD_TABLE: _period_table(tallies),
+        schemas.MONTHLY_TABLE: _monthly_table(tallies),
+        schemas.COMPARISON_TABLE: _comparison_table(tallies),
+    }
 
 
 def _as_tallies(sales: DataFrame) -> DataFrame:
@@ -94,19 +89,18 @@ def _as_tallies(sales: DataFrame) -> DataFrame:
 
 
 def _period_table(tallies: DataFrame) -> DataFrame:
-    weight = F.col("weight")
-    stats = median_price(tallies, _PERIOD_GROUP, weight, txn_volume=F.col("with_id"), value=F.col("price") * weight)
+    stats = median_price(tallies, _PERIOD_GROUP, "weight", txn_volume="with_id", value=F.expr("price * weight"))
     avg_price = F.round(F.col("value") / F.col("sale_count"), 2)
     return stats.withColumn("avg_price", avg_price).select(*schemas.GOLD[schemas.PERIOD_TABLE].names)
 
 
 def _monthly_table(tallies: DataFrame) -> DataFrame:
-    stats = median_price(tallies, _MONTHLY_GROUP, F.col("weight"), txn_count=F.col("with_id"))
+    stats = median_price(tallies, _MONTHLY_GROUP, "weight", txn_count="with_id")
     return stats.withColumn("year_month", year_month("month")).select(*schemas.GOLD[schemas.MONTHLY_TABLE].names)
 
 
 def _comparison_table(tallies: DataFrame) -> DataFrame:
-    return keep_tiers(tier_and_national_medians(tallies, "period", F.col("weight"))).select(
+    return keep_tiers(tier_and_national_medians(tallies, "period", "weight")).select(
         "period",
         "hk_concentration",
         F.col("median_price").alias("hk_median_price"),

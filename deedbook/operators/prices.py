@@ -8,46 +8,46 @@ from pyspark.sql import functions as F
 from deedbook.functions.figures import growth_pct, value_where
 from deedbook.operators.enrichment import keep_periods
 from deedbook.operators.joins import join_lookup
-from deedbook.operators.quantiles import count_values, medians
+from deedbook.operators.quantiles import Regrouping, count_values, medians
 from deedbook.periods import BASELINE, BNO_ONLY
 from deedbook.sources.scratch import checkpointed
 
 # The column prefix of each period in a before-and-after comparison.
 SPANS = {"baseline": BASELINE, "bno": BNO_ONLY}
 
+_PRICE_NAMES = {"median": "median_price", "size": "sale_count"}
 
-def median_price(sales: DataFrame, keys: Sequence[str], weight: Column | None = None, **totals: Column) -> DataFrame:
+
+def median_price(
+    sales: DataFrame, keys: Sequence[str], weight: Column | str | None = None, **totals: Column | str
+) -> DataFrame:
     """Per group: the exact ``median_price``, the ``sale_count`` and the sum of each named expression.
 
     With ``weight``, a row stands for that many sales at its price.
     """
-    return median_of_counts(count_values(sales, keys, "price", weight, totals), keys)
+    counts = count_values(sales, keys, "price", weight, totals)
+    return medians(counts, keys, "price", totals=list(totals)).withColumnsRenamed(_PRICE_NAMES)
 
 
-def median_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``median_price`` for sales that ``count_values`` has already counted by group and price."""
-    return medians(counts, keys, "price").withColumnsRenamed({"median": "median_price", "size": "sale_count"})
+def regrouped_median_price(counts: DataFrame, keys: Sequence[str], regroup: Regrouping) -> DataFrame:
+    """``median_price`` of groups that ``regroup`` assembles from sales already counted by price."""
+    return medians(counts, keys, "price", regroup=regroup).withColumnsRenamed(_PRICE_NAMES)
 
 
 def median_price_by_level(
-    sales: DataFrame, levels: Mapping[str, Sequence[str]], weight: Column | None = None, **totals: Column
+    sales: DataFrame, levels: Mapping[str, Sequence[str]], weight: Column | str | None = None, **totals: Column | str
 ) -> DataFrame:
-    """``median_price`` for several groupings from one pass over the sales.
-
-    ``level`` names a row's grouping, and keys outside it are null. Medians cannot be rolled up, but the
-    counts per price behind them can.
-    """
+    """``median_price`` for several groupings from one pass. ``level`` names a row's; keys outside it are null."""
     keys = list(dict.fromkeys(key for grouping in levels.values() for key in grouping))
-    finest = count_values(sales, keys, "price", weight, totals)
-    groups = [
-        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(key in kept), F.col(key)).alias(key) for key in keys))
-        for level, kept in levels.items()
-    ]
-    at_every_level = finest.select(F.inline(F.array(*groups)), "price", "weight", *totals)
-    return median_price(at_every_level, ["level", *keys], F.col("weight"), **{name: F.col(name) for name in totals})
+    keys_in_use = {
+        key: F.when(F.col("level").isin([level for level, grouping in levels.items() if key in grouping]), F.col(key))
+        for key in keys
+    }
+    at_every_level = sales.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(keys_in_use)
+    return median_price(at_every_level, ["level", *keys], weight, **totals)
 
 
-def tier_and_national_medians(sales: DataFrame, within: str, weight: Column | None = None) -> DataFrame:
+def tier_and_national_medians(sales: DataFrame, within: str, weight: Column | str | None = None) -> DataFrame:
     """``median_price`` per tier and value of ``within``, beside ``national_median_price`` and its sale count."""
     both = median_price_by_level(sales, {"tier": [within, "hk_concentration"], "nation": [within]}, weight)
     is_nation = F.col("level") == "nation"

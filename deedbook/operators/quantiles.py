@@ -1,10 +1,10 @@
 """Exact ranks, medians and quantiles for groups of any size.
 
 Spark's own exact percentile holds all distinct values of a group in the memory of one task. Here a group
-is first reduced to a count per value, which combines map-side, and its values are cut into bands. The
-band totals show which bands hold the wanted ranks, and only those are ranked value by value. One task
-therefore sees either one row per band of a group or the values of one band: for 32-bit prices that is
-at most 65,536 rows, however many sales the group has.
+is first reduced to a count per value, which combines map-side, and ranks are running sums of the counts.
+Unless the whole input is known to be small, the values are also cut into bands: the band totals show which
+bands hold the wanted ranks, and only those are ranked value by value. One task then sees either one row per
+band of a group or the values of one band. For 32-bit prices that is at most 65,536 rows, whatever the skew.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook import limits
+from deedbook.operators.joins import join_lookup
+from deedbook.sources.files import reads_at_most
+from deedbook.sources.scratch import checkpointed
+
 Banding = Callable[[Column], Column]
+Regrouping = Callable[[DataFrame], DataFrame]
 
 
 def linear_bands(value: Column) -> Column:
@@ -30,12 +36,12 @@ def count_values(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    weight: Column | None = None,
-    totals: Mapping[str, Column] | None = None,
+    weight: Column | str | None = None,
+    totals: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
     """One row per group and value, with the number of rows (or their summed weight) as ``weight``.
 
-    ``totals`` names further whole-number expressions to add up alongside.
+    ``totals`` names further expressions to add up alongside.
     """
     sums = {"weight": F.lit(1) if weight is None else weight, **(totals or {})}
     return rows.groupBy(*keys, value).agg(*(F.sum(term).alias(name) for name, term in sums.items()))
@@ -45,62 +51,59 @@ def rank_values(
     counts: DataFrame,
     keys: Sequence[str],
     value: str,
-    wanted: Column | None = None,
+    wanted: Column | str = "true",
+    *,
+    totals: Sequence[str] = (),
     bands: Banding = linear_bands,
+    regroup: Regrouping | None = None,
 ) -> DataFrame:
     """Place each non-null value of ``count_values`` within its group.
 
     ``below`` is the weight of the smaller values, ``upto`` includes the value's own and ``size`` is the
-    whole group's; any totals become those of the whole group. ``wanted`` is a condition on those three
-    columns that says whether the ranks after ``below`` through ``upto`` include one of interest. It is
-    applied to whole bands first and then to the values of the bands that pass.
-    """
-    totals = _total_columns(counts, keys, value)
-    wanted = F.lit(True) if wanted is None else wanted
-
-    # Both readers of this shuffle use the same non-null columns, so Spark computes it only once.
-    banded = counts.select(
-        F.struct(F.lit(0), *keys).alias("group"),
-        F.coalesce(bands(F.col(value)), F.lit(0)).alias("band"),
-        value,
-        F.array("weight", *totals).alias("sums"),
-    ).repartition("group", "band")
-
-    band_sums = banded.groupBy("group", "band").agg(
-        F.min(value).alias("lowest"),
-        *(F.sum(F.col("sums")[place]).alias(name) for place, name in enumerate(["weight", *totals])),
-    )
-    bands_in_order = Window.partitionBy("group").orderBy("lowest")
-    whole_group = bands_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted_bands = (
-        band_sums.select(
-            "group",
-            "band",
-            "weight",
-            F.sum("weight").over(bands_in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-            F.sum("weight").over(whole_group).alias("size"),
-            *(F.sum(name).over(whole_group).alias(name) for name in totals),
-        )
-        .withColumn("below", F.expr("upto - weight"))
-        .where(wanted)
-        .select("group", "band", F.col("below").alias("below_band"), "size", *totals)
-    )
+    whole group's; the ``totals`` become those of the whole group. ``wanted`` is a condition on the first three
+    that says whether the ranks after ``below`` through ``upto`` include one of interest.
 
-    values_so_far = Window.partitionBy("group", "band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ``regroup`` hands counts on to the groups that they belong to, such as overlapping windows. It is given
+    band totals first, so that of the many copies it makes only those in a wanted band are ever shuffled.
+    """
+    if keys and regroup is None and reads_at_most(counts, limits.UNBANDED_BYTES.of(counts.sparkSession)):
+        return _running_sums(counts, keys, value, totals).where(wanted)
+
+    regroup = regroup or (lambda unchanged: unchanged)
+    banded = checkpointed(counts).withColumn("band", bands(F.col(value)))
+    sums = {name: name for name in totals}
+    own_band_totals = count_values(banded, counts.drop(value, "weight", *totals).columns, "band", "weight", sums)
+    band_totals = count_values(regroup(own_band_totals), keys, "band", "weight", sums)
+    wanted_bands = _running_sums(band_totals, keys, "band", totals).where(wanted)
+
+    band = [*keys, "band"]
+    about_group = ["below_band", "size", *totals]
+    lookup = wanted_bands.withColumnRenamed("below", "below_band").select(*band, *about_group)
+    candidates = join_lookup(regroup(banded).drop(*totals), lookup, band)
+    so_far = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.join(wanted_bands, ["group", "band"])
-        .withColumn("upto", F.col("below_band") + F.sum(F.expr("sums[0]")).over(values_so_far))
-        .select(*(f"group.{key}" for key in keys), value, F.expr("upto - sums[0] AS below"), "upto", "size", *totals)
+        count_values(candidates, [*band, *about_group], value, "weight")
+        .withColumn("upto", F.col("below_band") + F.sum("weight").over(so_far))
+        .select(*keys, value, F.expr("upto - weight AS below"), "upto", "size", *totals)
         .where(wanted)
     )
 
 
-def medians(counts: DataFrame, keys: Sequence[str], value: str, bands: Banding = linear_bands) -> DataFrame:
-    """Per group of ``count_values``: its exact ``median`` (the middle pair averaged), ``size`` and totals."""
-    middle = rank_values(counts, keys, value, F.expr("2 * below <= size AND size <= 2 * upto"), bands)
+def medians(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    totals: Sequence[str] = (),
+    bands: Banding = linear_bands,
+    regroup: Regrouping | None = None,
+) -> DataFrame:
+    """Per group of ``rank_values`` with any weight: its ``median`` (the middle pair averaged), ``size`` and totals."""
+    in_the_middle = "below < upto AND 2 * below <= size AND size <= 2 * upto"
+    middle = rank_values(counts, keys, value, in_the_middle, totals=totals, bands=bands, regroup=regroup)
     return middle.groupBy(*keys).agg(
         ((F.min(value).cast("double") + F.max(value)) / 2).alias("median"),
-        *(F.max(name).alias(name) for name in ["size", *_total_columns(counts, keys, value)]),
+        *(F.max(name).alias(name) for name in ["size", *totals]),
     )
 
 
@@ -119,5 +122,12 @@ def quantiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Seq
     return ranked.select(*keys, F.explode(reached).alias("fraction"), value)
 
 
-def _total_columns(counts: DataFrame, keys: Sequence[str], value: str) -> list[str]:
-    return [name for name in counts.columns if name not in (*keys, value, "weight")]
+def _running_sums(counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "upto": F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "size": F.sum("weight").over(whole_group),
+        **{name: F.sum(name).over(whole_group) for name in totals},
+    }
+    return counts.withColumns(sums).select(*keys, value, F.expr("upto - weight AS below"), *sums)

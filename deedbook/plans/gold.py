@@ -1,7 +1,7 @@
 """Building, refreshing, checking and exporting the stored gold tables."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from deedbook.operators.enrichment import enrich, label_period
 from deedbook.operators.joins import join_lookup
 from deedbook.operators.records import ID, union_parts
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
+from deedbook.plans.concurrency import for_each_name
 from deedbook.plans.register import Register, RegisterChange
 from deedbook.sources import scratch
 from deedbook.sources.areas import read_areas
@@ -48,10 +49,19 @@ _GROUPED_TABLES = {
 }
 
 
-def build_gold(sales: DataFrame, folder: str, names: Iterable[str] = tuple(schemas.GOLD)) -> dict[str, int]:
-    """Replace the named gold tables, by default all four, from enriched sales. Returns the rows in each."""
-    with gold.gold_tables(sales) as tables:
-        rows_written = {name: write_gold(tables[name], folder, name) for name in names}
+def build_gold(sales: DataFrame, folder: str, names: Collection[str] = tuple(schemas.GOLD)) -> dict[str, int]:
+    """Replace the named gold tables, by default all four, from enriched sales. Returns the rows in each.
+
+    The uplift table is derived from the stored period table, so asking for it replaces that one too.
+    """
+    spark = sales.sparkSession
+    from_sales = {schemas.PERIOD_TABLE if name == schemas.UPLIFT_TABLE else name for name in names}
+    with scratch.temporary_workspace(spark) as workspace:
+        tables = gold.tables_from_one_pass(sales, workspace)
+        rows_written = for_each_name(spark, sorted(from_sales), lambda name: write_gold(tables[name], folder, name))
+    if schemas.UPLIFT_TABLE in names:
+        uplift = gold.join_periods(read_gold(spark, folder, schemas.PERIOD_TABLE))
+        rows_written[schemas.UPLIFT_TABLE] = write_gold(uplift, folder, schemas.UPLIFT_TABLE)
     log.info("wrote %s to %s", rows_written, folder)
     return rows_written
 
@@ -67,9 +77,11 @@ def silver_to_gold(spark: SparkSession, silver: str, config: str, folder: str) -
 
 def export_gold(spark: SparkSession, folder: str, destination: str) -> dict[str, str]:
     """Export every stored gold table as CSV and return the path of each export."""
-    return {
-        name: export_csv(read_gold(spark, folder, name), destination, title) for name, title in EXPORT_TITLES.items()
-    }
+
+    def export(name: str) -> str:
+        return export_csv(read_gold(spark, folder, name), destination, EXPORT_TITLES[name])
+
+    return for_each_name(spark, EXPORT_TITLES, export)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,12 +147,14 @@ class LiveGoldTable:
     def follow(self, change: RegisterChange) -> None:
         """Replace the groups that a change is about to touch; those left without sales disappear."""
         _, keys = _GROUPED_TABLES[self.name]
-        moves = union_parts([change.removed.withColumn("move", F.lit(-1)), change.added.withColumn("move", F.lit(1))])
+        current = self.register.read()
+        leaving, arriving = change.removed_from(current), change.added
+        moves = leaving.withColumn("move", F.lit(-1)).unionByName(arriving.withColumn("move", F.lit(1)))
         net_moves = self._sales(moves).groupBy(*keys, ID, "price").agg(F.sum("move").alias("move"))
         touched = scratch.checkpointed(net_moves.where(F.col("move") != 0).select(*keys).distinct())
         if touched.isEmpty():
             return
-        their_sales = join_lookup(self._sales(change.applied_to(self.register.read())), touched, keys, "left_semi")
+        their_sales = join_lookup(self._sales(change.applied_to(current)), touched, keys, "left_semi")
         untouched = join_lookup(self.table.read(), touched, keys, "left_anti")
         with scratch.temporary_workspace(self.table.spark) as workspace:
             self.table.replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace))

@@ -33,13 +33,20 @@ def only_batches(updates: DataFrame, labels: Collection[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class RegisterChange:
-    """What a delivery does to the register: the stored records that lose their place, and those that gain one."""
+    """The records of a delivery that win their place in the register, deletions included."""
 
-    removed: DataFrame
     added: DataFrame
 
+    def removed_from(self, stored: DataFrame) -> DataFrame:
+        """The stored records that lose their place."""
+        return join_lookup(stored, self._ids(), [ID], "left_semi")
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
-        return join_lookup(stored, self.removed.select(ID), [ID], "left_anti").unionByName(self.added)
+        """The stored records as they will be after the change."""
+        return join_lookup(stored, self._ids(), [ID], "left_anti").unionByName(self.added)
+
+    def _ids(self) -> DataFrame:
+        return self.added.select(ID).dropna()
 
 
 class Register:
@@ -86,31 +93,35 @@ class Register:
             return
         with scratch.temporary_workspace(self.table.spark) as workspace:
             stored = self.table.read()
-            upsets = scratch.written(self._upsets(stored, updates), workspace)
-            change = RegisterChange(
-                removed=upsets.where(F.col("holder").isNotNull()).select(ID, "holder.*"),
-                added=upsets.select(ID, "winner.*"),
-            )
+            change = RegisterChange(scratch.written(self._winners(stored, updates), workspace))
             if before_commit is not None:
                 before_commit(change)
-            sections = self.table.partitions_of(_with_section(change.removed.unionByName(change.added)))
+            sections = self.table.partitions_of(change.removed_from(stored).unionByName(_with_section(change.added)))
             rewritten = change.applied_to(stored.where(F.col("section").isin(sections)).drop("section"))
             self.table.commit(_with_section(rewritten), sections, labels)
         log.info("merged %s into the sections %s of %s", sorted(labels), sections, self.table.path)
 
-    def _upsets(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The arriving records that win a place, as ``winner``, with the stored ``holder`` that loses it, if any."""
-        challengers = records.contenders(updates, self.statuses)
-        holders = join_lookup(stored, challengers.select(ID).distinct(), [ID], "left_semi")
+    def _winners(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The arriving records that beat both each other and what is stored.
+
+        Stored records of earlier batches lose without a contest. The only rivals are those of the same or a later
+        batch, which a pushed-down filter finds; when batches come whole and in order there are none.
+        """
+        earliest = updates.agg(F.min("batch_date")).first()[0]
+        rivals = records.contenders(stored.where(F.col("batch_date") >= F.lit(earliest)), self.statuses)
         record = records.precedence()
-        entrants = [holders.select(ID, record.alias("holder")), challengers.select(ID, record.alias("winner"))]
-        contests = (
+        entrants = [
+            rivals.select(ID, record.alias("rival")),
+            records.contenders(updates, self.statuses).select(ID, record.alias("arrival")),
+        ]
+        return (
             records.union_parts(entrants)
             .groupBy(ID)
-            .agg(F.max("holder").alias("holder"), F.max("winner").alias("winner"))
-            .where(F.col("holder").isNull() | (F.col("winner") > F.col("holder")))
+            .agg(F.max("rival").alias("rival"), F.max("arrival").alias("arrival"))
+            .where(F.col("rival").isNull() | (F.col("arrival") > F.col("rival")))
+            .select(ID, "arrival.*")
+            .unionByName(records.anonymous_additions(updates).select(*schemas.BATCH_RECORD.names))
         )
-        return records.union_parts([contests, records.anonymous_additions(updates).select(ID, record.alias("winner"))])
 
 
 def _with_section(rows: DataFrame) -> DataFrame:

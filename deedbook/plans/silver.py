@@ -85,10 +85,12 @@ def upsert_silver(
 def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str], calendar: PolicyCalendar) -> None:
     """Every id that the batches decide leaves the table, and comes back if its winner is a valid addition."""
     stored = table.read()
-    decided_ids = records.contenders(updates).select(records.ID).distinct()
-    arriving = select_silver(clean_sales(records.deciding_records(updates), calendar))
-    leaving = join_lookup(stored, decided_ids, [records.ID], "left_semi")
-    years = table.partitions_of(arriving.unionByName(leaving))
-    staying = join_lookup(stored.where(F.col("year").isin(years)), decided_ids, [records.ID], "left_anti")
-    table.commit(staying.unionByName(arriving), years, labels)
+    with scratch.temporary_workspace(table.spark) as workspace:
+        deciding = scratch.written(records.deciding_records(updates), workspace)
+        decided_ids = deciding.select(records.ID).dropna()
+        arriving = select_silver(clean_sales(deciding, calendar))
+        leaving = join_lookup(stored, decided_ids, [records.ID], "left_semi")
+        years = table.partitions_of(arriving.unionByName(leaving))
+        staying = join_lookup(stored.where(F.col("year").isin(years)), decided_ids, [records.ID], "left_anti")
+        table.commit(staying.unionByName(arriving), years, labels)
     log.info("applied the batches %s to the years %s of %s", sorted(labels), years, table.path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import plain_words, standard_flat, standard_house, standard_street
-from deedbook.functions.postcodes import compact_postcode, repair_postcode
+from deedbook.functions.postcodes import compact_postcode, spaced_postcode
 from deedbook.operators.joins import join_lookup
 from deedbook.sources.scratch import checkpointed
 
@@ -52,16 +52,21 @@ def resolve_addresses(records: DataFrame, min_houses: int = 2) -> DataFrame:
 
 
 def _standard_spellings(records: DataFrame) -> DataFrame:
-    standard = {
-        "code": F.coalesce(compact_postcode("postcode"), F.lit("")),
-        "valid_postcode": repair_postcode("postcode"),
-        "town": plain_words("town_city"),
-        "road": plain_words("street"),
-        "house": standard_house("paon"),
-        "flat": standard_flat("saon"),
-    }
-    spellings = records.groupBy(*WRITTEN).agg(F.count("*").alias("record_count"))
-    return spellings.withColumns(standard).withColumn("road", standard_street("road"))
+    lines = {"town": "town_city", "road": "street", "house": "paon", "flat": "saon"}
+    return (
+        records.groupBy(*WRITTEN)
+        .agg(F.count("*").alias("record_count"))
+        .withColumn("code", F.coalesce(compact_postcode("postcode"), F.lit("")))
+        .withColumns({name: plain_words(F.col(written)) for name, written in lines.items()})
+        .withColumns(
+            {
+                "valid_postcode": spaced_postcode(F.col("code")),
+                "road": standard_street(F.col("road")),
+                "house": standard_house(F.col("house")),
+                "flat": standard_flat(F.col("flat")),
+            }
+        )
+    )
 
 
 def _names_a_door() -> Column:
@@ -88,9 +93,8 @@ def _postcode_corrections(spellings: DataFrame, min_houses: int) -> DataFrame:
     trusted = join_lookup(at_doubtful_doors, trusted_codes, on_street, "left_semi")
 
     code = F.col("code")
-    beginnings = F.transform(F.sequence(F.lit(0), F.length(code)), lambda length: F.concat(F.left(code, length), F.lit("*")))
     offers = (
-        trusted.withColumn("pattern", F.explode(F.concat(_slips(code), beginnings)))
+        trusted.withColumn("pattern", F.explode(F.concat(_slips(code), _beginnings(code))))
         .groupBy(*_DOOR, "pattern")
         .agg(F.min("valid_postcode").alias("least"), F.max("valid_postcode").alias("greatest"))
     )
@@ -106,6 +110,11 @@ def _postcode_corrections(spellings: DataFrame, min_houses: int) -> DataFrame:
     )
 
 
+def _beginnings(code: Column) -> Column:
+    """Patterns for the code cut short at every length, down to nothing."""
+    return F.transform(F.sequence(F.lit(0), F.length(code)), lambda length: F.concat(F.left(code, length), F.lit("*")))
+
+
 def _slips(code: Column) -> Column:
     """Patterns that two codes share if one wrong, missing or extra character, or one swap, sets them apart."""
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import schemas
-from deedbook.functions.postcodes import normalize_postcode, postcode_district, repair_postcode
+from deedbook.functions.postcodes import (
+    compact_postcode,
+    is_well_spaced,
+    normalize_postcode,
+    postcode_district,
+    spaced_postcode,
+)
 from deedbook.operators.cleaning import RULES, first_failed_rule
 from deedbook.operators.homes import HOME, identify_homes
 from deedbook.operators.outliers import CAP_QUANTILE
@@ -91,9 +97,9 @@ def duplicate_registrations(sales: DataFrame) -> DataFrame:
 
 def misleading_postcodes(records: DataFrame) -> DataFrame:
     """The spellings that put records in a wrong district, each with its repair where one can be derived."""
-    spellings = records.where(F.col("postcode").isNotNull()).groupBy("postcode").count()
+    spellings = records.where(~is_well_spaced("postcode")).groupBy("postcode").count()
     return (
-        spellings.withColumn("repaired_postcode", repair_postcode("postcode"))
+        spellings.withColumn("repaired_postcode", spaced_postcode(compact_postcode("postcode")))
         .select(
             "postcode",
             postcode_district(normalize_postcode("postcode")).alias("postcode_district"),

@@ -76,6 +76,12 @@ AREA = struct_of(
 
 AREA_DOCUMENT = struct_of(version=STRING, description=STRING, areas=T.ArrayType(AREA))
 
+LANDED_LINE = struct_of(line_id=LONG, file_path=STRING, line_text=STRING)
+
+TEXT_FILE = struct_of(file_name=STRING, body=STRING)
+
+STUDY_WINDOW = struct_of(window_name=STRING, kind=STRING, start_date=DATE, end_date=DATE)
+
 PERIOD_TABLE = "price_by_postcode_period"
 MONTHLY_TABLE = "price_monthly_timeseries"
 UPLIFT_TABLE = "uplift_summary"

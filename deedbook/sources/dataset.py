@@ -7,12 +7,6 @@ from pyspark.sql.types import StructType
 
 from deedbook import schemas
 
-_LANDED_LINE = schemas.struct_of(line_id=schemas.LONG, file_path=schemas.STRING, line_text=schemas.STRING)
-_DOCUMENT = schemas.struct_of(file_name=schemas.STRING, body=schemas.STRING)
-_WINDOW = schemas.struct_of(
-    window_name=schemas.STRING, kind=schemas.STRING, start_date=schemas.DATE, end_date=schemas.DATE
-)
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -35,7 +29,7 @@ class Dataset:
 
     def landed_lines(self) -> DataFrame:
         """``landed_lines``: the archive of a landing folder, one row per line of each CSV file."""
-        return self._read("landed_lines", _LANDED_LINE)
+        return self._read("landed_lines", schemas.LANDED_LINE)
 
     def areas(self) -> DataFrame:
         """``community_areas``: the area list in force."""
@@ -43,11 +37,11 @@ class Dataset:
 
     def area_documents(self) -> DataFrame:
         """``area_documents``: other proposed area lists as raw JSON."""
-        return self._read("area_documents", _DOCUMENT)
+        return self._read("area_documents", schemas.TEXT_FILE)
 
     def windows(self) -> DataFrame:
         """``study_windows``: a calendar of further policy, tax and credit periods."""
-        return self._read("study_windows", _WINDOW)
+        return self._read("study_windows", schemas.STUDY_WINDOW)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +21,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(located))
 
 
+def reads_at_most(rows: DataFrame, max_bytes: int, max_files: int = 256) -> bool:
+    """Whether the rows derive from a few files of at most this total size. False if that cannot be told."""
+    uris = rows.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return False
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(fs.getFileStatus(path).getLen() for fs, path in located) <= max_bytes
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, located = _locate(spark, path)
     fs.mkdirs(located)
