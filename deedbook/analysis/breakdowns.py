@@ -1,5 +1,6 @@
-"""Prices and volumes cut by policy flag, period, custom window and geography."""
+"""Prices and volumes cut by policy flag, period, custom window, geography and tax threshold."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,9 @@ from deedbook.operators.windows import join_windows
 # The column prefix of each period, in the order of time.
 PERIOD_PREFIXES = dict(zip(("baseline", "lotr", "overlap", "bno", "post"), periods.PERIODS, strict=True))
 
+# The prices above which a higher rate of stamp duty began in England; 500,000 during the holiday of 2020-21.
+STAMP_DUTY_THRESHOLDS = (125_000, 250_000, 500_000, 925_000, 1_500_000)
+
 _GEOGRAPHY = {
     "nation": ["period"],
     "county": ["period", "county"],
@@ -69,3 +73,18 @@ def geography_rollup(sales: DataFrame) -> DataFrame:
     """Exact median, volume and value per period for the nation, counties, local authorities and districts."""
     stats = median_price_by_level(sales, _GEOGRAPHY, txn_volume=counts_as_transaction(), total_value=F.col("price"))
     return stats.withColumnRenamed("level", "geo_level").drop("sale_count")
+
+
+def threshold_bunching(sales: DataFrame, thresholds: Sequence[int] = STAMP_DUTY_THRESHOLDS, pct: int = 5) -> DataFrame:
+    """Per tax threshold and period, the sales within ``pct`` percent up to it and within as much above it.
+
+    ``bunching_ratio`` is the first over the second. A jump in one period shows tax, not demand, moving prices.
+    """
+    price, threshold = F.col("price").cast("long"), F.col("threshold")
+    return (
+        sales.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .where(F.abs(price - threshold) <= threshold / 100 * pct)
+        .groupBy("threshold", "period")
+        .agg(F.count_if(price <= threshold).alias("just_below"), F.count_if(price > threshold).alias("just_above"))
+        .withColumn("bunching_ratio", F.try_divide("just_below", "just_above"))
+    )

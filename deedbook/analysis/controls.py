@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.functions.dates import year_quarter
 from deedbook.functions.figures import growth_pct, value_where
 from deedbook.operators.enrichment import NO_TIER, keep_tiers
+from deedbook.operators.joins import join_lookup
 from deedbook.operators.neighbours import nearest_by_value
 from deedbook.operators.prices import median_price, price_uplift
-from deedbook.periods import BASELINE
+from deedbook.periods import BASELINE, DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.sources.scratch import checkpointed
 
 
@@ -70,6 +72,33 @@ def difference_in_differences(sales: DataFrame, time: str = "period", base: Colu
     )
 
 
+def event_study(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """``difference_in_differences`` for every quarter against the last one of the baseline.
+
+    Effects before that quarter should be near zero. If they aren't, the tiers were drifting apart anyway.
+    """
+    base = year_quarter(F.lit(calendar.periods[BASELINE].last))
+    return difference_in_differences(sales.withColumn("quarter", year_quarter("transfer_date")), "quarter", base)
+
+
+def spillover_uplift(sales: DataFrame, areas: DataFrame) -> DataFrame:
+    """The uplift in rings around the community: the rest of its local authorities, of its counties, and beyond.
+
+    If demand spilt over, nearby sales rose too, and they understate the effect when used as a yardstick.
+    """
+    listed = keep_tiers(areas).dropna(subset="county")
+    counties = listed.select("county", F.lit(True).alias("same_county")).distinct()
+    authorities = listed.select("county", "district", F.lit(True).alias("same_authority")).dropna().distinct()
+    ring = (
+        F.when(F.col("is_hk_community"), "community")
+        .when(F.col("same_authority"), "same_authority")
+        .when(F.col("same_county"), "same_county")
+        .otherwise("elsewhere")
+    )
+    placed = join_lookup(join_lookup(sales, counties, ["county"], "left"), authorities, ["county", "district"], "left")
+    return price_uplift(placed.withColumn("ring", ring), ["ring"])
+
+
 def _less_yardstick(cells: DataFrame, is_yardstick: Column, within: str) -> DataFrame:
     """Subtract the yardstick's estimate from each other one; sale counts and variances add up."""
     difference = F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.functions.dates import month_start, months_apart, year_month
+from deedbook.functions.dates import leading_date, month_start, months_apart, year_month
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.enrichment import tag_concentration
 from deedbook.operators.joins import join_lookup
@@ -43,14 +43,16 @@ def late_registration_nowcast(history: DataFrame, updates: DataFrame, areas: Dat
         .groupBy("age_months")
         .agg(F.expr("sum(if(lag_months <= age_months, sale_count, 0)) / sum(sale_count)").alias("completeness"))
     )
-    latest_batch = updates.agg(F.max("batch_date")).scalar()
+    latest_batch = F.lit(updates.agg(F.max("batch_date")).first()[0]).cast("date")
+    is_recent = months_apart(leading_date("transfer_date"), latest_batch).between(1, months)
+    # An id that the history never dates in these months can only get there through an update, which then wins.
+    relevant_history = join_lookup(history, history.where(is_recent).select(ID).distinct(), [ID], "left_semi")
     so_far = (
-        tag_concentration(clean_sales(merge_monthly(history, updates)), areas)
+        tag_concentration(clean_sales(merge_monthly(relevant_history, updates).where(is_recent)), areas)
         .groupBy("hk_concentration", month_start("transfer_date").alias("month"))
         .agg(F.count(ID).alias("txn_count"))
-        .withColumn("age_months", months_apart("month", latest_batch))
-        .where(F.col("age_months").between(1, months))
-        .select("hk_concentration", year_month("month").alias("year_month"), "age_months", "txn_count")
+        .withColumns({"year_month": year_month("month"), "age_months": months_apart("month", latest_batch)})
+        .select("hk_concentration", "year_month", "age_months", "txn_count")
     )
     estimated = join_lookup(so_far, completeness, ["age_months"], "left")
     return estimated.withColumn("expected_txn_count", F.try_divide("txn_count", "completeness"))

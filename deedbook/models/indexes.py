@@ -68,8 +68,9 @@ def repeat_sales_index(sales: DataFrame, areas: DataFrame) -> DataFrame:
     It is 100 in the tier's earliest quarter, and null in quarters that no chain of pairs links to that one.
     """
     pairs = tag_concentration(repeat_sale_pairs(sales), areas)
+    both_quarters = [F.trunc(f"{end}_date", "quarter").alias(end) for end in ("first", "second")]
     links = (
-        pairs.groupBy("hk_concentration", *(F.trunc(f"{end}_date", "quarter").alias(end) for end in ("first", "second")))
+        pairs.groupBy("hk_concentration", *both_quarters)
         .agg(F.count("*").alias("n"), F.sum(F.expr("ln(second_price / first_price)")).alias("growth"))
         .where(F.col("first") != F.col("second"))
     )

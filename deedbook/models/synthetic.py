@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.dates import months_apart
+from deedbook.functions.figures import growth_pct
 from deedbook.operators import kernels
 from deedbook.operators.enrichment import NO_TIER, keep_tiers
+from deedbook.operators.joins import join_lookup
 from deedbook.operators.neighbours import block_count, search_tiles
 from deedbook.operators.prices import median_price
 from deedbook.periods import BASELINE, DEFAULT_CALENDAR, PolicyCalendar
@@ -54,6 +56,23 @@ def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALEN
             return used.withColumnRenamed("district", "donor_district").drop("path")
 
 
+def synthetic_gaps(sales: DataFrame, blends: DataFrame) -> DataFrame:
+    """Per community district and period: its median beside that of its ``synthetic_control``, and the gap.
+
+    The stand-in is the weighted geometric mean of the donors' medians, and null if one of them has no sales.
+    """
+    medians = checkpointed(median_price(sales, ["postcode_district", "period"]).drop("sale_count"))
+    of_donors = medians.toDF("donor_district", "period", "donor_median")
+    stand_in = F.when(F.count("donor_median") == F.count("*"), F.exp(F.sum(F.col("weight") * F.log("donor_median"))))
+    return (
+        join_lookup(medians, blends, ["postcode_district"])
+        .join(of_donors, ["donor_district", "period"], "left")
+        .groupBy("postcode_district", "hk_concentration", "period", "fit_rmse", "median_price")
+        .agg(stand_in.alias("synthetic_price"))
+        .withColumn("gap_pct", growth_pct("median_price", "synthetic_price"))
+    )
+
+
 def _baseline_paths(sales: DataFrame, calendar: PolicyCalendar) -> DataFrame:
     """The log median price in each half-year of the baseline, for the districts that have sales in all of them."""
     span = calendar.periods[BASELINE]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.addresses import plain_words, standard_flat, standard_house, standard_street
 from deedbook.functions.postcodes import compact_postcode, spaced_postcode
+from deedbook.operators.homes import HOME
 from deedbook.operators.joins import join_lookup
 from deedbook.sources.scratch import checkpointed
 
@@ -24,8 +25,9 @@ def resolve_addresses(records: DataFrame, min_houses: int = 2) -> DataFrame:
     ``resolution`` is 'postcode' or 'street' accordingly, 'corrected_postcode' if the postcode was replaced,
     and 'unresolved', with a null id, if too little is written to name a home.
 
-    A postcode is trusted once ``min_houses`` houses of one street use it. One that is not trusted there gives way
-    to the only trusted postcode of the same door that is one slip of the keyboard away or that completes it.
+    Among the postcodes written for one door, those are trusted that ``min_houses`` houses of the street use, and
+    over half as many as use the commonest. Any other gives way to the only trusted one that is a slip of the
+    keyboard away or that completes it.
     """
     spellings = checkpointed(_standard_spellings(records))
     corrected = join_lookup(spellings, _postcode_corrections(spellings, min_houses), [*_DOOR, "code"], "left")
@@ -51,6 +53,13 @@ def resolve_addresses(records: DataFrame, min_houses: int = 2) -> DataFrame:
     )
 
 
+def with_standard_addresses(records: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The records with postcode, house and flat as ``resolve_addresses`` spells them; no usable postcode is null."""
+    standard = {part: F.col(f"home_{part}") for part in HOME}
+    respelt = resolved.select(*WRITTEN, *standard.values())
+    return join_lookup(records, respelt, WRITTEN).withColumns(standard).select(*records.columns)
+
+
 def _standard_spellings(records: DataFrame) -> DataFrame:
     lines = {"town": "town_city", "road": "street", "house": "paon", "flat": "saon"}
     return (
@@ -73,24 +82,32 @@ def _names_a_door() -> Column:
     return (F.col("town") != "") & (F.col("road") != "") & (F.col("house") != "")
 
 
+def _rival_codes(spellings: DataFrame) -> DataFrame:
+    """The codes of doors that have several, each with the ``houses`` of the street that use it as a valid postcode."""
+    doors = spellings.where(_names_a_door()).select(*_DOOR, "code", "valid_postcode")
+    contested = doors.groupBy(*_DOOR).agg((F.min("code") < F.max("code")).alias("differ")).where("differ")
+    rivals = checkpointed(join_lookup(doors, contested.drop("differ"), _DOOR, "left_semi").distinct())
+
+    on_street = ["town", "road", "code"]
+    usage = (
+        join_lookup(doors, rivals.select(*on_street).distinct(), on_street, "left_semi")
+        .groupBy(*on_street)
+        .agg(F.count_distinct(F.when(F.isnotnull("valid_postcode"), F.col("house"))).alias("houses"))
+    )
+    return join_lookup(rivals, usage, on_street)
+
+
 def _postcode_corrections(spellings: DataFrame, min_houses: int) -> DataFrame:
     """The ``correction`` for a doubtful ``code`` at a door, where there is exactly one.
 
     Codes meet through shared patterns. Each pattern is reduced to its least and greatest trusted postcode before
     the join, which is enough to tell one candidate from several, so a door with many codes never forms pairs.
     """
-    doors = spellings.where(_names_a_door()).select(*_DOOR, "code", "valid_postcode")
-    on_street = ["town", "road", "code"]
-    trusted_codes = checkpointed(
-        doors.where(F.col("valid_postcode").isNotNull())
-        .groupBy(*on_street)
-        .agg(F.count_distinct("house").alias("houses"))
-        .where(F.col("houses") >= min_houses)
-        .drop("houses")
-    )
-    doubtful = checkpointed(join_lookup(doors, trusted_codes, on_street, "left_anti").distinct())
-    at_doubtful_doors = join_lookup(doors, doubtful.select(*_DOOR).distinct(), _DOOR, "left_semi")
-    trusted = join_lookup(at_doubtful_doors, trusted_codes, on_street, "left_semi")
+    rivals = _rival_codes(spellings)
+    best = rivals.groupBy(*_DOOR).agg(F.max("houses").alias("most_houses"))
+    rated = join_lookup(rivals, best, _DOOR)
+    is_trusted = (F.col("houses") >= min_houses) & (2 * F.col("houses") > F.col("most_houses"))
+    trusted, doubtful = rated.where(is_trusted), rated.where(~is_trusted)
 
     code = F.col("code")
     offers = (

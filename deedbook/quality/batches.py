@@ -18,13 +18,21 @@ EFFECTS = ("inserted", "replaced", "unchanged", "deleted", "orphan_deletes")
 def batch_effects(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per id and batch: the winning ``sale`` (null for a deletion) and its ``effect``, one of ``EFFECTS``.
 
-    An id's records are reduced to one per batch before they meet in a window.
+    An id's updates are reduced to one per batch before they meet, and the far larger history is shuffled once.
     """
-    winners = (
-        records.contenders(records.batch_records(history, updates))
+    best = F.max(F.struct("batch_date", "record_status", F.struct(*SALE_FIELDS).alias("sale")))
+    from_history = records.contenders(records.batch_records(history)).groupBy(ID).agg(F.array(best).alias("oldest"))
+    from_updates = (
+        records.contenders(updates)
         .groupBy(ID, "batch_date")
-        .agg(F.max(F.struct("record_status", F.struct(*SALE_FIELDS).alias("sale"))).alias("winner"))
-        .select(ID, "batch_date", F.when(F.col("winner.record_status") == ADDED, F.col("winner.sale")).alias("sale"))
+        .agg(best.alias("winner"))
+        .groupBy(ID)
+        .agg(F.collect_list("winner").alias("later"))
+    )
+    winners = (
+        records.union_parts([from_history, from_updates])
+        .select(ID, F.inline(F.coalesce("oldest", "later")))
+        .select(ID, "batch_date", F.when(F.col("record_status") == ADDED, F.col("sale")).alias("sale"))
     )
     sale, before = F.col("sale"), F.col("before")
     effect = (

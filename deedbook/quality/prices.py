@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook import limits
+from deedbook import limits, schemas
 from deedbook.operators import kernels
 from deedbook.operators.joins import join_lookup
 from deedbook.operators.prices import median_price
@@ -13,9 +13,14 @@ from deedbook.operators.records import union_parts
 from deedbook.sources.scratch import checkpointed
 
 _DISTRICT = ["postcode_district"]
-_CLIPPED = (
-    "postcode_district string, sale_count long, kept_count long, rounds int, "
-    "min_price int, max_price int, avg_price double"
+_CLIPPED = schemas.struct_of(
+    postcode_district=schemas.STRING,
+    sale_count=schemas.LONG,
+    kept_count=schemas.LONG,
+    rounds=schemas.INT,
+    min_price=schemas.INT,
+    max_price=schemas.INT,
+    avg_price=schemas.DOUBLE,
 )
 
 # Keeps rounding noise from clipping a district in which all prices are equal.
@@ -25,7 +30,7 @@ _SLACK = 1e-9
 def local_anomalies(sales: DataFrame, factor: float = 5, min_sales: int = 10) -> DataFrame:
     """Sales more than ``factor`` times above or below the median of their district and year.
 
-    Markets with fewer than ``min_sales`` sales are too thin to judge by.
+    Markets with fewer than ``min_sales`` sales are too thin to serve as a standard.
     """
     market = ["postcode_district", "year"]
     norms = median_price(sales, market).where(F.col("sale_count") >= min_sales).drop("sale_count")
@@ -97,7 +102,7 @@ def _clip_in_passes(counts: DataFrame, deviations: float) -> DataFrame:
             )
             .withColumn("drops_more", F.expr("ln(min_price) < mean - reach OR ln(max_price) > mean + reach"))
         )
-        settled.append(measured.where(~F.col("drops_more")).drop("centre", "low", "high", "mean", "reach", "drops_more"))
+        settled.append(measured.where(~F.col("drops_more")).select(*_CLIPPED.names))
         active = measured.where("drops_more").selectExpr(
             *_DISTRICT,
             "sale_count",

@@ -80,6 +80,12 @@ def synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.synthetic_control(tagged_sales(spark, data_dir))
 
 
+def synthetic_control_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each community district's median lay above its synthetic control's in every period."""
+    sales = tagged_sales(spark, data_dir)
+    return synthetic.synthetic_gaps(sales, synthetic.synthetic_control(sales))
+
+
 def district_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's forecast monthly median for 2025, beside what happened."""
     return forecast.forecast_district_prices(dated_sales(spark, data_dir), HOLDOUT_START)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.analysis import breakdowns, controls, repeat_sales, sensitivity, timeseries, uplift
+from deedbook.operators.cleaning import clean_sales
+from deedbook.quality.addresses import resolve_addresses, with_standard_addresses
 from deedbook.queries.inputs import dated_sales, tagged_sales
 from deedbook.sources.areas import flatten_areas
 from deedbook.sources.dataset import Dataset
@@ -53,6 +55,11 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.geography_rollup(dated_sales(spark, data_dir))
 
 
+def stamp_duty_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly sales crowd just below each stamp duty threshold, per period."""
+    return breakdowns.threshold_bunching(dated_sales(spark, data_dir))
+
+
 def monthly_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's median price, premium and share of sales, month by month."""
     return timeseries.monthly_premium(tagged_sales(spark, data_dir))
@@ -78,6 +85,12 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_sales.repeat_sale_pairs(dated_sales(spark, data_dir))
 
 
+def resolved_repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat sales after address resolution, including those that differing spellings would hide."""
+    history = Dataset(spark, data_dir).history()
+    return repeat_sales.repeat_sale_pairs(clean_sales(with_standard_addresses(history, resolve_addresses(history))))
+
+
 def repeat_sale_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """District uplift measured only on homes that sold in both compared periods."""
     return repeat_sales.repeat_sale_uplift(tagged_sales(spark, data_dir))
@@ -98,6 +111,16 @@ def difference_in_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.difference_in_differences(tagged_sales(spark, data_dir))
 
 
+def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's price gap to the other districts quarter by quarter, which shows whether it predates the schemes."""
+    return controls.event_study(tagged_sales(spark, data_dir))
+
+
+def spillover_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uplift of the community, the rest of its local authorities, the rest of its counties and elsewhere."""
+    return controls.spillover_uplift(tagged_sales(spark, data_dir), Dataset(spark, data_dir).areas())
+
+
 def confounder_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's uplift with one tax, credit or policy window left out."""
     return sensitivity.confounder_sensitivity(tagged_sales(spark, data_dir), Dataset(spark, data_dir).windows())

@@ -34,8 +34,8 @@ def flatten_areas(documents: DataFrame) -> DataFrame:
 def read_areas(spark: SparkSession, path: str) -> DataFrame:
     """The area list in force. An unreadable one is an error, since it would leave every sale without a tier."""
     documents = read_area_documents(spark, path)
-    if not parse_area_documents(documents).agg(F.bool_and("is_readable")).first()[0]:
-        raise ValueError(f"the area list at {path} is not a JSON object")
+    if not parse_area_documents(documents).agg(F.bool_and(F.isnotnull("areas"))).first()[0]:
+        raise ValueError(f"{path} is not a JSON object with a list of areas")
     return flatten_areas(documents).select(*schemas.AREA.names)
 
 

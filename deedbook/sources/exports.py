@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deedbook.sources import files
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -15,6 +17,7 @@ _DIALECT = {
 def export_csv(rows: DataFrame, folder: str, title: str) -> str:
     """Replace the export named after the title, a folder of files with a header each, and return its path."""
     path = f"{folder}/{title.lower().replace(' ', '_')}.csv"
+    files.ensure_replaceable(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path, "overwrite")
     return path
 

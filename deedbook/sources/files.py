@@ -21,6 +21,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(located))
 
 
+def ensure_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
+    """Refuse to go on unless the path is free or holds only Spark's own output.
+
+    An overwrite takes the whole folder with it, so a mistyped argument must not get that far.
+    """
+    own_prefixes = ("part-", "_", ".spark-staging-", *([f"{partition}="] if partition else []))
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own_prefixes)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int, max_files: int = 256) -> bool:
     """Whether the rows derive from a few files of at most this total size. False if that cannot be told."""
     uris = rows.inputFiles()

@@ -30,7 +30,7 @@ class Lake:
 def write_bronze_parts(parts: Mapping[str, DataFrame], folder: str) -> None:
     """Store each part under its name in the bronze folder, with whatever columns it has."""
     for name, part in parts.items():
-        part.write.parquet(f"{folder}/{name}", "overwrite")
+        Table(part.sparkSession, f"{folder}/{name}", part.schema).replace(part)
 
 
 def read_bronze_parts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@
     monthly/YYYY-MM/pp-YYYY-MM.csv    one file of additions, corrections and deletions a month
 
 A file may also be a folder of that name holding its parts. Blank lines are skipped, empty and missing
-fields are null, extra fields are ignored, and a malformed price is null; no line fails a read.
+fields are null, extra fields are ignored, and a malformed price is null rather than an error.
 """
 
 from collections.abc import Iterable, Sequence
@@ -24,8 +24,9 @@ MONTHLY = "monthly"
 YEARLY_RECORD = schemas.struct_of(schemas.RECORD, file_year=schemas.INT)
 MONTHLY_RECORD = schemas.struct_of(schemas.RECORD, batch_month=schemas.STRING)
 
-# The registry's CSV dialect: no header, and a quote inside a quoted field is doubled.
-_DIALECT = {"header": "false", "quote": '"', "escape": '"'}
+# The registry's CSV dialect: no header, and a quote inside a quoted field is doubled. The parser gives up on
+# a line with more than maxColumns fields, so that is set high enough for a file that has lost its line ends.
+_DIALECT = {"header": "false", "quote": '"', "escape": '"', "maxColumns": str(2**20)}
 _TEXT_FIELDS = schemas.struct_of(**dict.fromkeys(schemas.RECORD.names, schemas.STRING))
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 

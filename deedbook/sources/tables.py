@@ -38,6 +38,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
+        files.ensure_replaceable(self.spark, self.path, self.partition)
         tally = Observation()
         counted = rows.select(*self.schema.names).observe(tally, F.count("*").alias("rows"))
         counted.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", self.partition)
