@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.figures import value_where
 from deedbook.operators.enrichment import NO_TIER, district_tiers, keep_periods
-from deedbook.operators.joins import join_lookup, join_null_safe
+from deedbook.operators.joins import Lookup, join_lookup, join_null_safe
 from deedbook.operators.prices import regrouped_median_price, uplift_of
 from deedbook.operators.quantiles import count_values
 from deedbook.operators.records import union_parts
@@ -72,8 +72,9 @@ def area_list_sensitivity(sales: DataFrame, proposed_areas: DataFrame) -> DataFr
 
 def _scenario_uplifts(pieces: DataFrame, recipes: DataFrame, scenario: Sequence[str]) -> DataFrame:
     """``recipes`` say which ``piece`` each scenario adds or, with a ``sign`` of -1, takes away."""
+    uses = Lookup(recipes, ["piece"])
 
     def combine(counts: DataFrame) -> DataFrame:
-        return join_lookup(counts, recipes, ["piece"]).withColumn("weight", F.col("weight") * F.col("sign"))
+        return uses.join(counts).withColumn("weight", F.col("weight") * F.col("sign"))
 
     return uplift_of(regrouped_median_price(pieces, [*scenario, "period"], combine), scenario)

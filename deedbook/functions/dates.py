@@ -8,8 +8,8 @@ _TRANSFER_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5]
 
 
 def leading_date(text: Column | str) -> Column:
-    """The day named by the first ten characters, or null if there is no such day."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """The day with which the text begins, however loosely it is written, or null if there is no such day."""
+    return F.try_to_date(text)
 
 
 def parse_transfer_date(text: Column | str) -> Column:

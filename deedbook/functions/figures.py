@@ -33,3 +33,8 @@ def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation, or null if either series is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def within(value: Column, reach: float) -> Column:
+    """The value, pulled in to at most ``reach`` either side of zero."""
+    return F.least(F.greatest(value, F.lit(-reach)), F.lit(reach))

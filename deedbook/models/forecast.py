@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook.analysis.timeseries import with_month
 from deedbook.functions.dates import months_apart, year_month
+from deedbook.functions.figures import within
 from deedbook.models import trends
 from deedbook.operators.prices import district_and_national_medians
 
@@ -52,5 +53,5 @@ def _without_spikes(points: DataFrame, reach: float = 0.7) -> DataFrame:
     """
     district = Window.partitionBy("postcode_district")
     usual = F.median("value").over(district)
-    tamed = F.least(F.greatest("value", usual - reach), usual + reach)
+    tamed = usual + within(F.col("value") - usual, reach)
     return points.withColumns({"value": tamed, "months": F.count("*").over(district)})

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedbook.functions.figures import within
+
 # Sales scatter by about 25% and local trends by about 2.5% a year. The squared ratio of the two is the ridge
 # penalty that pulls a thinly evidenced slope towards zero by the right amount.
 _SLOPE_PENALTY = 100.0
@@ -32,7 +34,7 @@ def recent_trend(points: DataFrame, keys: Sequence[str], half_life_years: float)
 
 def follow_trend(level: Column, slope: Column, time: Column) -> Column:
     """The line's value at a time; it is not trusted to keep its slope for more than a few years."""
-    return level + slope * F.greatest(F.least(time, F.lit(_MAX_YEARS_AHEAD)), F.lit(-_MAX_YEARS_AHEAD))
+    return level + slope * within(time, _MAX_YEARS_AHEAD)
 
 
 def to_pounds(log_price: Column) -> Column:

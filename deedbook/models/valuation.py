@@ -5,20 +5,22 @@ say about the postcode and the home. The thinner the evidence for a local part,
 zero; an unseen one is zero. The model is a folder of Parquet tables, so it can grow as large as the register.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedbook.functions.dates import months_apart
+from deedbook.functions.figures import within
 from deedbook.models import trends
-from deedbook.operators.homes import HOME, normalize_address
-from deedbook.operators.joins import join_lookup
+from deedbook.operators.homes import HOME, identify_homes, normalize_address
+from deedbook.operators.joins import Lookup, join_lookup
 from deedbook.operators.prices import median_price
 from deedbook.operators.regression import explained, fit_terms, term
 from deedbook.sources.scratch import checkpointed
+from deedbook.sources.tables import Table
 
 _CODES = ("property_type", "old_new", "duration", "ppd_type")
+_KIND = ("quarter", *_CODES)
 _DISTRICT = ["postcode_district"]
 
 # Typical variances of log price between a district's postcodes, a postcode's homes, and one home's sales.
@@ -31,79 +33,84 @@ _REACH_FROM_MEDIAN = 1.5
 _REACH_FROM_FIT = 0.6
 
 
-@dataclass(frozen=True)
 class ValuationModel:
-    spark: SparkSession
-    folder: str
+    """The model stored in a folder. ``fit`` writes it, and any later session can ``score`` with it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        def part(name: str, columns: str) -> Table:
+            return Table(spark, f"{folder}/{name}", StructType.fromDDL(columns))
+
+        self.market = part("market", "last_quarter date, level double, slope double, typical_district double")
+        self.effects = part("effects", "term string, effect double")
+        self.districts = part("districts", "postcode_district string, level double, slope double")
+        self.postcodes = part("postcodes", "postcode string, postcode_effect double")
+        self.homes = part("homes", "postcode string, paon string, saon string, home_sales long, home_residual double")
 
     def fit(self, sales: DataFrame) -> "ValuationModel":
-        """Learn from clean sales and replace the stored model."""
-        sales = _with_features(sales)
-        usual = F.log("median_price")
-        sales = join_lookup(sales, median_price(sales, _DISTRICT), _DISTRICT).withColumn(
-            "log_price", usual + _within(F.log("price") - usual, _REACH_FROM_MEDIAN)
-        )
-        kind = ["quarter", *_CODES]
+        """Learn from clean sales and replace the stored model. Each part explains what the wider ones leave over."""
+        sales = _with_robust_log_price(_with_features(sales))
         cells = checkpointed(
-            sales.groupBy(*_DISTRICT, *kind)
+            sales.groupBy(*_DISTRICT, *_KIND)
             .agg(F.count("*").alias("n"), F.sum("log_price").alias("total"))
-            .withColumns({"group": F.col("postcode_district"), "terms": F.array(*map(term, kind))})
+            .withColumns({"group": F.col("postcode_district"), "terms": F.array(*map(term, _KIND))})
         )
-        effects = _centred(fit_terms(cells), cells)
         last_quarter = F.lit(cells.agg(F.max("quarter")).first()[0]).cast("date")
-        time = months_apart(last_quarter, "quarter") / 12
-        kinds = checkpointed(explained(cells.select(*kind, "terms").distinct(), effects).select(*kind, "fitted"))
-
-        quarters = cells.groupBy("quarter").agg(F.sum("n").alias("n")).withColumn("term", term("quarter"))
-        index = join_lookup(quarters, effects, ["term"]).withColumns({"time": time, "value": F.col("effect")})
-        standing = join_lookup(cells, kinds, kind).withColumns({"time": time, "value": F.expr("total / n - fitted")})
-        typical_district = standing.agg(F.sum(F.expr("n * value")) / F.sum("n")).scalar()
-        market = trends.recent_trend(index, [], trends.NATIONAL_HALF_LIFE_YEARS)
-        self._store("market", market.withColumns({"last_quarter": last_quarter, "typical_district": typical_district}))
-        self._store("effects", effects)
-        self._store("districts", trends.recent_trend(standing, _DISTRICT, trends.LOCAL_HALF_LIFE_YEARS))
-
-        fitted = join_lookup(join_lookup(sales, kinds, kind), self._load("districts"), _DISTRICT)
-        residual = _within(F.expr("log_price - fitted - level") - F.col("slope") * time, _REACH_FROM_FIT)
-        homes = fitted.groupBy(*HOME).agg(F.count("*").alias("home_sales"), F.avg(residual).alias("home_residual"))
-        self._store("homes", homes)
-
-        precision = 1 / (_HOME_VARIANCE + _SALE_VARIANCE / F.col("home_sales"))
-        shrunk = F.sum(precision * F.col("home_residual")) / (F.sum(precision) + 1 / _POSTCODE_VARIANCE)
-        self._store("postcodes", self._load("homes").groupBy("postcode").agg(shrunk.alias("postcode_effect")))
+        self.effects.replace(_centred(fit_terms(cells), cells))
+        kinds = Lookup(explained(cells.select(*_KIND, "terms").distinct(), self.effects.read()).drop("terms"), _KIND)
+        self._fit_trends(kinds.join(cells), last_quarter)
+        self._fit_addresses(kinds.join(sales), last_quarter)
         return self
 
     def score(self, sales: DataFrame) -> DataFrame:
         """Clean sales with their ``predicted_price``; none if the model had nothing to learn from."""
-        market = self._load("market").first()
-        known = _with_features(sales.withColumn("original", F.struct(*sales.columns)))
-        effects = self._load("effects")
-        for code in _CODES:
-            lookup = effects.toDF("term", f"{code}_effect")
-            known = join_lookup(known.withColumn("term", term(code)), lookup, ["term"], "left")
-        for part, keys in {"districts": _DISTRICT, "postcodes": ["postcode"], "homes": HOME}.items():
-            known = join_lookup(known, self._load(part), keys, "left")
-        code_effects = [f"{code}_effect" for code in _CODES]
-        known = known.fillna(0, [*code_effects, "slope", "postcode_effect", "home_sales", "home_residual"])
-
-        time = months_apart(F.lit(market.last_quarter).cast("date"), "quarter") / 12
-        level = F.coalesce("level", F.lit(market.typical_district)) + F.lit(market.level)
-        own_sales = F.when(F.col("paon") != "", F.col("home_sales")).otherwise(0)
-        trust_in_home = own_sales / (own_sales + _SALE_VARIANCE / _HOME_VARIANCE)
+        market = self.market.read().first()
+        known = self._with_code_effects(_with_features(sales.withColumn("original", F.struct(*sales.columns))))
+        for part, keys in ((self.districts, _DISTRICT), (self.postcodes, ["postcode"]), (self.homes, HOME)):
+            known = join_lookup(known, part.read(), keys, "left")
+        known = known.fillna(0, ["slope", "postcode_effect", "home_sales", "home_residual"])
+
+        level = F.coalesce("level", F.lit(market.typical_district)) + market.level
+        time = _years_since(F.lit(market.last_quarter).cast("date"))
+        trust_in_home = F.col("home_sales") / (F.col("home_sales") + _SALE_VARIANCE / _HOME_VARIANCE)
         log_price = (
-            trends.follow_trend(level, F.col("slope") + F.lit(market.slope), time)
-            + sum(map(F.col, code_effects))
+            trends.follow_trend(level, F.col("slope") + market.slope, time)
+            + F.col("code_effects")
             + (1 - trust_in_home) * F.col("postcode_effect")
             + trust_in_home * F.col("home_residual")
         )
         scored = known.select("original.*", trends.to_pounds(log_price).alias("predicted_price"))
         return scored.where(F.lit(market.last_quarter is not None))
 
-    def _store(self, part: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{part}", "overwrite")
+    def _fit_trends(self, cells: DataFrame, last_quarter: Column) -> None:
+        """The line through the quarters' effects, and each district's line through what they leave unexplained."""
+        time = _years_since(last_quarter)
+        standing = cells.withColumns({"time": time, "value": F.expr("total / n - fitted")})
+        self.districts.replace(trends.recent_trend(standing, _DISTRICT, trends.LOCAL_HALF_LIFE_YEARS))
+
+        quarters = cells.groupBy("quarter").agg(F.sum("n").alias("n")).withColumn("term", term("quarter"))
+        index = quarters.join(self.effects.read(), "term").withColumns({"time": time, "value": F.col("effect")})
+        typical_district = standing.agg(F.sum(F.expr("n * value")) / F.sum("n")).scalar()
+        market = trends.recent_trend(index, [], trends.NATIONAL_HALF_LIFE_YEARS)
+        self.market.replace(market.withColumns({"last_quarter": last_quarter, "typical_district": typical_district}))
+
+    def _fit_addresses(self, sales: DataFrame, last_quarter: Column) -> None:
+        """Each home's mean residual, and per postcode a shrunk mean of those, weighted by their precision."""
+        fitted = join_lookup(identify_homes(sales), self.districts.read(), _DISTRICT)
+        residual = F.expr("log_price - fitted - level") - F.col("slope") * _years_since(last_quarter)
+        home_residual = F.avg(within(residual, _REACH_FROM_FIT)).alias("home_residual")
+        self.homes.replace(fitted.groupBy(*HOME).agg(F.count("*").alias("home_sales"), home_residual))
+
+        precision = 1 / (_HOME_VARIANCE + _SALE_VARIANCE / F.col("home_sales"))
+        shrunk = F.sum(precision * F.col("home_residual")) / (F.sum(precision) + 1 / _POSTCODE_VARIANCE)
+        self.postcodes.replace(self.homes.read().groupBy("postcode").agg(shrunk.alias("postcode_effect")))
 
-    def _load(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{part}")
+    def _with_code_effects(self, sales: DataFrame) -> DataFrame:
+        effects = Lookup(self.effects.read(), ["term"])
+        sales = sales.withColumn("code_effects", F.lit(0.0))
+        for code in _CODES:
+            matched = effects.join(sales.withColumn("term", term(code)), "left")
+            sales = matched.withColumn("code_effects", F.expr("code_effects + coalesce(effect, 0)")).drop("effect")
+        return sales
 
 
 def _with_features(sales: DataFrame) -> DataFrame:
@@ -111,14 +118,19 @@ def _with_features(sales: DataFrame) -> DataFrame:
     return normalize_address(sales).withColumns({**codes, "quarter": F.trunc("transfer_date", "quarter")})
 
 
+def _with_robust_log_price(sales: DataFrame) -> DataFrame:
+    usual = F.log("median_price")
+    with_median = join_lookup(sales, median_price(sales, _DISTRICT), _DISTRICT)
+    return with_median.withColumn("log_price", usual + within(F.log("price") - usual, _REACH_FROM_MEDIAN))
+
+
+def _years_since(last_quarter: Column) -> Column:
+    return months_apart(last_quarter, "quarter") / 12
+
+
 def _centred(effects: DataFrame, cells: DataFrame) -> DataFrame:
     """Shift each factor's effects to average zero over the sales, so that zero is fair for an unseen code."""
-    uses = cells.select("n", F.posexplode("terms").alias("factor", "term")).groupBy("factor", "term").sum("n")
-    used = uses.toDF("factor", "term", "n").join(effects, "term")
+    uses = cells.select("n", F.posexplode("terms").alias("factor", "term")).groupBy("factor", "term")
     factor = Window.partitionBy("factor")
     average = F.sum(F.expr("n * effect")).over(factor) / F.sum("n").over(factor)
-    return checkpointed(used.select("term", (F.col("effect") - average).alias("effect")))
-
-
-def _within(value: Column, reach: float) -> Column:
-    return F.least(F.greatest(value, F.lit(-reach)), F.lit(reach))
+    return uses.agg(F.sum("n").alias("n")).join(effects, "term").withColumn("effect", F.col("effect") - average)

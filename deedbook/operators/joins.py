@@ -11,21 +11,31 @@ HOT_KEY_SHARE = 0.001
 HOT_KEY_SPLITS = 256
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``lookup`` on equally named columns, with null matching null.
+class Lookup:
+    """A table to be joined to larger ones on equally named columns, with null matching null.
 
-    The lookup is evaluated at once, up to the broadcast limits. Within them it is broadcast and ``rows``
-    is never shuffled. Beyond them both sides are shuffled, with the frequent keys of ``rows`` salted.
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    It is evaluated at once, up to the broadcast limits. Within them it is broadcast and the larger table is never
+    shuffled. Beyond them both sides are shuffled, with the larger table's frequent keys salted.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    small = _if_small(lookup)
-    if small is not None:
-        return join_null_safe(rows, F.broadcast(small), on, how)
-    if rows.isStreaming:
-        return join_null_safe(rows, lookup, on, how)
-    return _join_salted(rows, lookup, on, how)
+
+    def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
+        self._table = table
+        self._on = on
+        self._small = _if_small(table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup cannot be joined with how={how!r}")
+        if self._small is not None:
+            return join_null_safe(rows, F.broadcast(self._small), self._on, how)
+        if rows.isStreaming:
+            return join_null_safe(rows, self._table, self._on, how)
+        return _join_salted(rows, self._table, self._on, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a ``Lookup`` that is needed only once."""
+    return Lookup(lookup, on).join(rows, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

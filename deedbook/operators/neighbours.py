@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from deedbook import limits
@@ -58,19 +58,25 @@ def search_tiles(
     This serves measures that no sort order or grid can index. Blocks are cut by a hash of the unique ``name``, so
     every task gets two small matrices. Both tables are read twice and should be checkpointed aggregates.
     """
+    blocks = {"target_block": block_count(targets), "candidate_block": block_count(candidates)}
+    # Tiles are small in bytes but long in work, so Spark must not be left to merge them into few tasks.
+    tasks = min(math.prod(blocks.values()), 4 * targets.sparkSession.sparkContext.defaultParallelism)
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+    def by_tile(rows: DataFrame, own: str, other: str) -> GroupedData:
         # Fresh column identities let both sides come from the same table.
-        placed = rows.toDF(*rows.columns).withColumn(own, F.pmod(F.xxhash64(name), F.lit(own_blocks)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        return (
+            rows.toDF(*rows.columns)
+            .withColumn(own, F.pmod(F.hash(name), F.lit(blocks[own])))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+            .repartition(tasks, *blocks)
+            .groupBy(*blocks)
+        )
 
     def search_tile(some_targets: pd.DataFrame, some_candidates: pd.DataFrame) -> pd.DataFrame:
         if some_targets.empty or some_candidates.empty:
             return pd.DataFrame()
         return search(some_targets, some_candidates.sort_values(name, ignore_index=True))
 
-    target_blocks, candidate_blocks = block_count(targets), block_count(candidates)
-    tile = ["target_block", "candidate_block"]
-    left = tiled(targets, "target_block", target_blocks, "candidate_block", candidate_blocks)
-    right = tiled(candidates, "candidate_block", candidate_blocks, "target_block", target_blocks)
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(search_tile, schema)
+    left = by_tile(targets, own="target_block", other="candidate_block")
+    right = by_tile(candidates, own="candidate_block", other="target_block")
+    return left.cogroup(right).applyInPandas(search_tile, schema)

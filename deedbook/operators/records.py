@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook import schemas
+from deedbook.operators.joins import Lookup
 
 ID = "transaction_id"
 
@@ -75,3 +76,19 @@ def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATU
 def merge_monthly(history: DataFrame, updates: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
     """The current register: the history with all monthly batches folded in. Nothing is cleaned."""
     return deciding_records(batch_records(history, updates), statuses).where(F.col("record_status") != DELETED)
+
+
+class Change:
+    """Rows to add to a table, in place of all its rows whose id is among the ``decided`` records."""
+
+    def __init__(self, decided: DataFrame, added: DataFrame) -> None:
+        self.added = added
+        self._ids = Lookup(decided.select(ID).dropna(), [ID])
+
+    def removed_from(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that lose their place."""
+        return self._ids.join(stored, "left_semi")
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The stored rows as they will be after the change."""
+        return self._ids.join(stored, "left_anti").unionByName(self.added)

@@ -13,11 +13,11 @@ from deedbook.functions.dates import year_month
 from deedbook.operators import gold
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.enrichment import enrich, label_period
-from deedbook.operators.joins import join_lookup
-from deedbook.operators.records import ID, union_parts
+from deedbook.operators.joins import Lookup
+from deedbook.operators.records import ID, Change, union_parts
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.plans.concurrency import for_each_name
-from deedbook.plans.register import Register, RegisterChange
+from deedbook.plans.register import Register
 from deedbook.sources import scratch
 from deedbook.sources.areas import read_areas
 from deedbook.sources.exports import export_csv
@@ -144,18 +144,16 @@ class LiveGoldTable:
         """Bring the table and its register up to date with the monthly batches that they lack."""
         self.register.merge_batches(updates, self.follow)
 
-    def follow(self, change: RegisterChange) -> None:
+    def follow(self, change: Change) -> None:
         """Replace the groups that a change is about to touch; those left without sales disappear."""
         _, keys = _GROUPED_TABLES[self.name]
         current = self.register.read()
         leaving, arriving = change.removed_from(current), change.added
         moves = leaving.withColumn("move", F.lit(-1)).unionByName(arriving.withColumn("move", F.lit(1)))
         net_moves = self._sales(moves).groupBy(*keys, ID, "price").agg(F.sum("move").alias("move"))
-        touched = scratch.checkpointed(net_moves.where(F.col("move") != 0).select(*keys).distinct())
-        if touched.isEmpty():
-            return
-        their_sales = join_lookup(self._sales(change.applied_to(current)), touched, keys, "left_semi")
-        untouched = join_lookup(self.table.read(), touched, keys, "left_anti")
+        touched = Lookup(net_moves.where(F.col("move") != 0).select(*keys).distinct(), keys)
+        their_sales = touched.join(self._sales(change.applied_to(current)), "left_semi")
+        untouched = touched.join(self.table.read(), "left_anti")
         with scratch.temporary_workspace(self.table.spark) as workspace:
             self.table.replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace))
 

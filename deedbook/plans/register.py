@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 from deedbook import schemas
 from deedbook.functions.dates import leading_date, sale_year
 from deedbook.operators import records
-from deedbook.operators.joins import join_lookup
-from deedbook.operators.records import DELETED, ID
+from deedbook.operators.records import DELETED, ID, Change
 from deedbook.sources import scratch
 from deedbook.sources.tables import JournaledTable
 
@@ -31,24 +29,6 @@ def only_batches(updates: DataFrame, labels: Collection[str]) -> DataFrame:
     return updates.where(F.col("batch_date").isin([F.lit(label).cast("date") for label in labels]))
 
 
-@dataclass(frozen=True)
-class RegisterChange:
-    """The records of a delivery that win their place in the register, deletions included."""
-
-    added: DataFrame
-
-    def removed_from(self, stored: DataFrame) -> DataFrame:
-        """The stored records that lose their place."""
-        return join_lookup(stored, self._ids(), [ID], "left_semi")
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """The stored records as they will be after the change."""
-        return join_lookup(stored, self._ids(), [ID], "left_anti").unionByName(self.added)
-
-    def _ids(self) -> DataFrame:
-        return self.added.select(ID).dropna()
-
-
 class Register:
     """A register in a Parquet table with one section per year of sale.
 
@@ -72,7 +52,7 @@ class Register:
             self.table.start(_with_section(deciding), labels)
         return self
 
-    def merge_batches(self, updates: DataFrame, before_commit: Callable[[RegisterChange], None] | None = None) -> None:
+    def merge_batches(self, updates: DataFrame, before_commit: Callable[[Change], None] | None = None) -> None:
         """Merge the whole monthly batches among ``updates`` that have not been merged before."""
         pending = batch_labels(updates) - self.table.recover()
         if pending:
@@ -82,7 +62,7 @@ class Register:
         self,
         updates: DataFrame,
         labels: Collection[str],
-        before_commit: Callable[[RegisterChange], None] | None = None,
+        before_commit: Callable[[Change], None] | None = None,
     ) -> None:
         """Insert, replace and delete as one delivery says, unless its labels show that it is merged already.
 
@@ -93,7 +73,8 @@ class Register:
             return
         with scratch.temporary_workspace(self.table.spark) as workspace:
             stored = self.table.read()
-            change = RegisterChange(scratch.written(self._winners(stored, updates), workspace))
+            winners = scratch.written(self._winners(stored, updates), workspace)
+            change = Change(winners, winners)
             if before_commit is not None:
                 before_commit(change)
             sections = self.table.partitions_of(change.removed_from(stored).unionByName(_with_section(change.added)))

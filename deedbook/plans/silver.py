@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deedbook.operators import records
 from deedbook.operators.cleaning import clean_sales, select_silver, to_sales, valid_records
-from deedbook.operators.joins import join_lookup
 from deedbook.operators.outliers import CAP_QUANTILE, trim_outliers
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.plans.register import HISTORY, batch_labels, only_batches
@@ -87,10 +86,7 @@ def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str],
     stored = table.read()
     with scratch.temporary_workspace(table.spark) as workspace:
         deciding = scratch.written(records.deciding_records(updates), workspace)
-        decided_ids = deciding.select(records.ID).dropna()
-        arriving = select_silver(clean_sales(deciding, calendar))
-        leaving = join_lookup(stored, decided_ids, [records.ID], "left_semi")
-        years = table.partitions_of(arriving.unionByName(leaving))
-        staying = join_lookup(stored.where(F.col("year").isin(years)), decided_ids, [records.ID], "left_anti")
-        table.commit(staying.unionByName(arriving), years, labels)
+        change = records.Change(deciding, added=select_silver(clean_sales(deciding, calendar)))
+        years = table.partitions_of(change.removed_from(stored).unionByName(change.added))
+        table.commit(change.applied_to(stored.where(F.col("year").isin(years))), years, labels)
     log.info("applied the batches %s to the years %s of %s", sorted(labels), years, table.path)

@@ -11,17 +11,19 @@ SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may name none; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+    root = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="deedbook-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="deedbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def new_workspace(spark: SparkSession) -> str:

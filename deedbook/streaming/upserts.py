@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from deedbook.operators.records import Change
 from deedbook.plans.gold import LiveGoldTable
-from deedbook.plans.register import Register, RegisterChange
+from deedbook.plans.register import Register
 from deedbook.streaming.runs import for_each_available, own_checkpoint
 
 
 def upsert_register(
-    updates: DataFrame, register: Register, before_commit: Callable[[RegisterChange], None] | None = None
+    updates: DataFrame, register: Register, before_commit: Callable[[Change], None] | None = None
 ) -> None:
     """Merge arriving records into an open register. Their batch date decides, not their order of arrival.
 
