@@ -2,7 +2,7 @@
 
 Wherever records compete, the greatest wins, comparing whole rows column by column with nulls lowest.
 The choice is thus independent of row order, and it is an aggregate, so an id with very many copies is
-thinned out before the shuffle. Records without an id compete with nothing and skip the shuffle.
+thinned out before the shuffle. A record without an id competes with nothing.
 """
 
 from collections.abc import Iterable, Sequence
@@ -31,19 +31,31 @@ def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def greatest_per_sale(records: DataFrame, **candidates: Column) -> DataFrame:
+    """Per id, and per record without one: the greatest value of each named expression, and the ``copies`` seen.
+
+    Records without an id would all meet under the key null. They are instead counted by content and input
+    partition, which spreads even identical ones over the cluster, and then repeated by their count.
+    """
+    has_no_id = F.col(ID).isNull()
+    apart = F.when(has_no_id, F.struct(F.spark_partition_id(), *records.columns))
+    repeats = F.when(has_no_id, F.col("copies")).otherwise(1).cast("int")
+    return (
+        records.groupBy(ID, apart.alias("apart"))
+        .agg(F.count("*").alias("copies"), *(F.max(value).alias(name) for name, value in candidates.items()))
+        .withColumn("repeat", F.explode(F.array_repeat(F.lit(True), repeats)))
+        .select(ID, *candidates, F.when(has_no_id, 1).otherwise(F.col("copies")).alias("copies"))
+    )
+
+
 def dedupe_transactions(records: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """One record per id and every record without one, with the number of ``copies`` it stands for.
 
     The greatest record is kept, comparing the ``order_by`` columns first and then the rest in table order.
     """
     compared = dict.fromkeys([*order_by, *records.drop(ID).columns])
-    kept = (
-        records.where(F.col(ID).isNotNull())
-        .groupBy(ID)
-        .agg(F.max(F.struct(*compared)).alias("kept"), F.count("*").alias("copies"))
-        .select(ID, "kept.*", "copies")
-    )
-    return records.where(F.col(ID).isNull()).withColumn("copies", F.lit(1).cast("long")).unionByName(kept)
+    kept = greatest_per_sale(records, kept=F.struct(*compared)).select(ID, "kept.*", "copies")
+    return kept.select(*records.columns, "copies")
 
 
 def batch_records(history: DataFrame, updates: DataFrame | None = None) -> DataFrame:
@@ -57,20 +69,16 @@ def precedence() -> Column:
     return F.struct("batch_date", "record_status", *SALE_FIELDS)
 
 
-def contenders(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
-    """The records that can decide an id: those that have one, and a status that counts."""
-    return records.where(F.col(ID).isNotNull() & F.col("record_status").isin(*statuses))
-
-
-def anonymous_additions(records: DataFrame) -> DataFrame:
-    """Additions without an id. Nothing can replace or delete them, so each one is a sale for good."""
-    return records.where(F.col(ID).isNull() & (F.col("record_status") == ADDED))
+def effective_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
+    """The records with a status that counts. Without an id, which nothing can refer to, only additions do."""
+    status = F.col("record_status")
+    return records.where(status.isin(*statuses) & (F.col(ID).isNotNull() | (status == ADDED)))
 
 
 def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
-    """The winner of each id's latest batch, even if it is a deletion, and all anonymous additions."""
-    winners = contenders(records, statuses).groupBy(ID).agg(F.max(precedence()).alias("winner"))
-    return anonymous_additions(records).select(*schemas.BATCH_RECORD.names).unionByName(winners.select(ID, "winner.*"))
+    """The winner of each id's latest batch, even if it is a deletion, and all additions without an id."""
+    winners = greatest_per_sale(effective_records(records, statuses), winner=precedence()).select(ID, "winner.*")
+    return winners.select(*schemas.BATCH_RECORD.names)
 
 
 def merge_monthly(history: DataFrame, updates: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:

@@ -89,20 +89,11 @@ class Register:
         batch, which a pushed-down filter finds; when batches come whole and in order there are none.
         """
         earliest = updates.agg(F.min("batch_date")).first()[0]
-        rivals = records.contenders(stored.where(F.col("batch_date") >= F.lit(earliest)), self.statuses)
-        record = records.precedence()
-        entrants = [
-            rivals.select(ID, record.alias("rival")),
-            records.contenders(updates, self.statuses).select(ID, record.alias("arrival")),
-        ]
-        return (
-            records.union_parts(entrants)
-            .groupBy(ID)
-            .agg(F.max("rival").alias("rival"), F.max("arrival").alias("arrival"))
-            .where(F.col("rival").isNull() | (F.col("arrival") > F.col("rival")))
-            .select(ID, "arrival.*")
-            .unionByName(records.anonymous_additions(updates).select(*schemas.BATCH_RECORD.names))
-        )
+        rivals = stored.where(F.col("batch_date") >= F.lit(earliest)).dropna(subset=ID)
+        entrants = records.effective_records(records.union_parts([rivals, updates]), self.statuses)
+        record, is_stored = records.precedence(), F.col("section").isNotNull()
+        best = records.greatest_per_sale(entrants, rival=F.when(is_stored, record), arrival=F.when(~is_stored, record))
+        return best.where(F.col("rival").isNull() | (F.col("arrival") > F.col("rival"))).select(ID, "arrival.*")
 
 
 def _with_section(rows: DataFrame) -> DataFrame:

@@ -18,21 +18,14 @@ EFFECTS = ("inserted", "replaced", "unchanged", "deleted", "orphan_deletes")
 def batch_effects(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per id and batch: the winning ``sale`` (null for a deletion) and its ``effect``, one of ``EFFECTS``.
 
-    An id's updates are reduced to one per batch before they meet, and the far larger history is shuffled once.
+    An id's records are reduced to one per batch before they meet in a window.
     """
-    best = F.max(F.struct("batch_date", "record_status", F.struct(*SALE_FIELDS).alias("sale")))
-    from_history = records.contenders(records.batch_records(history)).groupBy(ID).agg(F.array(best).alias("oldest"))
-    from_updates = (
-        records.contenders(updates)
-        .groupBy(ID, "batch_date")
-        .agg(best.alias("winner"))
-        .groupBy(ID)
-        .agg(F.collect_list("winner").alias("later"))
-    )
     winners = (
-        records.union_parts([from_history, from_updates])
-        .select(ID, F.inline(F.coalesce("oldest", "later")))
-        .select(ID, "batch_date", F.when(F.col("record_status") == ADDED, F.col("sale")).alias("sale"))
+        records.effective_records(records.batch_records(history, updates))
+        .where(F.col(ID).isNotNull())
+        .groupBy(ID, "batch_date")
+        .agg(F.max(F.struct("record_status", F.struct(*SALE_FIELDS).alias("sale"))).alias("winner"))
+        .select(ID, "batch_date", F.when(F.col("winner.record_status") == ADDED, F.col("winner.sale")).alias("sale"))
     )
     sale, before = F.col("sale"), F.col("before")
     effect = (
@@ -73,15 +66,14 @@ def versions_in_force(versions: DataFrame, day: date) -> DataFrame:
 
 def batch_change_summary(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per monthly batch: ids by effect, additions without an id, ignored records and the register's new size."""
-    everything = records.batch_records(history, updates)
-    counts_for_something = F.coalesce(F.col("record_status").isin(*records.DEFAULT_STATUSES), F.lit(False))
-    events = records.union_parts(
-        [
-            batch_effects(history, updates).select("batch_date", "effect"),
-            records.anonymous_additions(everything).select("batch_date", F.lit("null_id_added").alias("effect")),
-            updates.select("batch_date", F.when(~counts_for_something, "ignored_records").alias("effect")),
-        ]
+    status = F.col("record_status")
+    own_effect = (
+        F.when(status.isNull() | ~status.isin(*records.DEFAULT_STATUSES), "ignored_records")
+        .when(F.col(ID).isNull() & (status == ADDED), "null_id_added")
+        .alias("effect")
     )
+    of_records = records.batch_records(history, updates).select("batch_date", own_effect)
+    events = batch_effects(history, updates).select("batch_date", "effect").unionByName(of_records)
     per_batch = events.groupBy("batch_date").agg(
         *(F.count_if(F.col("effect") == name).alias(name) for name in (*EFFECTS, "null_id_added", "ignored_records"))
     )
@@ -92,15 +84,9 @@ def batch_change_summary(history: DataFrame, updates: DataFrame) -> DataFrame:
 
 def monthly_revisions(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The monthly medians and counts per district and county that the updates add, remove or revise."""
-    everything = records.batch_records(history, updates)
+    effective = records.effective_records(records.batch_records(history, updates))
     record, is_history = records.precedence(), F.col("batch_date").isNull()
-    published, update = F.when(is_history, record), F.when(~is_history, record)
-    per_sale = (
-        records.contenders(everything)
-        .groupBy(ID)
-        .agg(F.max(published).alias("old"), F.max(update).alias("new"))
-        .union(records.anonymous_additions(everything).select(ID, published, update))
-    )
+    per_sale = records.greatest_per_sale(effective, old=F.when(is_history, record), new=F.when(~is_history, record))
     both_sides = per_sale.withColumn("new", F.coalesce("new", "old")).unpivot(ID, ["old", "new"], "side", "record")
     sales = clean_sales(both_sides.select(ID, "side", "record.*")).withColumn("month", month_start("transfer_date"))
 

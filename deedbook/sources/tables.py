@@ -91,7 +91,7 @@ class JournaledTable(Table):
             self._note(labels)
             return
         staging = files.OwnFolder(self.spark, self._journal)
-        rows.select(*self.schema.names).write.parquet(staging.path, partitionBy=self.partition)
+        rows.select(*self.schema.names).write.parquet(staging.path)
         self._note(labels, staged=staging.name, partitions=list(partitions))
         self._publish(staging.name, partitions, labels)
         staging.remove()
