@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from deedbook.plans import bronze, gold, refresh, silver
+from deedbook.quality.geography import validate_area_documents
 from deedbook.queries.catalog import all_queries
 from deedbook.session import job_session
+from deedbook.sources.areas import read_area_documents
 from deedbook.streaming.ingest import ingest_monthly
 
 _PATH_HELP = {
     "root": "root folder of the lake",
     "landing": "folder with historical/ and monthly/ CSV files",
     "bronze": "bronze table",
+    "quarantine": "table of rejected lines",
     "silver": "silver table",
     "config": "JSON area list",
     "folder": "folder of the gold tables",
@@ -28,6 +31,14 @@ def show_status(spark: SparkSession, folder: str) -> None:
     gold.gold_availability(spark, folder).show(truncate=False)
 
 
+def check_areas(spark: SparkSession, config: str) -> None:
+    """Check an area list, or a folder of them, and fail with the problems found."""
+    problems = validate_area_documents(read_area_documents(spark, config)).orderBy("file_name", "area_no", "problem")
+    findings = problems.selectExpr("concat_ws(': ', file_name, 'area ' || area_no, problem)").collect()
+    if findings:
+        raise SystemExit("\n".join(finding for finding, in findings))
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query over a folder of input tables, and store its result or show the first rows."""
     result = all_queries()[name](spark, data_dir)
@@ -56,6 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("gold", gold.silver_to_gold, "silver", "config", "folder")
     _add_silver_options(add_job("rebuild", refresh.full_rebuild, "root"), silver.SilverOptions())
     _add_silver_options(add_job("refresh", refresh.monthly_refresh, "root"), refresh.EXACT_CAP)
+    register = add_job("register", refresh.update_register, "root")
+    register.add_argument("--corrections", action="store_true", help="apply change records too")
+    add_job("quarantine", bronze.quarantine_landing, "landing", "quarantine")
+    add_job("check-areas", check_areas, "config")
     add_job("export", gold.export_gold, "folder", "destination")
     add_job("status", show_status, "folder")
 

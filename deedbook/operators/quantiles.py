@@ -57,7 +57,7 @@ def rank_values(
     bands: Banding = linear_bands,
     regroup: Regrouping | None = None,
 ) -> DataFrame:
-    """Place each non-null value of ``count_values`` within its group.
+    """Place each value of ``count_values`` within its group. Values must not be null.
 
     ``below`` is the weight of the smaller values, ``upto`` includes the value's own and ``size`` is the
     whole group's; the ``totals`` become those of the whole group. ``wanted`` is a condition on the first three

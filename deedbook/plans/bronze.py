@@ -30,3 +30,8 @@ def quarantine_lines(lines: DataFrame, path: str) -> Table:
     quarantine = Table(lines.sparkSession, path, rejected.schema)
     log.info("quarantined %d lines in %s", quarantine.replace(rejected), path)
     return quarantine
+
+
+def quarantine_landing(spark: SparkSession, landing: str, quarantine: str) -> Table:
+    """Quarantine the lines of a landing folder that cleaning would drop."""
+    return quarantine_lines(landed.read_lines(spark, landing), quarantine)

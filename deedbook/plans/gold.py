@@ -1,5 +1,6 @@
 """Building, refreshing, checking and exporting the stored gold tables."""
 
+import json
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from deedbook.operators.records import ID, Change, union_parts
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.plans.concurrency import for_each_name
 from deedbook.plans.register import Register
-from deedbook.sources import scratch
+from deedbook.sources import files, scratch
 from deedbook.sources.areas import read_areas
 from deedbook.sources.exports import export_csv
 from deedbook.sources.lake import gold_table, read_gold, read_silver, write_gold
@@ -135,16 +136,20 @@ class LiveGoldTable:
         return gold_table(self.areas.sparkSession, self.folder, self.name)
 
     def open(self) -> "LiveGoldTable":
-        """Build the table from the register if it is missing, or if a stopped job left it half written."""
-        if not self.table.is_complete():
-            self.table.replace(self._aggregate(self._sales(self.register.read())))
+        """Build the table unless it shows the register as it stands.
+
+        It may be missing or behind, or a stopped job may have left it half written or one change ahead.
+        """
+        spark, deliveries = self.table.spark, self.register.deliveries()
+        if not files.exists(spark, self._stamp) or set(json.loads(files.read_text(spark, self._stamp))) != deliveries:
+            self._replace(self._aggregate(self._sales(self.register.read())), deliveries)
         return self
 
     def apply_batches(self, updates: DataFrame) -> None:
         """Bring the table and its register up to date with the monthly batches that they lack."""
-        self.register.merge_batches(updates, self.follow)
+        self.register.merge_batches(updates, self.open().follow)
 
-    def follow(self, change: Change) -> None:
+    def follow(self, change: Change, deliveries: set[str]) -> None:
         """Replace the groups that a change is about to touch; those left without sales disappear."""
         _, keys = _GROUPED_TABLES[self.name]
         current = self.register.read()
@@ -155,7 +160,15 @@ class LiveGoldTable:
         their_sales = touched.join(self._sales(change.applied_to(current)), "left_semi")
         untouched = touched.join(self.table.read(), "left_anti")
         with scratch.temporary_workspace(self.table.spark) as workspace:
-            self.table.replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace))
+            self._replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace), deliveries)
+
+    @property
+    def _stamp(self) -> str:
+        return f"{self.table.path}/_deliveries.json"
+
+    def _replace(self, rows: DataFrame, deliveries: set[str]) -> None:
+        self.table.replace(rows)
+        files.create_text(self.table.spark, self._stamp, json.dumps(sorted(deliveries)))
 
     def _sales(self, records: DataFrame) -> DataFrame:
         return label_period(clean_sales(records, self.calendar)).withColumn("year_month", year_month("transfer_date"))

@@ -1,10 +1,11 @@
 """The end-to-end runs over one lake. Stages run in order, and the first one that fails ends the run."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.operators.records import merge_monthly
+from deedbook.operators import records
 from deedbook.plans.gold import silver_to_gold
+from deedbook.plans.register import Register
 from deedbook.plans.silver import SilverOptions, bronze_to_silver, build_silver
 from deedbook.sources.lake import Lake
 from deedbook.sources.landing import HISTORICAL, read_bronze
@@ -27,8 +28,25 @@ def monthly_refresh(spark: SparkSession, root: str, options: SilverOptions = EXA
     afresh, and a run that follows a stopped one needs no repair. Returns the rows written to each table.
     """
     lake = Lake(root)
+    sale_count = build_silver(records.merge_monthly(*_history_and_updates(spark, lake)), lake.silver, options)
+    return {"silver": sale_count, **silver_to_gold(spark, lake.silver, lake.areas, lake.gold)}
+
+
+def update_register(spark: SparkSession, root: str, corrections: bool = False) -> Register:
+    """Take in new monthly files and merge only those into the lake's stored register.
+
+    The first run stores the history. Whether change records count must be the same in every run.
+    """
+    lake = Lake(root)
+    history, updates = _history_and_updates(spark, lake)
+    statuses = records.WITH_CORRECTIONS if corrections else records.DEFAULT_STATUSES
+    register = Register(spark, lake.register, statuses).open(history)
+    register.merge_batches(updates)
+    return register
+
+
+def _history_and_updates(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """The landed history, and all monthly records once the new files are in bronze."""
     monthly = ingest_monthly(spark, lake.landing, lake.bronze_monthly).read()
     updates = monthly.withColumn("batch_date", F.col("batch_month").cast("date"))
-    register = merge_monthly(read_bronze(spark, f"{lake.landing}/{HISTORICAL}"), updates)
-    sale_count = build_silver(register, lake.silver, options)
-    return {"silver": sale_count, **silver_to_gold(spark, lake.silver, lake.areas, lake.gold)}
+    return read_bronze(spark, f"{lake.landing}/{HISTORICAL}"), updates

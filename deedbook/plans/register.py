@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 HISTORY = "history"
 
+# Updates a derived table just before the register changes, given the change and the deliveries after it.
+Follower = Callable[[Change, set[str]], None]
+
 _STORED_RECORD = schemas.struct_of(schemas.BATCH_RECORD, section=schemas.STRING)
 
 
@@ -26,6 +29,7 @@ def batch_labels(updates: DataFrame) -> set[str]:
 
 
 def only_batches(updates: DataFrame, labels: Collection[str]) -> DataFrame:
+    """The records of the labelled batches."""
     return updates.where(F.col("batch_date").isin([F.lit(label).cast("date") for label in labels]))
 
 
@@ -44,39 +48,38 @@ class Register:
         """The sales in force, each with the ``batch_date`` of its record."""
         return self.table.read().where(F.col("section") != "deleted").drop("section")
 
+    def deliveries(self) -> set[str]:
+        """The labels of everything merged so far, after finishing a merge that was interrupted."""
+        return self.table.recover()
+
     def open(self, history: DataFrame, updates: DataFrame | None = None) -> "Register":
         """Store the history, with any updates folded in, unless the register exists already."""
-        if not self.table.recover():
+        if not self.deliveries():
             labels = {HISTORY} if updates is None else {HISTORY, *batch_labels(updates)}
             deciding = records.deciding_records(records.batch_records(history, updates), self.statuses)
             self.table.start(_with_section(deciding), labels)
         return self
 
-    def merge_batches(self, updates: DataFrame, before_commit: Callable[[Change], None] | None = None) -> None:
-        """Merge the whole monthly batches among ``updates`` that have not been merged before."""
-        pending = batch_labels(updates) - self.table.recover()
-        if pending:
-            self.merge(only_batches(updates, pending), pending, before_commit)
-
-    def merge(
-        self,
-        updates: DataFrame,
-        labels: Collection[str],
-        before_commit: Callable[[Change], None] | None = None,
-    ) -> None:
+    def merge_batches(self, updates: DataFrame, follower: Follower | None = None) -> None:
+        """Merge the whole monthly batches among ``updates``. A batch date that was merged before is skipped."""
+        pending = batch_labels(updates) - self.deliveries()
+        self.merge(only_batches(updates, pending), pending, follower)
+
+    def merge(self, updates: DataFrame, labels: Collection[str], follower: Follower | None = None) -> None:
         """Insert, replace and delete as one delivery says, unless its labels show that it is merged already.
 
-        Only the sections that change are rewritten. ``before_commit`` lets derived tables follow: if the job
-        stops after it ran, the next run calls it again with the same change.
+        Only the sections that change are rewritten.
         """
-        if self.table.recover().issuperset(labels):
+        merged = self.deliveries()
+        if merged.issuperset(labels):
+            log.info("nothing new to merge into %s", self.table.path)
             return
         with scratch.temporary_workspace(self.table.spark) as workspace:
             stored = self.table.read()
             winners = scratch.written(self._winners(stored, updates), workspace)
-            change = Change(winners, winners)
-            if before_commit is not None:
-                before_commit(change)
+            change = Change(decided=winners, added=winners)
+            if follower is not None:
+                follower(change, merged.union(labels))
             sections = self.table.partitions_of(change.removed_from(stored).unionByName(_with_section(change.added)))
             rewritten = change.applied_to(stored.where(F.col("section").isin(sections)).drop("section"))
             self.table.commit(_with_section(rewritten), sections, labels)

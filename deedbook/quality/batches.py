@@ -18,14 +18,22 @@ EFFECTS = ("inserted", "replaced", "unchanged", "deleted", "orphan_deletes")
 def batch_effects(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Per id and batch: the winning ``sale`` (null for a deletion) and its ``effect``, one of ``EFFECTS``.
 
-    An id's records are reduced to one per batch before they meet in a window.
+    An id's updates are reduced to one per batch before they are collected, so the far larger history needs only
+    the one shuffle, by id, that the window needs too.
     """
+    identified = records.effective_records(records.batch_records(history, updates)).where(F.isnotnull(ID))
+    ranked = identified.select(
+        ID, "batch_date", F.struct("batch_date", "record_status", F.struct(*SALE_FIELDS).alias("sale")).alias("record")
+    )
+    record, is_history = F.col("record"), F.col("batch_date").isNull()
+    batch_winners = ranked.where(~is_history).groupBy(ID, "batch_date").agg(F.max(record).alias("record"))
+    oldest, later = F.max(F.when(is_history, record)), F.collect_list(F.when(~is_history, record))
     winners = (
-        records.effective_records(records.batch_records(history, updates))
-        .where(F.col(ID).isNotNull())
-        .groupBy(ID, "batch_date")
-        .agg(F.max(F.struct("record_status", F.struct(*SALE_FIELDS).alias("sale"))).alias("winner"))
-        .select(ID, "batch_date", F.when(F.col("winner.record_status") == ADDED, F.col("winner.sale")).alias("sale"))
+        ranked.where(is_history)
+        .unionByName(batch_winners)
+        .groupBy(ID)
+        .agg(F.inline(F.array_compact(F.array_append(later, oldest))))
+        .select(ID, "batch_date", F.when(F.col("record_status") == ADDED, F.col("sale")).alias("sale"))
     )
     sale, before = F.col("sale"), F.col("before")
     effect = (

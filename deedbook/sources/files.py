@@ -69,7 +69,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which appears under its name whole or not at all."""
     folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
     fs, located = _locate(spark, draft)
     stream = fs.create(located, False)
     try:

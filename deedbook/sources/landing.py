@@ -63,6 +63,12 @@ def stream_monthly_files(spark: SparkSession, landing: str, files_per_trigger: i
     return _with_typed_price(records).withColumn("batch_month", _from_file_path(rf".*/{MONTHLY}/([\d-]+)/pp-"))
 
 
+def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Every line of every landed file, unparsed, as ``file_path`` and ``line_text``."""
+    lines = spark.read.text(landing, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the sixteen fields and the ``field_count`` of every ``line_text`` that is not blank."""
     separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))

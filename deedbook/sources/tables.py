@@ -32,10 +32,6 @@ class Table:
         """The stored rows, or none if the table was never written. Any other failure is still an error."""
         return self.read() if files.exists(self.spark, self.path) else empty_table(self.spark, self.schema)
 
-    def is_complete(self) -> bool:
-        """Whether the last ``replace`` ran to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
-
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         files.ensure_replaceable(self.spark, self.path, self.partition)

@@ -1,29 +1,24 @@
 """Streams that insert, replace and delete stored rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from deedbook.operators.records import Change
 from deedbook.plans.gold import LiveGoldTable
-from deedbook.plans.register import Register
+from deedbook.plans.register import Follower, Register
 from deedbook.streaming.runs import for_each_available, own_checkpoint
 
 
-def upsert_register(
-    updates: DataFrame, register: Register, before_commit: Callable[[Change], None] | None = None
-) -> None:
+def upsert_register(updates: DataFrame, register: Register, follower: Follower | None = None) -> None:
     """Merge arriving records into an open register. Their batch date decides, not their order of arrival.
 
     The register's journal notes every micro-batch, so one that is delivered again after a stop is skipped.
     """
 
     def merge(batch: DataFrame, number: int) -> None:
-        register.merge(batch, [f"micro-batch {number}"], before_commit)
+        register.merge(batch, [f"micro-batch {number}"], follower)
 
     for_each_available(updates, merge, own_checkpoint(register.table))
 
 
 def upsert_gold(updates: DataFrame, gold: LiveGoldTable) -> None:
-    """Keep an open gold table's exact medians current as late, corrected and deleted sales arrive."""
-    upsert_register(updates, gold.register, gold.follow)
+    """Keep a gold table's exact medians current as late, corrected and deleted sales arrive."""
+    upsert_register(updates, gold.register, gold.open().follow)

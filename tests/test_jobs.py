@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from deedbook import cli, schemas
 from deedbook.plans import refresh
 from deedbook.plans.bronze import backfill_history
+from deedbook.plans.register import Register
 from deedbook.sources.lake import read_gold, read_silver
 from deedbook.streaming.ingest import ingest_monthly
-from tests.support import BNO_DAY, land_month, land_year, record, rows_of, values_of, write_area_list, write_text
+from tests.support import BNO_DAY, area, land_month, land_year, record, rows_of, values_of, write_area_list, write_text
 
 MONTHS = {
     "2026-01": [record("a", 150, postcode="H1 1AA"), record("late", 400, BNO_DAY, "H1 1AA"), record(None, 7)],
@@ -130,6 +131,26 @@ def test_command_line_runs_the_layers_one_by_one(spark, tmp_path, capsys):
     assert schemas.MONTHLY_TABLE in capsys.readouterr().out
 
 
+def test_command_line_keeps_a_register_from_landed_files(spark, tmp_path):
+    root = set_up_lake(tmp_path)
+    for month, rows in MONTHS.items():
+        land_month(root / "landing", month, rows)
+        cli.main(["register", str(root), "--corrections"])
+    in_force = rows_of(Register(spark, str(root / "register")).read(), "transaction_id", "price")
+    assert in_force == [(None, 7), ("a", 150), ("c", 999), ("free", 0), ("late", 400)]
+
+
+def test_command_line_audits_landed_lines_and_area_lists(spark, tmp_path):
+    root = set_up_lake(tmp_path)
+    cli.main(["quarantine", str(root / "landing"), str(root / "rejected")])
+    assert rows_of(spark.read.parquet(str(root / "rejected")), "transaction_id", "reason") == [("free", "price")]
+
+    cli.main(["check-areas", str(root / "config")])
+    write_area_list(root / "config" / "draft.json", [area("High", "H1")])
+    with pytest.raises(SystemExit, match="draft.json: area 1: bad_tier"):
+        cli.main(["check-areas", str(root / "config")])
+
+
 def test_command_line_lists_and_runs_queries(spark, sample_tables, tmp_path, capsys):
     cli.main(["list"])
     assert "top_uplift" in capsys.readouterr().out

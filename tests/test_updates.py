@@ -175,8 +175,13 @@ def test_versions_reproduce_every_past_register(history, updates):
 def test_gold_refresh_replaces_only_touched_groups(spark, history, updates, areas, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
+
+    # The stored rows are marked behind the job's back; a row keeps its mark only if it is carried over.
     marked = [{**row.asDict(), "avg_price": -1.0} for row in live.table.read().collect()]
+    stamp = Path(live.table.path, "_deliveries.json")
+    deliveries = stamp.read_text()
     live.table.replace(frame(spark, marked, live.table.schema))
+    stamp.write_text(deliveries)
 
     resent = batches(spark, [{**HISTORY[0], "batch_date": date(2026, 3, 1)}])
     for _ in range(2):
@@ -188,6 +193,17 @@ def test_gold_refresh_replaces_only_touched_groups(spark, history, updates, area
         ]
 
 
+def test_gold_forgets_a_stopped_batch_that_the_next_one_undoes(spark, history, areas, tmp_path):
+    register = Register(spark, str(tmp_path / "register")).open(history)
+    live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
+    before = rows_of(live.table.read())
+    fleeting = [update(1, "fleeting", postcode="N9 1AA"), update(2, "fleeting", "D")]
+    with stopping(JournaledTable, "commit"):
+        live.apply_batches(batches(spark, fleeting[:1]))
+    live.apply_batches(batches(spark, fleeting))
+    assert rows_of(live.table.read()) == before
+
+
 def test_register_stream_ignores_arrival_order_and_redelivery(spark, history, updates, deliver, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     with stopping(JournaledTable, "commit", JournaledTable.commit):
