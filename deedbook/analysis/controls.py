@@ -1,5 +1,7 @@
 """Community districts against fairer yardsticks than the whole nation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,21 +57,23 @@ def difference_in_differences(sales: DataFrame, time: str = "period", base: Colu
     ``time`` is the column that holds ``base`` and the other stretches of time. The standard error treats
     sales as independent, and a row needs two sales in each of its four cells.
     """
-    log_price, sale_count = F.log("price"), F.count("*")
-    cell = F.struct(
-        sale_count.alias("n"), F.avg(log_price).alias("mean"), (F.var_samp(log_price) / sale_count).alias("variance")
-    )
-    cells = sales.groupBy("hk_concentration", time).agg(cell.alias("cell")).where(F.col("cell.n") > 1)
-    changes = _less_yardstick(cells, F.col(time) == base, within="hk_concentration")
-    effects = _less_yardstick(changes, F.col("hk_concentration") == NO_TIER, within=time)
-    return effects.select(
-        "hk_concentration",
-        time,
-        F.col("cell.n").alias("sale_count"),
-        F.col("cell.mean").alias("effect"),
-        F.sqrt("cell.variance").alias("std_error"),
-        (F.expm1("cell.mean") * 100).alias("effect_pct"),
-    )
+    cells = _estimated_means(sales, ["hk_concentration", time], F.log("price"))
+    changes = _less_yardstick(cells, F.col(time) == base, within=["hk_concentration"])
+    effects = _less_yardstick(changes, F.col("hk_concentration") == NO_TIER, within=[time])
+    return effects.select("hk_concentration", time, F.col("cell.n").alias("sale_count"), *_effect_columns())
+
+
+def district_level_effect(sales: DataFrame, min_sales: int = 5) -> DataFrame:
+    """How much more each tier's districts rose, in log median price, than the other districts on average.
+
+    Sales in one district share its fortunes, so an error computed from sales is too small. Here each district
+    with ``min_sales`` sales in both spans is a single observation.
+    """
+    uplifts = price_uplift(sales, ["postcode_district", "hk_concentration"])
+    eligible = uplifts.where(F.least("baseline_sale_count", "bno_sale_count") >= min_sales)
+    cells = _estimated_means(eligible, ["hk_concentration"], F.expr("ln(bno_median_price / baseline_median_price)"))
+    effects = _less_yardstick(cells, F.col("hk_concentration") == NO_TIER, within=[])
+    return effects.select("hk_concentration", F.col("cell.n").alias("district_count"), *_effect_columns())
 
 
 def event_study(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -99,7 +103,22 @@ def spillover_uplift(sales: DataFrame, areas: DataFrame) -> DataFrame:
     return price_uplift(placed.withColumn("ring", ring), ["ring"])
 
 
-def _less_yardstick(cells: DataFrame, is_yardstick: Column, within: str) -> DataFrame:
+def _estimated_means(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group of two rows or more, a ``cell`` with their number, their mean and the variance of that mean."""
+    n = F.count("*")
+    cell = F.struct(n.alias("n"), F.avg(value).alias("mean"), (F.var_samp(value) / n).alias("variance"))
+    return rows.groupBy(*keys).agg(cell.alias("cell")).where(F.col("cell.n") > 1)
+
+
+def _effect_columns() -> list[Column]:
+    return [
+        F.col("cell.mean").alias("effect"),
+        F.sqrt("cell.variance").alias("std_error"),
+        (F.expm1("cell.mean") * 100).alias("effect_pct"),
+    ]
+
+
+def _less_yardstick(cells: DataFrame, is_yardstick: Column, within: Sequence[str]) -> DataFrame:
     """Subtract the yardstick's estimate from each other one; sale counts and variances add up."""
     difference = F.struct(
         F.expr("cell.n + yardstick.n AS n"),
@@ -107,7 +126,7 @@ def _less_yardstick(cells: DataFrame, is_yardstick: Column, within: str) -> Data
         F.expr("cell.variance + yardstick.variance AS variance"),
     )
     return (
-        cells.withColumn("yardstick", value_where(is_yardstick, "cell").over(Window.partitionBy(within)))
+        cells.withColumn("yardstick", value_where(is_yardstick, "cell").over(Window.partitionBy(*within)))
         .where(~is_yardstick & F.col("yardstick").isNotNull())
         .withColumn("cell", difference)
         .drop("yardstick")

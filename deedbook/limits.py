@@ -19,8 +19,8 @@ class Limit:
 
 
 # The largest lookup that is broadcast.
-BROADCAST_ROWS = Limit("spark.deedbook.broadcast.maxRows", 500_000)
-BROADCAST_BYTES = Limit("spark.deedbook.broadcast.maxBytes", 32 * 1024 * 1024)
+BROADCAST_ROWS = Limit("spark.deedbook.broadcast.maxRows", 1_000_000)
+BROADCAST_BYTES = Limit("spark.deedbook.broadcast.maxBytes", 64 * 1024 * 1024)
 
 # The largest input, on disk, whose groups are ranked whole instead of band by band.
 UNBANDED_BYTES = Limit("spark.deedbook.quantiles.maxUnbandedBytes", 512 * 1024 * 1024)
@@ -34,5 +34,5 @@ TILE_ROWS = Limit("spark.deedbook.tile.rows", 1024)
 # The most regression terms whose normal equations are solved directly.
 DIRECT_TERMS = Limit("spark.deedbook.regression.maxDirectTerms", 2048)
 
-# The most weighted points from which clustering chooses its starting centres.
-SEED_POINTS = Limit("spark.deedbook.clustering.maxSeedPoints", 4096)
+# The most weighted points on which one k-means run works; more districts are summarised on a grid.
+CLUSTER_POINTS = Limit("spark.deedbook.clustering.maxPoints", 4096)

@@ -81,27 +81,31 @@ def district_segments(
 
 
 def _best_centres(points: DataFrame, segments: int, restarts: int, seed: int) -> list[list[float]]:
-    """The best of several k-means runs. One run often ends in a poor split, and restarts on a summary are cheap."""
-    summary = _weighted_summary(points)
-    if not len(summary):
-        return [[0.0] * len(_RATIOS)]
-    random = np.random.default_rng(seed)
-    count = min(segments, len(summary))
-    runs = (kernels.weighted_kmeans(summary[:, :-1], summary[:, -1], count, random) for _ in range(restarts))
-    centres, _ = min(runs, key=lambda run: run[1])
-    return sorted(centres.tolist())
-
-
-def _weighted_summary(points: DataFrame) -> np.ndarray:
-    """Distinct points with their counts; if too many, the means of ever coarser grid cells. Outliers survive."""
-    max_points = limits.SEED_POINTS.of(points.sparkSession)
+    """The centres of the best of several k-means runs, made in parallel; a single run often ends in a poor split."""
+    ratios = list(_RATIOS)
+
+    def run(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
+        ordered, random = summary.sort_values(ratios), np.random.default_rng([seed, *key])
+        count = min(segments, len(summary))
+        centres, cost = kernels.weighted_kmeans(ordered[ratios].to_numpy(), ordered["count"].to_numpy(), count, random)
+        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
+
+    each_restart = _weighted_summary(points).withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
+    runs = each_restart.groupBy("restart").applyInPandas(run, "cost double, centres array<array<double>>")
+    best = runs.orderBy("cost", "centres").first()
+    return best.centres if best else [[0.0] * len(ratios)]
+
+
+def _weighted_summary(points: DataFrame) -> DataFrame:
+    """Distinct points with their ``count``; if too many, the means of ever coarser grid cells. Outliers survive."""
     summary = points.groupBy(*_RATIOS).count()
+    means = [F.round(F.avg(ratio), 9).alias(ratio) for ratio in _RATIOS]
     cell_width = 2.0**-7
-    while len(rows := summary.limit(max_points + 1).collect()) > max_points:
-        cell = F.array(*(F.floor(F.col(ratio) / cell_width) for ratio in _RATIOS)).alias("cell")
-        summary = points.groupBy(cell).agg(*(F.round(F.avg(ratio), 9) for ratio in _RATIOS), F.count("*")).drop("cell")
+    while summary.count() > limits.CLUSTER_POINTS.of(points.sparkSession):
+        cell = F.array(*(F.floor(F.col(ratio) / cell_width) for ratio in _RATIOS))
+        summary = points.groupBy(cell.alias("cell")).agg(*means, F.count("*").alias("count")).drop("cell")
         cell_width *= 2
-    return np.array(sorted(rows), dtype=float)
+    return summary
 
 
 def _distance(centre: list[Column]) -> Column:

@@ -51,7 +51,7 @@ def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALEN
         offers = search_tiles(blends, donors, "postcode_district", refit, _BLEND)
         best = F.min(F.struct("fit_rmse", *offers.drop("postcode_district", "fit_rmse").columns)).alias("best")
         blends = checkpointed(offers.groupBy("postcode_district").agg(best).select("postcode_district", "best.*"))
-        if one_block or blends.where(F.col("gain") > 1e-7).isEmpty():
+        if one_block or blends.where(F.col("gain") > 1e-10).isEmpty():
             used = blends.select("postcode_district", "hk_concentration", F.inline("donors"), "fit_rmse")
             return used.withColumnRenamed("district", "donor_district").drop("path")
 

@@ -2,32 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deedbook import limits
+from deedbook.sources.scratch import checkpointed
 
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SPLITS = 256
+# A key with more than this share of the rows is spread over up to this many tasks.
+_HOT_KEY_SHARE = 0.001
+_HOT_KEY_SPLITS = 256
+
+_BYTES_PER_FIELD = 8
 
 
 class Lookup:
     """A table to be joined to larger ones on equally named columns, with null matching null.
 
-    It is evaluated at once, up to the broadcast limits. Within them it is broadcast and the larger table is never
-    shuffled. Beyond them both sides are shuffled, with the larger table's frequent keys salted.
+    It is checkpointed and measured at once. Within the broadcast limits it is broadcast and the larger table is
+    never shuffled. Beyond them both sides are shuffled, with the larger table's frequent keys salted.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
-        self._table = table
+        size = Observation()
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+        self._table = checkpointed(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
         self._on = on
-        self._small = _if_small(table)
+        spark, measured = table.sparkSession, size.get
+        few_rows = measured["rows"] <= limits.BROADCAST_ROWS.of(spark)
+        self._is_small = few_rows and (measured["bytes"] or 0) <= limits.BROADCAST_BYTES.of(spark)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the larger table, on the left, with this one."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined with how={how!r}")
-        if self._small is not None:
-            return join_null_safe(rows, F.broadcast(self._small), self._on, how)
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self._table), self._on, how)
         if rows.isStreaming:
             return join_null_safe(rows, self._table, self._on, how)
         return _join_salted(rows, self._table, self._on, how)
@@ -45,16 +54,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _if_small(lookup: DataFrame) -> DataFrame | None:
-    """The lookup's rows as a local table, so that they are computed only once, or None if they are too many."""
-    spark = lookup.sparkSession
-    max_rows = limits.BROADCAST_ROWS.of(spark)
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > limits.BROADCAST_BYTES.of(spark):
-        return None
-    return spark.createDataFrame(fetched, lookup.schema)
-
-
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread each frequent key over many tasks and copy only those keys' lookup rows to each of them.
 
@@ -62,8 +61,8 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     after the loss of an executor salts its rows as it did the first time.
     """
     key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    splits = F.when(key_hash.isin(hot_hashes), HOT_KEY_SPLITS).otherwise(1)
+    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    splits = F.when(key_hash.isin(hot_hashes), _HOT_KEY_SPLITS).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % splits)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return join_null_safe(salted, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -30,7 +30,7 @@ def expected_sql() -> dict[str, str]:
 
     The statements favour the obvious over the fast and share no code with the queries; the tests compare the two.
     """
-    files = (resources.files(__package__) / "sql").iterdir()
+    files = [file for file in (resources.files(__package__) / "sql").iterdir() if file.name.endswith(".sql")]
     statements = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
     shared = statements.pop(_SHARED_SQL)
     return {name: f"{shared}\nSELECT * FROM (\n{body})" for name, body in sorted(statements.items())}

@@ -111,6 +111,11 @@ def difference_in_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.difference_in_differences(tagged_sales(spark, data_dir))
 
 
+def district_level_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's excess growth with districts as the observations, which gives a more honest standard error."""
+    return controls.district_level_effect(tagged_sales(spark, data_dir))
+
+
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's price gap to the other districts quarter by quarter, which shows whether it predates the schemes."""
     return controls.event_study(tagged_sales(spark, data_dir))

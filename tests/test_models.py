@@ -189,7 +189,7 @@ def test_segments_from_a_coarse_summary_are_nearly_as_tight(sample_sales, set_li
     assert rows_of(exact, "postcode_district", "segment") == rows_of(
         markets.district_segments(sample_sales.repartition(5)), "postcode_district", "segment"
     )
-    set_limit(limits.SEED_POINTS, 90)
+    set_limit(limits.CLUSTER_POINTS, 90)
     coarse = markets.district_segments(sample_sales)
     assert np.square(values_of(coarse, "distance")).sum() <= 1.15 * np.square(values_of(exact, "distance")).sum()
 
