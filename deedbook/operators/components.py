@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedbook import limits
 from deedbook.operators import kernels
 from deedbook.operators.joins import join_lookup
-from deedbook.sources.scratch import checkpointed
+from deedbook.sources.scratch import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node without neighbours can be given as an edge to itself.
     """
-    return _components(edges.toDF("node", "neighbour"), depth=0)
+    return _components(checkpointed(edges.toDF("node", "neighbour").distinct()), depth=0)
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
@@ -27,7 +27,6 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     Every node joins the cluster of its neighbour, or itself, with the least hash. That removes a constant
     share of the nodes whatever the graph's shape, so the depth is logarithmic even for long chains.
     """
-    edges = checkpointed(edges.distinct())
     if edges.count() <= limits.TASK_ROWS.of(edges.sparkSession):
         return _components_in_one_task(edges)
 
@@ -42,7 +41,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     contracted = between.where(F.col("cluster") != F.col("other")).select(
         F.least("cluster", "other").alias("node"), F.greatest("cluster", "other").alias("neighbour")
     )
-    merged = _components(contracted, depth + 1).withColumnRenamed("node", "cluster")
+    merged = _components(written(contracted.distinct()), depth + 1).withColumnRenamed("node", "cluster")
     labelled = join_lookup(clusters, merged, ["cluster"], "left")
     return labelled.select("node", F.coalesce("component", "cluster").alias("component"))
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from deedbook import limits
-from deedbook.operators.joins import join_lookup
+from deedbook.operators.joins import Lookup, join_lookup
 from deedbook.operators.quantiles import rank_values
-from deedbook.sources.scratch import checkpointed
 
 
 def nearest_by_value(targets: DataFrame, candidates: DataFrame, name: str, value: str, k: int) -> DataFrame:
@@ -24,13 +23,11 @@ def nearest_by_value(targets: DataFrame, candidates: DataFrame, name: str, value
 
     marked = targets.select(value, F.lit(0).alias("weight")).union(candidates.select(value, F.lit(1)))
     values = marked.groupBy(value).agg(F.max("weight").alias("weight"))
-    positions = checkpointed(rank_values(values, [], value).select(value, F.col("below").alias("position")))
+    positions = Lookup(rank_values(values, [], value).select(value, F.col("below").alias("position")), [value])
 
-    offered = join_lookup(contenders, positions, [value]).select(
-        "position", F.struct(*candidates.columns).alias("candidate")
-    )
+    offered = positions.join(contenders).select("position", F.struct(*candidates.columns).alias("candidate"))
     around = F.explode(F.sequence(F.col("position") - k, F.col("position") + (k - 1)))
-    searching = join_lookup(targets, positions, [value]).withColumn("position", around)
+    searching = positions.join(targets).withColumn("position", around)
     nearest_first = Window.partitionBy(name).orderBy("gap", f"candidate.{name}")
     return (
         join_lookup(searching, offered, ["position"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deedbook import limits
 from deedbook.operators.joins import join_lookup
-from deedbook.sources.scratch import checkpointed
+from deedbook.sources.scratch import checkpointed, written
 
 _EFFECTS = "term string, effect double"
 
@@ -126,7 +126,7 @@ def _solve_iteratively(cells: DataFrame, term_sizes: DataFrame, max_steps: int =
             return state.select("term", "effect")
         trial = explained(cells, state.selectExpr("term", "direction AS effect"))
         response = _within_group_sums(checkpointed(trial.withColumn("total", F.expr("n * fitted"))))
-        state = checkpointed(_beside(state, response))
+        state = written(state.join(response, "term"))
         step = remaining / state.agg(F.sum(F.expr("direction * value"))).first()[0]
         moved = {
             "effect": F.col("effect") + step * F.col("direction"),
@@ -143,9 +143,3 @@ def _within_group_sums(cells: DataFrame) -> DataFrame:
     means = cells.groupBy("group").agg((F.sum("total") / F.sum("n")).alias("mean"))
     deviations = _by_term(join_lookup(cells, means, ["group"]))
     return deviations.groupBy("term").agg(F.sum(F.expr("total - n * mean")).alias("value"))
-
-
-def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two tables with one row per term, side by side. Repeated joins would make Spark's size estimate explode."""
-    stacked = left.unionByName(right, allowMissingColumns=True)
-    return stacked.groupBy("term").agg(*(F.max(name).alias(name) for name in stacked.drop("term").columns))

@@ -1,29 +1,21 @@
-"""Building, refreshing, checking and exporting the stored gold tables."""
+"""Building, checking and exporting the stored gold tables."""
 
-import json
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schemas
 from deedbook.analysis.dashboard import listed_by_tier
-from deedbook.functions.dates import year_month
 from deedbook.operators import gold
-from deedbook.operators.cleaning import clean_sales
-from deedbook.operators.enrichment import enrich, label_period
-from deedbook.operators.joins import Lookup
-from deedbook.operators.records import ID, Change, union_parts
-from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
+from deedbook.operators.enrichment import enrich
+from deedbook.operators.records import union_parts
 from deedbook.plans.concurrency import for_each_name
-from deedbook.plans.register import Register
-from deedbook.sources import files, scratch
+from deedbook.sources import scratch
 from deedbook.sources.areas import read_areas
 from deedbook.sources.exports import export_csv
-from deedbook.sources.lake import gold_table, read_gold, read_silver, write_gold
-from deedbook.sources.tables import Table
+from deedbook.sources.lake import read_gold, read_silver, write_gold
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +35,6 @@ _CONTROL_COLUMNS = {
     schemas.COMPARISON_TABLE: ("hk_median_price", None),
 }
 
-# The tables in which a row depends on one group of sales alone: how each is built, and the group's key.
-_GROUPED_TABLES = {
-    schemas.PERIOD_TABLE: (gold.price_by_postcode_period, ("postcode_district", "county", "period")),
-    schemas.MONTHLY_TABLE: (gold.price_monthly_timeseries, ("postcode_district", "county", "year_month", "period")),
-}
-
 
 def build_gold(sales: DataFrame, folder: str, names: Collection[str] = tuple(schemas.GOLD)) -> dict[str, int]:
     """Replace the named gold tables, by default all four, from enriched sales. Returns the rows in each.
@@ -115,64 +101,3 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
         )
         for name, (median, volume) in _CONTROL_COLUMNS.items()
     )
-
-
-@dataclass(frozen=True)
-class LiveGoldTable:
-    """The period table or the monthly table, kept in step with a register.
-
-    A median cannot be corrected by arithmetic, so a group that gains, loses or changes a sale is computed
-    again from the register. All other rows are carried over, which presumes an unchanged area list.
-    """
-
-    register: Register
-    areas: DataFrame
-    folder: str
-    name: str
-    calendar: PolicyCalendar = DEFAULT_CALENDAR
-
-    @property
-    def table(self) -> Table:
-        return gold_table(self.areas.sparkSession, self.folder, self.name)
-
-    def open(self) -> "LiveGoldTable":
-        """Build the table unless it shows the register as it stands.
-
-        It may be missing or behind, or a stopped job may have left it half written or one change ahead.
-        """
-        spark, deliveries = self.table.spark, self.register.deliveries()
-        if not files.exists(spark, self._stamp) or set(json.loads(files.read_text(spark, self._stamp))) != deliveries:
-            self._replace(self._aggregate(self._sales(self.register.read())), deliveries)
-        return self
-
-    def apply_batches(self, updates: DataFrame) -> None:
-        """Bring the table and its register up to date with the monthly batches that they lack."""
-        self.register.merge_batches(updates, self.open().follow)
-
-    def follow(self, change: Change, deliveries: set[str]) -> None:
-        """Replace the groups that a change is about to touch; those left without sales disappear."""
-        _, keys = _GROUPED_TABLES[self.name]
-        current = self.register.read()
-        leaving, arriving = change.removed_from(current), change.added
-        moves = leaving.withColumn("move", F.lit(-1)).unionByName(arriving.withColumn("move", F.lit(1)))
-        net_moves = self._sales(moves).groupBy(*keys, ID, "price").agg(F.sum("move").alias("move"))
-        touched = Lookup(net_moves.where(F.col("move") != 0).select(*keys).distinct(), keys)
-        their_sales = touched.join(self._sales(change.applied_to(current)), "left_semi")
-        untouched = touched.join(self.table.read(), "left_anti")
-        with scratch.temporary_workspace(self.table.spark) as workspace:
-            self._replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace), deliveries)
-
-    @property
-    def _stamp(self) -> str:
-        return f"{self.table.path}/_deliveries.json"
-
-    def _replace(self, rows: DataFrame, deliveries: set[str]) -> None:
-        self.table.replace(rows)
-        files.create_text(self.table.spark, self._stamp, json.dumps(sorted(deliveries)))
-
-    def _sales(self, records: DataFrame) -> DataFrame:
-        return label_period(clean_sales(records, self.calendar)).withColumn("year_month", year_month("transfer_date"))
-
-    def _aggregate(self, sales: DataFrame) -> DataFrame:
-        build, _ = _GROUPED_TABLES[self.name]
-        return build(enrich(sales, self.areas))

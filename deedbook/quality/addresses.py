@@ -86,7 +86,7 @@ def _rival_codes(spellings: DataFrame) -> DataFrame:
     """The codes of doors that have several, each with the ``houses`` of the street that use it as a valid postcode."""
     doors = spellings.where(_names_a_door()).select(*_DOOR, "code", "valid_postcode")
     contested = doors.groupBy(*_DOOR).agg((F.min("code") < F.max("code")).alias("differ")).where("differ")
-    rivals = checkpointed(join_lookup(doors, contested.drop("differ"), _DOOR, "left_semi").distinct())
+    rivals = checkpointed(join_lookup(doors, contested, _DOOR, "left_semi").distinct())
 
     on_street = ["town", "road", "code"]
     usage = (

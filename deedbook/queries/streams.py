@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook import schemas
-from deedbook.plans.gold import LiveGoldTable
+from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
 from deedbook.queries.inputs import restored_lake
 from deedbook.sources.dataset import Dataset

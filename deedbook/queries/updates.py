@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedbook import schemas
 from deedbook.analysis import registration
 from deedbook.operators import records
-from deedbook.plans.gold import LiveGoldTable
+from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
 from deedbook.plans.silver import upsert_silver
 from deedbook.quality import batches
@@ -56,7 +56,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each sale with the dates between which it was in force."""
     data = Dataset(spark, data_dir)
-    return written(batches.sale_versions(data.history(), data.updates()), new_workspace(spark))
+    return written(batches.sale_versions(data.history(), data.updates()))
 
 
 def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

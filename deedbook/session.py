@@ -8,6 +8,7 @@ def job_session(name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(f"deedbook {name}")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column expression costs more than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -42,7 +42,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows at a new path and read them back. Unlike a checkpoint, this lets readers skip columns."""
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Store the rows as Parquet at a new path, by default in a new workspace, and read them back.
+
+    Unlike a checkpoint, this lets readers skip columns, and it resets Spark's size estimate, which would
+    otherwise grow without bound in a loop that joins a table with itself.
+    """
+    path = path or new_workspace(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

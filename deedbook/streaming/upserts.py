@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from deedbook.plans.gold import LiveGoldTable
+from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Follower, Register
 from deedbook.streaming.runs import for_each_available, own_checkpoint
 

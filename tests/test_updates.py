@@ -11,7 +11,7 @@ from deedbook import limits, schemas
 from deedbook.operators import gold, records
 from deedbook.operators.cleaning import clean_sales, select_silver
 from deedbook.operators.enrichment import enrich
-from deedbook.plans.gold import LiveGoldTable
+from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
 from deedbook.plans.silver import upsert_silver
 from deedbook.quality.batches import sale_versions, versions_in_force
