@@ -54,7 +54,7 @@ def build_gold(sales: DataFrame, folder: str, names: Collection[str] = tuple(sch
 
 
 def silver_to_gold(spark: SparkSession, silver: str, config: str, folder: str) -> dict[str, int]:
-    """The aggregation job: ``build_gold`` from stored silver and the JSON area list at ``config``."""
+    """The aggregation job: tag the stored sales from a JSON area list and replace all four gold tables."""
     areas = scratch.checkpointed(read_areas(spark, config))
     log.info("%s lists %d areas", config, areas.count())
     for tier in listed_by_tier(areas).collect():

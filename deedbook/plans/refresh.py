@@ -15,7 +15,10 @@ EXACT_CAP = SilverOptions(rank_error=0.0)
 
 
 def full_rebuild(spark: SparkSession, root: str, options: SilverOptions = SilverOptions()) -> dict[str, int]:
-    """Replace silver and gold from the historical files alone. Returns the rows written to each table."""
+    """Replace silver and gold from the historical files alone.
+
+    Returns the rows written to each table.
+    """
     lake = Lake(root)
     sale_count = bronze_to_silver(spark, lake.landing, lake.silver, options)
     return {"silver": sale_count, **silver_to_gold(spark, lake.silver, lake.areas, lake.gold)}

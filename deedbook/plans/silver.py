@@ -56,7 +56,7 @@ def build_silver(bronze: DataFrame, silver: str, options: SilverOptions = Silver
 
 
 def bronze_to_silver(spark: SparkSession, landing: str, silver: str, options: SilverOptions = SilverOptions()) -> int:
-    """The cleaning job: ``build_silver`` from all historical CSV files of the landing folder."""
+    """The cleaning job: replace the silver table with the valid sales of all historical CSV files."""
     return build_silver(read_bronze(spark, f"{landing}/{HISTORICAL}"), silver, options)
 
 
