@@ -1,5 +1,6 @@
 """Sketches, samples and resamples, for when an estimate is enough or is the point. Sales need no tier."""
 
+import math
 import zlib
 from collections.abc import Sequence
 
@@ -15,6 +16,7 @@ from deedbook.operators.joins import join_lookup
 from deedbook.operators.outliers import CAP_QUANTILE, approx_price_quantile
 from deedbook.operators.quantiles import count_values, rank_values
 from deedbook.periods import COMPARED_PERIODS
+from deedbook.sources.scratch import written
 
 _STRATUM = ["postcode_district", "period"]
 
@@ -26,7 +28,8 @@ def approximate_caps(
     sales: DataFrame, rank_errors: Sequence[float] = (0.01, 0.001, 0.0001), quantile: float = CAP_QUANTILE
 ) -> DataFrame:
     """The price cap that a sketch finds at each rank error, and exactly how many sales it would remove."""
-    caps = sales.agg(*(approx_price_quantile(quantile, error) for error in rank_errors)).first()
+    prices = written(sales.select("price"))
+    caps = [approx_price_quantile(prices, quantile, error) for error in rank_errors]
     findings = [
         F.struct(
             F.lit(error).alias("rank_error"),
@@ -36,13 +39,13 @@ def approximate_caps(
         )
         for error, cap in zip(rank_errors, caps, strict=True)
     ]
-    rows = sales.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    rows = prices.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
     return rows.where(F.col("sale_count") > 0)
 
 
 def approx_period_quartiles(sales: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """The quartiles of price per district and period from one pass with a sketch of bounded size."""
-    quartiles = approx_price_quantile([0.25, 0.5, 0.75], rank_error)
+    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
     names = ("lower_price", "middle_price", "upper_price")
     return sales.groupBy(*_STRATUM).agg(
         F.count("*").alias("sale_count"), *(quartiles[place].alias(name) for place, name in enumerate(names))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from deedbook import limits
@@ -12,6 +12,7 @@ from deedbook.sources.scratch import checkpointed
 _HOT_KEY_SHARE = 0.001
 _HOT_KEY_SPLITS = 256
 
+_KEY_BUCKETS = 65_536
 _BYTES_PER_FIELD = 8
 
 
@@ -60,9 +61,15 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The salt comes from the input partition. That separates even identical rows, and a task that is rerun
     after the loss of an executor salts its rows as it did the first time.
     """
-    key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-    splits = F.when(key_hash.isin(hot_hashes), _HOT_KEY_SPLITS).otherwise(1)
+    splits = F.when(_is_frequent_key(rows, on), _HOT_KEY_SPLITS).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % splits)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return join_null_safe(salted, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _is_frequent_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """True for every hot key, and for the few that share its hash bucket. Counting buckets keeps the shuffle small."""
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
+    share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())
+    hot = rows.groupBy(bucket.alias("bucket")).agg(share.alias("share")).where(F.col("share") > _HOT_KEY_SHARE)
+    return bucket.isin([row.bucket for row in hot.collect()])

@@ -1,9 +1,8 @@
 """Cutting off the dearest sales at a price quantile. Prices are never clamped, and ties at the cap stay."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.joins import join_lookup
@@ -12,28 +11,30 @@ from deedbook.operators.quantiles import count_values, quantiles
 CAP_QUANTILE = 0.995
 
 
-def approx_price_quantile(quantile: float | Sequence[float], rank_error: float) -> Column:
-    """Aggregate: a price whose rank is off the quantile by at most ``rank_error`` of the sales."""
-    return F.percentile_approx("price", quantile, math.ceil(1 / rank_error))
-
-
-def price_quantile(
-    sales: DataFrame, quantile: float = CAP_QUANTILE, rank_error: float = 0.0, keys: Sequence[str] = ()
-) -> DataFrame:
-    """``price_cap``: the price at the quantile, overall or per group. It is exact unless an error is allowed."""
-    if rank_error:
-        return sales.groupBy(*keys).agg(approx_price_quantile(quantile, rank_error).alias("price_cap"))
+def price_quantile(sales: DataFrame, quantile: float = CAP_QUANTILE, keys: Sequence[str] = ()) -> DataFrame:
+    """``price_cap``, overall or per group: the smallest price that the given share of the sales doesn't exceed."""
     exact = quantiles(count_values(sales, keys, "price"), keys, "price", [quantile])
     return exact.select(*keys, F.col("price").alias("price_cap"))
 
 
+def approx_price_quantile(sales: DataFrame, quantile: float, rank_error: float) -> int | None:
+    """A price whose rank is off the quantile by at most ``rank_error`` of the sales, or None if there are none.
+
+    The tasks' sketches are merged in a tree. An ungrouped ``percentile_approx`` would send them all to one task.
+    """
+    found = sales.approxQuantile("price", [quantile], rank_error)
+    return int(found[0]) if found else None
+
+
 def trim_outliers(sales: DataFrame, quantile: float = CAP_QUANTILE, rank_error: float = 0.0) -> DataFrame:
     """The sales priced at or below the national quantile, which is added as ``price_cap``."""
-    cap = price_quantile(sales, quantile, rank_error).scalar()
+    if rank_error:
+        cap = F.lit(approx_price_quantile(sales, quantile, rank_error)).cast("int")
+    else:
+        cap = price_quantile(sales, quantile).scalar()
     return sales.withColumn("price_cap", cap).where(F.col("price") <= F.col("price_cap"))
 
 
 def trim_outliers_by(sales: DataFrame, keys: Sequence[str] = ("county",), quantile: float = CAP_QUANTILE) -> DataFrame:
     """The sales priced at or below their own group's exact quantile, which is added as ``price_cap``."""
-    caps = price_quantile(sales, quantile, keys=keys)
-    return join_lookup(sales, caps, keys).where(F.col("price") <= F.col("price_cap"))
+    return join_lookup(sales, price_quantile(sales, quantile, keys), keys).where(F.col("price") <= F.col("price_cap"))

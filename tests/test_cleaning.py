@@ -136,7 +136,7 @@ def test_price_cap_lies_within_its_rank_error(spark, rank_error, lowest, highest
 
 def test_a_rank_error_beyond_the_quantile_caps_at_the_highest_price(spark):
     sales = spark.range(1, 100_001).select(F.col("id").cast("int").alias("price"))
-    assert rows_of(outliers.price_quantile(sales, 0.995, rank_error=0.01)) == [(100_000,)]
+    assert outliers.approx_price_quantile(sales, 0.995, rank_error=0.01) == 100_000
 
 
 def test_each_county_has_its_own_cap(spark):

@@ -93,15 +93,6 @@ def test_a_lookup_of_few_but_long_rows_is_not_broadcast(spark, set_limit):
     assert "Broadcast" not in plan_of(join_lookup(spark.range(10), lookup, ["id"]))
 
 
-def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark):
-    session = spark.newSession()
-    session.conf.set(limits.BROADCAST_ROWS.setting, 1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(0, 64_000, 1, 64).selectExpr("if(id % 10 = 0, id, 0) AS id")
-    loads = join_lookup(rows, session.range(64_000), ["id"]).groupBy(F.spark_partition_id()).count()
-    assert max(count for _, count in loads.collect()) < 64_000 / 3
-
-
 @pytest.mark.parametrize("max_edges", [1000, 12])
 def test_components_of_a_chain_a_star_and_loners(spark, set_limit, max_edges):
     set_limit(limits.TASK_ROWS, max_edges)

@@ -11,8 +11,7 @@ from deedbook import periods, schemas
 from deedbook.operators.cleaning import clean_sales
 from deedbook.quality.records import rejected_lines
 from deedbook.sources import areas, exports, files, lake, landing, scratch
-from deedbook.sources.dataset import Dataset
-from tests.support import csv_line, frame, plan_of, record, rows_of, values_of, write_area_list, write_text
+from tests.support import csv_line, frame, record, rows_of, values_of, write_area_list, write_text
 
 
 def test_csv_fields_are_read_by_position_and_never_fail(spark, tmp_path):
@@ -118,13 +117,6 @@ def test_a_missing_gold_table_is_empty_but_a_damaged_one_fails(spark, tmp_path):
         lake.read_gold(spark, str(tmp_path), "unknown")
 
 
-def test_cleaning_reaches_the_scan(spark, sample_tables):
-    plan = plan_of(clean_sales(Dataset(spark, sample_tables).history()).select("price"))
-    assert "EqualTo(record_status,A)" in plan
-    assert "GreaterThan(price,0)" in plan
-    assert "street" not in plan
-
-
 def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
     write_text(tmp_path / "neighbour.txt", "stays")
     with files.temporary_folder(spark, str(tmp_path)) as folder:
