@@ -1,4 +1,4 @@
-"""How much the tier uplifts depend on the hand-made area list and on events that coincided with the schemes.
+"""How much the tier uplifts depend on the hand-made area list, on coinciding events and on late registrations.
 
 A scenario never takes another pass over the sales. They are counted by price once, in pieces, and each
 scenario's counts are a sum and difference of those pieces.
@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.figures import value_where
-from deedbook.operators.enrichment import NO_TIER, district_tiers, keep_periods
+from deedbook.operators.cleaning import clean_sales
+from deedbook.operators.enrichment import NO_TIER, district_tiers, enrich, keep_periods
 from deedbook.operators.joins import Lookup, join_lookup, join_null_safe
 from deedbook.operators.prices import regrouped_median_price, uplift_of
 from deedbook.operators.quantiles import count_values
 from deedbook.operators.records import union_parts
 from deedbook.operators.windows import join_windows
+from deedbook.quality.batches import register_moves
 from deedbook.sources.scratch import checkpointed
 
+_TIER_PIECE = ["piece", "hk_concentration", "period"]
+
 
 def confounder_sensitivity(sales: DataFrame, windows: DataFrame) -> DataFrame:
     """Each tier's uplift with one window's sales left out, beside its uplift over all sales."""
@@ -25,7 +29,7 @@ def confounder_sensitivity(sales: DataFrame, windows: DataFrame) -> DataFrame:
     always = windows.sparkSession.range(1, numPartitions=1).selectExpr("DATE '0001-01-01' AS start_date")
     calendar = union_parts([windows, always])
     in_windows = join_windows(sales, calendar).withColumnRenamed("window_name", "piece")
-    pieces = checkpointed(count_values(in_windows, ["piece", "hk_concentration", "period"], "price"))
+    pieces = checkpointed(count_values(in_windows, _TIER_PIECE, "price"))
 
     everything = calendar.selectExpr("CAST(NULL AS string) AS piece", "window_name", "1 AS sign")
     left_out = windows.selectExpr("window_name AS piece", "window_name", "-1 AS sign")
@@ -70,6 +74,18 @@ def area_list_sensitivity(sales: DataFrame, proposed_areas: DataFrame) -> DataFr
     )
 
 
+def uplift_vintages(history: DataFrame, updates: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each tier's uplift as it would have been published after each monthly batch."""
+    moves = keep_periods(enrich(clean_sales(register_moves(history, updates)), areas))
+    pieces = count_values(moves.withColumnRenamed("batch_date", "piece"), _TIER_PIECE, "price", "move")
+
+    # A vintage is the history, which has no date, and all batches up to its own. The window sees a row per batch.
+    so_far = F.array_append(F.collect_list("batch_date").over(Window.orderBy("batch_date")), F.lit(None))
+    batches = updates.select("batch_date").distinct().withColumn("pieces", so_far)
+    recipes = batches.select("batch_date", F.explode("pieces").alias("piece"), F.lit(1).alias("sign"))
+    return _scenario_uplifts(pieces, recipes, ["batch_date", "hk_concentration"])
+
+
 def _scenario_uplifts(pieces: DataFrame, recipes: DataFrame, scenario: Sequence[str]) -> DataFrame:
     """``recipes`` say which ``piece`` each scenario adds or, with a ``sign`` of -1, takes away."""
     uses = Lookup(recipes, ["piece"])

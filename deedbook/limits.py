@@ -22,8 +22,8 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.deedbook.broadcast.maxRows", 1_000_000)
 BROADCAST_BYTES = Limit("spark.deedbook.broadcast.maxBytes", 64 * 1024 * 1024)
 
-# The largest input, on disk, whose groups are ranked whole instead of band by band.
-UNBANDED_BYTES = Limit("spark.deedbook.quantiles.maxUnbandedBytes", 512 * 1024 * 1024)
+# The largest input, on disk, whose groups are ranked whole instead of band by band: what one task reads anyway.
+UNBANDED_BYTES = Limit("spark.deedbook.quantiles.maxUnbandedBytes", 128 * 1024 * 1024)
 
 # The most pre-aggregated rows that one task works on in memory.
 TASK_ROWS = Limit("spark.deedbook.task.maxRows", 500_000)

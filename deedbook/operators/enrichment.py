@@ -29,8 +29,8 @@ def district_tiers(areas: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def tag_concentration(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the tier of each row's district as ``hk_concentration``; unlisted districts get 'none'."""
-    tagged = join_lookup(rows, district_tiers(areas), ["postcode_district"], "left")
+    """Set the tier of each row's district as ``hk_concentration``; unlisted districts get 'none'."""
+    tagged = join_lookup(rows.drop("hk_concentration"), district_tiers(areas), ["postcode_district"], "left")
     return tagged.withColumn("hk_concentration", F.coalesce("hk_concentration", F.lit(NO_TIER)))
 
 

@@ -70,23 +70,12 @@ def rank_values(
         return _running_sums(counts, keys, value, totals).where(wanted)
 
     regroup = regroup or (lambda unchanged: unchanged)
-    banded = checkpointed(counts).withColumn("band", bands(F.col(value)))
+    counted_by = counts.drop(value, "weight", *totals).columns
     sums = {name: name for name in totals}
-    own_band_totals = count_values(banded, counts.drop(value, "weight", *totals).columns, "band", "weight", sums)
-    band_totals = count_values(regroup(own_band_totals), keys, "band", "weight", sums)
-    wanted_bands = _running_sums(band_totals, keys, "band", totals).where(wanted)
-
-    band = [*keys, "band"]
-    about_group = ["below_band", "size", *totals]
-    lookup = wanted_bands.withColumnRenamed("below", "below_band").select(*band, *about_group)
-    candidates = join_lookup(regroup(banded).drop(*totals), lookup, band)
-    so_far = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        count_values(candidates, [*band, *about_group], value, "weight")
-        .withColumn("upto", F.col("below_band") + F.sum("weight").over(so_far))
-        .select(*keys, value, F.expr("upto - weight AS below"), "upto", "size", *totals)
-        .where(wanted)
-    )
+    banded = checkpointed(counts).withColumn("band", bands(F.col(value)))
+    band_totals = regroup(count_values(banded, counted_by, "band", "weight", sums))
+    ranked_bands = _running_sums(count_values(band_totals, keys, "band", "weight", sums), keys, "band", totals)
+    return _rank_within(ranked_bands.where(wanted), regroup(banded), keys, value, totals).where(wanted)
 
 
 def medians(
@@ -123,6 +112,7 @@ def quantiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Seq
 
 
 def _running_sums(counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
+    """Rank all values of each group in one window."""
     in_order = Window.partitionBy(*keys).orderBy(value)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {
@@ -131,3 +121,18 @@ def _running_sums(counts: DataFrame, keys: Sequence[str], value: str, totals: Se
         **{name: F.sum(name).over(whole_group) for name in totals},
     }
     return counts.withColumns(sums).select(*keys, value, F.expr("upto - weight AS below"), *sums)
+
+
+def _rank_within(
+    ranked_bands: DataFrame, counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]
+) -> DataFrame:
+    """Rank the values of the given bands, each band carrying on from the weight below it."""
+    band = [*keys, "band"]
+    about_band = [*band, "below_band", "size", *totals]
+    lookup = ranked_bands.withColumnRenamed("below", "below_band").select(*about_band)
+    so_far = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        count_values(join_lookup(counts.drop(*totals), lookup, band), about_band, value, "weight")
+        .withColumn("upto", F.col("below_band") + F.sum("weight").over(so_far))
+        .select(*keys, value, F.expr("upto - weight AS below"), "upto", "size", *totals)
+    )

@@ -16,25 +16,10 @@ EFFECTS = ("inserted", "replaced", "unchanged", "deleted", "orphan_deletes")
 
 
 def batch_effects(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per id and batch: the winning ``sale`` (null for a deletion) and its ``effect``, one of ``EFFECTS``.
+    """Per id and batch: the ``sale`` in force after it, the one ``before`` it, and the ``effect``, one of ``EFFECTS``.
 
-    An id's updates are reduced to one per batch before they are collected, so the far larger history needs only
-    the one shuffle, by id, that the window needs too.
+    Either sale is null while the id is absent from the register.
     """
-    identified = records.effective_records(records.batch_records(history, updates)).where(F.isnotnull(ID))
-    ranked = identified.select(
-        ID, "batch_date", F.struct("batch_date", "record_status", F.struct(*SALE_FIELDS).alias("sale")).alias("record")
-    )
-    record, is_history = F.col("record"), F.col("batch_date").isNull()
-    batch_winners = ranked.where(~is_history).groupBy(ID, "batch_date").agg(F.max(record).alias("record"))
-    oldest, later = F.max(F.when(is_history, record)), F.collect_list(F.when(~is_history, record))
-    winners = (
-        ranked.where(is_history)
-        .unionByName(batch_winners)
-        .groupBy(ID)
-        .agg(F.inline(F.array_compact(F.array_append(later, oldest))))
-        .select(ID, "batch_date", F.when(F.col("record_status") == ADDED, F.col("sale")).alias("sale"))
-    )
     sale, before = F.col("sale"), F.col("before")
     effect = (
         F.when(sale.isNull(), F.when(before.isNull(), "orphan_deletes").otherwise("deleted"))
@@ -42,8 +27,39 @@ def batch_effects(history: DataFrame, updates: DataFrame) -> DataFrame:
         .when(sale == before, "unchanged")
         .otherwise("replaced")
     )
-    in_batch_order = Window.partitionBy(ID).orderBy("batch_date")
-    return winners.withColumn("before", F.lag(sale).over(in_batch_order)).withColumn("effect", effect).drop("before")
+    return (
+        _batch_winners(records.batch_records(history, updates))
+        .select(ID, "batch_date", F.when(F.col("record_status") == ADDED, sale).alias("sale"))
+        .withColumn("before", F.lag(sale).over(Window.partitionBy(ID).orderBy("batch_date")))
+        .withColumn("effect", effect)
+    )
+
+
+def _batch_winners(all_records: DataFrame) -> DataFrame:
+    """Each id's winning record in each batch, with its fields as the struct ``sale``, partitioned by id.
+
+    An id's updates are reduced to one per batch before they are collected, so the far larger history is
+    shuffled only once.
+    """
+    record, is_history = F.col("record"), F.col("batch_date").isNull()
+    ranking = F.struct("batch_date", "record_status", F.struct(*SALE_FIELDS).alias("sale")).alias("record")
+    ranked = records.effective_records(all_records).where(F.isnotnull(ID)).select(ID, "batch_date", ranking)
+    update_winners = ranked.where(~is_history).groupBy(ID, "batch_date").agg(F.max(record).alias("record"))
+    oldest, later = F.max(F.when(is_history, record)), F.collect_list(F.when(~is_history, record))
+    by_id = ranked.where(is_history).unionByName(update_winners).groupBy(ID)
+    return by_id.agg(F.inline(F.array_compact(F.array_append(later, oldest))))
+
+
+def register_moves(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Records with the ``batch_date`` on which they entered (``move`` = 1) or left (``move`` = -1) the register."""
+    changes = batch_effects(history, updates).where(F.col("effect") != "unchanged")
+    identified = (
+        changes.selectExpr(ID, "batch_date", "stack(2, 1, sale, -1, before) AS (move, record)")
+        .where(F.col("record").isNotNull())
+        .select(ID, "record.*", F.lit(ADDED).alias("record_status"), "batch_date", "move")
+    )
+    anonymous = records.effective_records(records.batch_records(history, updates)).where(F.col(ID).isNull())
+    return identified.unionByName(anonymous.withColumn("move", F.lit(1)))
 
 
 def sale_versions(history: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schemas
-from deedbook.analysis import registration
+from deedbook.analysis import registration, sensitivity
 from deedbook.operators import records
 from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
@@ -71,6 +71,12 @@ def gold_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.monthly_revisions(data.history(), data.updates())
 
 
+def uplift_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's uplift as it stood after every monthly batch, which shows how settled the finding is."""
+    data = Dataset(spark, data_dir)
+    return sensitivity.uplift_vintages(data.history(), data.updates(), data.areas())
+
+
 def registration_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months new sales take to appear in the monthly files."""
     data = Dataset(spark, data_dir)
