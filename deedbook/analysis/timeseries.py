@@ -13,6 +13,7 @@ from deedbook.operators.prices import (
 )
 from deedbook.operators.quantiles import count_values
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
+from deedbook.sources.scratch import checkpointed
 
 _DISTRICT_MONTH = ["postcode_district", "month"]
 
@@ -45,18 +46,15 @@ def rolling_median(sales: DataFrame, months: int = 12) -> DataFrame:
         return counts.withColumn("month", F.explode(F.sequence("month", F.col("month") + (months - 1))))
 
     numbered = sales.withColumn("month", month_number("transfer_date"))
-    counts = count_values(numbered, _DISTRICT_MONTH, "price")
+    counts = checkpointed(count_values(numbered, _DISTRICT_MONTH, "price"))
     medians = regrouped_median_price(counts, _DISTRICT_MONTH, hand_on)
 
     trailing = Window.partitionBy("postcode_district").orderBy("month").rangeBetween(1 - months, 0)
-    activity = (
-        numbered.groupBy(*_DISTRICT_MONTH)
-        .agg(F.min("transfer_date").alias("first_sale"))
-        .withColumn("active_months", F.count("*").over(trailing).cast("int"))
-    )
-    return medians.join(activity, _DISTRICT_MONTH).select(
+    active_months = F.count("*").over(trailing).cast("int")
+    months_with_sales = counts.select(*_DISTRICT_MONTH).distinct().withColumn("active_months", active_months)
+    return medians.join(months_with_sales, _DISTRICT_MONTH).select(
         "postcode_district",
-        year_month("first_sale").alias("year_month"),
+        year_month(F.expr("make_date(month DIV 12, month % 12 + 1, 1)")).alias("year_month"),
         F.col("median_price").alias("rolling_median_price"),
         F.col("sale_count").alias("rolling_sale_count"),
         "active_months",
