@@ -43,8 +43,8 @@ def _best_partners(paths: DataFrame, min_years: int) -> DataFrame:
     """Each tile is a handful of matrix products and yields one row per district, not one per pair."""
 
     def search(targets: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        both = pd.concat([targets, candidates])
-        levels = pd.DataFrame(map(dict, map(zip, both["years"], both["levels"]))).sort_index(axis=1).to_numpy()
+        by_year = pd.concat([targets, candidates], ignore_index=True).explode(["years", "levels"])
+        levels = by_year.pivot(columns="years", values="levels").to_numpy(float)
         scores = kernels.shared_correlations(levels[: len(targets)], levels[len(targets) :], min_years)
         names, others = targets["postcode_district"].to_numpy(), candidates["postcode_district"].to_numpy()
         # Rounding lets equal correlations tie in spite of floating-point noise; the first name then wins.

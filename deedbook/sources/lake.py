@@ -42,6 +42,7 @@ def read_bronze_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, path: str) -> JournaledTable:
+    """The table of clean sales at the path."""
     return JournaledTable(spark, path, schemas.SILVER, "year")
 
 
@@ -64,6 +65,7 @@ def read_silver(
 
 
 def gold_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """The gold table of that name in the folder."""
     if name not in schemas.GOLD:
         raise ValueError(f"no gold table is called {name!r}; choose from {', '.join(schemas.GOLD)}")
     return Table(spark, f"{folder}/{name}", schemas.GOLD[name])

@@ -42,14 +42,16 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make ``rows`` the content of the partitions with these values, and leave the others as they are."""
-        seen = Observation()
-        watched = rows.select(*self.schema.names).observe(seen, F.collect_set(self.partition).alias("values"))
-        watched.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition)
+        folders = [f"{self.path}/{self.partition}={value}" for value in values]
+        old_files = {folder: files.list_names(self.spark, folder) for folder in folders}
+        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.partition)
 
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for value in set(values) - set(seen.get["values"]):
-            no_rows = empty_table(self.spark, self.schema).drop(self.partition)
-            no_rows.write.parquet(f"{self.path}/{self.partition}={value}", "overwrite")
+        # A dynamic overwrite passes over partitions for which it has no rows. Only those still have their old files.
+        for folder, names in old_files.items():
+            if names and names == files.list_names(self.spark, folder):
+                no_rows = empty_table(self.spark, self.schema).drop(self.partition)
+                Table(self.spark, folder, no_rows.schema).replace(no_rows)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which the rows fall."""
@@ -81,7 +83,7 @@ class JournaledTable(Table):
         return set(latest["labels"])
 
     def commit(self, rows: DataFrame, partitions: Collection, labels: Iterable[str]) -> None:
-        """Replace the given partitions with ``rows`` and add the labels; after ``recover``, both or neither."""
+        """Replace the given partitions with ``rows`` and add the labels. After a stop, both happen or neither does."""
         labels = self.recover().union(labels)
         if not partitions:
             self._note(labels)
