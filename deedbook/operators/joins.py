@@ -29,6 +29,7 @@ class Lookup:
         self._table = checkpointed(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
         self._on = on
         spark, measured = table.sparkSession, size.get
+        self.is_empty = measured["rows"] == 0
         few_rows = measured["rows"] <= limits.BROADCAST_ROWS.of(spark)
         self._is_small = few_rows and (measured["bytes"] or 0) <= limits.BROADCAST_BYTES.of(spark)
 
