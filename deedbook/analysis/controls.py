@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.dates import year_quarter
 from deedbook.functions.figures import growth_pct, value_where
-from deedbook.operators.enrichment import NO_TIER, keep_tiers
+from deedbook.operators.enrichment import NO_TIER, keep_community, keep_tiers
 from deedbook.operators.joins import join_lookup
 from deedbook.operators.neighbours import nearest_by_value
 from deedbook.operators.prices import median_price, price_uplift
@@ -72,8 +72,10 @@ def district_level_effect(sales: DataFrame, min_sales: int = 5) -> DataFrame:
     uplifts = price_uplift(sales, ["postcode_district", "hk_concentration"])
     eligible = uplifts.where(F.least("baseline_sale_count", "bno_sale_count") >= min_sales)
     cells = _estimated_means(eligible, ["hk_concentration"], F.expr("ln(bno_median_price / baseline_median_price)"))
-    effects = _less_yardstick(cells, F.col("hk_concentration") == NO_TIER, within=[])
-    return effects.select("hk_concentration", F.col("cell.n").alias("district_count"), *_effect_columns())
+    counted = cells.withColumn("district_count", F.col("cell.n"))
+    effects = _less_yardstick(counted, F.col("hk_concentration") == NO_TIER, within=[])
+    control_count = F.expr("cell.n - district_count AS control_count")
+    return effects.select("hk_concentration", "district_count", control_count, *_effect_columns())
 
 
 def event_study(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -85,14 +87,18 @@ def event_study(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -
     return difference_in_differences(sales.withColumn("quarter", year_quarter("transfer_date")), "quarter", base)
 
 
-def spillover_uplift(sales: DataFrame, areas: DataFrame) -> DataFrame:
+def spillover_uplift(sales: DataFrame, min_share: float = 0.1) -> DataFrame:
     """The uplift in rings around the community: the rest of its local authorities, of its counties, and beyond.
 
-    If demand spilt over, nearby sales rose too, and they understate the effect when used as a yardstick.
+    If demand spilt over, nearby sales rose too, and they understate the effect when used as a yardstick. A community
+    district lies in each county and authority that ``min_share`` of its own sales name; rarer ones count as strays.
     """
-    listed = keep_tiers(areas).dropna(subset="county")
-    counties = listed.select("county", F.lit(True).alias("same_county")).distinct()
-    authorities = listed.select("county", "district", F.lit(True).alias("same_authority")).dropna().distinct()
+    named = keep_community(sales).dropna(subset=["county", "district"])
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("postcode_district"))
+    places = named.groupBy("postcode_district", "county", "district").count().withColumn("share", share)
+    homes = checkpointed(places.where(F.col("share") >= min_share).select("county", "district").distinct())
+    counties = homes.select("county", F.lit(True).alias("same_county")).distinct()
+    authorities = homes.withColumn("same_authority", F.lit(True))
     ring = (
         F.when(F.col("is_hk_community"), "community")
         .when(F.col("same_authority"), "same_authority")

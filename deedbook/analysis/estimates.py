@@ -16,7 +16,7 @@ from deedbook.operators.joins import join_lookup
 from deedbook.operators.outliers import CAP_QUANTILE, approx_price_quantile
 from deedbook.operators.quantiles import count_values, rank_values
 from deedbook.periods import COMPARED_PERIODS
-from deedbook.sources.scratch import written
+from deedbook.sources.scratch import checkpointed, temporary_workspace, written
 
 _STRATUM = ["postcode_district", "period"]
 
@@ -28,7 +28,11 @@ def approximate_caps(
     sales: DataFrame, rank_errors: Sequence[float] = (0.01, 0.001, 0.0001), quantile: float = CAP_QUANTILE
 ) -> DataFrame:
     """The price cap that a sketch finds at each rank error, and exactly how many sales it would remove."""
-    prices = written(sales.select("price"))
+    with temporary_workspace(sales.sparkSession) as folder:
+        return checkpointed(_caps_of(written(sales.select("price"), folder), rank_errors, quantile))
+
+
+def _caps_of(prices: DataFrame, rank_errors: Sequence[float], quantile: float) -> DataFrame:
     caps = [approx_price_quantile(prices, quantile, error) for error in rank_errors]
     findings = [
         F.struct(

@@ -1,5 +1,7 @@
 """Like-for-like price growth, from homes that sold more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +20,29 @@ def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
     it thus reaches the window with at most one row a day.
     """
     sale_days = identify_homes(sales).groupBy(*HOME, "transfer_date").agg(F.max("price").alias("price"))
-    in_time_order = Window.partitionBy(*HOME).orderBy("transfer_date")
+    return _successive_sales(sale_days.withColumn("postcode_district", postcode_district("postcode")), HOME)
+
+
+def resolved_sale_pairs(sales: DataFrame) -> DataFrame:
+    """``repeat_sale_pairs`` by ``home_id``, for clean sales that went through ``with_resolved_homes``.
+
+    The address is the standard one. A home that is known by its street has no postcode, and takes its district from
+    what was written for the later sale.
+    """
+    district = F.coalesce(postcode_district("home_postcode"), "postcode_district")
+    sale_days = (
+        sales.dropna(subset="home_id")
+        .groupBy("home_id", *(F.col(f"home_{part}").alias(part) for part in HOME), "transfer_date")
+        .agg(F.max("price").alias("price"), F.max(district).alias("postcode_district"))
+    )
+    return _successive_sales(sale_days, ["home_id", *HOME])
+
+
+def _successive_sales(sale_days: DataFrame, home: Sequence[str]) -> DataFrame:
+    in_time_order = Window.partitionBy(*home).orderBy("transfer_date")
     pairs = sale_days.select(
-        *HOME,
-        postcode_district("postcode").alias("postcode_district"),
+        *home,
+        "postcode_district",
         F.lag("transfer_date").over(in_time_order).alias("first_date"),
         F.lag("price").over(in_time_order).alias("first_price"),
         F.col("transfer_date").alias("second_date"),

@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from deedbook.plans import bronze, gold, refresh, silver
+from deedbook.operators.enrichment import COMMUNITY_TIERS, NO_TIER
+from deedbook.periods import COMPARED_PERIODS, PERIODS
+from deedbook.plans import bronze, compaction, dashboard, gold, refresh, silver
 from deedbook.quality.geography import validate_area_documents
 from deedbook.queries.catalog import all_queries
 from deedbook.session import job_session
@@ -22,7 +24,7 @@ _PATH_HELP = {
     "silver": "silver table",
     "config": "JSON area list",
     "folder": "folder of the gold tables",
-    "destination": "folder for the CSV exports",
+    "destination": "folder for the results",
 }
 
 
@@ -69,9 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
     _add_silver_options(add_job("refresh", refresh.monthly_refresh, "root"), refresh.EXACT_CAP)
     register = add_job("register", refresh.update_register, "root")
     register.add_argument("--corrections", action="store_true", help="apply change records too")
+    add_job("compact-register", refresh.compact_register, "root")
+    compact = add_job("compact-silver", compaction.compact_silver, "silver")
+    compact.add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="size of a merged file")
+    add_job("versions", refresh.update_versions, "root")
     add_job("quarantine", bronze.quarantine_landing, "landing", "quarantine")
     add_job("check-areas", check_areas, "config")
     add_job("export", gold.export_gold, "folder", "destination")
+    panels = add_job("dashboard", dashboard.publish_dashboard, "folder", "config", "destination")
+    panels.add_argument("--periods", nargs="*", choices=PERIODS, default=COMPARED_PERIODS, help="of the premium table")
+    panels.add_argument(
+        "--tiers", nargs="*", choices=(*COMMUNITY_TIERS, NO_TIER), default=COMMUNITY_TIERS, help="of the timeline"
+    )
     add_job("status", show_status, "folder")
 
     query = add_job("query", run_query)

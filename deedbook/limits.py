@@ -33,6 +33,3 @@ TILE_ROWS = Limit("spark.deedbook.tile.rows", 1024)
 
 # The most regression terms whose normal equations are solved directly.
 DIRECT_TERMS = Limit("spark.deedbook.regression.maxDirectTerms", 2048)
-
-# The most weighted points on which one k-means run works; more districts are summarised on a grid.
-CLUSTER_POINTS = Limit("spark.deedbook.clustering.maxPoints", 4096)

@@ -18,7 +18,8 @@ import numpy as np
 
 from deedbook.llm.batches import scramble
 
-# An anchor is named together with this many words of its window, since a narrow symbol alone recurs by chance.
+# An anchor goes by this many words from its start, or up to its end if the window is over sooner. A narrow symbol
+# alone would recur by chance, and a wide one keeps the name of the symbol that it grew from.
 _CONTEXT_WORDS = 8
 
 
@@ -62,7 +63,7 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
     contexts = np.zeros(max(len(words) - context + 1, 0), np.uint64)
     for shift in range(context):
         contexts = _fold(contexts, words[shift : shift + len(contexts)])
-    return scramble(_fold(contexts[context_starts], (anchors >> 32).view(np.uint64))), places
+    return scramble(contexts[context_starts]), context_starts
 
 
 def _recompress(words: np.ndarray) -> Iterator[tuple[_Symbols, _Peeling]]:

@@ -64,7 +64,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
             stretches = written(_find_stretches(texts, window_words), all_stretches)
             suspected = stretches.join(_shared_anchors(stretches, f"{folder}/shared"), "anchor", "left_semi")
             suspects = written(_per_document(suspected, "suspects"), f"{folder}/suspects")
-        wordings = written(_earliest(_with_words(texts.join(suspects, _DOC), window_words)), f"{folder}/wordings")
+        with temporary_workspace(spark) as suspect_texts:
+            fetched = _with_words(written(texts.join(suspects, _DOC), suspect_texts), window_words)
+            wordings = written(_earliest(fetched), f"{folder}/wordings")
         originals = _per_document(_original_windows(wordings, window_words, f"{folder}/contested"), "originals")
         verdicts = written(suspects.join(originals, _DOC, "left"))
     return _cut(texts.join(verdicts, _DOC, "left"), window_words)

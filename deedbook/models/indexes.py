@@ -58,7 +58,7 @@ def hedonic_price_index(sales: DataFrame) -> DataFrame:
     markets = cells.groupBy(*market).agg(F.sum("n").alias("sale_count")).withColumn("term", term(*market))
     baseline = value_where(F.col("period") == BASELINE, "effect").over(Window.partitionBy("hk_concentration"))
     price_index = 100 * F.exp(F.col("effect") - baseline)
-    fitted = join_lookup(markets, fit_terms(cells), ["term"])
+    fitted = markets.join(fit_terms(cells), "term")
     return fitted.select(*market, "sale_count", price_index.alias("price_index"))
 
 

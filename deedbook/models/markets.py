@@ -2,14 +2,14 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook import limits
 from deedbook.analysis.breakdowns import PERIOD_PREFIXES, period_medians
 from deedbook.operators import kernels
 from deedbook.operators.components import connected_components
 from deedbook.operators.joins import join_lookup
+from deedbook.operators.kmeans import fit_centres, nearest_centre, squared_distance
 from deedbook.operators.neighbours import search_tiles
 from deedbook.operators.prices import district_and_national_medians
 from deedbook.sources.scratch import checkpointed
@@ -40,7 +40,7 @@ def comoving_district_groups(sales: DataFrame, min_sales: int = 3, min_years: in
 
 
 def _best_partners(paths: DataFrame, min_years: int) -> DataFrame:
-    """Each tile is a handful of matrix products and yields one row per district, not one per pair."""
+    """Each tile is a handful of matrix products and yields one row per district of either side, not per pair."""
 
     def search(targets: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         by_year = pd.concat([targets, candidates], ignore_index=True).explode(["years", "levels"])
@@ -49,9 +49,12 @@ def _best_partners(paths: DataFrame, min_years: int) -> DataFrame:
         names, others = targets["postcode_district"].to_numpy(), candidates["postcode_district"].to_numpy()
         # Rounding lets equal correlations tie in spite of floating-point noise; the first name then wins.
         scores = np.where(names[:, None] != others, np.nan_to_num(scores.round(12)), 0)
-        return pd.DataFrame({"district": names, "partner": others[scores.argmax(axis=1)], "score": scores.max(axis=1)})
+        return pd.concat(
+            pd.DataFrame({"district": own, "partner": partners[table.argmax(axis=1)], "score": table.max(axis=1)})
+            for own, partners, table in ((names, others, scores), (others, names, scores.T))
+        )
 
-    finds = search_tiles(paths, paths, "postcode_district", search, "district string, partner string, score double")
+    finds = search_tiles(paths, None, "postcode_district", search, "district string, partner string, score double")
     best = F.min(F.when(F.col("score") > 0, F.struct(-F.col("score"), "partner", "score")))
     return finds.groupBy(F.col("district").alias("postcode_district")).agg(
         best["partner"].alias("partner_district"), best["score"].alias("correlation")
@@ -68,45 +71,9 @@ def district_segments(
     ratios = [(F.col(median) / F.col("baseline_median")).alias(ratio) for ratio, median in _RATIOS.items()]
     medians = period_medians(sales, min_sales)
     points = checkpointed(medians.select("postcode_district", "hk_concentration", *ratios).dropna())
-
-    centres = _best_centres(points, segments, restarts, seed)
-    choices = [
-        F.struct(_distance([F.lit(float(value)) for value in centre]), F.lit(number).alias("segment"))
-        for number, centre in enumerate(centres, start=1)
-    ]
-    assigned = points.withColumn("segment", F.array_min(F.array(*choices))["segment"])
-    means = assigned.groupBy("segment").agg(*(F.avg(ratio).alias(f"mean_{ratio}") for ratio in _RATIOS))
-    distance = _distance([F.col(f"mean_{ratio}") for ratio in _RATIOS])
-    return join_lookup(assigned, means, ["segment"]).select(*assigned.columns, distance.alias("distance"))
-
-
-def _best_centres(points: DataFrame, segments: int, restarts: int, seed: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs, made in parallel; a single run often ends in a poor split."""
-    ratios = list(_RATIOS)
-
-    def run(key: tuple, summary: pd.DataFrame) -> pd.DataFrame:
-        ordered, random = summary.sort_values(ratios), np.random.default_rng([seed, *key])
-        count = min(segments, len(summary))
-        centres, cost = kernels.weighted_kmeans(ordered[ratios].to_numpy(), ordered["count"].to_numpy(), count, random)
-        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    each_restart = _weighted_summary(points).withColumn("restart", F.explode(F.sequence(F.lit(1), F.lit(restarts))))
-    runs = each_restart.groupBy("restart").applyInPandas(run, "cost double, centres array<array<double>>")
-    best = runs.orderBy("cost", "centres").first()
-    return best.centres if best else [[0.0] * len(ratios)]
-
-
-def _weighted_summary(points: DataFrame) -> DataFrame:
-    """Distinct points with their ``count``; if too many, the means of ever coarser grid cells. Outliers survive."""
-    summary = points.groupBy(*_RATIOS).count()
-    means = [F.round(F.avg(ratio), 9).alias(ratio) for ratio in _RATIOS]
-    cell_width = 2.0**-7
-    while summary.count() > limits.CLUSTER_POINTS.of(points.sparkSession):
-        cell = F.array(*(F.floor(F.col(ratio) / cell_width) for ratio in _RATIOS))
-        summary = points.groupBy(cell.alias("cell")).agg(*means, F.count("*").alias("count")).drop("cell")
-        cell_width *= 2
-    return summary
-
-
-def _distance(centre: list[Column]) -> Column:
-    return F.sqrt(sum((F.col(ratio) - value) ** 2 for ratio, value in zip(_RATIOS, centre, strict=True)))
+    points = points.withColumn("point", F.array(*_RATIOS))
+    centres = fit_centres(points, segments, restarts, seed)
+    assigned = points.withColumn("segment", nearest_centre(F.col("point"), centres)["number"])
+    means = assigned.groupBy("segment").agg(F.array(*map(F.avg, _RATIOS)).alias("mean"))
+    distance = F.sqrt(squared_distance(F.col("point"), F.col("mean")))
+    return join_lookup(assigned, means, ["segment"]).withColumn("distance", distance).drop("point", "mean")

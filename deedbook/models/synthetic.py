@@ -15,43 +15,56 @@ from deedbook.operators.prices import median_price
 from deedbook.periods import BASELINE, DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.sources.scratch import checkpointed
 
+_DISTRICT = ("postcode_district", "hk_concentration", "path")
 _BLEND = (
     "postcode_district string, hk_concentration string, path array<double>, "
-    "donors array<struct<district: string, weight: double, path: array<double>>>, fit_rmse double, gain double"
+    "donors array<struct<district: string, weight: double, path: array<double>>>, "
+    "fit_rmse double, loss double, previous_loss double"
 )
 
+# The most that a donor's distance can cost. It raises the root of the summed squared gaps by no more than this.
+_MAX_PENALTY = 0.001
+
 
 def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """For each community district, the weights on other districts that best track its baseline prices.
 
-    Each pass offers every block of donors to every district, alongside the donors that it uses already, and
-    keeps the best blend found. The fit is convex, so once no block improves it, it is the best of all.
+    With more donors than half-years, many blends fit equally well and part ways afterwards. A slight penalty on
+    distant donors (after Abadie and L'Hour, 2021) singles out the blend of the most similar ones.
+
+    Each pass offers every block of donors to every district, alongside the donors that it uses already, and refits on
+    those that any block brought into use. The fit is convex, so once a pass does not improve it, it is the best of all.
     """
     paths = checkpointed(_baseline_paths(sales, calendar))
     donors = keep_tiers(paths, [NO_TIER])
-    blends = keep_tiers(paths).selectExpr("*", "array() AS donors", "double('inf') AS fit_rmse")
+    blends = keep_tiers(paths).selectExpr("*", "array() AS donors", "double('inf') AS loss")
     one_block = block_count(donors) == 1
 
-    def refit(districts: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        on_offer = dict(zip(block["postcode_district"], block["path"], strict=True))
+    def refit(districts: pd.DataFrame, block: pd.DataFrame | None = None) -> pd.DataFrame:
+        on_offer = {} if block is None else dict(zip(block["postcode_district"], block["path"], strict=True))
         refitted = []
         for own in districts.itertuples():
             pool = on_offer | {donor["district"]: donor["path"] for donor in own.donors}
-            names, offsets = list(pool), np.stack(list(pool.values())) - own.path
+            names = sorted(pool)
+            offsets = kernels.with_penalty(np.stack([pool[name] for name in names]) - own.path, names, _MAX_PENALTY)
             used, weights = kernels.nearest_blend(offsets)
-            rmse = np.sqrt(np.mean((weights @ offsets[used]) ** 2))
+            gaps = weights @ offsets[used]
             blend = [
                 {"district": names[place], "weight": weight, "path": pool[names[place]]}
                 for place, weight in zip(used, weights, strict=True)
             ]
-            refitted.append((own.postcode_district, own.hk_concentration, own.path, blend, rmse, own.fit_rmse - rmse))
+            fit = (np.sqrt(np.mean(gaps[:-1] ** 2)), np.linalg.norm(gaps), own.loss)
+            refitted.append((own.postcode_district, own.hk_concentration, own.path, blend, *fit))
         return pd.DataFrame(refitted)
 
     while True:
-        offers = search_tiles(blends, donors, "postcode_district", refit, _BLEND)
-        best = F.min(F.struct("fit_rmse", *offers.drop("postcode_district", "fit_rmse").columns)).alias("best")
-        blends = checkpointed(offers.groupBy("postcode_district").agg(best).select("postcode_district", "best.*"))
-        if one_block or blends.where(F.col("gain") > 1e-10).isEmpty():
+        blends = search_tiles(blends, donors, "postcode_district", refit, _BLEND)
+        if not one_block:
+            offers = blends.groupBy(*_DISTRICT, F.col("previous_loss").alias("loss"))
+            pooled = offers.agg(F.flatten(F.collect_list("donors")).alias("donors"))
+            blends = pooled.mapInPandas(lambda batches: map(refit, batches), _BLEND)
+        blends = checkpointed(blends)
+        if one_block or blends.where("previous_loss - loss > 1e-14").isEmpty():
             used = blends.select("postcode_district", "hk_concentration", F.inline("donors"), "fit_rmse")
             return used.withColumnRenamed("district", "donor_district").drop("path")
 

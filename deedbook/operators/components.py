@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedbook import limits
 from deedbook.operators import kernels
 from deedbook.operators.joins import join_lookup
-from deedbook.sources.scratch import checkpointed, written
+from deedbook.sources.scratch import checkpointed, temporary_workspace, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,8 +41,9 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     contracted = between.where(F.col("cluster") != F.col("other")).select(
         F.least("cluster", "other").alias("node"), F.greatest("cluster", "other").alias("neighbour")
     )
-    merged = _components(written(contracted.distinct()), depth + 1).withColumnRenamed("node", "cluster")
-    labelled = join_lookup(clusters, merged, ["cluster"], "left")
+    with temporary_workspace(edges.sparkSession) as folder:
+        merged = _components(written(contracted.distinct(), folder), depth + 1).withColumnRenamed("node", "cluster")
+        labelled = join_lookup(clusters, merged, ["cluster"], "left")
     return labelled.select("node", F.coalesce("component", "cluster").alias("component"))
 
 

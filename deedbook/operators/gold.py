@@ -7,7 +7,7 @@ from deedbook import schemas
 from deedbook.functions.dates import month_start, year_month
 from deedbook.functions.figures import counts_as_transaction, pct_change
 from deedbook.operators.enrichment import keep_community, keep_periods, keep_tiers
-from deedbook.operators.prices import median_price, side_by_side, tier_and_national_medians
+from deedbook.operators.prices import median_price, side_by_side, stored_median_price, tier_and_national_medians
 from deedbook.operators.quantiles import count_values
 from deedbook.periods import BASELINE, BNO_ONLY
 from deedbook.sources.scratch import written
@@ -23,7 +23,7 @@ def price_by_postcode_period(sales: DataFrame) -> DataFrame:
 
 def price_monthly_timeseries(sales: DataFrame) -> DataFrame:
     """Median price and volume per district, county and month; a month that spans two periods has two rows."""
-    return _monthly_table(_as_tallies(sales))
+    return _monthly_table(median_price(_as_tallies(sales), _MONTHLY_GROUP, "weight", with_id="with_id"))
 
 
 def uplift_summary(sales: DataFrame, before: str = BASELINE, after: str = BNO_ONLY) -> DataFrame:
@@ -76,7 +76,7 @@ def tables_from_one_pass(sales: DataFrame, workspace: str) -> dict[str, DataFram
     tallies = written(finest, workspace)
     return {
         schemas.PERIOD_TABLE: _period_table(tallies),
-        schemas.MONTHLY_TABLE: _monthly_table(tallies),
+        schemas.MONTHLY_TABLE: _monthly_table(stored_median_price(tallies, _MONTHLY_GROUP, ["with_id"])),
         schemas.COMPARISON_TABLE: _comparison_table(tallies),
     }
 
@@ -94,9 +94,9 @@ def _period_table(tallies: DataFrame) -> DataFrame:
     return stats.withColumn("avg_price", avg_price).select(*schemas.GOLD[schemas.PERIOD_TABLE].names)
 
 
-def _monthly_table(tallies: DataFrame) -> DataFrame:
-    stats = median_price(tallies, _MONTHLY_GROUP, "weight", txn_count="with_id")
-    return stats.withColumn("year_month", year_month("month")).select(*schemas.GOLD[schemas.MONTHLY_TABLE].names)
+def _monthly_table(stats: DataFrame) -> DataFrame:
+    named = stats.withColumns({"year_month": year_month("month"), "txn_count": F.col("with_id")})
+    return named.select(*schemas.GOLD[schemas.MONTHLY_TABLE].names)
 
 
 def _comparison_table(tallies: DataFrame) -> DataFrame:

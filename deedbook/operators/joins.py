@@ -11,6 +11,7 @@ from deedbook.sources.scratch import checkpointed
 # A key with more than this share of the rows is spread over up to this many tasks.
 _HOT_KEY_SHARE = 0.001
 _HOT_KEY_SPLITS = 256
+_STREAM_SPLITS = 16
 
 _KEY_BUCKETS = 65_536
 _BYTES_PER_FIELD = 8
@@ -26,7 +27,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         size = Observation()
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-        self._table = checkpointed(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+        self.table = checkpointed(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
         self._on = on
         spark, measured = table.sparkSession, size.get
         self.is_empty = measured["rows"] == 0
@@ -38,10 +39,12 @@ class Lookup:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined with how={how!r}")
         if self._is_small:
-            return join_null_safe(rows, F.broadcast(self._table), self._on, how)
+            return join_null_safe(rows, F.broadcast(self.table), self._on, how)
         if rows.isStreaming:
-            return join_null_safe(rows, self._table, self._on, how)
-        return _join_salted(rows, self._table, self._on, how)
+            # A stream's frequent keys cannot be known in advance, so every key is spread a little.
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_STREAM_SPLITS)))
+            return _join_on_salt(salted, self.table, F.lit(_STREAM_SPLITS), self._on, how)
+        return _join_salted(rows, self.table, self._on, how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,18 +62,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Spread each frequent key over many tasks and copy only those keys' lookup rows to each of them.
 
-    The salt comes from the input partition. That separates even identical rows, and a task that is rerun
-    after the loss of an executor salts its rows as it did the first time.
+    Their rows are dealt out in turn and salted with the partition that they land in. That separates even identical
+    rows from one input partition, and Spark deals them alike when a task is rerun after the loss of an executor.
     """
-    splits = F.when(_is_frequent_key(rows, on), _HOT_KEY_SPLITS).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % splits)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
+    hot_buckets = _frequent_values(rows, bucket)
+    if not hot_buckets:
+        return join_null_safe(rows, lookup.hint("merge"), on, how)
+    is_hot = bucket.isin(hot_buckets)
+    splits = min(_HOT_KEY_SPLITS, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.where(is_hot).repartition(splits).withColumn("_salt", F.spark_partition_id())
+    salted = dealt.unionByName(rows.where(~is_hot).withColumn("_salt", F.lit(0)))
+    return _join_on_salt(salted, lookup, F.when(is_hot, splits).otherwise(1), on, how)
+
+
+def _join_on_salt(salted: DataFrame, lookup: DataFrame, splits: Column, on: Sequence[str], how: str) -> DataFrame:
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return join_null_safe(salted, copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _is_frequent_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """True for every hot key, and for the few that share its hash bucket. Counting buckets keeps the shuffle small."""
-    bucket = F.pmod(F.xxhash64(*on), F.lit(_KEY_BUCKETS))
+def _frequent_values(rows: DataFrame, bucket: Column) -> list[int]:
+    """The hash buckets of all hot keys. Counting buckets instead of keys keeps the shuffle small."""
     share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())
     hot = rows.groupBy(bucket.alias("bucket")).agg(share.alias("share")).where(F.col("share") > _HOT_KEY_SHARE)
-    return bucket.isin([row.bucket for row in hot.collect()])
+    return [row.bucket for row in hot.collect()]

@@ -1,6 +1,8 @@
 """Small NumPy routines that run inside tasks, on pieces that Spark has already aggregated and bounded."""
 
 import sys
+import zlib
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -69,6 +71,16 @@ def shared_correlations(rows: np.ndarray, others: np.ndarray, min_shared: int) -
     return np.where(defined, correlations.clip(-1, 1), np.nan)
 
 
+def with_penalty(offsets: np.ndarray, names: Sequence[str], most: float) -> np.ndarray:
+    """The rows with a further, positive coordinate of at most ``most`` that grows with their length.
+
+    No blend can then reach the origin, so one blend is the nearest. A hash of the name sets equal rows apart.
+    """
+    squared = (offsets**2).sum(axis=1)
+    tie_break = np.array([zlib.crc32(name.encode()) for name in names]) / 2**32
+    return np.column_stack([offsets, most * (0.5 + 0.499 * squared / (1 + squared) + 0.001 * tie_break)])
+
+
 def nearest_blend(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows, and their positive weights summing to one, whose blend lies closest to the origin.
 
@@ -79,7 +91,7 @@ def nearest_blend(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while True:
         point = weights @ offsets[used]
         newcomer = np.argmin(offsets @ point)
-        if point @ point - offsets[newcomer] @ point <= 1e-13:
+        if point @ point - offsets[newcomer] @ point <= 1e-16:
             return used, weights
         better_used, better_weights = _best_within(offsets, np.append(used, newcomer), np.append(weights, 0.0))
         if np.sum((better_weights @ offsets[better_used]) ** 2) >= point @ point:
@@ -100,30 +112,3 @@ def _best_within(offsets: np.ndarray, used: np.ndarray, weights: np.ndarray) ->
         weights = weights + step * (goal - weights)
         remains = weights > 1e-12
         used, weights = used[remains], weights[remains] / weights[remains].sum()
-
-
-def weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Centres and sum of squared distances after one run of Lloyd's method from a k-means++ start.
-
-    The points must be distinct and at least ``k`` in number.
-    """
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k:
-        pull = weights * squared_distances(centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-
-    best_centres, best_cost = centres, np.inf
-    while True:
-        distances = squared_distances(centres)
-        cost = weights @ distances.min(axis=1)
-        members = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-        if cost >= best_cost * (1 - 1e-6) or not members.any(axis=1).all():
-            return best_centres, best_cost
-        best_centres, best_cost = centres, cost
-        centres = members @ points / members.sum(axis=1, keepdims=True)

@@ -45,17 +45,23 @@ def block_count(rows: DataFrame) -> int:
 
 def search_tiles(
     targets: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | None,
     name: str,
     search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
     """Call ``search`` on each block of targets with each block of candidates; it returns each target's best find.
 
-    This serves measures that no sort order or grid can index. Blocks are cut by a hash of the unique ``name``, so
-    every task gets two small matrices. Both tables are read twice and should be checkpointed aggregates.
+    Without candidates the targets are searched against each other. Two blocks then meet only once, and ``search``
+    must return the finds of both.
+
+    This serves measures that no sort order or grid can index. Blocks are cut by a hash of the unique ``name``, and
+    sorted by it, so every task gets two small matrices. Tables are read twice and should be checkpointed aggregates.
     """
-    blocks = {"target_block": block_count(targets), "candidate_block": block_count(candidates)}
+    mutual = candidates is None
+    target_blocks = block_count(targets)
+    candidates, candidate_blocks = (targets, target_blocks) if mutual else (candidates, block_count(candidates))
+    blocks = {"target_block": target_blocks, "candidate_block": candidate_blocks}
     # Tiles are small in bytes but long in work, so Spark must not be left to merge them into few tasks.
     tasks = min(math.prod(blocks.values()), 4 * targets.sparkSession.sparkContext.defaultParallelism)
 
@@ -65,6 +71,7 @@ def search_tiles(
             rows.toDF(*rows.columns)
             .withColumn(own, F.pmod(F.hash(name), F.lit(blocks[own])))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+            .where("target_block <= candidate_block" if mutual else "true")
             .repartition(tasks, *blocks)
             .groupBy(*blocks)
         )
@@ -72,7 +79,7 @@ def search_tiles(
     def search_tile(some_targets: pd.DataFrame, some_candidates: pd.DataFrame) -> pd.DataFrame:
         if some_targets.empty or some_candidates.empty:
             return pd.DataFrame()
-        return search(some_targets, some_candidates.sort_values(name, ignore_index=True))
+        return search(*(block.sort_values(name, ignore_index=True) for block in (some_targets, some_candidates)))
 
     left = by_tile(targets, own="target_block", other="candidate_block")
     right = by_tile(candidates, own="candidate_block", other="target_block")

@@ -29,6 +29,11 @@ def median_price(
     return medians(counts, keys, "price", totals=list(totals)).withColumnsRenamed(_PRICE_NAMES)
 
 
+def stored_median_price(counts: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """``median_price`` from a stored table that has one row, with its ``weight``, per group and price."""
+    return medians(counts, keys, "price", totals=totals, stored=True).withColumnsRenamed(_PRICE_NAMES)
+
+
 def regrouped_median_price(counts: DataFrame, keys: Sequence[str], regroup: Regrouping) -> DataFrame:
     """``median_price`` of groups that ``regroup`` assembles from sales already counted by price."""
     return medians(counts, keys, "price", regroup=regroup).withColumnsRenamed(_PRICE_NAMES)
@@ -43,8 +48,9 @@ def median_price_by_level(
         key: F.when(F.col("level").isin([level for level, grouping in levels.items() if key in grouping]), F.col(key))
         for key in keys
     }
-    at_every_level = sales.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(keys_in_use)
-    return median_price(at_every_level, ["level", *keys], weight, **totals)
+    counts = count_values(sales, keys, "price", weight, totals)
+    at_every_level = counts.withColumn("level", F.explode(F.lit(list(levels)))).withColumns(keys_in_use)
+    return median_price(at_every_level, ["level", *keys], "weight", **{name: name for name in totals})
 
 
 def tier_and_national_medians(sales: DataFrame, within: str, weight: Column | str | None = None) -> DataFrame:

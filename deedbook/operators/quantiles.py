@@ -56,6 +56,7 @@ def rank_values(
     totals: Sequence[str] = (),
     bands: Banding = linear_bands,
     regroup: Regrouping | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Place each value of ``count_values`` within its group. Values must not be null.
 
@@ -65,6 +66,8 @@ def rank_values(
 
     ``regroup`` hands counts on to the groups that they belong to, such as overlapping windows. It is given
     band totals first, so that of the many copies it makes only those in a wanted band are ever shuffled.
+
+    Banding reads the counts twice, so they are checkpointed first unless they are ``stored`` already.
     """
     if keys and regroup is None and reads_at_most(counts, limits.UNBANDED_BYTES.of(counts.sparkSession)):
         return _running_sums(counts, keys, value, totals).where(wanted)
@@ -72,7 +75,7 @@ def rank_values(
     regroup = regroup or (lambda unchanged: unchanged)
     counted_by = counts.drop(value, "weight", *totals).columns
     sums = {name: name for name in totals}
-    banded = checkpointed(counts).withColumn("band", bands(F.col(value)))
+    banded = (counts if stored else checkpointed(counts)).withColumn("band", bands(F.col(value)))
     band_totals = regroup(count_values(banded, counted_by, "band", "weight", sums))
     ranked_bands = _running_sums(count_values(band_totals, keys, "band", "weight", sums), keys, "band", totals)
     return _rank_within(ranked_bands.where(wanted), regroup(banded), keys, value, totals).where(wanted)
@@ -86,10 +89,11 @@ def medians(
     totals: Sequence[str] = (),
     bands: Banding = linear_bands,
     regroup: Regrouping | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Per group of ``rank_values`` with any weight: its ``median`` (the middle pair averaged), ``size`` and totals."""
     in_the_middle = "below < upto AND 2 * below <= size AND size <= 2 * upto"
-    middle = rank_values(counts, keys, value, in_the_middle, totals=totals, bands=bands, regroup=regroup)
+    middle = rank_values(counts, keys, value, in_the_middle, totals=totals, bands=bands, regroup=regroup, stored=stored)
     return middle.groupBy(*keys).agg(
         ((F.min(value).cast("double") + F.max(value)) / 2).alias("median"),
         *(F.max(name).alias(name) for name in ["size", *totals]),

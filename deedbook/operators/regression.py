@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deedbook import limits
 from deedbook.operators.joins import join_lookup
-from deedbook.sources.scratch import checkpointed, written
+from deedbook.sources.scratch import checkpointed, temporary_workspace, written
 
 _EFFECTS = "term string, effect double"
 
@@ -34,7 +34,8 @@ def fit_terms(cells: DataFrame) -> DataFrame:
     term_sizes = _by_term(cells).groupBy("term").agg(F.sum("n").alias("n"))
     first_terms = term_sizes.limit(max_terms + 1).collect()
     if len(first_terms) > max_terms:
-        return _solve_iteratively(cells, term_sizes)
+        with temporary_workspace(cells.sparkSession) as folder:
+            return written(_solve_iteratively(cells, term_sizes, folder))
     return _solve_directly(cells, dict(sorted(first_terms)))
 
 
@@ -112,7 +113,7 @@ def _within_group_moments(cells: DataFrame, terms: list[str]) -> np.ndarray:
     return moments
 
 
-def _solve_iteratively(cells: DataFrame, term_sizes: DataFrame, max_steps: int = 1000) -> DataFrame:
+def _solve_iteratively(cells: DataFrame, term_sizes: DataFrame, folder: str, max_steps: int = 1000) -> DataFrame:
     """Preconditioned conjugate gradients, with every vector a table of one row per term."""
     misfit = F.sum(F.expr("residual * residual / n"))
     state = checkpointed(
@@ -121,12 +122,13 @@ def _solve_iteratively(cells: DataFrame, term_sizes: DataFrame, max_steps: int =
         )
     )
     first_misfit = remaining = state.agg(misfit).first()[0]
-    for _ in range(max_steps):
+    for number in range(max_steps):
         if remaining <= 1e-20 * max(first_misfit, 1.0):
             return state.select("term", "effect")
         trial = explained(cells, state.selectExpr("term", "direction AS effect"))
-        response = _within_group_sums(checkpointed(trial.withColumn("total", F.expr("n * fitted"))))
-        state = written(state.join(response, "term"))
+        with temporary_workspace(cells.sparkSession) as trial_folder:
+            response = _within_group_sums(written(trial.withColumn("total", F.expr("n * fitted")), trial_folder))
+            state = written(state.join(response, "term"), f"{folder}/{number}")
         step = remaining / state.agg(F.sum(F.expr("direction * value"))).first()[0]
         moved = {
             "effect": F.col("effect") + step * F.col("direction"),

@@ -5,10 +5,14 @@ LOTR (leave outside the rules) was the stopgap for arrivals from Hong Kong; BNO
 carries four independent flags, which fold into five disjoint periods.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BASELINE = "P0_baseline"
 LOTR_ONLY = "P1_lotr_only"
@@ -43,6 +47,11 @@ class Span:
         return year >= self.first.year if self.last is None else year.between(self.first.year, self.last.year)
 
 
+def touches_any(spans: Iterable[Span], year: Column) -> Column:
+    """Whether any of the spans has a day in the year. On a partition column this prunes the other years."""
+    return reduce(or_, (span.touches(year.try_cast("int")) for span in spans), F.lit(False))
+
+
 @dataclass(frozen=True)
 class PolicyCalendar:
     """The first day of the study, and the first and last day of each scheme."""

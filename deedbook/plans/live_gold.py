@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.enrichment import enrich, label_period
 from deedbook.operators.joins import Lookup
 from deedbook.operators.records import ID, Change
-from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
+from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar, Span
 from deedbook.plans.register import Register
 from deedbook.sources import files, scratch
 from deedbook.sources.lake import gold_table
@@ -31,7 +32,7 @@ class LiveGoldTable:
     """The period table or the monthly table, kept in step with a register.
 
     A median cannot be corrected by arithmetic, so a group that gains, loses or changes a sale is computed
-    again from the register. All other rows are carried over, which presumes an unchanged area list.
+    again, from its own years of the register. All other rows are carried over, which presumes an unchanged area list.
     """
 
     register: Register
@@ -61,16 +62,23 @@ class LiveGoldTable:
     def follow(self, change: Change, deliveries: set[str]) -> None:
         """Replace the groups that a change is about to touch; those left without sales disappear."""
         _, keys = _GROUPED_TABLES[self.name]
-        current = self.register.read()
-        leaving, arriving = change.removed_from(current), change.added
+        leaving, arriving = change.removed_from(self.register.read()), change.added
         moves = leaving.withColumn("move", F.lit(-1)).unionByName(arriving.withColumn("move", F.lit(1)))
         net_moves = self._sales(moves).groupBy(*keys, ID, "price").agg(F.sum("move").alias("move"))
         touched = Lookup(net_moves.where(F.col("move") != 0).select(*keys).distinct(), keys)
-        their_sales = touched.join(self._sales(change.applied_to(current)), "left_semi")
+        their_years = self.register.read(self._spans_of(touched.table))
+        their_sales = touched.join(self._sales(change.applied_to(their_years)), "left_semi")
         untouched = touched.join(self.table.read(), "left_anti")
         with scratch.temporary_workspace(self.table.spark) as workspace:
             self._replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace), deliveries)
 
+    def _spans_of(self, groups: DataFrame) -> list[Span]:
+        """Spans of days that hold all sales of the groups."""
+        if "year_month" not in groups.columns:
+            return [self.calendar.periods[period] for period, in groups.select("period").distinct().collect()]
+        years = groups.select(F.col("year_month").substr(1, 4).cast("int")).distinct()
+        return [Span(date(year, 1, 1), date(year, 12, 31)) for year, in years.collect()]
+
     @property
     def _stamp(self) -> str:
         return f"{self.table.path}/_deliveries.json"

@@ -7,8 +7,10 @@ from deedbook.operators import records
 from deedbook.plans.gold import silver_to_gold
 from deedbook.plans.register import Register
 from deedbook.plans.silver import SilverOptions, bronze_to_silver, build_silver
+from deedbook.plans.versions import store_versions
 from deedbook.sources.lake import Lake
 from deedbook.sources.landing import HISTORICAL, read_bronze
+from deedbook.sources.tables import Table
 from deedbook.streaming.ingest import ingest_monthly
 
 EXACT_CAP = SilverOptions(rank_error=0.0)
@@ -48,6 +50,17 @@ def update_register(spark: SparkSession, root: str, corrections: bool = False) -
     return register
 
 
+def compact_register(spark: SparkSession, root: str) -> None:
+    """Fold the deliveries that were merged into the lake's register into its yearly files."""
+    Register(spark, Lake(root).register).compact()
+
+
+def update_versions(spark: SparkSession, root: str) -> Table:
+    """Take in new monthly files and replace the lake's table of all versions of each sale."""
+    lake = Lake(root)
+    return store_versions(*_history_and_updates(spark, lake), lake.versions)
+
+
 def _history_and_updates(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     """The landed history, and all monthly records once the new files are in bronze."""
     monthly = ingest_monthly(spark, lake.landing, lake.bronze_monthly).read()

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from deedbook import schemas
 from deedbook.functions.dates import leading_date, sale_year
 from deedbook.operators import records
 from deedbook.operators.records import DELETED, ID, Change
-from deedbook.sources import scratch
+from deedbook.periods import Span, touches_any
 from deedbook.sources.tables import JournaledTable
 
 log = logging.getLogger(__name__)
@@ -24,32 +25,46 @@ _STORED_RECORD = schemas.struct_of(schemas.BATCH_RECORD, section=schemas.STRING)
 
 
 def batch_labels(updates: DataFrame) -> set[str]:
-    """The journal labels of the monthly batches among the updates: their dates."""
-    return {row.batch_date.isoformat() for row in updates.select("batch_date").distinct().collect()}
+    """A journal label for each monthly batch among the updates: its date, its row count and a checksum.
 
+    A batch that comes again with more or other records thus has a new label.
+    """
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*schemas.RECORD.names))).cast("decimal(38, 0)"))
+    batches = updates.groupBy("batch_date").agg(F.count("*"), checksum)
+    return {f"{day.isoformat()} {rows} {digest}" for day, rows, digest in batches.collect()}
+
+
+def batch_dates(labels: Collection[str]) -> set[date]:
+    """The dates of the labels that stand for monthly batches."""
+    return {date.fromisoformat(label.partition(" ")[0]) for label in labels if label[0].isdigit()}
 
-def only_batches(updates: DataFrame, labels: Collection[str]) -> DataFrame:
-    """The records of the labelled batches."""
-    return updates.where(F.col("batch_date").isin([F.lit(label).cast("date") for label in labels]))
+
+def only_batches(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The records of the batches with these dates."""
+    return rows.where(F.col("batch_date").isin(sorted(dates)))
 
 
 class Register:
-    """A register in a Parquet table with one section per year of sale.
+    """A register in a Parquet table with one section per year of sale, and a delta for each delivery since.
 
-    Winning deletions are kept in a section of their own. They are not part of ``read``, but they stop an
-    older addition from restoring the sale, so batches can be merged in any order and in any pieces.
+    A merge only appends the records that win, so it costs what the delivery holds. Reading lays the deltas over the
+    sections, and ``compact`` folds them in for good. Winning deletions are stored too. They are not part of ``read``,
+    but they stop an older addition from restoring the sale, so batches can come in any order and in any pieces.
     """
 
     def __init__(self, spark: SparkSession, path: str, statuses: Sequence[str] = records.DEFAULT_STATUSES) -> None:
         self.table = JournaledTable(spark, path, _STORED_RECORD, "section")
         self.statuses = statuses
 
-    def read(self) -> DataFrame:
-        """The sales in force, each with the ``batch_date`` of its record."""
-        return self.table.read().where(F.col("section") != "deleted").drop("section")
+    def read(self, spans: Collection[Span] | None = None) -> DataFrame:
+        """The sales in force, each with the ``batch_date`` of its record. With ``spans``, only their years."""
+        stored, pending = self.table.read(), self._pending_change()
+        current = stored if pending is None else pending.applied_to(stored)
+        wanted = F.col("section") != "deleted" if spans is None else touches_any(spans, F.col("section"))
+        return current.where(wanted).drop("section")
 
     def deliveries(self) -> set[str]:
-        """The labels of everything merged so far, after finishing a merge that was interrupted."""
+        """The labels of everything merged so far, after finishing a compaction that was interrupted."""
         return self.table.recover()
 
     def open(self, history: DataFrame, updates: DataFrame | None = None) -> "Register":
@@ -61,44 +76,77 @@ class Register:
         return self
 
     def merge_batches(self, updates: DataFrame, follower: Follower | None = None) -> None:
-        """Merge the whole monthly batches among ``updates``. A batch date that was merged before is skipped."""
-        pending = batch_labels(updates) - self.deliveries()
-        self.merge(only_batches(updates, pending), pending, follower)
-
-    def merge(self, updates: DataFrame, labels: Collection[str], follower: Follower | None = None) -> None:
-        """Insert, replace and delete as one delivery says, unless its labels show that it is merged already.
+        """Merge the monthly batches among ``updates`` that are new, or that differ from what was merged of them.
 
-        Only the sections that change are rewritten.
+        Of a batch seen before, a record without an id is added only as far as it outnumbers its stored copies.
         """
         merged = self.deliveries()
+        pending = batch_labels(updates) - merged
+        arrived = only_batches(updates, batch_dates(pending)).select(*schemas.BATCH_RECORD.names)
+        if resent := batch_dates(pending) & batch_dates(merged):
+            has_no_id = F.col(ID).isNull()
+            known = only_batches(self._all_versions(), resent).where(has_no_id).drop("section")
+            arrived = arrived.where(~has_no_id).unionByName(arrived.where(has_no_id).exceptAll(known))
+        self.merge(arrived, pending, follower)
+
+    def merge(self, updates: DataFrame, labels: Collection[str], follower: Follower | None = None) -> None:
+        """Insert, replace and delete as one delivery says, unless its labels show that it is merged already."""
+        merged = self.deliveries()
         if merged.issuperset(labels):
             log.info("nothing new to merge into %s", self.table.path)
             return
-        with scratch.temporary_workspace(self.table.spark) as workspace:
-            stored = self.table.read()
-            winners = scratch.written(self._winners(stored, updates), workspace)
-            change = Change(decided=winners, added=winners)
-            if follower is not None:
-                follower(change, merged.union(labels))
-            sections = self.table.partitions_of(change.removed_from(stored).unionByName(_with_section(change.added)))
-            rewritten = change.applied_to(stored.where(F.col("section").isin(sections)).drop("section"))
-            self.table.commit(_with_section(rewritten), sections, labels)
-        log.info("merged %s into the sections %s of %s", sorted(labels), sections, self.table.path)
-
-    def _winners(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        uncontested = _come_after(labels, merged)
+        winners = records.deciding_records(updates, self.statuses) if uncontested else self._beating_stored(updates)
+        delta = self.table.stage_delta(_with_section(winners))
+        if follower is not None:
+            added = delta.read().drop("section")
+            follower(Change(decided=added, added=added), merged.union(labels))
+        self.table.commit_delta(delta, labels)
+        log.info("merged %s into %s", sorted(labels), self.table.path)
+
+    def compact(self) -> None:
+        """Fold the deltas into the sections that they change, after which any Parquet reader sees all records."""
+        self.table.recover()
+        stored, change = self.table.read(), self._pending_change()
+        if change is not None:
+            sections = self.table.partitions_of(change.removed_from(stored).unionByName(change.added))
+            rewritten = change.applied_to(stored.where(F.col("section").isin(sections)))
+            self.table.commit(self.table.gathered(rewritten), sections)
+            log.info("compacted the sections %s of %s", sections, self.table.path)
+
+    def _pending_change(self) -> Change | None:
+        """What the deltas do to the sections. Each of their records has beaten all that was stored before it."""
+        deltas = self.table.read_deltas()
+        if deltas is None:
+            return None
+        return Change(decided=deltas, added=_with_section(records.deciding_records(deltas, records.WITH_CORRECTIONS)))
+
+    def _all_versions(self) -> DataFrame:
+        """Every stored record, also those that a delta has superseded."""
+        stored, deltas = self.table.read(), self.table.read_deltas()
+        return stored if deltas is None else stored.unionByName(deltas)
+
+    def _beating_stored(self, updates: DataFrame) -> DataFrame:
         """The arriving records that beat both each other and what is stored.
 
         Stored records of earlier batches lose without a contest. The only rivals are those of the same or a later
-        batch, which a pushed-down filter finds; when batches come whole and in order there are none.
+        batch, which a pushed-down filter finds.
         """
         earliest = updates.agg(F.min("batch_date")).first()[0]
-        rivals = stored.where(F.col("batch_date") >= F.lit(earliest)).dropna(subset=ID)
+        rivals = self._all_versions().where(F.col("batch_date") >= F.lit(earliest)).dropna(subset=ID)
         entrants = records.effective_records(records.union_parts([rivals, updates]), self.statuses)
         record, is_stored = records.precedence(), F.col("section").isNotNull()
         best = records.greatest_per_sale(entrants, rival=F.when(is_stored, record), arrival=F.when(~is_stored, record))
         return best.where(F.col("rival").isNull() | (F.col("arrival") > F.col("rival"))).select(ID, "arrival.*")
 
 
+def _come_after(labels: Collection[str], merged: set[str]) -> bool:
+    """Whether the labels alone show that all arriving batches are later than all stored ones."""
+    earlier = merged - {HISTORY}
+    all_dated = all(batch_dates([label]) for label in earlier.union(labels))
+    return all_dated and min(batch_dates(labels)) > max(batch_dates(earlier), default=date.min)
+
+
 def _with_section(rows: DataFrame) -> DataFrame:
     year = F.coalesce(sale_year(leading_date("transfer_date")), F.lit("undated"))
     return rows.withColumn("section", F.when(F.col("record_status") == DELETED, "deleted").otherwise(year))

@@ -11,7 +11,7 @@ from deedbook.operators import records
 from deedbook.operators.cleaning import clean_sales, select_silver, to_sales, valid_records
 from deedbook.operators.outliers import CAP_QUANTILE, trim_outliers
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
-from deedbook.plans.register import HISTORY, batch_labels, only_batches
+from deedbook.plans.register import HISTORY, batch_dates, batch_labels, only_batches
 from deedbook.sources import scratch
 from deedbook.sources.lake import silver_table, write_silver
 from deedbook.sources.landing import HISTORICAL, read_bronze
@@ -38,26 +38,39 @@ class SilverOptions:
         return self.cap_quantile + self.rank_error >= 1
 
 
-def build_silver(bronze: DataFrame, silver: str, options: SilverOptions = SilverOptions()) -> int:
-    """Clean raw records, replace the silver table with them and return the number of rows written."""
+def build_silver(
+    bronze: DataFrame, silver: str, options: SilverOptions = SilverOptions(), grouped_by_year: bool = False
+) -> int:
+    """Clean raw records, replace the silver table with them and return the number of rows written.
+
+    Records that are ``grouped_by_year`` already, like those of the yearly files, are written without a shuffle.
+    """
     valid = valid_records(bronze, options.calendar)
     if options.deduplicate:
-        valid = records.dedupe_transactions(valid)
+        valid, grouped_by_year = records.dedupe_transactions(valid), False
     sales = select_silver(to_sales(valid, options.calendar))
     if options.cap_is_highest_price:
-        row_count = write_silver(sales, silver)
+        row_count = write_silver(sales, silver, grouped_by_year)
     else:
         # The cap needs a pass of its own. Over a Parquet copy that pass reads one column and repeats no shuffle.
         with scratch.temporary_workspace(bronze.sparkSession) as workspace:
-            uncapped = scratch.written(sales, workspace)
-            row_count = write_silver(trim_outliers(uncapped, options.cap_quantile, options.rank_error), silver)
+            capped = trim_outliers(scratch.written(sales, workspace), options.cap_quantile, options.rank_error)
+            row_count = write_silver(capped, silver, grouped_by_year)
     log.info("wrote %d sales to %s", row_count, silver)
     return row_count
 
 
 def bronze_to_silver(spark: SparkSession, landing: str, silver: str, options: SilverOptions = SilverOptions()) -> int:
     """The cleaning job: replace the silver table with the valid sales of all historical CSV files."""
-    return build_silver(read_bronze(spark, f"{landing}/{HISTORICAL}"), silver, options)
+    return build_silver(read_bronze(spark, f"{landing}/{HISTORICAL}"), silver, options, grouped_by_year=True)
+
+
+def append_batches(updates: DataFrame, silver: str, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> None:
+    """Add the valid sales of each monthly batch to the silver table, as files of their own. Nothing is retracted."""
+    table = silver_table(updates.sparkSession, silver)
+    table.recover()
+    for day, in sorted(updates.select("batch_date").distinct().collect()):
+        table.append(table.gathered(clean_sales(only_batches(updates, [day]), calendar)))
 
 
 def upsert_silver(
@@ -66,7 +79,8 @@ def upsert_silver(
     """Apply the monthly batches that the silver table lacks, rewriting only the years that they touch.
 
     The first run stores the history, one sale per id and without a cap, so that the table always equals
-    the cleaned register. Silver keeps no trace of deleted ids, so batches must come whole and in order.
+    the cleaned register. Silver keeps no trace of deleted ids, so a batch that comes out of order, or comes
+    again with other records, raises a ValueError.
     """
     table = silver_table(history.sparkSession, silver)
     applied = table.recover()
@@ -74,10 +88,10 @@ def upsert_silver(
         table.start(clean_sales(records.deciding_records(records.batch_records(history)), calendar), [HISTORY])
     pending = batch_labels(updates) - applied
     if pending:
-        latest_applied = max(applied - {HISTORY}, default=date.min.isoformat())
-        if min(pending) < latest_applied:
-            raise ValueError(f"batch {min(pending)} arrived after batch {latest_applied}; rebuild {silver}")
-        _apply_batches(table, only_batches(updates, pending), pending, calendar)
+        dates, latest_applied = batch_dates(pending), max(batch_dates(applied), default=date.min)
+        if min(dates) <= latest_applied:
+            raise ValueError(f"records of batch {min(dates)} arrived after batch {latest_applied}; rebuild {silver}")
+        _apply_batches(table, only_batches(updates, dates), pending, calendar)
     return table
 
 
@@ -88,5 +102,5 @@ def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str],
         deciding = scratch.written(records.deciding_records(updates), workspace)
         change = records.Change(deciding, added=select_silver(clean_sales(deciding, calendar)))
         years = table.partitions_of(change.removed_from(stored).unionByName(change.added))
-        table.commit(change.applied_to(stored.where(F.col("year").isin(years))), years, labels)
+        table.commit(table.gathered(change.applied_to(stored.where(F.col("year").isin(years)))), years, labels)
     log.info("applied the batches %s to the years %s of %s", sorted(labels), years, table.path)

@@ -42,7 +42,7 @@ class PriceSummaries:
         years = self.table.partitions_of(counts.withColumn("year", F.year("month")))
         earlier = _unpacked(self.table.read().where(F.col("year").isin(years)))
         combined = counts.unionByName(earlier).groupBy("county", "month", "bucket").agg(F.sum("count").alias("count"))
-        self.table.commit(_packed(combined), years, [label])
+        self.table.commit(self.table.gathered(_packed(combined)), years, [label])
 
     def yearly_medians(self) -> DataFrame:
         """Per year, for the nation and each county: the exact number of sales and their median within 0.5%."""

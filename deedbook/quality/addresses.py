@@ -53,11 +53,9 @@ def resolve_addresses(records: DataFrame, min_houses: int = 2) -> DataFrame:
     )
 
 
-def with_standard_addresses(records: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The records with postcode, house and flat as ``resolve_addresses`` spells them; no usable postcode is null."""
-    standard = {part: F.col(f"home_{part}") for part in HOME}
-    respelt = resolved.select(*WRITTEN, *standard.values())
-    return join_lookup(records, respelt, WRITTEN).withColumns(standard).select(*records.columns)
+def with_resolved_homes(records: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The records as they are, so that cleaning treats them as ever, plus their ``home_id`` and standard address."""
+    return join_lookup(records, resolved.select(*WRITTEN, "home_id", *(f"home_{part}" for part in HOME)), WRITTEN)
 
 
 def _standard_spellings(records: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook import schemas
 from deedbook.functions.postcodes import (
     compact_postcode,
     is_well_spaced,
@@ -13,6 +12,7 @@ from deedbook.functions.postcodes import (
 )
 from deedbook.operators.cleaning import RULES, first_failed_rule
 from deedbook.operators.homes import HOME, identify_homes
+from deedbook.operators.joins import join_lookup
 from deedbook.operators.outliers import CAP_QUANTILE
 from deedbook.operators.quantiles import count_values, quantiles
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
@@ -52,8 +52,7 @@ def cleaning_funnel(
 
 def rejected_lines(lines: DataFrame, calendar: PolicyCalendar = DEFAULT_CALENDAR) -> DataFrame:
     """The landed lines that cleaning would drop, with their ``transaction_id`` and the first ``reason``."""
-    is_short = F.col("field_count") < len(schemas.RECORD)
-    reason = F.when(is_short, "short_line").otherwise(first_failed_rule(calendar))
+    reason = F.when(F.col("is_short"), "short_line").otherwise(first_failed_rule(calendar))
     judged = parse_lines(lines).select(*lines.columns, "transaction_id", reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
@@ -86,12 +85,14 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def duplicate_registrations(sales: DataFrame) -> DataFrame:
     """Sales of one home on one day at one price that were registered under several ids."""
     sale = [*HOME, "transfer_date", "price"]
+    homes = identify_homes(sales)
+    # Ids are gathered only for the few sales that have several.
+    differing = homes.groupBy(*sale).agg((F.min("transaction_id") < F.max("transaction_id")).alias("has_several"))
     return (
-        identify_homes(sales)
+        join_lookup(homes, differing.where("has_several").select(*sale), sale, "left_semi")
         .groupBy(*sale)
         .agg(F.sort_array(F.collect_set("transaction_id")).alias("transaction_ids"), F.count("*").alias("record_count"))
         .select(*sale, "transaction_ids", F.size("transaction_ids").cast("long").alias("id_count"), "record_count")
-        .where(F.col("id_count") > 1)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.analysis import breakdowns, controls, repeat_sales, sensitivity, timeseries, uplift
 from deedbook.operators.cleaning import clean_sales
-from deedbook.quality.addresses import resolve_addresses, with_standard_addresses
+from deedbook.quality.addresses import resolve_addresses, with_resolved_homes
 from deedbook.queries.inputs import dated_sales, tagged_sales
 from deedbook.sources.areas import flatten_areas
 from deedbook.sources.dataset import Dataset
@@ -88,7 +88,7 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolved_repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat sales after address resolution, including those that differing spellings would hide."""
     history = Dataset(spark, data_dir).history()
-    return repeat_sales.repeat_sale_pairs(clean_sales(with_standard_addresses(history, resolve_addresses(history))))
+    return repeat_sales.resolved_sale_pairs(clean_sales(with_resolved_homes(history, resolve_addresses(history))))
 
 
 def repeat_sale_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spillover_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplift of the community, the rest of its local authorities, the rest of its counties and elsewhere."""
-    return controls.spillover_uplift(tagged_sales(spark, data_dir), Dataset(spark, data_dir).areas())
+    return controls.spillover_uplift(tagged_sales(spark, data_dir))
 
 
 def confounder_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

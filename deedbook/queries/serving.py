@@ -1,12 +1,15 @@
 """What the dashboard shows and offers for download."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deedbook import schemas
+from deedbook import periods, schemas
 from deedbook.analysis import dashboard
 from deedbook.operators import gold
-from deedbook.operators.enrichment import HIGH, keep_periods, keep_tiers
+from deedbook.operators.enrichment import HIGH, MEDIUM, NO_TIER, keep_periods, keep_tiers
+from deedbook.operators.records import union_parts
 from deedbook.plans import gold as gold_jobs
+from deedbook.plans.dashboard import dashboard_panels, panel_feed
 from deedbook.queries.inputs import tagged_sales
 from deedbook.sources.areas import flatten_areas
 from deedbook.sources.dataset import Dataset
@@ -14,6 +17,22 @@ from deedbook.sources.exports import read_export
 from deedbook.sources.lake import Lake
 from deedbook.sources.scratch import checkpointed, new_workspace
 
+# Two choices of periods and tiers that a reader might make.
+_SELECTIONS = {
+    "default": (periods.COMPARED_PERIODS, (HIGH, MEDIUM)),
+    "other": ((periods.LOTR_ONLY, periods.OVERLAP, periods.POST_WAVE), (MEDIUM, NO_TIER)),
+}
+
+
+def dashboard_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the gold tables once, and serve every panel from them for two selections of periods and tiers."""
+    folder, areas = new_workspace(spark), Dataset(spark, data_dir).areas()
+    gold_jobs.build_gold(tagged_sales(spark, data_dir), folder)
+    return union_parts(
+        panel_feed(dashboard_panels(folder, areas, *choice)).select(F.lit(name).alias("selection"), "*")
+        for name, choice in _SELECTIONS.items()
+    )
+
 
 def price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly median prices of the first six high-tier districts."""

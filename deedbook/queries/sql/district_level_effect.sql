@@ -4,6 +4,6 @@ WITH tiers AS (
     GROUP BY ALL
     HAVING n >= 2
 )
-SELECT a.hk_concentration, a.n + b.n AS district_count, a.m - b.m AS effect, sqrt(a.v + b.v) AS std_error,
-       (exp(effect) - 1) * 100 AS effect_pct
+SELECT a.hk_concentration, a.n AS district_count, b.n AS control_count, a.m - b.m AS effect,
+       sqrt(a.v + b.v) AS std_error, (exp(effect) - 1) * 100 AS effect_pct
 FROM tiers AS a JOIN tiers AS b ON a.hk_concentration <> 'none' AND b.hk_concentration = 'none'

@@ -1,8 +1,14 @@
-WITH listed AS (SELECT * FROM community_areas WHERE hk_concentration IN ('high', 'medium')),
+WITH homes AS (
+    SELECT county, district
+    FROM sales
+    WHERE is_hk_community AND county IS NOT NULL AND district IS NOT NULL
+    GROUP BY postcode_district, county, district
+    QUALIFY count(*) / sum(count(*)) OVER (PARTITION BY postcode_district) >= 0.1
+),
 placed AS (
     SELECT *, CASE WHEN is_hk_community THEN 'community'
-                   WHEN EXISTS (FROM listed WHERE county = s.county AND district = s.district) THEN 'same_authority'
-                   WHEN EXISTS (FROM listed WHERE county = s.county) THEN 'same_county'
+                   WHEN EXISTS (FROM homes WHERE county = s.county AND district = s.district) THEN 'same_authority'
+                   WHEN EXISTS (FROM homes WHERE county = s.county) THEN 'same_county'
                    ELSE 'elsewhere' END AS ring
     FROM span_sales AS s
 )

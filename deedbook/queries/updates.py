@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from deedbook import schemas
 from deedbook.analysis import registration, sensitivity
 from deedbook.operators import records
+from deedbook.operators.cleaning import clean_sales
+from deedbook.plans.compaction import compact_silver
 from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
-from deedbook.plans.silver import upsert_silver
+from deedbook.plans.silver import append_batches, upsert_silver
+from deedbook.plans.versions import store_versions
 from deedbook.quality import batches
 from deedbook.sources.dataset import Dataset
-from deedbook.sources.lake import Lake
-from deedbook.sources.scratch import new_workspace, written
+from deedbook.sources.lake import Lake, read_silver, write_silver
+from deedbook.sources.scratch import new_workspace
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,15 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_silver(data.history(), data.updates(), new_workspace(spark)).read()
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver, append every monthly batch to it, and merge the small files that this leaves."""
+    data, silver = Dataset(spark, data_dir), new_workspace(spark)
+    write_silver(clean_sales(data.history()), silver)
+    append_batches(data.updates(), silver)
+    compact_silver(spark, silver)
+    return read_silver(spark, silver)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the period table as it stood before the latest batch, then refresh only the groups that it touches."""
     data, lake = Dataset(spark, data_dir), Lake(new_workspace(spark))
@@ -56,7 +68,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each sale with the dates between which it was in force."""
     data = Dataset(spark, data_dir)
-    return written(batches.sale_versions(data.history(), data.updates()))
+    return store_versions(data.history(), data.updates(), new_workspace(spark)).read()
 
 
 def batch_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

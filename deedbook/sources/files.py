@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,13 +31,20 @@ def ensure_replaceable(spark: SparkSession, path: str, partition: str | None = N
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
 
 
-def reads_at_most(rows: DataFrame, max_bytes: int, max_files: int = 256) -> bool:
-    """Whether the rows derive from a few files of at most this total size. False if that cannot be told."""
-    uris = rows.inputFiles()
-    if not 0 < len(uris) <= max_files:
-        return False
-    located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
-    return sum(fs.getFileStatus(path).getLen() for fs, path in located) <= max_bytes
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes of the files in a folder that Spark would read."""
+    fs, located = _locate(spark, folder)
+    return [status.getLen() for status in fs.listStatus(located) if status.getPath().getName()[0] not in "._"]
+
+
+def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether the rows derive from files, and all their sources together have at most this size.
+
+    A checkpoint among the sources counts with Spark's estimate of it, which is huge if Spark has none.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    return sum(sizes) <= max_bytes and bool(rows.inputFiles())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

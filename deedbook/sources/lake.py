@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schemas
-from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
+from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar, touches_any
 from deedbook.sources.tables import JournaledTable, Table
 
 
@@ -22,6 +22,7 @@ class Lake:
         self.bronze_history = f"{root}/bronze/history"
         self.bronze_monthly = f"{root}/bronze/monthly"
         self.register = f"{root}/register"
+        self.versions = f"{root}/versions"
         self.silver = f"{root}/silver"
         self.gold = f"{root}/gold"
         self.exports = f"{root}/exports"
@@ -46,9 +47,10 @@ def silver_table(spark: SparkSession, path: str) -> JournaledTable:
     return JournaledTable(spark, path, schemas.SILVER, "year")
 
 
-def write_silver(sales: DataFrame, path: str) -> int:
+def write_silver(sales: DataFrame, path: str, grouped_by_year: bool = False) -> int:
     """Replace the silver table, partitioned by year, and return the number of rows written."""
-    return silver_table(sales.sparkSession, path).replace(sales)
+    table = silver_table(sales.sparkSession, path)
+    return table.replace(sales if grouped_by_year else table.gathered(sales))
 
 
 def read_silver(
@@ -59,9 +61,8 @@ def read_silver(
     if periods is None:
         return silver
     spans = [calendar.periods[period] for period in periods]
-    in_years = reduce(or_, (span.touches(F.col("year").cast("int")) for span in spans), F.lit(False))
     in_days = reduce(or_, (span.holds(F.col("transfer_date")) for span in spans), F.lit(False))
-    return silver.where(in_years & in_days)
+    return silver.where(touches_any(spans, F.col("year")) & in_days)
 
 
 def gold_table(spark: SparkSession, folder: str, name: str) -> Table:

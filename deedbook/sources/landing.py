@@ -24,17 +24,18 @@ MONTHLY = "monthly"
 YEARLY_RECORD = schemas.struct_of(schemas.RECORD, file_year=schemas.INT)
 MONTHLY_RECORD = schemas.struct_of(schemas.RECORD, batch_month=schemas.STRING)
 
-# The registry's CSV dialect: no header, and a quote inside a quoted field is doubled. The parser gives up on
-# a line with more than maxColumns fields, so that is set high enough for a file that has lost its line ends.
-_DIALECT = {"header": "false", "quote": '"', "escape": '"', "maxColumns": str(2**20)}
+# The registry's CSV dialect: no header, and a quote inside a quoted field is doubled.
+_PARSER_FIELDS = 20_480
+_DIALECT = {"quote": '"', "escape": '"', "maxColumns": str(_PARSER_FIELDS)}
+# A quote opens a quoted stretch only at the start of a field.
+_QUOTED = '"(?:[^"]++|"")*+'
 _TEXT_FIELDS = schemas.struct_of(**dict.fromkeys(schemas.RECORD.names, schemas.STRING))
 _MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
 
 def read_bronze(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The records of all CSV files at or under the paths."""
-    reader = spark.read.schema(_TEXT_FIELDS).options(recursiveFileLookup=True, **_DIALECT)
-    return _with_typed_price(reader.csv(paths))
+    return parse_lines(read_lines(spark, paths)).select(*schemas.RECORD.names)
 
 
 def landed_years(spark: SparkSession, landing: str, years: Iterable[int]) -> list[int]:
@@ -49,33 +50,36 @@ def read_years(spark: SparkSession, landing: str, years: Iterable[int]) -> DataF
     if not paths:
         return empty_table(spark, YEARLY_RECORD)
     file_year = _from_file_path(rf".*/{HISTORICAL}/pp-(\d+)\.csv")
-    return read_bronze(spark, paths).withColumn("file_year", file_year.cast("int"))
+    return parse_lines(read_lines(spark, paths)).select(*schemas.RECORD.names, file_year.cast("int").alias("file_year"))
 
 
 def stream_monthly_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The records of the monthly files as a stream, with the month of their arrival as ``batch_month``."""
-    reader = spark.readStream.schema(_TEXT_FIELDS).options(**_DIALECT)
     # By default the source forgets and skips files a week older than the newest one, such as a restored month.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    records = reader.csv(f"{landing}/{MONTHLY}/{_MONTH_GLOB}/pp-{_MONTH_GLOB}.csv")
-    return _with_typed_price(records).withColumn("batch_month", _from_file_path(rf".*/{MONTHLY}/([\d-]+)/pp-"))
+    records = parse_lines(_as_lines(reader.text(f"{landing}/{MONTHLY}/{_MONTH_GLOB}/pp-{_MONTH_GLOB}.csv")))
+    return records.select(*schemas.RECORD.names, _from_file_path(rf".*/{MONTHLY}/([\d-]+)/pp-").alias("batch_month"))
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every line of every landed file, unparsed, as ``file_path`` and ``line_text``."""
-    lines = spark.read.text(landing, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of every file at or under the paths, unparsed, as ``file_path`` and ``line_text``."""
+    return _as_lines(spark.read.text(paths, recursiveFileLookup=True))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the sixteen fields and the ``field_count`` of every ``line_text`` that is not blank."""
-    separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))
+    """Add the sixteen fields of every ``line_text`` that is not blank, and whether it ``is_short`` of any.
+
+    The parser itself tells: a line is short if it gets a last field only when further ones are appended.
+    """
+    line, last = F.col("line_text"), schemas.RECORD.names[-1]
     # As a generator's output, the fields are parsed once however many filters refer to them.
-    fields = F.inline(F.array(F.from_csv("line_text", _TEXT_FIELDS.simpleString(), _DIALECT)))
-    filled = lines.where(F.col("line_text").rlike(r"\S"))
-    return _with_typed_price(filled.withColumn("field_count", separators + 1).select("*", fields))
+    parsed = lines.where(line.rlike(r"\S")).select("*", F.inline(F.array(_fields(line))))
+    # The quote in the first added field ends a field that was left open.
+    lengthened = _fields(F.concat(line, F.lit(',x"' + ",x" * len(schemas.RECORD))))
+    is_short = F.col(last).isNull() & lengthened[last].isNotNull()
+    return parsed.withColumns({"price": parse_price(F.col("price")), "is_short": is_short})
 
 
 def restore_landing(lines: DataFrame, landing: str, folders: Sequence[str] = (HISTORICAL, MONTHLY)) -> None:
@@ -95,9 +99,26 @@ def restore_landing(lines: DataFrame, landing: str, folders: Sequence[str] = (HI
                 files.move(spark, f"{staging}/{name}", f"{landing}/{unquote(name.removeprefix('file_path='))}")
 
 
-def _with_typed_price(fields: DataFrame) -> DataFrame:
-    return fields.withColumn("price", parse_price(F.col("price")))
+def _as_lines(text_files: DataFrame) -> DataFrame:
+    return text_files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
+
+
+def _fields(line: Column) -> Column:
+    """The parser fails on a line with too many fields, so one long enough to have them first loses the extra ones."""
+    fitting = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(_without_extra_fields(line))
+    return F.from_csv(fitting, _TEXT_FIELDS.simpleString(), _DIALECT)
+
+
+def _without_extra_fields(line: Column) -> Column:
+    """The first sixteen fields, each properly quoted, so that the parser cannot find more."""
+
+    def quoted(field: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(rf'\A{_QUOTED}"\z'), field).otherwise(escaped)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*+)"))
+    return F.array_join(F.transform(F.slice(fields, 1, len(schemas.RECORD)), quoted), ",")
 
 
 def _from_file_path(pattern: str) -> Column:
-    return F.regexp_extract("_metadata.file_path", pattern, 1)
+    return F.regexp_extract("file_path", pattern, 1)

@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from contextlib import AbstractContextManager
 
@@ -13,7 +15,7 @@ SETTING = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``.
 
-    Only a single-machine session may name none; it then gets a temporary folder.
+    Only a single-machine session may name none; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     root = spark.conf.get(SETTING, None) or context.getCheckpointDir()
@@ -21,6 +23,7 @@ def scratch_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="deedbook-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

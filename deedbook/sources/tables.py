@@ -1,6 +1,7 @@
 """Stored tables: plain Parquet folders with a known schema, which any Parquet reader can open."""
 
 import json
+import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -40,6 +41,10 @@ class Table:
         counted.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", self.partition)
         return tally.get["rows"]
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as files of their own."""
+        rows.select(*self.schema.names).write.parquet(self.path, "append", self.partition)
+
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make ``rows`` the content of the partitions with these values, and leave the others as they are."""
         folders = [f"{self.path}/{self.partition}={value}" for value in values]
@@ -53,6 +58,10 @@ class Table:
                 no_rows = empty_table(self.spark, self.schema).drop(self.partition)
                 Table(self.spark, folder, no_rows.schema).replace(no_rows)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows from all over the cluster, regrouped so that a partition gets few files. Large ones are still split."""
+        return rows.select(*self.schema.names).hint("rebalance", self.partition)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which the rows fall."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
@@ -61,38 +70,51 @@ class Table:
 class JournaledTable(Table):
     """A partitioned table that is updated from its own rows, by one writer at a time.
 
-    Overwriting partitions is not atomic, and a job that stops halfway has destroyed its own input. So
-    ``commit`` first stages the new partitions and notes them in a journal inside the table's folder,
-    together with labels for the batches that they contain. ``recover`` finishes what a stopped job had
-    noted, and tells the next one which batches to skip. Replacing the table also clears the journal.
+    Overwriting partitions is not atomic, and a job that stops halfway has destroyed its own input. So new rows
+    are first written to a journal inside the table's folder and noted there, with labels for the batches that
+    they contain. ``recover`` finishes what a stopped job had noted, and tells the next one which batches to skip.
+
+    Superseded partitions are kept in the journal, in folders ``*/before``, which nothing reads again.
     """
 
     def start(self, rows: DataFrame, labels: Iterable[str]) -> None:
-        """Make ``rows``, which contain the labelled batches, the whole table."""
-        self.replace(rows)
+        """Make ``rows``, which contain the labelled batches, the whole table, with a new journal."""
+        self.replace(self.gathered(rows))
         self._note(labels)
 
     def recover(self) -> set[str]:
         """Finish an interrupted commit, if any. Returns the labels of all batches in the table."""
-        entries = self._entries()
-        if not entries:
-            return set()
-        latest = json.loads(files.read_text(self.spark, f"{self._journal}/{entries[-1]}"))
+        latest = self._latest()
         if "staged" in latest:
             self._publish(latest["staged"], latest["partitions"], latest["labels"])
-        return set(latest["labels"])
-
-    def commit(self, rows: DataFrame, partitions: Collection, labels: Iterable[str]) -> None:
-        """Replace the given partitions with ``rows`` and add the labels. After a stop, both happen or neither does."""
+        return set(latest.get("labels", ()))
+
+    def commit(self, rows: DataFrame, partitions: Collection, labels: Iterable[str] = ()) -> None:
+        """Put ``rows`` in place of the given partitions and of all deltas, and add the labels.
+
+        After a stop, all of this happens or none of it. Rows are written once and then moved into place.
+        """
+        labels, staged = self.recover().union(labels), uuid.uuid4().hex
+        if partitions:
+            Table(self.spark, f"{self._journal}/{staged}/after", self.schema, self.partition).replace(rows)
+            self._note(labels, staged=staged, partitions=list(partitions))
+        self._publish(staged, partitions, labels)
+
+    def stage_delta(self, rows: DataFrame) -> Table:
+        """Write rows beside the partitions. They count for nothing until ``commit_delta``."""
+        delta = Table(self.spark, f"{self._journal}/delta-{uuid.uuid4().hex}", self.schema)
+        delta.replace(rows)
+        return delta
+
+    def commit_delta(self, delta: Table, labels: Iterable[str]) -> None:
+        """Add a staged delta and its labels in one step. No partition is touched."""
         labels = self.recover().union(labels)
-        if not partitions:
-            self._note(labels)
-            return
-        staging = files.OwnFolder(self.spark, self._journal)
-        rows.select(*self.schema.names).write.parquet(staging.path)
-        self._note(labels, staged=staging.name, partitions=list(partitions))
-        self._publish(staging.name, partitions, labels)
-        staging.remove()
+        self._note(labels, deltas=[*self._latest().get("deltas", ()), delta.path.rpartition("/")[2]])
+
+    def read_deltas(self) -> DataFrame | None:
+        """The rows of all deltas since the last ``commit``, which ``read`` leaves out; None if there is no delta."""
+        paths = [f"{self._journal}/{name}" for name in self._latest().get("deltas", ())]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
 
     @property
     def _journal(self) -> str:
@@ -101,10 +123,23 @@ class JournaledTable(Table):
     def _entries(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self._journal) if name.endswith(".json")]
 
-    def _note(self, labels: Iterable[str], **pending: object) -> None:
-        entry = json.dumps({"labels": sorted(labels), **pending})
+    def _latest(self) -> dict:
+        entries = self._entries()
+        return json.loads(files.read_text(self.spark, f"{self._journal}/{entries[-1]}")) if entries else {}
+
+    def _note(self, labels: Iterable[str], **state: object) -> None:
+        entry = json.dumps({"labels": sorted(labels), **state})
         files.create_text(self.spark, f"{self._journal}/{len(self._entries()):08d}.json", entry)
 
     def _publish(self, staged: str, partitions: Collection, labels: Iterable[str]) -> None:
-        self.replace_partitions(Table(self.spark, f"{self._journal}/{staged}", self.schema).read(), partitions)
+        """Swap the partitions in. Each step leaves a trace, so a repeat goes on where the last attempt stopped."""
+        for value in partitions:
+            name = f"{self.partition}={value}"
+            current = f"{self.path}/{name}"
+            before, after = (f"{self._journal}/{staged}/{version}/{name}" for version in ("before", "after"))
+            if not files.exists(self.spark, before):
+                files.make_folder(self.spark, current)
+                files.move(self.spark, current, before)
+            if files.exists(self.spark, after):
+                files.move(self.spark, after, current)
         self._note(labels)

@@ -1,15 +1,17 @@
 """Streams that only ever add rows to a table."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schemas
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.enrichment import enrich
-from deedbook.operators.joins import join_lookup, join_null_safe
+from deedbook.operators.joins import Lookup, join_null_safe
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar
 from deedbook.sources.landing import MONTHLY_RECORD, stream_monthly_files
-from deedbook.sources.tables import Table
+from deedbook.sources.tables import Table, empty_table
 from deedbook.streaming.runs import append_available, for_each_available, own_checkpoint
 
 _ARRIVED_SALE = schemas.struct_of(schemas.ENRICHED, batch_date=schemas.DATE)
@@ -40,7 +42,7 @@ def append_first_deliveries(updates: DataFrame, path: str) -> Table:
 
     The table itself is the memory. A state store would hold a second copy of it for ever, and would send
     all copies of a record to one task instead of dropping them map-side. A stored hash narrows the search
-    to a few candidates, which are then compared field by field.
+    to a few candidates, which alone are read whole and compared field by field.
     """
     table = Table(updates.sparkSession, path, _FIRST_DELIVERY, "micro_batch")
     fields = schemas.RECORD.names
@@ -49,10 +51,21 @@ def append_first_deliveries(updates: DataFrame, path: str) -> Table:
         arrived = batch.select(*fields, F.xxhash64(*fields).alias("fingerprint"))
         unseen = arrived.distinct()
         if number > 0:
-            earlier = table.read().where(F.col("micro_batch") < number)
-            suspects = join_lookup(earlier, arrived.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+            suspects = _delivered_alike(table, number, arrived)
             unseen = join_null_safe(unseen, suspects.select(*fields), fields, "left_anti")
         table.replace_partitions(unseen.withColumn("micro_batch", F.lit(number)), [number])
 
     for_each_available(updates, append_unseen, own_checkpoint(table))
     return table
+
+
+def _delivered_alike(table: Table, micro_batch: int, arrived: DataFrame) -> DataFrame:
+    """The records of earlier micro-batches with an arriving fingerprint. A probe of that column finds their files."""
+    fingerprints = Lookup(arrived.select("fingerprint").distinct(), ["fingerprint"])
+    probe = table.spark.read.schema("fingerprint long, micro_batch long").parquet(table.path)
+    earlier = probe.where(F.col("micro_batch") < micro_batch).select("fingerprint", "_metadata.file_path")
+    hits = fingerprints.join(earlier, "left_semi").select("file_path").distinct()
+    paths = [unquote(path) for path, in hits.collect()]
+    if not paths:
+        return empty_table(table.spark, table.schema)
+    return fingerprints.join(table.spark.read.schema(table.schema).parquet(*paths), "left_semi")

@@ -5,10 +5,10 @@ import random
 import pytest
 
 from deedbook import limits
-from deedbook.analysis.repeat_sales import repeat_sale_pairs
+from deedbook.analysis.repeat_sales import repeat_sale_pairs, resolved_sale_pairs
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.joins import join_null_safe
-from deedbook.quality.addresses import WRITTEN, resolve_addresses, with_standard_addresses
+from deedbook.quality.addresses import WRITTEN, resolve_addresses, with_resolved_homes
 from tests.support import frame, record, rows_of
 
 NEIGHBOURS = [record("neighbour", postcode=code, paon=house) for code in ("AB1 2CD", "AB1 2CE") for house in "89"]
@@ -61,10 +61,17 @@ def test_too_little_address_names_no_home(spark):
 def test_resolution_reveals_a_repeat_sale(spark):
     table = frame(spark, [at(price=100), at("ab12cd", "No. 1", "Flt 2", day="2022-01-01", price=150)])
     assert repeat_sale_pairs(clean_sales(table)).isEmpty()
-    pairs = repeat_sale_pairs(clean_sales(with_standard_addresses(table, resolve_addresses(table))))
+    pairs = resolved_sale_pairs(clean_sales(with_resolved_homes(table, resolve_addresses(table))))
     assert rows_of(pairs, "postcode", "paon", "saon", "gain_pct") == [("AB1 2CD", "1", "FLAT 2", 50)]
 
 
+def test_a_home_known_only_by_its_street_keeps_its_pair(spark):
+    elsewhere = record(price=7, day="2020-01-01", postcode="AB1", street="HIGH STREET")
+    table = frame(spark, [record(price=100, postcode="AB1"), elsewhere, record("id", 150, "2022-01-01", "AB1")])
+    pairs = resolved_sale_pairs(clean_sales(with_resolved_homes(table, resolve_addresses(table))))
+    assert rows_of(pairs, "postcode", "postcode_district", "paon", "gain_pct") == [(None, "AB1", "1", 50)]
+
+
 def test_planted_homes_are_recovered(spark):
     chance = random.Random(8)
     records = []

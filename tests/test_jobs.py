@@ -122,6 +122,7 @@ def test_command_line_runs_the_layers_one_by_one(spark, tmp_path, capsys):
     landing, silver, gold = (str(root / name) for name in ("landing", "silver", "gold"))
     cli.main(["backfill", landing, str(root / "bronze"), "2018", "2022"])
     cli.main(["silver", landing, silver, "--deduplicate", "--cap-quantile", "0.6", "--rank-error", "0"])
+    cli.main(["compact-silver", silver, "--target-bytes", "1000000"])
     cli.main(["gold", silver, str(root / "config" / "community_areas.json"), gold])
     cli.main(["export", gold, str(root / "exports")])
     cli.main(["status", gold])
@@ -136,10 +137,20 @@ def test_command_line_keeps_a_register_from_landed_files(spark, tmp_path):
     for month, rows in MONTHS.items():
         land_month(root / "landing", month, rows)
         cli.main(["register", str(root), "--corrections"])
+    cli.main(["compact-register", str(root)])
     in_force = rows_of(Register(spark, str(root / "register")).read(), "transaction_id", "price")
     assert in_force == [(None, 7), ("a", 150), ("c", 999), ("free", 0), ("late", 400)]
 
 
+def test_command_line_replaces_the_table_of_versions(spark, tmp_path):
+    root = set_up_lake(tmp_path)
+    for month, rows in MONTHS.items():
+        land_month(root / "landing", month, rows)
+        cli.main(["versions", str(root)])
+    versions = spark.read.parquet(str(root / "versions")).where("transaction_id IN ('a', 'b')")
+    assert rows_of(versions, "price", "end_reason") == [(100, "replaced"), (120, "deleted"), (150, None)]
+
+
 def test_command_line_audits_landed_lines_and_area_lists(spark, tmp_path):
     root = set_up_lake(tmp_path)
     cli.main(["quarantine", str(root / "landing"), str(root / "rejected")])

@@ -143,6 +143,27 @@ def test_no_blend_of_donors_fits_better_than_the_synthetic_control(sample_sales,
         assert np.linalg.norm(gap) <= unbeatable + 0.001
 
 
+def test_gaps_are_the_same_for_any_tile_size_when_many_blends_fit(spark, set_limit):
+    days = [*[f"{year}-{month}-15" for year in range(2017, 2021) for month in ("01", "07")][:7], BNO_DAY]
+    random = np.random.default_rng(3)
+    paths = {f"N{number}": random.uniform(100_000, 400_000, len(days)) for number in range(120)}
+    # Donors with the same baseline as another one, and another price afterwards.
+    paths |= {f"TWIN{name}": [*path[:-1], 2 * path[-1]] for name, path in paths.items()}
+    paths |= {name: random.uniform(210_000, 250_000, len(days)) for name in ("H1", "H2", "M1")} | {"H3": [10**6] * 8}
+    sold = [(name, day, int(price)) for name, path in paths.items() for day, price in zip(days, path, strict=True)]
+    sales = sales_of(spark, [record(postcode=name, day=day, price=price) for name, day, price in sold])
+
+    def gaps(tile_rows):
+        set_limit(limits.TILE_ROWS, tile_rows)
+        found = synthetic_gaps(sales, synthetic_control(sales))
+        return rows_of(found, "postcode_district", "period", "fit_rmse", "gap_pct")
+
+    whole = gaps(1000)
+    assert all(rmse < 0.001 for name, _, rmse, _ in whole if name != "H3")
+    for tile_rows in (100, 30, 7):
+        assert_same_rows(gaps(tile_rows), whole, tolerance=1e-6)
+
+
 def test_without_donors_there_is_no_synthetic_control(spark):
     days = [f"{year}-{month}-15" for year in range(2017, 2021) for month in ("01", "07")]
     assert synthetic_control(sales_of(spark, [record(day=day, postcode="H1") for day in days])).isEmpty()
@@ -159,11 +180,11 @@ def test_a_planted_premium_shows_as_the_gap_to_the_synthetic_control(spark):
     assert_same_rows(gaps, [(periods.BASELINE, 0), (periods.BNO_ONLY, 10), (periods.POST_WAVE, None)])
 
 
-def sales_with_paths(spark, paths):
+def sales_with_paths(spark, paths, baseline=100):
     records = [
         record(postcode=f"D{number}", day=day, price=int(price))
         for number, path in enumerate(paths)
-        for day, price in zip(PERIOD_DAYS, [100, *path], strict=False)
+        for day, price in zip(PERIOD_DAYS, [baseline, *path], strict=False)
     ]
     return sales_of(spark, records * 3)
 
@@ -184,14 +205,22 @@ def test_fewer_distinct_points_give_fewer_segments(spark):
     assert rows_of(found, "segment", "distance") == [(1, 0), (1, 0), (2, 0)]
 
 
-def test_segments_from_a_coarse_summary_are_nearly_as_tight(sample_sales, set_limit):
-    exact = markets.district_segments(sample_sales)
-    assert rows_of(exact, "postcode_district", "segment") == rows_of(
+def test_segments_do_not_depend_on_partitioning(sample_sales):
+    assert rows_of(markets.district_segments(sample_sales), "postcode_district", "segment") == rows_of(
         markets.district_segments(sample_sales.repartition(5)), "postcode_district", "segment"
     )
-    set_limit(limits.CLUSTER_POINTS, 90)
-    coarse = markets.district_segments(sample_sales)
-    assert np.square(values_of(coarse, "distance")).sum() <= 1.15 * np.square(values_of(exact, "distance")).sum()
+
+
+def test_thousands_of_close_districts_get_five_tight_segments(spark):
+    spread = np.arange(5000)
+    sales = sales_with_paths(spark, [[10**6 + step] * 4 for step in spread], baseline=10**6)
+    found = markets.district_segments(sales)
+    # Evenly spaced points on a line are best cut into equal stretches.
+    least = 4 * len(spread) * np.var(spread[:1000] / 10**6)
+    assert set(values_of(found, "segment")) == {1, 2, 3, 4, 5}
+    assert least * 0.999 <= np.square(values_of(found, "distance")).sum() <= least * 1.02
+    again = markets.district_segments(sales.repartition(3))
+    assert rows_of(found, "postcode_district", "segment") == rows_of(again, "postcode_district", "segment")
 
 
 def test_forecast_beats_repeating_the_last_median_without_peeking(sample_sales):

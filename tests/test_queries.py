@@ -22,10 +22,11 @@ TINY_LIMITS = {
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "awkward_distributed", "empty"])
-def run(request, spark, sample_tables, tmp_path_factory):
+def run(request, spark, tmp_path_factory):
     """The input folder and each selected query's pending outcome. A few run at once, as they mostly wait."""
     writer = write_empty_tables if request.param == "empty" else write_awkward_tables
-    folder = sample_tables if request.param == "sample" else writer(tmp_path_factory.mktemp(request.param))
+    is_sample = request.param == "sample"
+    folder = request.getfixturevalue("sample_tables") if is_sample else writer(tmp_path_factory.mktemp(request.param))
     lowered = TINY_LIMITS if request.param == "awkward_distributed" else {}
     for limit, value in lowered.items():
         spark.conf.set(limit.setting, value)

@@ -1,18 +1,24 @@
 """The properties of plans that decide whether they hold up on very large, skewed inputs."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from deedbook import limits
+from deedbook.analysis.estimates import approximate_caps
 from deedbook.operators import gold, records
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.joins import join_lookup
 from deedbook.operators.quantiles import count_values, rank_values
 from deedbook.queries.inputs import tagged_sales
+from deedbook.sources import scratch
 from deedbook.sources.dataset import Dataset
-from tests.support import plan_of
+from deedbook.sources.files import reads_at_most
+from deedbook.sources.lake import write_silver
+from tests.support import frame, plan_of, record
 
 ROWS = 640_000
 
@@ -59,9 +65,11 @@ def test_a_merge_scans_each_input_once(spark, sample_tables):
     assert file_scans(records.merge_monthly(data.history(), data.updates())) == 2
 
 
-def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(fixed_tasks):
+@pytest.mark.parametrize("partitioned_by_key", [False, True])
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(fixed_tasks, partitioned_by_key):
     fixed_tasks.conf.set(limits.BROADCAST_ROWS.setting, 1)
     rows = fixed_tasks.range(0, ROWS, 1, 64).selectExpr("if(id % 10 = 0, id, 0) AS id")
+    rows = rows.repartition("id") if partitioned_by_key else rows
     assert largest_share(join_lookup(rows, fixed_tasks.range(ROWS), ["id"])) < 0.2
 
 
@@ -74,3 +82,30 @@ def test_one_group_of_distinct_prices_is_ranked_by_many_tasks(fixed_tasks):
     sales = fixed_tasks.range(0, ROWS, 1, 8).selectExpr("'hot' AS key", "int(id * 10) AS price")
     ranked = rank_values(count_values(sales, ["key"], "price"), ["key"], "price")
     assert largest_share(ranked.where("below = price / 10")) < 0.2
+
+
+def test_the_size_of_an_input_includes_its_checkpoints(spark, tmp_path):
+    small = scratch.written(spark.range(3), str(tmp_path / "small"))
+    assert reads_at_most(small, 100_000)
+    assert not reads_at_most(scratch.checkpointed(spark.range(ROWS)).join(small, "id", "left"), 100_000)
+
+
+def test_scattered_rows_make_few_files_per_year_and_a_large_year_is_still_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    numbered = frame(session, [record()]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(120_000))))
+    day = F.expr("if(n % 20 = 0, 2017 + n % 3, 2024) || '-01-01 00:00'")
+    varied = numbered.withColumns({"transaction_id": F.md5(F.col("n").cast("string")), "transfer_date": day})
+    write_silver(clean_sales(scratch.checkpointed(varied.repartition(32))), str(tmp_path))
+    counts = {year.name: len(list(year.glob("*.parquet"))) for year in tmp_path.glob("year=*")}
+    assert 1 < counts.pop("year=2024") < 16
+    assert list(counts.values()) == [1, 1, 1]
+
+
+def test_a_small_result_leaves_no_copy_of_its_input_behind(spark):
+    def stored_files():
+        return set(Path(urlparse(scratch.scratch_root(spark)).path).rglob("*.parquet"))
+
+    before = stored_files()
+    assert approximate_caps(spark.range(1000).selectExpr("int(id) AS price")).count() == 3
+    assert stored_files() == before

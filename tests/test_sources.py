@@ -1,6 +1,7 @@
 """Files in and out. The damaged lines, documents and tables here are made up for the tests."""
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from deedbook import periods, schemas
 from deedbook.operators.cleaning import clean_sales
 from deedbook.quality.records import rejected_lines
 from deedbook.sources import areas, exports, files, lake, landing, scratch
+from deedbook.streaming.ingest import ingest_monthly
 from tests.support import csv_line, frame, record, rows_of, values_of, write_area_list, write_text
 
 
@@ -44,6 +46,29 @@ def test_no_line_fails_the_quarantine(spark):
     assert not {0, 4} & set(reasons)
 
 
+def test_a_line_of_a_million_fields_loads_in_batch_stream_and_quarantine(spark, tmp_path):
+    sold = record(street='A, "B"', locality='6" ROAD')
+    wide = csv_line(sold).replace('"6"" ROAD"', '6" ROAD') + "," * 1_100_000
+    write_text(tmp_path / "landing" / "monthly" / "2026-01" / "pp-2026-01.csv", f'{wide}\n"a" "b,"{"," * 50_000}')
+    folder = str(tmp_path / "landing")
+    streamed = ingest_monthly(spark, folder, str(tmp_path / "bronze")).read()
+    for loaded in (landing.read_bronze(spark, folder), streamed):
+        assert loaded.count() == 2
+        assert tuple(sold.values()) in rows_of(loaded, *schemas.RECORD.names)
+    assert values_of(rejected_lines(landing.read_lines(spark, folder)), "reason") == ["short_line"]
+
+
+def test_every_line_is_either_kept_or_quarantined(spark, tmp_path):
+    sound = csv_line(record("{}", paon="{}", street="{}"), csv.QUOTE_MINIMAL)
+    parts = ['12" HOUSE', '6" ROAD', '"A, B"', '"A" B', '"A" "B,C"', '"OPEN', '""', '"A""', ' "A,B"', "A,B"]
+    lines = [sound.format(number, *pair) for number, pair in enumerate(product(parts, repeat=2))]
+    write_text(tmp_path / "part.csv", "\n".join(lines))
+    kept = values_of(clean_sales(landing.read_bronze(spark, str(tmp_path))), "transaction_id")
+    rejected = values_of(rejected_lines(landing.read_lines(spark, str(tmp_path))), "transaction_id")
+    assert "1" in kept
+    assert sorted(map(int, kept + rejected)) == list(range(len(lines)))
+
+
 def test_restoring_lines_writes_nothing_outside_the_landing_folder(spark, tmp_path):
     paths = ["historical/pp-2020.csv", "historical/../../escaped.csv", "/historical/absolute.csv", "other/file.csv"]
     lines = frame(spark, [(number, path, path) for number, path in enumerate(paths)], schemas.LANDED_LINE)

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,17 @@ from deedbook import limits, schemas
 from deedbook.operators import gold, records
 from deedbook.operators.cleaning import clean_sales, select_silver
 from deedbook.operators.enrichment import enrich
+from deedbook.operators.joins import Lookup
+from deedbook.plans.compaction import compact_silver
 from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
-from deedbook.plans.silver import upsert_silver
+from deedbook.plans.silver import append_batches, upsert_silver
 from deedbook.quality.batches import sale_versions, versions_in_force
+from deedbook.sources import files
+from deedbook.sources.lake import read_silver, write_silver
 from deedbook.sources.tables import JournaledTable, Table
 from deedbook.streaming import ingest, monitors, upserts
-from tests.support import AREAS, BNO_DAY, batches, frame, record, rows_of, update, values_of, write_parquet
+from tests.support import AREAS, BNO_DAY, batches, frame, plan_of, record, rows_of, update, values_of, write_parquet
 
 HISTORY = [
     record("untouched", 10, "2017-03-01", "M1 1AA"),
@@ -94,11 +99,23 @@ def stopping(owner: type, method: str, last_act=None):
         yield
 
 
-def ruin_partitions(table, _rows, values):
-    """The worst that a stop in mid-overwrite can leave behind: neither the old rows nor the new."""
-    for value in values:
-        for file in Path(table.path, f"{table.partition}={value}").glob("*.parquet"):
-            file.write_bytes(b"")
+@contextmanager
+def stopping_after_moves(moves: int):
+    """Inside the block, the job dies once it has moved this many partitions in or out."""
+    real_move, done = files.move, count(1)
+
+    def move(spark, source, target):
+        real_move(spark, source, target)
+        if "=" in Path(source).name and next(done) == moves:
+            raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move", move)
+        yield
+
+
+def data_files(table: Path) -> set[Path]:
+    return set(table.glob("*=*/*.parquet"))
 
 
 def month(updates, number):
@@ -128,22 +145,81 @@ def test_batches_merge_in_any_order_and_only_once(spark, history, updates, tmp_p
     assert rows_of(register.read()) == rows_of(records.merge_monthly(history, updates))
 
 
+def test_a_late_piece_of_a_batch_is_merged_into_the_register(spark, history, tmp_path):
+    first = [update(1, "a", price=1), update(1, "restored", "D"), update(1, None, price=2)]
+    late = [update(1, "b", price=3), update(1, "restored", price=4), update(1, None, price=2)]
+    last = [update(1, "c", price=5), update(1, None, price=6)]
+    register = Register(spark, str(tmp_path)).open(history)
+    for delivery in (first, first + late, first + late, last):
+        register.merge_batches(batches(spark, delivery))
+    assert rows_of(register.read()) == rows_of(records.merge_monthly(history, batches(spark, first + late + last)))
+
+
+def test_a_late_piece_of_a_batch_is_refused_by_silver(spark, history, tmp_path):
+    upsert_silver(history, batches(spark, [update(1, "a")]), str(tmp_path))
+    for delivery in ([update(1, "a"), update(1, "b")], [update(1, "b")]):
+        with pytest.raises(ValueError, match="2026-01-01"):
+            upsert_silver(history, batches(spark, delivery), str(tmp_path))
+
+
+def test_merges_leave_the_old_files_alone_until_the_register_is_compacted(spark, history, updates, tmp_path):
+    register = Register(spark, str(tmp_path)).open(history)
+    old_files = data_files(tmp_path)
+    for number in (2, 3):
+        register.merge_batches(month(updates, number))
+    merged = rows_of(register.read())
+    assert data_files(tmp_path) == old_files
+
+    with stopping_after_moves(3):
+        register.compact()
+    register.compact()
+    assert rows_of(spark.read.parquet(str(tmp_path)).where("section != 'deleted'").drop("section")) == merged
+    assert {file.parent.name for file in data_files(tmp_path) & old_files} == {"section=2017"}
+    register.merge_batches(updates)
+    assert values_of(register.read(), "price") == PRICES_IN_FORCE
+
+
+def test_compaction_merges_only_crowded_years_and_survives_a_stop(spark, history, tmp_path):
+    write_silver(clean_sales(history), str(tmp_path))
+    appended = [update(number, None, day=day, street="") for number in (1, 2, 3) for day in ("2018-05-04", BNO_DAY)]
+    append_batches(batches(spark, appended), str(tmp_path))
+    rows, old_files = rows_of(read_silver(spark, str(tmp_path))), data_files(tmp_path)
+
+    compact_silver(spark, str(tmp_path), target_bytes=1000)
+    assert data_files(tmp_path) == old_files
+    with stopping_after_moves(1):
+        compact_silver(spark, str(tmp_path))
+    compact_silver(spark, str(tmp_path))
+    assert rows_of(read_silver(spark, str(tmp_path))) == rows
+    assert len(data_files(tmp_path)) == 4
+    assert {file.parent.name for file in data_files(tmp_path) & old_files} == {"year=2017", "year=2019"}
+
+
+def test_compaction_aims_at_the_target_size_and_reports_each_year(spark, tmp_path):
+    sales = clean_sales(frame(spark, [record(str(number)) for number in range(600)]))
+    write_silver(sales.repartition(12), str(tmp_path), grouped_by_year=True)
+    target = sum(file.stat().st_size for file in data_files(tmp_path)) // 3 + 1
+    before, after = compact_silver(spark, str(tmp_path), target)["2018"]
+    assert (before.files, before.rows, after.files, after.rows) == (12, 600, 3, 600)
+
+
 def test_corrections_apply_only_on_request(history, updates):
     corrected = records.merge_monthly(history, updates, records.WITH_CORRECTIONS)
     assert rows_of(corrected.where("transaction_id = 'corrected'"), "price", "record_status") == [(61, "C")]
 
 
 @pytest.mark.parametrize(
-    ("owner", "method", "last_act"),
+    "stop",
     [
-        (JournaledTable, "commit", None),
-        (Table, "replace_partitions", ruin_partitions),
-        (Table, "replace_partitions", Table.replace_partitions),
+        lambda: stopping(JournaledTable, "commit"),
+        lambda: stopping(files, "make_folder"),
+        lambda: stopping_after_moves(1),
+        lambda: stopping_after_moves(2),
     ],
-    ids=["before staging", "while overwriting", "after overwriting"],
+    ids=["before staging", "after staging", "between the old year and the new", "after the swap"],
 )
-def test_silver_survives_a_stop(history, updates, tmp_path, owner, method, last_act):
-    with stopping(owner, method, last_act):
+def test_silver_survives_a_stop(history, updates, tmp_path, stop):
+    with stop():
         upsert_silver(history, month(updates, 1), str(tmp_path))
     silver = upsert_silver(history, updates, str(tmp_path)).read()
     assert rows_of(silver) == rows_of(select_silver(clean_sales(records.merge_monthly(history, updates))))
@@ -193,12 +269,30 @@ def test_gold_refresh_replaces_only_touched_groups(spark, history, updates, area
         ]
 
 
+@pytest.mark.parametrize(("name", "years"), [(schemas.PERIOD_TABLE, {2021, 2022}), (schemas.MONTHLY_TABLE, {2022})])
+def test_gold_is_recomputed_from_the_years_of_the_touched_groups(spark, areas, tmp_path, monkeypatch, name, years):
+    history = frame(spark, [record(str(year), day=f"{year}-09-01") for year in range(2017, 2025)])
+    register = Register(spark, str(tmp_path / "register")).open(history)
+    live = LiveGoldTable(register, areas, str(tmp_path / "gold"), name).open()
+    real_read, scanned = register.read, []
+
+    def read(*spans):
+        rows = real_read(*spans)
+        scanned.append({int(day[:4]) for day in values_of(rows, "transfer_date")})
+        assert "PartitionFilters" in plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(register, "read", read)
+    live.apply_batches(batches(spark, [update(1, "late", day=BNO_DAY)]))
+    assert scanned == [set(range(2017, 2025)), years]
+
+
 def test_gold_forgets_a_stopped_batch_that_the_next_one_undoes(spark, history, areas, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
     before = rows_of(live.table.read())
     fleeting = [update(1, "fleeting", postcode="N9 1AA"), update(2, "fleeting", "D")]
-    with stopping(JournaledTable, "commit"):
+    with stopping(JournaledTable, "commit_delta"):
         live.apply_batches(batches(spark, fleeting[:1]))
     live.apply_batches(batches(spark, fleeting))
     assert rows_of(live.table.read()) == before
@@ -206,7 +300,7 @@ def test_gold_forgets_a_stopped_batch_that_the_next_one_undoes(spark, history, a
 
 def test_register_stream_ignores_arrival_order_and_redelivery(spark, history, updates, deliver, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
-    with stopping(JournaledTable, "commit", JournaledTable.commit):
+    with stopping(JournaledTable, "commit_delta", JournaledTable.commit_delta):
         upserts.upsert_register(deliver(UPDATES[1::2]), register)
     upserts.upsert_register(deliver(UPDATES[10::2], UPDATES[:10:2]), register)
     assert rows_of(register.read()) == rows_of(records.merge_monthly(history, updates))
@@ -219,7 +313,7 @@ def test_median_stream_survives_a_stop_between_its_two_tables(spark, history, up
         upserts.upsert_gold(stream, live)
         return live.table.read()
 
-    with stopping(JournaledTable, "commit"):
+    with stopping(JournaledTable, "commit_delta"):
         run(deliver(UPDATES[3:]))
     expected = gold.price_monthly_timeseries(enrich(clean_sales(records.merge_monthly(history, updates)), areas))
     assert rows_of(run(deliver(UPDATES[:3]))) == rows_of(expected)
@@ -236,6 +330,21 @@ def test_delivered_records_are_remembered_across_restarts(updates, deliver, tmp_
     assert rows_of(stored.where("saon IS NULL"), *distinct.columns) == rows_of(distinct)
 
 
+def test_earlier_deliveries_are_probed_by_one_column_and_read_only_on_a_hit(deliver, tmp_path, monkeypatch):
+    path, real_join, searched = str(tmp_path / "first deliveries"), Lookup.join, []
+    ingest.append_first_deliveries(deliver(UPDATES[:2], UPDATES[4:6]), path)
+
+    def join(lookup, rows, how):
+        searched.append((plan_of(rows), rows.inputFiles()))
+        return real_join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", join)
+    assert ingest.append_first_deliveries(deliver(UPDATES[5:7]), path).read().count() == 5
+    (probe, _), (_, fetched_files) = searched
+    assert "ReadSchema: struct<fingerprint:bigint>" in probe
+    assert len(fetched_files) == 1
+
+
 def test_silver_stream_appends_each_sale_once(updates, areas, deliver, tmp_path):
     for pieces in ([UPDATES[5:]], [], [UPDATES[:3], UPDATES[3:5]]):
         stored = ingest.append_silver(deliver(*pieces), areas, str(tmp_path / "silver")).read()
