@@ -9,9 +9,9 @@ SPACE_CHARACTERS = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE_CHARACTERS}]+"
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost matches that do not overlap, or one group of each."""
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+def matches(text: Column, pattern: str) -> Column:
+    """The leftmost matches that do not overlap."""
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -22,7 +22,7 @@ from deedbook.llm.expressions import let, matches, running
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """The secret is ``group`` of a match and must end it. A match with a shorter one is dropped."""
+    """A match is reported whole. Its secret is ``group``, which must end it; a match with a shorter one is dropped."""
 
     kind: str
     pattern: str
@@ -84,21 +84,24 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row with each secret in its ``text`` replaced by the mask; overlapping secrets share one.
 
-    Texts without a secret, null ones included, and all other columns stay as they are.
+    The name that a secret is assigned to is kept. Texts without a secret, null ones included, and all other columns
+    stay as they are.
     """
     text = F.col("text")
     spans = secret_spans(text_or_empty(), classes, allow_list)
-    redacted = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(text))
+    secrets = F.sort_array(F.transform(spans, lambda span: F.struct(span.secret.alias("start"), span.end.alias("end"))))
+    redacted = let(secrets, lambda found: F.when(F.size(found) > 0, _masked(text, found, mask)).otherwise(text))
     return docs.withColumn("text", F.explode(F.array(redacted)))
 
 
 def secret_spans(
     text: Column, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> Column:
-    """An array of ``kind, start, end``: code points from 0, end exclusive, ordered by start and then as listed.
+    """An array of ``kind, start, end`` and the place where the ``secret`` itself starts, by start and then as listed.
 
-    Each kind is searched on its own, so spans of different kinds may overlap. A candidate in which any pattern of the
-    allow-list is found is not reported for its entropy; what ``PATTERNS`` find is never suppressed.
+    Places are code points from 0, and the end is exclusive. Each kind is searched on its own, so spans of different
+    kinds may overlap. A candidate in which any pattern of the allow-list is found is not reported for its entropy;
+    what ``PATTERNS`` find is never suppressed.
     """
 
     def by_pattern(known: SecretPattern) -> Column:
@@ -112,12 +115,14 @@ def secret_spans(
         return _locate(text, f"[{re.escape(group.alphabet)}]{{{group.window},}}", 0, is_secret)
 
     def labelled(spans: Column, order: int, kind: str) -> Column:
-        label = (F.lit(order).alias("order"), F.lit(kind).alias("kind"))
-        return F.transform(spans, lambda span: F.struct(span.start.alias("start"), *label, span.end.alias("end")))
+        def entry(span: Column) -> Column:
+            places = (span[name].alias(name) for name in ("start", "end", "secret"))
+            return F.struct(span.start, F.lit(order), F.struct(F.lit(kind).alias("kind"), *places).alias("span"))
+
+        return F.transform(spans, entry)
 
     found = {known.kind: by_pattern(known) for known in PATTERNS} | {group.kind: by_entropy(group) for group in classes}
-    ordered = F.sort_array(F.concat(*(labelled(found[kind], order, kind) for order, kind in enumerate(found))))
-    return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    return F.sort_array(F.concat(*(labelled(found[kind], order, kind) for order, kind in enumerate(found))))["span"]
 
 
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
@@ -150,20 +155,19 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _locate(text: Column, pattern: str, group: int, is_secret: Callable[[Column], Column]) -> Column:
-    """``start, end`` of the accepted secrets. Spark tells no positions, so matches and gaps are measured and summed."""
-
-    def spans(secrets: Column) -> Column:
-        strides = F.zip_with(F.split(text, pattern), matches(text, pattern), lambda a, b: F.length(a) + F.length(b))
-        located = F.zip_with(
-            secrets,
-            running(F.array_compact(strides), operator.add),
-            lambda secret, end: F.when(
-                is_secret(secret), F.struct((end - F.length(secret)).alias("start"), end.alias("end"))
-            ),
-        )
-        return F.when(F.size(secrets) > 0, F.array_compact(located)).otherwise(F.array())
-
-    return let(matches(text, pattern, group), spans)
+    """The places of the accepted matches. Spark tells none, so matches and gaps are measured and summed."""
+
+    def span(match: Column, end: Column) -> Column:
+        secret = F.regexp_extract(match, pattern, group) if group else match
+        places = {"start": end - F.length(match), "end": end, "secret": end - F.length(secret)}
+        return F.when(is_secret(secret), F.struct(*(place.alias(name) for name, place in places.items())))
+
+    def spans(found: Column) -> Column:
+        strides = F.zip_with(F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.length(match))
+        located = F.zip_with(found, running(F.array_compact(strides), operator.add), span)
+        return F.when(F.size(found) > 0, F.array_compact(located)).otherwise(F.array())
+
+    return let(matches(text, pattern), spans)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

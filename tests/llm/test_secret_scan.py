@@ -34,7 +34,7 @@ HARMLESS = (
 
 def pattern_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, least in BY_PATTERN
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -73,7 +73,7 @@ def test_random_keys_are_found_even_inside_padding(spark, group):
     alphabet = group.alphabet.upper() if group.alphabet == string.hexdigits else group.alphabet
     texts = [f"é {'0' * 60}{''.join(draw.choices(sorted(set(alphabet)), k=40))} x" for _ in range(200)]
     rows = scan_secrets(corpus(spark, enumerate(texts))).collect()
-    assert sum((group.kind, 2, 102) in map(tuple, row.spans) for row in rows) >= 194
+    assert sum((group.kind, 2, 102, 2) in map(tuple, row.spans) for row in rows) >= 194
 
 
 def test_the_allow_list_suppresses_harmless_strings(spark):
