@@ -91,9 +91,9 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null label or without a letter.
 
-    A language with more than ``rows_per_language`` rows is thinned, by a hash of the text, to that many on average.
-    The rows stay on the executors; only counts per language and feature are gathered. More than ``MAX_LANGUAGES``
-    labels raise a ValueError. Without any row, the model knows no language.
+    A language with more than ``rows_per_language`` rows is thinned, by a hash of the text, to that many on average,
+    and copies of a text count once. The rows stay on the executors; only counts per language and feature are gathered.
+    More than ``MAX_LANGUAGES`` labels raise a ValueError. Without any row, the model knows no language.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -109,7 +109,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
     drawn = F.pmod(F.xxhash64("text"), F.lit([sizes[language] for language in languages])[number]) < rows_per_language
     with temporary_workspace(labelled.sparkSession) as folder:
         sample = usable.where(drawn).select(number.alias("language"), F.make_valid_utf8("text").alias("text"))
-        sample = written(sample, folder)
+        sample = written(sample.distinct(), folder)
         model = replace(model, classifiers=_fit_classifiers(_count_grams(sample, len(languages)), codewords))
         return replace(model, bit_weights=_weigh_bits(sample, model))
 

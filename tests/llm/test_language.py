@@ -43,6 +43,12 @@ def test_unseen_texts_of_rare_and_frequent_languages_are_recognised(spark, model
     assert sum(row.ambiguous for row in rows) <= 5
 
 
+def test_copies_of_a_text_do_not_outweigh_the_rest_of_its_language(spark):
+    rows = [(i, speak(i % 2, i), f"l{i % 2}") for i in range(20)]
+    plain, copied = (fit_language_model(frame(spark, table, LABELLED)) for table in (rows, rows + rows[:1] * 500))
+    assert np.array_equal(plain.classifiers, copied.classifiers)
+
+
 def test_a_mixed_text_is_ambiguous_and_the_end_of_a_text_counts(spark, model):
     docs = [(1, f"{speak(0, 1, 300)} {speak(8, 2, 300)}"), (2, f"{speak(0, 3, 2000)} {speak(5, 4, 40_000)}")]
     mixed, long = rows_of(identify_languages(corpus(spark, docs), model), "doc_id", "lang_pred", "ambiguous")
