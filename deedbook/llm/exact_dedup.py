@@ -2,7 +2,7 @@
 
 Every partition counts the fingerprints of its texts in a filter. The filters are cut into sections of the fingerprint
 range and merged section by section. A text whose fingerprint was counted once is unique. Only the others are
-shuffled and compared byte by byte, so a collision of fingerprints costs time and never a document.
+fetched and compared byte by byte, so a collision of fingerprints costs time and never a document.
 """
 
 from collections.abc import Iterator
@@ -27,27 +27,19 @@ def mark_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     being the smallest. Exactly one row of a group is kept, also if several share that id or are identical.
     Further columns are passed on. ``fingerprint_bits`` affects the work and not the result.
     """
-    text = text_or_empty("row.text")
-    fingerprint = F.shiftrightunsigned(F.xxhash64(text), 64 - fingerprint_bits)
-    rows = keyed_rows(docs).withColumns({"fingerprint": fingerprint, "text": text})
-    suspects = join_lookup(rows, repeated_fingerprints(rows, fingerprint_bits), ["fingerprint"], "left_semi")
-
-    group = F.struct(F.max(F.struct(*ROW_KEY)).alias("keeper"), F.count("*").alias("size"))
-    collides = F.count("*").over(Window.partitionBy("fingerprint")) > 1
-    verified = suspects.groupBy("fingerprint", "text").agg(group.alias("group"))
-    # Where one text stands behind a fingerprint, the fingerprint alone leads its rows to their group.
+    rows = keyed_rows(docs)
+    texts = rows.select(*ROW_KEY, text_or_empty("row.text").alias("text"))
+    fingerprint = F.shiftrightunsigned(F.xxhash64("text"), 64 - fingerprint_bits)
+    # Frequent fingerprints are dealt with on narrow rows. Texts are joined only by their unique keys.
     with temporary_workspace(docs.sparkSession) as folder:
-        groups = written(verified.withColumn("text", F.when(collides, F.col("text"))), folder)
-        by_fingerprint = Lookup(groups.where(F.isnull("text")).drop("text"), ["fingerprint"])
-        colliding = groups.where(F.isnotnull("text")).withColumnRenamed("group", "group_by_text")
-        by_text = Lookup(colliding, ["fingerprint", "text"])
+        prints = written(texts.select(*ROW_KEY, fingerprint.alias("fingerprint")), f"{folder}/fingerprints")
+        repeated = join_lookup(prints, repeated_fingerprints(prints, fingerprint_bits), ["fingerprint"], "left_semi")
+        suspects = written(join_lookup(texts, repeated, ROW_KEY), f"{folder}/suspects")
+        verified = Lookup(_verify(suspects, f"{folder}/groups"), ROW_KEY)
 
-    alone = F.struct(F.struct(*ROW_KEY).alias("keeper"), F.lit(1).cast("long").alias("size"))
-    own = F.coalesce("group_by_text", "group", alone)
-    marked = by_fingerprint.join(by_text.join(rows, "left"), "left").withColumns(
-        {"keep_id": own["keeper"]["doc_id"], "group_size": own["size"], "kept": own["keeper"] == F.struct(*ROW_KEY)}
-    )
-    return unpack_rows(marked, "keep_id", "group_size", "kept")
+    key, keeper = F.struct(*ROW_KEY), F.coalesce("group.keeper", F.struct(*ROW_KEY))
+    marks = {"keep_id": keeper["doc_id"], "group_size": F.coalesce("group.size", F.lit(1)), "kept": keeper == key}
+    return unpack_rows(verified.join(rows, "left").withColumns(marks), *marks)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -75,3 +67,16 @@ def repeated_fingerprints(rows: DataFrame, bits: int = 64) -> DataFrame:
 
     parts = fingerprints.mapInArrow(build, "section long, filter binary")
     return parts.groupBy("section").applyInArrow(merge, "fingerprint long")
+
+
+def _verify(suspects: DataFrame, path: str) -> DataFrame:
+    """The key of each suspect with its ``group``: the ``keeper`` and ``size`` of the rows that have the same bytes."""
+    group = F.struct(F.max(F.struct(*ROW_KEY)).alias("keeper"), F.count("*").alias("size"))
+    collides = F.count("*").over(Window.partitionBy("fingerprint")) > 1
+    groups = suspects.groupBy("fingerprint", "text").agg(group.alias("group"))
+    # Where one text stands behind a fingerprint, the fingerprint alone leads its rows to their group.
+    groups = written(groups.withColumn("text", F.when(collides, F.col("text"))), path)
+    colliding = groups.where(F.isnotnull("text")).withColumnRenamed("group", "group_by_text")
+    by_text = join_lookup(suspects, colliding, ["fingerprint", "text"], "left")
+    placed = join_lookup(by_text, groups.where(F.isnull("text")).drop("text"), ["fingerprint"], "left")
+    return placed.select(*ROW_KEY, F.coalesce("group_by_text", "group").alias("group"))
