@@ -1,7 +1,7 @@
 """Removing repeated passages, found through the shared symbols of a recompressed corpus.
 
 Every window of words has an anchor, a high-level symbol that equal windows have in common (``recompression``).
-Consecutive windows with one anchor form a *stretch*, and the job works on stretches:
+The windows from the first to the last under one anchor form a *stretch*, and the job works on stretches:
 
 1. Anchors are counted over the corpus. A stretch under an anchor that occurs once cannot repeat anything.
 2. The words of the other stretches are fetched and grouped, which verifies whole stretches as copies of each other.
@@ -73,7 +73,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 def _find_stretches(texts: DataFrame, width: int) -> DataFrame:
-    """Each stretch: document, first word, number of windows, anchor, and whether that recurs within it."""
+    """Each stretch: document, first word, number of windows, anchor, and whether that recurs within it.
+
+    A stretch spans any windows of other anchors that interrupt it, or its own anchor would seem to occur twice.
+    Stretches may therefore overlap, but not if they have the same anchor.
+    """
 
     def find(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"])
@@ -83,13 +87,16 @@ def _find_stretches(texts: DataFrame, width: int) -> DataFrame:
         starts, doc = ranges(words.offsets[:-1], window_counts), np.repeat(np.arange(len(batch)), window_counts)
         anchors, places = window_anchors(names, starts, width)
 
+        order = np.argsort(anchors, kind="stable")
+        anchors, places, starts, doc = (values[order] for values in (anchors.view(np.int64), places, starts, doc))
+        moved = np.diff(places, prepend=-1) != 0
         begins = np.ones(len(starts) + 1, bool)
-        begins[1:-1] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
+        begins[1:-1] = moved[1:] & ((anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]) | (np.diff(starts) > 1))
         bounds = np.flatnonzero(begins)
-        heads, anchor_counts = bounds[:-1], sums(begins[:-1] | (np.diff(places, prepend=-1) != 0), bounds)
+        heads, tails = bounds[:-1], bounds[1:] - 1
         owner, first_words = doc[heads], starts[heads] - words.offsets[doc[heads]]
         keys = [batch[name].take(owner) for name in _DOC]
-        return [*keys, first_words, np.diff(bounds), anchors[heads].view(np.int64), anchor_counts > 1]
+        return [*keys, first_words, starts[tails] - starts[heads] + 1, anchors[heads], sums(moved, bounds) > 1]
 
     return map_slices(texts.select(*_DOC, "text"), find, _STRETCH, max_bytes=_SLICE_BYTES)
 
@@ -129,7 +136,7 @@ def _earliest(stretches: DataFrame) -> DataFrame:
 
 
 def _original_windows(wordings: DataFrame, width: int, path: str) -> DataFrame:
-    """The windows of the distinct stretches that occur nowhere earlier, as ``start`` and number of ``windows``.
+    """The windows of the distinct stretches that are the first under their ``anchor``: ``start`` and ``windows``.
 
     A stretch that has its anchor to itself is original throughout, unless it is periodic and repeats its own windows.
     """
@@ -148,17 +155,17 @@ def _original_windows(wordings: DataFrame, width: int, path: str) -> DataFrame:
         )
     )
     unrivalled = wordings.join(contested, "anchor", "left_anti")
-    return unrivalled.unionByName(_earliest(windows)).select(*_DOC, "start", "windows")
+    return unrivalled.unionByName(_earliest(windows)).select(*_DOC, "anchor", "start", "windows")
 
 
 def _cut(texts: DataFrame, width: int) -> DataFrame:
-    """Remove the words of the ``suspects`` that are not ``originals``, each with the white space after it."""
+    """Remove the windows that lie in more ``suspects`` than ``originals``, each word with the white space after it."""
 
     def cut(batch: pa.RecordBatch) -> list:
         words, text_offsets = split_words(batch["text"]), flat_bytes(batch["text"])[1]
         size = len(words.starts)
-        suspected, original = (_covered(*_locate(batch[name], words)[1:], size) for name in ("suspects", "originals"))
-        removed = _covered(np.flatnonzero(suspected & ~original), width, size)
+        suspected, original = (_depth(*_locate(batch[name], words)[1:], size) for name in ("suspects", "originals"))
+        removed = _depth(np.flatnonzero(suspected > original), width, size) > 0
 
         continues = np.zeros(size + 1, bool)
         continues[1:-1] = removed[1:] & removed[:-1]
@@ -190,10 +197,10 @@ def _locate(stretches: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarr
     return owner, words.offsets[owner] + flat.field("start").to_numpy(), flat.field("windows").to_numpy()
 
 
-def _covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
-    """Which of ``size`` places lie in any of the ranges."""
+def _depth(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
+    """In how many of the ranges each of ``size`` places lies."""
     opened, closed = (np.bincount(places, minlength=size + 1) for places in (starts, starts + lengths))
-    return np.cumsum(opened - closed)[:-1] > 0
+    return np.cumsum(opened - closed)[:-1]
 
 
 @contextmanager
