@@ -91,10 +91,11 @@ def nearest_blend(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while True:
         point = weights @ offsets[used]
         newcomer = np.argmin(offsets @ point)
-        if point @ point - offsets[newcomer] @ point <= 1e-16:
+        if newcomer in used or point @ point - offsets[newcomer] @ point <= 1e-16:
             return used, weights
         better_used, better_weights = _best_within(offsets, np.append(used, newcomer), np.append(weights, 0.0))
-        if np.sum((better_weights @ offsets[better_used]) ** 2) >= point @ point:
+        better = better_weights @ offsets[better_used]
+        if better @ better >= point @ point:
             return used, weights
         used, weights = better_used, better_weights
 
@@ -110,5 +111,5 @@ def _best_within(offsets: np.ndarray, used: np.ndarray, weights: np.ndarray) ->
         falling = (goal <= 1e-12) & (goal < weights)
         step = np.min(weights[falling] / (weights[falling] - goal[falling]), initial=1.0)
         weights = weights + step * (goal - weights)
-        remains = weights > 1e-12
+        remains = weights > max(weights.min(), 1e-12)
         used, weights = used[remains], weights[remains] / weights[remains].sum()
