@@ -40,10 +40,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     ticket = F.xxhash64(F.lit(seed), *ROW_KEY)
     scattered = rows.select(F.pmod(ticket, F.lit(buckets)).alias("bucket"), ticket.alias("ticket"), "row")
+    # Each task gets equally many, consecutive buckets, and so one stretch of the permutation.
     filled = (
         join_lookup(scattered, _bucket_starts(scattered), ["bucket"])
-        .repartition(tasks, "bucket")
-        .groupBy("bucket", "bucket_start")
+        .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
+        .repartitionById(tasks, F.col("task"))
+        .groupBy("task", "bucket", "bucket_start")
         .agg(F.collect_list(F.struct("ticket", "row")).alias("arrivals"))
     )
     # Rows arrive in any order, so the shuffle starts from the order of their tickets.
@@ -54,7 +56,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Store ``shuffle_into_shards`` at a new path, a folder per shard with files in slot order, and read it back."""
+    """Store ``shuffle_into_shards`` at a new path and read it back.
+
+    Each shard is a folder whose files, taken in the order of their names, hold its rows in slot order.
+    """
     sharded = shuffle_into_shards(docs, shards, seed, bucket_bytes)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)

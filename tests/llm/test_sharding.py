@@ -56,9 +56,11 @@ def test_awkward_rows_are_written_whole_and_in_slot_order(spark, tmp_path):
     assert stored.columns == [*docs.columns[:-1], "slot", "shard"]
     assert Counter(rows_of(stored, "doc_id", "text")) == Counter(awkward_docs())
     assert_balanced(rows_of(stored, "shard", "slot"), 3)
-    for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
-        slots = pq.read_table(file, columns=["slot"])["slot"].to_pylist()
-        assert slots == sorted(slots)
+    for shard in range(3):
+        files = sorted((tmp_path / "shards").glob(f"shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file, columns=["slot"])["slot"].to_pylist()]
+        assert files
+        assert slots == list(range(len(slots)))
 
 
 def test_fewer_rows_than_shards(spark):
