@@ -15,6 +15,9 @@ from deedbook.llm.corpus import text_or_empty
 
 SLICE_BYTES = 4 * 2**20
 
+# The fractional part of the golden ratio in 64 bits, whose multiples are spread evenly.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 class Words(NamedTuple):
     """The words of several texts: byte ranges in ``data``, and the offsets of each text in the list of words."""
@@ -28,6 +31,15 @@ class Words(NamedTuple):
         bounds = np.append(np.stack([self.starts, self.ends], axis=1).ravel(), len(self.data))
         return binary_array(self.data, bounds).take(np.arange(0, len(bounds) - 1, 2))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum over its blocks of eight bytes, each scrambled with the bytes to come."""
+        block_at = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        counts = (self.ends - self.starts + 7) // 8
+        starts = np.repeat(self.starts, counts) + 8 * ranges(np.zeros_like(counts), counts)
+        to_come = (np.repeat(self.ends, counts) - starts).view(np.uint64)
+        blocks = block_at[starts] << 64 - 8 * np.minimum(to_come, 8)
+        return sums(scramble(blocks + to_come * np.uint64(GOLDEN_RATIO)), offsets_of(counts))
+
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and the offsets of the words in those bytes."""
         nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
@@ -123,7 +135,7 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A seeded one-to-one hash of unsigned 64-bit integers: the SplitMix64 finaliser."""
-    values = values + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    values = values + np.uint64((seed + 1) * GOLDEN_RATIO % 2**64)
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)

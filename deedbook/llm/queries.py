@@ -61,7 +61,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier windows of 20 words, with a digest of the words that it keeps."""
-    kept_words = F.trim(F.regexp_replace("text", f"[{SPACE_CHARACTERS}]+", " "))
+    not_one_space = f"[{SPACE_CHARACTERS}](?:[{SPACE_CHARACTERS}]+|(?<! ))"
+    kept_words = F.trim(F.regexp_replace("text", not_one_space, " "))
     cleaned = remove_repeated_passages(read_documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 

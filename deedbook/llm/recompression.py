@@ -11,12 +11,13 @@ it is used up is the window's anchor. Equal windows therefore have equal anchors
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from deedbook.llm.batches import scramble
+from deedbook.llm.batches import GOLDEN_RATIO, scramble
 
 # An anchor goes by this many words from its start, or up to its end if the window is over sooner. A narrow symbol
 # alone would recur by chance, and a wide one keeps the name of the symbol that it grew from.
@@ -40,13 +41,32 @@ class _Peeling(NamedTuple):
         return _Peeling(np.append(later.first, len(later.first))[self.first], np.append(later.last, -1)[self.last])
 
 
-def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The name and the place of the anchor of the window at each start, given the 64-bit names of the words.
+class Anchors(NamedTuple):
+    """For each run of consecutive windows under one anchor: its first window, their number, the name and the place."""
 
-    The name, and the place relative to the start, depend on the window's words alone.
+    starts: np.ndarray
+    counts: np.ndarray
+    names: np.ndarray
+    places: np.ndarray
+
+
+def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> Anchors:
+    """The anchors of the windows at the rising starts, given the 64-bit hashes of the words.
+
+    An anchor's name, and its place relative to a window, depend on the window's words alone.
     """
-    # A symbol as one number: its width, some bits of its name to break ties, and its place.
-    widest, anchors = np.zeros(len(starts), np.int64), np.empty(len(starts), np.int64)
+    widest, context = _widest_symbols(words, starts, width), min(_CONTEXT_WORDS, (width + 1) // 2)
+    places = widest & 0xFFFFFFFF
+    places = np.where(places - starts <= width - context, places, places + (widest >> 56) - context)
+    heads = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(starts, prepend=-1) > 1))
+    places = places[heads]
+    names = scramble(reduce(_fold, (words[places + shift] for shift in range(context))))
+    return Anchors(starts[heads], np.diff(heads, append=len(starts)), names, places)
+
+
+def _widest_symbols(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The widest symbol in each window's interior, as one number: width, bits of the name to break ties, and place."""
+    found, widest = np.empty(len(starts), np.int64), np.zeros(len(starts), np.int64)
     windows, first, last = np.arange(len(starts)), starts, starts + width - 1
     levels = _recompress(words)
     while len(windows):
@@ -54,16 +74,10 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[n
         symbols = np.minimum(np.diff(offsets), 127) << 56 | (names >> 40).view(np.int64) << 32 | offsets[:-1]
         widest = np.maximum(widest, np.maximum(symbols[first], symbols[last]))
         first, last = peeling.first[first], peeling.last[last]
-        used_up = first > last
-        anchors[windows[used_up]] = widest[used_up]
-        windows, first, last, widest = (values[~used_up] for values in (windows, first, last, widest))
-
-    places, context = anchors & 0xFFFFFFFF, min(_CONTEXT_WORDS, (width + 1) // 2)
-    context_starts = np.where(places + context <= starts + width, places, places + (anchors >> 56) - context)
-    contexts = np.zeros(max(len(words) - context + 1, 0), np.uint64)
-    for shift in range(context):
-        contexts = _fold(contexts, words[shift : shift + len(contexts)])
-    return scramble(contexts[context_starts]), context_starts
+        if (first > last).any():
+            found[windows], left = widest, np.flatnonzero(first <= last)
+            windows, first, last, widest = (values[left] for values in (windows, first, last, widest))
+    return found
 
 
 def _recompress(words: np.ndarray) -> Iterator[tuple[_Symbols, _Peeling]]:
@@ -91,7 +105,7 @@ def _name_runs(symbols: _Symbols, words: np.ndarray, level: int) -> tuple[_Symbo
 
 def _name_pairs(symbols: _Symbols, level: int) -> tuple[_Symbols, _Peeling]:
     names, offsets = symbols
-    is_right = scramble(names, level) >> 63 == 1
+    is_right = names & np.uint64(1 << level % 64) > 0
     bounds, peeling = _join(is_right, ~is_right, True)
     new_names, pairs = names[bounds[:-1]], np.flatnonzero(np.diff(bounds) > 1)
     new_names[pairs] = scramble(_fold(new_names[pairs], names[bounds[pairs] + 1]))
@@ -101,9 +115,9 @@ def _name_pairs(symbols: _Symbols, level: int) -> tuple[_Symbols, _Peeling]:
 def _join(may_join_left: np.ndarray, may_join_right: np.ndarray, fit: np.ndarray | bool) -> tuple[np.ndarray, _Peeling]:
     """The offsets, in old symbols, of the new ones, when all neighbours that may join each other and fit do so."""
     is_bound = np.concatenate([[True], ~(may_join_right[:-1] & may_join_left[1:] & fit), [True]])
-    numbers = np.cumsum(is_bound[:-1]) - 1
+    numbers = is_bound[:-1].astype(np.int64).cumsum() - 1
     return np.flatnonzero(is_bound), _Peeling(numbers + may_join_left, numbers - may_join_right)
 
 
 def _fold(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left * np.uint64(0x9E3779B97F4A7C15) + right
+    return left * np.uint64(GOLDEN_RATIO) + right

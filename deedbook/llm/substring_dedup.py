@@ -17,7 +17,6 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ WINDOW_WORDS = 20
 # Documents in the order in which they count as earlier: by id with null last, and within an id by a hash of the text.
 _DOC = ["doc_order", "text_hash"]
 _STRETCH = "doc_order long, text_hash long, start int, windows int, anchor long, periodic boolean"
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -81,22 +80,19 @@ def _find_stretches(texts: DataFrame, width: int) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"])
-        distinct, occurrences = distinct_values(words.as_array())
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)[occurrences]
         window_counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
-        starts, doc = ranges(words.offsets[:-1], window_counts), np.repeat(np.arange(len(batch)), window_counts)
-        anchors, places = window_anchors(names, starts, width)
-
-        order = np.argsort(anchors, kind="stable")
-        anchors, places, starts, doc = (values[order] for values in (anchors.view(np.int64), places, starts, doc))
-        moved = np.diff(places, prepend=-1) != 0
-        begins = np.ones(len(starts) + 1, bool)
-        begins[1:-1] = moved[1:] & ((anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]) | (np.diff(starts) > 1))
+        runs = window_anchors(words.hashes(), ranges(words.offsets[:-1], window_counts), width)
+        by_anchor = np.argsort(distinct_values(pa.array(runs.names))[1], kind="stable")
+        starts, counts, anchors, places = (values[by_anchor] for values in runs)
+
+        ends, doc = starts + counts, np.searchsorted(words.offsets, starts, "right") - 1
+        moved, begins = np.diff(places, prepend=-1) != 0, np.ones(len(starts) + 1, bool)
+        begins[1:-1] = moved[1:] & ((anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]) | (starts[1:] > ends[:-1]))
         bounds = np.flatnonzero(begins)
         heads, tails = bounds[:-1], bounds[1:] - 1
-        owner, first_words = doc[heads], starts[heads] - words.offsets[doc[heads]]
-        keys = [batch[name].take(owner) for name in _DOC]
-        return [*keys, first_words, starts[tails] - starts[heads] + 1, anchors[heads], sums(moved, bounds) > 1]
+        keys = [batch[name].take(doc[heads]) for name in _DOC]
+        first_words, windows = starts[heads] - words.offsets[doc[heads]], ends[tails] - starts[heads]
+        return [*keys, first_words, windows, anchors[heads].view(np.int64), sums(moved, bounds) > 1]
 
     return map_slices(texts.select(*_DOC, "text"), find, _STRETCH, max_bytes=_SLICE_BYTES)
 

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deedbook.llm.batches import scramble
+from deedbook.llm.batches import scramble, split_words
 from deedbook.llm.recompression import window_anchors
 from deedbook.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import awkward_docs, cluttered, corpus, prose, words_of
@@ -42,14 +43,21 @@ def test_a_window_has_the_same_anchor_in_any_surroundings(data, alphabet, width)
     for _ in range(4):
         before, after = (data.draw(st.lists(word, max_size=25) | st.just(window)) for _ in range(2))
         names = scramble(np.array(before + window + after, np.uint64))
-        (name,), (place,) = window_anchors(names, np.array([len(before)]), width)
+        _, _, (name,), (place,) = window_anchors(names, np.array([len(before)]), width)
         anchors.add((name, place - len(before)))
     assert len(anchors) == 1
 
 
+def test_words_have_the_same_hash_exactly_if_they_are_equal():
+    texts = [text or "" for _, text in awkward_docs()] + ["a a\0 \0a 12345678 123456789 1234567812345678 12345678 a"]
+    words, hashes = words_of(" ".join(texts)), split_words(pa.array(texts)).hashes().tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_neighbouring_windows_share_anchors():
-    names, _ = window_anchors(scramble(np.arange(20_019, dtype=np.uint64)), np.arange(20_000), 20)
-    assert len(set(names)) < 0.25 * len(names)
+    anchors = window_anchors(scramble(np.arange(20_019, dtype=np.uint64)), np.arange(20_000), 20)
+    assert anchors.counts.sum() == 20_000
+    assert len(set(anchors.names)) < 0.25 * 20_000
 
 
 @pytest.mark.parametrize("width", [3, 20])
