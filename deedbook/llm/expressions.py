@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE_CHARACTERS = r"\x20\x09-\x0D"
-WORD = f"[^{SPACE_CHARACTERS}]+"
+# To Spark's patterns, white space is the space and the control characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -6,7 +6,7 @@ reads the ledger and no text.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.corpus import text_or_empty
-from deedbook.llm.expressions import SPACE_CHARACTERS, WORD, let, matches
+from deedbook.llm.expressions import WORD, let, matches
 from deedbook.sources.scratch import written
 
 # When each rule fails. A rule's bit is its place here and is stored in ledgers, so new rules go at the end.
@@ -31,7 +31,7 @@ RULES = {
 }
 
 _SYMBOL = r"[#*$%&|<>]"
-_LETTERLESS_WORD = rf"(?<![^{SPACE_CHARACTERS}])[^{SPACE_CHARACTERS}\p{{L}}]++(?!\p{{L}})"
+_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\p{L})"
 _BULLET_LINE = r"^\s*[-*•◦▪]\s"
 _ELLIPSES = ("...", "…")
 
@@ -142,18 +142,29 @@ def _measure(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column, width: int = 3) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting puts equal windows next to each other."""
+    """How many words lie in a window that occurs more than once. Only those whose hashes recur are spelled out."""
 
-    def window_at(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[start + i] for i in range(width)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + i] for i in range(width)]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window.words == F.get(windows, i - 1).words) | (window.words == F.get(windows, i + 1).words)
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32) + start
 
-        spans = F.transform(F.filter(windows, has_twin), lambda twin: F.sequence(twin.start, twin.start + width - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def spelled(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - width), window_at))
-    return F.when(F.size(words) > width, let(windows, covered)).otherwise(0)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - width), hash_and_start)
+    suspects = F.transform(_recurring(hashed, lambda value: F.shiftright(value, 32)), spelled)
+    repeats = _recurring(suspects, lambda window: window.words)
+    covered = F.flatten(F.transform(repeats, lambda window: F.sequence(window.start, window.start + width - 1)))
+    return F.when(F.size(words) > width, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Sorting them must put equal keys next to each other."""
+
+    def with_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, i: key(value).isin(*(key(F.get(ordered, i + by)) for by in (-1, 1))))
+
+    return let(F.sort_array(values), with_twin)

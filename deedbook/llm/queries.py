@@ -7,7 +7,6 @@ from deedbook.llm import quality
 from deedbook.llm.byte_bpe import ID_TYPE, ByteBpe, decode_ids, encode_texts
 from deedbook.llm.corpus import read_documents, text_or_empty, tokenizer_file
 from deedbook.llm.exact_dedup import mark_copies
-from deedbook.llm.expressions import SPACE_CHARACTERS
 from deedbook.llm.language import fit_language_model, identify_languages
 from deedbook.llm.packing import cut_pieces, pack_pieces
 from deedbook.llm.secret_scan import PATTERNS, scan_secrets
@@ -61,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier windows of 20 words, with a digest of the words that it keeps."""
-    not_one_space = f"[{SPACE_CHARACTERS}](?:[{SPACE_CHARACTERS}]+|(?<! ))"
+    not_one_space = r"\s(?:\s+|(?<! ))"
     kept_words = F.trim(F.regexp_replace("text", not_one_space, " "))
     cleaned = remove_repeated_passages(read_documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -66,5 +66,5 @@ def test_filtering_keeps_the_columns_and_reads_each_text_once(spark):
     assert kept.dtypes == docs.dtypes
     plan = plan_of(kept)
     assert "Python" not in plan
-    assert plan.count("sort_array") == 1
+    assert plan.count("xxhash64") == 1
     assert values_of(kept, "text") == sorted(CLEAN)
