@@ -9,7 +9,7 @@ from deedbook.analysis.breakdowns import PERIOD_PREFIXES, period_medians
 from deedbook.operators import kernels
 from deedbook.operators.components import connected_components
 from deedbook.operators.joins import join_lookup
-from deedbook.operators.kmeans import fit_centres, nearest_centre, squared_distance
+from deedbook.operators.kmeans import assign_clusters, fit_centres, squared_distance
 from deedbook.operators.neighbours import search_tiles
 from deedbook.operators.prices import district_and_national_medians
 from deedbook.sources.scratch import checkpointed
@@ -72,8 +72,8 @@ def district_segments(
     medians = period_medians(sales, min_sales)
     points = checkpointed(medians.select("postcode_district", "hk_concentration", *ratios).dropna())
     points = points.withColumn("point", F.array(*_RATIOS))
-    centres = fit_centres(points, segments, restarts, seed)
-    assigned = points.withColumn("segment", nearest_centre(F.col("point"), centres)["number"])
+    centres = fit_centres(points, len(_RATIOS), segments, restarts, seed)
+    assigned = assign_clusters(points, len(_RATIOS), centres, "segment")
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, _RATIOS)).alias("mean"))
     distance = F.sqrt(squared_distance(F.col("point"), F.col("mean")))
     return join_lookup(assigned, means, ["segment"]).withColumn("distance", distance).drop("point", "mean")

@@ -18,15 +18,15 @@ _MIN_IMPROVEMENT = 1e-3
 _EXACT = "decimal(38, 14)"
 
 
-def fit_centres(points: DataFrame, k: int, restarts: int = 30, seed: int = 0) -> Centres:
+def fit_centres(points: DataFrame, dimensions: int, k: int, restarts: int = 30, seed: int = 0) -> Centres:
     """The sorted centres of the best run over an array column ``point``; a single run often ends in a poor split.
 
     Each centre is the nearest of some point. There are fewer than ``k`` only if there are fewer distinct points.
     """
-    running, best = _seed_centres(points, k, restarts, seed), {}
+    running, best = _seed_centres(points, dimensions, k, restarts, seed), {}
     while running:
         improving = {}
-        for run, (cost, moved) in _lloyd_step(points, running).items():
+        for run, (cost, moved) in _lloyd_step(points, dimensions, running).items():
             previous_cost, _ = best.get(run, (math.inf, []))
             if len(moved) == len(running[run]) and cost < previous_cost:
                 best[run] = (cost, sorted(running[run]))
@@ -36,39 +36,32 @@ def fit_centres(points: DataFrame, k: int, restarts: int = 30, seed: int = 0) ->
     return min(best.values(), default=(0, []))[1]
 
 
-def nearest_centre(point: Column, centres: Column | Centres) -> Column:
-    """A struct of the ``squared`` distance to the nearest centre, that ``centre`` and its ``number`` from 1."""
-    if not isinstance(centres, Column):
-        centres = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-
-    def option(centre: Column, index: Column) -> Column:
-        squared = squared_distance(point, centre).alias("squared")
-        return F.struct(squared, centre.alias("centre"), (index + 1).alias("number"))
-
-    return F.array_min(F.transform(centres, option))
+def assign_clusters(points: DataFrame, dimensions: int, centres: Centres, name: str) -> DataFrame:
+    """Add the number, from 1, of the centre that is nearest to each ``point``."""
+    return _with_nearest(points, dimensions, {0: centres}).select(*points.columns, F.col("nearest.number").alias(name))
 
 
 def squared_distance(point: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(point, other, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
 
-def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> dict[int, Centres]:
+def _seed_centres(points: DataFrame, dimensions: int, k: int, restarts: int, seed: int) -> dict[int, Centres]:
     """k-means++: each run draws its next centre with a chance in proportion to the squared distance from the others."""
     runs: dict[int, Centres] = {run: [] for run in range(restarts)}
     pull = F.coalesce("nearest.squared", F.lit(1.0))
     for step in range(k):
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(step), "run", "point"), 12) + 0.5) / 2**52
         first_to_ring = F.min(F.struct((-F.ln(uniform) / pull).alias("clock"), "point"))["point"]
-        for run, point in _with_nearest(points, runs).where(pull > 0).groupBy("run").agg(first_to_ring).collect():
+        unchosen = _with_nearest(points.select("point"), dimensions, runs).where(pull > 0)
+        for run, point in unchosen.groupBy("run").agg(first_to_ring).collect():
             runs[run].append(point)
     return {run: centres for run, centres in runs.items() if centres}
 
 
-def _lloyd_step(points: DataFrame, runs: Mapping[int, Centres]) -> dict[int, tuple[float, Centres]]:
+def _lloyd_step(points: DataFrame, dimensions: int, runs: Mapping[int, Centres]) -> dict[int, tuple[float, Centres]]:
     """Per run: the sum of squared distances to its centres, and the means of the clusters that are not empty."""
-    dimensions = len(next(iter(runs.values()))[0])
     terms = (F.col("nearest.squared"), *(F.col("point")[axis] for axis in range(dimensions)))
-    clusters = _with_nearest(points, runs).groupBy("run", "nearest.number")
+    clusters = _with_nearest(points.select("point"), dimensions, runs).groupBy("run", "nearest.number")
     totals = clusters.agg(F.count("*"), *(F.sum(term.cast(_EXACT)).cast("double") for term in terms))
     costs, means = defaultdict(float), defaultdict(list)
     for run, _, size, squared, *sums in sorted(totals.collect()):
@@ -77,7 +70,18 @@ def _lloyd_step(points: DataFrame, runs: Mapping[int, Centres]) -> dict[int, tup
     return {run: (costs[run], means[run]) for run in costs}
 
 
-def _with_nearest(points: DataFrame, runs: Mapping[int, Centres]) -> DataFrame:
+def _with_nearest(points: DataFrame, dimensions: int, runs: Mapping[int, Centres]) -> DataFrame:
+    """Each point once per ``run``, with the ``squared`` distance and the ``number`` of its ``nearest`` centre there.
+
+    The distances are written out term by term, because Spark compiles no lambda.
+    """
+
+    def option(index: int) -> str:
+        squared = " + ".join(f"pow(point[{axis}] - centres[{index}][{axis}], 2)" for axis in range(dimensions))
+        fields = f"{squared} AS squared, centres[{index}] AS centre, {index + 1} AS number"
+        return f"if({index} < size(centres), struct({fields}), null)"
+
     listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
     each_run = F.inline(F.from_json(F.lit(listed), "array<struct<run: int, centres: array<array<double>>>>"))
-    return points.select("point", each_run).withColumn("nearest", nearest_centre(F.col("point"), F.col("centres")))
+    options = ", ".join(map(option, range(max(1, *map(len, runs.values())))))
+    return points.select("*", each_run).withColumn("nearest", F.expr(f"array_min(array({options}))"))
