@@ -53,8 +53,9 @@ class Policy:
 
 
 BASE = Policy("base-1", ("few_words", "repeated_words"))
-STANDARD = Policy("standard-1", (*BASE.rules, "short_words", "long_words", "symbols", "duplicate_lines", "few_letters"))
-PROSE = Policy("prose-1", (*STANDARD.rules, "bullet_lines", "ellipsis_lines"))
+STANDARD = Policy("standard-1", (*BASE.rules, "short_words", "long_words", "symbols", "few_letters"))
+# Rules about layout also catch sound texts, such as lists and short pages with a recurring notice.
+PROSE = Policy("prose-1", (*STANDARD.rules, "duplicate_lines", "bullet_lines", "ellipsis_lines"))
 POLICIES = (BASE, STANDARD, PROSE)
 
 

@@ -47,7 +47,7 @@ def test_each_rule_has_its_bit_and_policies_read_only_the_ledger(spark, tmp_path
     assert rows_of(ledger, "doc_id", "failed_rules") == list(enumerate([*map(quality.rule_bit, JUNK), 0, 0]))
     for policy in quality.POLICIES:
         rejected = values_of(quality.apply_policy(ledger, policy).where("not kept"), "doc_id")
-        assert [list(JUNK)[doc_id] for doc_id in rejected] == list(policy.rules)
+        assert sorted(list(JUNK)[doc_id] for doc_id in rejected) == sorted(policy.rules)
 
 
 def test_ablation_tells_what_each_rule_costs(spark):
