@@ -4,6 +4,8 @@ Each stage works on all that the one before it kept. Its result is stored as Par
 again, so the loss of an executor costs no more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from deedbook.llm.quality import drop_rejected
 from deedbook.llm.queries import packing_manifest
 from deedbook.llm.secret_scan import redact_secrets
 from deedbook.llm.simhash import drop_near_duplicates
+from deedbook.session import job_session
 from deedbook.sources.scratch import temporary_workspace, written
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packing manifest of the cleaned documents. The tables between the stages are not kept."""
     with temporary_workspace(spark) as folder:
         return written(run_stages(spark, sf_dir, folder))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run_stages(job_session("corpus"), arguments.data_dir, arguments.output)
