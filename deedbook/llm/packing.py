@@ -8,7 +8,7 @@ in the plan by its rank among the pieces of its length.
 import heapq
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,8 +132,7 @@ def _plan_table(spark: SparkSession, patterns: Mapping[Pattern, int]) -> DataFra
             rows.append((length, first_rank, ranks_used[length], repeats, first_sequence, offset, sum(pattern)))
             offset += length * repeats
         first_sequence += count
-    columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(_PLAN_COLUMNS)}
-    return spark.createDataFrame(pa.table(columns))
+    return _table_of_longs(spark, rows, _PLAN_COLUMNS)
 
 
 def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
@@ -143,13 +142,22 @@ def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFram
     lane_count = F.expr(f"array({', '.join(map(str, lanes))})")[F.col("length")]
     laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lane_count))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lane_starts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("lane_start"))
+    # This finer histogram has at most _LANES rows plus one per length, whatever the size of the corpus.
+    rows, ranks_used = [], Counter()
+    for length, lane, count in sorted(laned.groupBy("length", "lane").count().collect()):
+        rows.append((length, lane, ranks_used[length]))
+        ranks_used[length] += count
+    lane_starts = F.broadcast(_table_of_longs(pieces.sparkSession, rows, ("length", "lane", "lane_start")))
+
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start")) - 1
-    # There are at most _LANES lanes plus one per length.
-    numbered = laned.withColumn("in_lane", in_lane).join(F.broadcast(lane_starts), ["length", "lane"])
+    numbered = laned.withColumn("in_lane", in_lane).join(lane_starts, ["length", "lane"])
     return numbered.withColumn("rank", F.col("lane_start") + F.col("in_lane"))
 
 
+def _table_of_longs(spark: SparkSession, rows: Sequence[tuple[int, ...]], names: Sequence[str]) -> DataFrame:
+    columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def _id_bytes(token_id: int) -> bytes:
     return token_id.to_bytes(_ID_BYTES, "little")
