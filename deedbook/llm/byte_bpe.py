@@ -149,8 +149,9 @@ class ByteBpe:
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """``doc_id`` and token ``ids`` of each row, as the tokenizers library gives them without adding special tokens.
 
-    A null or empty text has no ids. A special token's string inside a text becomes that token. Null and repeated
-    document ids are passed on, further columns are ignored, and nothing is shuffled.
+    A null or empty text has no ids, and no text is truncated. A special token's string inside a text becomes that
+    token. Null and repeated document ids are passed on, further columns are ignored, and an empty table gives no rows.
+    Nothing is shuffled.
     """
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:

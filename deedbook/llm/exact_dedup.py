@@ -25,7 +25,8 @@ def mark_copies(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
     Texts are equal if their bytes are, and null equals empty. The row with the largest ``doc_id`` stays, a null id
     being the smallest. Exactly one row of a group is kept, also if several share that id or are identical.
-    Further columns are passed on. ``fingerprint_bits`` affects the work and not the result.
+    Texts of any length are compared whole, and an empty table gives no rows. Further columns are passed on, unless
+    one of the three replaces them. ``fingerprint_bits`` affects the work and not the result.
     """
     rows = keyed_rows(docs)
     texts = rows.select(*ROW_KEY, text_or_empty("row.text").alias("text"))

@@ -119,7 +119,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     It is ambiguous if the score leads that of the next language by less than ``min_lead``; a tie goes to the first
     language in alphabetical order. A text that is null or has no letter, and any text under a model without
-    languages, is ``und`` with score 0 and ambiguous. Only the text is used; null and repeated ids are passed on.
+    languages, is ``und`` with score 0 and ambiguous. Only the text is used, all of it however long; null and
+    repeated ids are passed on, further columns are ignored, and an empty table gives no rows.
     """
     labels = pa.array([UNDETERMINED, *model.languages])
 

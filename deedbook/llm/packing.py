@@ -32,7 +32,8 @@ _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence"
 def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """End each row's token ``ids`` with ``end_id`` and cut them into full sequences and a rest.
 
-    Returns ``doc_id, start, length, ids, doc_tokens`` per piece. Null or empty ids give one piece, the end id.
+    Returns ``doc_id, start, length, ids, doc_tokens`` per piece. Null or empty ids give one piece, the end id, and
+    a long document as many as it takes. Null and repeated document ids are passed on; further columns are ignored.
     """
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(_id_bytes(end_id)))
     docs = encoded.select("doc_id", ended.alias("ids")).withColumn("doc_tokens", F.expr(f"length(ids) div {_ID_BYTES}"))
@@ -51,7 +52,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to the capacity; other columns are passed on. Sequence
     ids and offsets run from 0 without gaps and do not depend on partitioning. Every piece gets a place of its own,
-    also under a null or repeated id; pieces that agree in all three columns take theirs in either order.
+    also under a null or repeated id; pieces that agree in all three columns take theirs in either order. An empty
+    table gives no rows.
     """
     stored = written(pieces.select("doc_id", "start", "length", F.struct("*").alias("row")))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))

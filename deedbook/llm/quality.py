@@ -67,7 +67,8 @@ def write_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Store each row's ``doc_id``, measurements and ``failed_rules`` at a new path or in scratch space; read them back.
 
     A null or empty text measures zero throughout and fails only ``few_words``. A measurement exactly on a threshold
-    passes. Null and repeated ids are passed on, further columns are ignored, and nothing is shuffled.
+    passes. Texts of any length are measured whole. Null and repeated ids are passed on, further columns are ignored,
+    and an empty table gives an empty ledger. Nothing is shuffled.
     """
     return written(_evaluate(docs, F.col("doc_id")), path)
 

@@ -22,7 +22,7 @@ from deedbook.llm.expressions import let, matches, running
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A match is reported whole. Its secret is ``group``, which must end it; a match with a shorter one is dropped."""
+    """A match is reported whole, unless its secret is too short. The secret is ``group``, which must end the match."""
 
     kind: str
     pattern: str
@@ -71,7 +71,10 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 def scan_secrets(
     docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """Every row with its ``secret_spans`` as ``spans``. A null or empty text has none; all columns are passed on."""
+    """Every row with the ``secret_spans`` of its whole text as ``spans``, in place of any column of that name.
+
+    A null or empty text has none. All other columns are passed on, repeated rows stay, and an empty table stays empty.
+    """
     # A generator's output is computed once, however often later expressions mention it.
     return docs.withColumn("spans", F.explode(F.array(secret_spans(text_or_empty(), classes, allow_list))))
 

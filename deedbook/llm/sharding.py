@@ -28,7 +28,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     The order depends on the rows, the seed and ``bucket_bytes``, the mean size of a bucket, and not on partitioning.
     Equal texts, null or repeated ids and identical rows are scattered like any others. All columns are passed on as
-    they are, null texts included.
+    they are, null, empty and very long texts included, but for any ``shard`` or ``slot``, which is replaced. With fewer
+    rows than shards some shards are empty, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

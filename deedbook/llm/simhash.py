@@ -38,8 +38,9 @@ def near_duplicate_groups(
 
     A component holds the rows that are linked, directly or through others, and is named after its smallest id. Null
     ids come last, so it is null only if all are. Exactly one row of it is kept, also if several have that id. Null
-    and blank texts have fingerprint zero and link like any other. Further columns are ignored. ``bucket_rows``, the
-    most fingerprints that are compared with each other, affects the work and not the result.
+    and blank texts have fingerprint zero and link like any other; long ones count whole. Further columns are ignored,
+    and an empty table gives no rows. ``bucket_rows``, the most fingerprints that are compared with each other, affects
+    the work and not the result.
     """
     return _group(keyed_rows(docs), shingle_words, radius, bucket_rows).drop("twin")
 

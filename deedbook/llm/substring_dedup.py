@@ -50,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     Returns per row ``doc_id``, the ``text`` that is left with its layout, ``n_words``, ``n_removed`` and the
     ``removed`` ranges of word numbers, end exclusive. Windows are judged on the input. A null text comes back empty,
     and one shorter than a window unchanged. Null ids come last. Of different texts under one id, a hash decides which
-    is earlier; rows that agree in id and text are one document and get the same result. Further columns are ignored.
+    is earlier; rows that agree in id and text are one document and get the same result. Texts of any length are
+    searched whole, further columns are ignored, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("a window must have at least one word")
@@ -155,7 +156,7 @@ def _original_windows(wordings: DataFrame, width: int, path: str) -> DataFrame:
 
 
 def _cut(texts: DataFrame, width: int) -> DataFrame:
-    """Remove the windows that lie in more ``suspects`` than ``originals``, each word with the white space after it."""
+    """Remove the windows that lie in more ``suspects`` than ``originals``, with the white space after them."""
 
     def cut(batch: pa.RecordBatch) -> list:
         words, text_offsets = split_words(batch["text"]), flat_bytes(batch["text"])[1]

@@ -135,8 +135,8 @@ class PieceBpe:
 def count_tokens(docs: DataFrame, vocabulary: PieceBpe) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each row, as SentencePiece counts them without begin or end tokens.
 
-    A null or empty text has none, and the strings of special tokens are ordinary text. Null and repeated ids are
-    passed on, further columns are ignored, and nothing is shuffled.
+    A null or empty text has none, no text is truncated, and the strings of special tokens are ordinary text. Null and
+    repeated ids are passed on, further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def count(batch: pa.RecordBatch) -> list:
