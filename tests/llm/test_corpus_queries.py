@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on sample, awkward and empty tables."""
 
+import hashlib
 import zlib
 from collections import Counter
 
@@ -30,6 +31,7 @@ COLUMNS = {
     queries.secret_findings: "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
     corpus_pipeline.run: PIECES,
 }
+SCRAPS = [(1, None), (2, ""), (3, " "), (4, "a b"), (4, "a b"), (5, "A B"), (None, None)]
 
 
 def store_documents(spark, folder, docs) -> str:
@@ -66,6 +68,45 @@ def test_held_out_sample_documents_get_their_language(spark, sample_tables):
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.99
 
 
+def test_digests_are_those_of_the_real_outputs(spark, tmp_path, library_bpe):
+    # The token is made up for the test.
+    text = "é Token: 9f3b2c71d04e8a65"
+    folder = store_documents(spark, tmp_path, [(1, text), (2, None)])
+
+    def sha256(data: bytes = b"") -> str:
+        return hashlib.sha256(data).hexdigest()
+
+    ids, spans = np.array(library_bpe.encode(text).ids, ID_TYPE), "assign:2:25,hex:9:25"
+    assert rows_of(queries.bpe_round_trip(spark, folder)) == [
+        (1, len(ids), sha256(ids.tobytes()), sha256(text.encode())),
+        (2, 0, sha256(), sha256()),
+    ]
+    assert rows_of(queries.secret_findings(spark, folder)) == [
+        (1, 1, 0, 1, sha256(spans.encode()), spans),
+        (2, 0, 0, 0, sha256(), ""),
+    ]
+    sizes = rows_of(queries.shuffled_shards(spark, folder), "doc_id", "size", "text_crc32")
+    assert sizes == [(1, len(text.encode()) + 1, zlib.crc32(text.encode())), (2, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "left"),
+    [
+        (corpus_pipeline.quality_rules, []),
+        (corpus_pipeline.exact_dedup, [(2, ""), (3, " "), (4, "a b"), (5, "A B")]),
+        (corpus_pipeline.simhash_near_dedup, [(1, None), (4, "a b")]),
+        (corpus_pipeline.secret_scans, SCRAPS),
+    ],
+    ids=["quality_rules", "exact_dedup", "simhash_near_dedup", "secret_scans"],
+)
+def test_a_stage_copes_with_rows_that_earlier_stages_would_drop(spark, tmp_path, stage, left):
+    folder = store_documents(spark, tmp_path, SCRAPS)
+    docs = read_documents(spark, folder)
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert Counter(rows_of(result, "doc_id", "text")) == Counter(left)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_bpe):
     # The password is made up for the test.
     leak, near = f"{prose(20, 60)} password=madeUpForTheTest1", prose(21, 2000)
