@@ -132,14 +132,17 @@ def _earliest(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy(*wording).agg(F.min(F.struct(*_DOC, "start")).alias("first")).select("first.*", *wording)
 
 
-def _original_windows(wordings: DataFrame, width: int, path: str) -> DataFrame:
+def _original_windows(wordings: DataFrame, width: int, folder: str) -> DataFrame:
     """The windows of the distinct stretches that are the first under their ``anchor``: ``start`` and ``windows``.
 
     A stretch that has its anchor to itself is original throughout, unless it is periodic and repeats its own windows.
     """
-    contested = _shared_anchors(wordings, path)
+    shared = _shared_anchors(wordings, f"{folder}/anchors").withColumn("contested", F.lit(True))
+    marked = wordings.join(shared, "anchor", "left").withColumn("words", F.when(F.col("contested"), F.col("words")))
+    # Without this break Spark would keep the join's partitions, and compare all windows of an anchor in one task.
+    marked = written(marked.drop("contested"), f"{folder}/wordings")
     windows = (
-        wordings.join(contested, "anchor", "left_semi")
+        marked.where(F.isnotnull("words"))
         .withColumn("words", F.explode(F.array(F.split("words", " "))))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
         .withColumns(
@@ -151,7 +154,7 @@ def _original_windows(wordings: DataFrame, width: int, path: str) -> DataFrame:
             }
         )
     )
-    unrivalled = wordings.join(contested, "anchor", "left_anti")
+    unrivalled = marked.where(F.isnull("words"))
     return unrivalled.unionByName(_earliest(windows)).select(*_DOC, "anchor", "start", "windows")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,10 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from deedbook.llm import substring_dedup
 from deedbook.llm.batches import scramble, split_words
 from deedbook.llm.recompression import window_anchors
 from deedbook.llm.substring_dedup import remove_repeated_passages
+from deedbook.sources.scratch import written
 from tests.llm.support import awkward_docs, cluttered, corpus, prose, words_of
+from tests.support import plan_of
 
 
 def brute_force(docs, width) -> Counter:
@@ -72,6 +76,20 @@ def test_runs_periods_and_spliced_passages_equal_brute_force(spark, width):
     assert outcome(remove_repeated_passages(corpus(spark, docs), width)) == brute_force(docs, width)
 
 
+def test_windows_around_a_line_that_all_texts_share_are_spread_by_their_words(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def record_plan(rows, path=None):
+        plans.append(plan_of(rows))
+        return written(rows, path)
+
+    monkeypatch.setattr(substring_dedup, "written", record_plan)
+    docs = [(i, f"{prose(i, 25)} {prose(0, 22)} {prose(1000 + i, 25)}") for i in range(1, 200)]
+    assert outcome(remove_repeated_passages(corpus(session, docs))) == brute_force(docs, 20)
+    assert re.search(r"hashpartitioning\([^)]*words#", plans[-1])
+
+
 def test_awkward_rows_equal_brute_force(spark):
     docs = awkward_docs()
     assert outcome(remove_repeated_passages(cluttered(corpus(spark, docs)))) == brute_force(docs, 20)
