@@ -30,7 +30,8 @@ def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALEN
     """For each community district, the weights on other districts that best track its baseline prices.
 
     With more donors than half-years, many blends fit equally well and part ways afterwards. A slight penalty on
-    distant donors (after Abadie and L'Hour, 2021) singles out the blend of the most similar ones.
+    distant donors (after Abadie and L'Hour, 2021) singles out the most similar ones, whose weights are then fitted
+    without it.
 
     Each pass offers every block of donors to every district, alongside the donors that it uses already, and refits on
     those that any block brought into use. The fit is convex, so once a pass does not improve it, it is the best of all.
@@ -40,13 +41,13 @@ def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALEN
     blends = keep_tiers(paths).selectExpr("*", "array() AS donors", "double('inf') AS loss")
     one_block = block_count(donors) == 1
 
-    def refit(districts: pd.DataFrame, block: pd.DataFrame | None = None) -> pd.DataFrame:
+    def refit(districts: pd.DataFrame, block: pd.DataFrame | None = None, most: float = _MAX_PENALTY) -> pd.DataFrame:
         on_offer = {} if block is None else dict(zip(block["postcode_district"], block["path"], strict=True))
         refitted = []
         for own in districts.itertuples():
             pool = on_offer | {donor["district"]: donor["path"] for donor in own.donors}
             names = sorted(pool)
-            offsets = kernels.with_penalty(np.stack([pool[name] for name in names]) - own.path, names, _MAX_PENALTY)
+            offsets = kernels.with_penalty(np.stack([pool[name] for name in names]) - own.path, names, most)
             used, weights = kernels.nearest_blend(offsets)
             gaps = weights @ offsets[used]
             blend = [
@@ -65,7 +66,8 @@ def synthetic_control(sales: DataFrame, calendar: PolicyCalendar = DEFAULT_CALEN
             blends = pooled.mapInPandas(lambda batches: map(refit, batches), _BLEND)
         blends = checkpointed(blends)
         if one_block or blends.where("previous_loss - loss > 1e-14").isEmpty():
-            used = blends.select("postcode_district", "hk_concentration", F.inline("donors"), "fit_rmse")
+            unbiased = blends.mapInPandas(lambda batches: (refit(batch, most=0) for batch in batches), _BLEND)
+            used = unbiased.select("postcode_district", "hk_concentration", F.inline("donors"), "fit_rmse")
             return used.withColumnRenamed("district", "donor_district").drop("path")
 
 

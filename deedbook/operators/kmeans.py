@@ -1,7 +1,7 @@
 """k-means over all points of a table, with many restarts side by side.
 
 Every step, of the seeding and of Lloyd's method, is one aggregate over the points that serves all restarts at once.
-Only centres reach the driver. Draws are hashes and sums are decimal, so partitioning does not change the result.
+Only centres are collected. Draws are hashes and sums are decimal, so partitioning does not change the result.
 """
 
 import json
