@@ -32,8 +32,8 @@ from deedbook.llm.pretokens import word_bounds
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their words and prefixes.
-_SLICE_BYTES = 8 * 2**20
+# Larger slices would share more words and prefixes, but a task needs some twenty times a slice in memory.
+_SLICE_BYTES = 2 * 2**20
 _NO_TOKEN = -1
 
 # The bytes that a vocabulary file writes as themselves. The others are written as U+0100 and up, in order.

@@ -29,6 +29,7 @@ RADIUS = 2
 BUCKET_ROWS = 8192
 
 _HASH_SEED = 42
+_SLICE_BYTES = 2**20
 
 
 def near_duplicate_groups(
@@ -112,7 +113,7 @@ def _group(rows: DataFrame, shingle_words: int, radius: int, bucket_rows: int) -
         return [batch["doc_id"], batch["twin"], simhash(batch["text"], shingle_words).view(np.int64)]
 
     texts = rows.select(*ROW_KEY, text_or_empty("row.text").alias("text"))
-    prints = written(map_slices(texts, fingerprint, "doc_id long, twin long, fingerprint long"))
+    prints = written(map_slices(texts, fingerprint, "doc_id long, twin long, fingerprint long", max_bytes=_SLICE_BYTES))
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY)
     with temporary_workspace(rows.sparkSession) as folder:
         per_print = prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("rows"))
