@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedbook import limits
 from deedbook.llm.byte_bpe import ID_TYPE
 from deedbook.llm.corpus import unpack_rows
+from deedbook.operators.joins import join_lookup
 from deedbook.sources.scratch import written
 
 CAPACITY = 1024
@@ -26,6 +28,7 @@ Pattern = tuple[int, ...]
 # Pieces are ranked in about this many lanes of equal size, however many of them have the same length.
 _LANES = 16_384
 _ID_BYTES = ID_TYPE.itemsize
+_PIECE = ("doc_id", "start", "length")
 _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset", "sequence_tokens")
 
 
@@ -52,10 +55,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to the capacity; other columns are passed on. Sequence
     ids and offsets run from 0 without gaps and do not depend on partitioning. Every piece gets a place of its own,
-    also under a null or repeated id; pieces that agree in all three columns take theirs in either order. An empty
-    table gives no rows.
+    also under a null or repeated id. Pieces that agree in all three columns take theirs in either order, and are spread
+    over several tasks if they are very many. An empty table gives no rows.
     """
-    stored = written(pieces.select("doc_id", "start", "length", F.struct("*").alias("row")))
+    stored = written(pieces.select(*_PIECE, F.struct("*").alias("row")))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting_length).count().collect())
     if None in histogram:
@@ -138,15 +141,19 @@ def _plan_table(spark: SparkSession, patterns: Mapping[Pattern, int]) -> DataFra
 
 
 def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A length gets lanes by its share, and a window sees only one lane."""
+    """Number the stored pieces of each length from 0. A length gets lanes by its share; a window sees only one."""
     total = sum(histogram.values()) or 1
     lanes = [math.ceil(histogram.get(length, 0) * _LANES / total) for length in range(max(histogram, default=0) + 1)]
     lane_count = F.expr(f"array({', '.join(map(str, lanes))})")[F.col("length")]
     laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lane_count))
 
-    # This finer histogram has at most _LANES rows plus one per length, whatever the size of the corpus.
+    sizes, lane_rows = _lane_sizes(laned), max(math.ceil(total / _LANES), limits.TASK_ROWS.of(pieces.sparkSession))
+    if any(count > 2 * lane_rows for _, _, count in sizes):
+        laned = _deal_out_crowds(laned, lane_rows)
+        sizes = _lane_sizes(laned)
+
     rows, ranks_used = [], Counter()
-    for length, lane, count in sorted(laned.groupBy("length", "lane").count().collect()):
+    for length, lane, count in sizes:
         rows.append((length, lane, ranks_used[length]))
         ranks_used[length] += count
     lane_starts = F.broadcast(_table_of_longs(pieces.sparkSession, rows, ("length", "lane", "lane_start")))
@@ -156,6 +163,25 @@ def _rank_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFram
     return numbered.withColumn("rank", F.col("lane_start") + F.col("in_lane"))
 
 
+def _lane_sizes(laned: DataFrame) -> list[tuple[int, int, int]]:
+    """Length, lane and count, in order: at most ``3 * _LANES`` rows plus one per length, whatever the corpus."""
+    return sorted(laned.groupBy("length", "lane").count().collect())
+
+
+def _deal_out_crowds(laned: DataFrame, lane_rows: int) -> DataFrame:
+    """Give lanes of their own to any more than ``lane_rows`` pieces that agree in id, start and length.
+
+    Only their places in the stored files tell them apart, and those are the same when a task is run again.
+    """
+    crowds = laned.groupBy(*_PIECE).agg(F.ceil(F.count("*") / lane_rows).alias("shares")).where("shares > 1")
+    placed = laned.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    # A crowd's lanes are negative and consecutive, so the way in which it is dealt out moves no other piece.
+    first_lane = F.shiftleft(F.xxhash64(F.isnull("doc_id"), *_PIECE), _LANES.bit_length()).bitwiseOR(-(2**63))
+    own_lane = first_lane + F.pmod("place", "shares")
+    dealt = join_lookup(placed, crowds, _PIECE, "left").withColumn("lane", F.coalesce(own_lane, "lane"))
+    return dealt.drop("place", "shares")
+
+
 def _table_of_longs(spark: SparkSession, rows: Sequence[tuple[int, ...]], names: Sequence[str]) -> DataFrame:
     columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)}
     return spark.createDataFrame(pa.table(columns))

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from deedbook.limits import TASK_ROWS
 from deedbook.llm.byte_bpe import ID_TYPE, encode_texts
 from deedbook.llm.packing import assemble_sequences, cut_pieces, pack_pieces, shortest_pack_first
 from tests.llm.support import awkward_docs, cluttered, corpus
@@ -72,6 +74,20 @@ def test_one_frequent_length_packs_tightly_under_any_partitioning(spark):
     assert sorted(map(tuple, packed)) == rows_of(pack_pieces(pieces.repartition(7)))
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_very_many_identical_pieces_are_ranked_by_many_tasks(spark, shared_id):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.setting, 50)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [*[(shared_id, 0, 100)] * 6000, *((10 + i, 0, 98 + i % 5) for i in range(2000))]
+    pieces = frame(session, rows, PIECE)
+    packed = pack_pieces(pieces.coalesce(1)).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(packed, 1024)
+    assert Counter(piece[:3] for piece in packed) == Counter(rows)
+    assert max(Counter(piece.task for piece in packed).values()) < len(rows) / 4
+    assert Counter(piece[:-1] for piece in packed) == Counter(rows_of(pack_pieces(pieces.repartition(5))))
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, [(1, 0, 5), (2, 0, 0), (3, 0, None), (4, 0, 1025)], PIECE))
