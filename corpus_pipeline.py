@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage works on all that the one before it kept. Its result is stored as Parquet in shared scratch space and read
-again, so the loss of an executor costs no more than a part of one stage.
+again, so the loss of an executor costs no more than a part of one stage, and a stopped run can be resumed.
 """
 
 import argparse
@@ -16,6 +16,7 @@ from deedbook.llm.queries import packing_manifest
 from deedbook.llm.secret_scan import redact_secrets
 from deedbook.llm.simhash import drop_near_duplicates
 from deedbook.session import job_session
+from deedbook.sources import files
 from deedbook.sources.scratch import temporary_workspace, written
 
 
@@ -58,11 +59,23 @@ STAGES = [
 ]
 
 
-def run_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, keep each result as ``output/<stage>`` and return the last."""
+def run_stages(spark: SparkSession, sf_dir: str, output: str, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, keep each result as ``output/<stage>`` and return the last.
+
+    A result gets its name only once it is whole. With ``resume``, a run over the same documents goes on after the
+    stages that are finished. Any other result found in ``output`` raises FileExistsError before work starts.
+    """
+    names = [name for name, _ in STAGES]
+    finished = [name for name in names if files.exists(spark, f"{output}/{name}")]
+    if finished and not (resume and finished == names[: len(finished)]):
+        raise FileExistsError(f"{output} already holds {', '.join(finished)}")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"{output}/{name}")
+        if name not in finished:
+            with files.temporary_folder(spark, output) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+                files.move(spark, draft, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
@@ -75,6 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that a stopped run finished")
     arguments = parser.parse_args()
-    run_stages(job_session("corpus"), arguments.data_dir, arguments.output)
+    run_stages(job_session("corpus"), arguments.data_dir, arguments.output, arguments.resume)

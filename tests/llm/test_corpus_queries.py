@@ -129,3 +129,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_bpe):
         ids = np.array([*library_bpe.encode(text).ids, 0], ID_TYPE)
         expected.update((doc_id, at, zlib.crc32(ids[at : at + 1024])) for at in range(0, len(ids), 1024))
     assert Counter(rows_of(manifest, "doc_id", "start", "ids_crc32")) == expected
+
+
+def test_a_stopped_pipeline_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder, output, started = store_documents(spark, tmp_path, [(i, "text") for i in range(6)]), tmp_path / "out", []
+
+    def keeping(**conditions: str) -> None:
+        def stage(name):
+            return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stage, conditions)])
+
+    keeping(first="doc_id > 0", second="assert_true(doc_id < 5, 'stopped') is null")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_stages(spark, folder, str(output))
+    assert not (output / "second").exists()
+
+    keeping(first="doc_id > 0", second="doc_id != 3")
+    with pytest.raises(FileExistsError, match="first"):
+        corpus_pipeline.run_stages(spark, folder, str(output))
+    resumed = corpus_pipeline.run_stages(spark, folder, str(output), resume=True)
+    assert rows_of(resumed, "doc_id") == [(1,), (2,), (4,), (5,)]
+
+    keeping(first="true", inserted="true", second="true")
+    with pytest.raises(FileExistsError, match="first, second"):
+        corpus_pipeline.run_stages(spark, folder, str(output), resume=True)
+    assert started == ["first", "second", "second"]
