@@ -16,7 +16,7 @@ from deedbook.operators.joins import Lookup
 from deedbook.operators.records import ID, Change
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar, Span
 from deedbook.plans.register import Register
-from deedbook.sources import files, scratch
+from deedbook.sources import files
 from deedbook.sources.lake import gold_table
 from deedbook.sources.tables import Table
 
@@ -52,7 +52,8 @@ class LiveGoldTable:
         """
         spark, deliveries = self.table.spark, self.register.deliveries()
         if not files.exists(spark, self._stamp) or set(json.loads(files.read_text(spark, self._stamp))) != deliveries:
-            self._replace(self._aggregate(self._sales(self.register.read())), deliveries)
+            self.table.replace(self._aggregate(self._sales(self.register.read())))
+            self._note(deliveries)
         return self
 
     def apply_batches(self, updates: DataFrame) -> None:
@@ -69,8 +70,8 @@ class LiveGoldTable:
         their_years = self.register.read(self._spans_of(touched.table))
         their_sales = touched.join(self._sales(change.applied_to(their_years)), "left_semi")
         untouched = touched.join(self.table.read(), "left_anti")
-        with scratch.temporary_workspace(self.table.spark) as workspace:
-            self._replace(scratch.written(untouched.unionByName(self._aggregate(their_sales)), workspace), deliveries)
+        self.table.rewrite(untouched.unionByName(self._aggregate(their_sales)))
+        self._note(deliveries)
 
     def _spans_of(self, groups: DataFrame) -> list[Span]:
         """Spans of days that hold all sales of the groups."""
@@ -83,8 +84,7 @@ class LiveGoldTable:
     def _stamp(self) -> str:
         return f"{self.table.path}/_deliveries.json"
 
-    def _replace(self, rows: DataFrame, deliveries: set[str]) -> None:
-        self.table.replace(rows)
+    def _note(self, deliveries: set[str]) -> None:
         files.create_text(self.table.spark, self._stamp, json.dumps(sorted(deliveries)))
 
     def _sales(self, records: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ class Table:
         counted.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", self.partition)
         return tally.get["rows"]
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like ``replace``, for rows that are read from this very table: they are written beside it and moved in."""
+        files.ensure_replaceable(self.spark, self.path, self.partition)
+        with files.temporary_folder(self.spark, f"{self.path}/..") as staged:
+            Table(self.spark, staged, self.schema, self.partition).replace(rows)
+            self.replace(empty_table(self.spark, self.schema))
+            for name in files.list_names(self.spark, staged):
+                if name[0] not in "._":
+                    files.move(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows as files of their own."""
         rows.select(*self.schema.names).write.parquet(self.path, "append", self.partition)

@@ -12,6 +12,7 @@ from deedbook import periods, schemas
 from deedbook.operators.cleaning import clean_sales
 from deedbook.quality.records import rejected_lines
 from deedbook.sources import areas, exports, files, lake, landing, scratch
+from deedbook.sources.tables import Table
 from deedbook.streaming.ingest import ingest_monthly
 from tests.support import csv_line, frame, record, rows_of, values_of, write_area_list, write_text
 
@@ -162,3 +163,15 @@ def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
         with pytest.raises(FileExistsError):
             lake.write_silver(clean_sales(frame(spark, [record()])), mistake)
     assert Path(precious).read_text() == "only copy"
+
+
+@pytest.mark.parametrize("partition", [None, "year"])
+def test_a_table_is_rewritten_from_its_own_rows_with_one_write_of_each(spark, tmp_path, monkeypatch, partition):
+    rows = frame(spark, [(1, 2020), (2, 2021), (3, 2021)], "price int, year int")
+    table, real_replace, counts = Table(spark, str(tmp_path / "table"), rows.schema, partition), Table.replace, []
+    table.replace(rows)
+    monkeypatch.setattr(Table, "replace", lambda *arguments: counts.append(real_replace(*arguments)))
+    table.rewrite(table.read().where("price > 1"))
+    assert rows_of(table.read()) == [(2, 2021), (3, 2021)]
+    assert sum(counts) == 2
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]

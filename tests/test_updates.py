@@ -298,6 +298,17 @@ def test_gold_forgets_a_stopped_batch_that_the_next_one_undoes(spark, history, a
     assert rows_of(live.table.read()) == before
 
 
+def test_gold_is_rebuilt_after_a_stop_while_its_files_move_in(spark, history, updates, areas, tmp_path):
+    register = Register(spark, str(tmp_path / "register")).open(history)
+    live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
+    with stopping(files, "move"):
+        live.apply_batches(updates)
+    assert live.table.read().isEmpty()
+    live.apply_batches(updates)
+    expected = gold.price_by_postcode_period(enrich(clean_sales(records.merge_monthly(history, updates)), areas))
+    assert rows_of(live.table.read()) == rows_of(expected)
+
+
 def test_register_stream_ignores_arrival_order_and_redelivery(spark, history, updates, deliver, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     with stopping(JournaledTable, "commit_delta", JournaledTable.commit_delta):
