@@ -91,12 +91,12 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows with a null label or without a letter.
 
-    A language with more than ``rows_per_language`` rows is thinned, by a hash of the text, to that many on average,
-    and copies of a text count once. The rows stay on the executors; only counts per language and feature are gathered.
-    More than ``MAX_LANGUAGES`` labels raise a ValueError. Without any row, the model knows no language.
+    A language with more than ``rows_per_language`` distinct texts is thinned, by their hashes, to about that many.
+    Copies change nothing, however many there are. The rows stay on the executors; only counts per language and feature
+    are gathered. More than ``MAX_LANGUAGES`` labels raise a ValueError. Without any row, the model knows no language.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     languages = tuple(sorted(sizes))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deedbook.llm.language import LanguageModel, design_codewords, fit_language_model, identify_languages
 from tests.llm.support import awkward_docs, cluttered, corpus, prose
@@ -67,3 +68,13 @@ def test_texts_without_letters_are_undetermined(spark, model):
 def test_models_of_no_or_one_language(spark, rows, expected):
     predicted = identify_languages(corpus(spark, [(1, "any text")]), fit_language_model(frame(spark, rows, LABELLED)))
     assert rows_of(predicted, "lang_pred", "score") == [expected]
+
+
+def test_a_huge_group_of_copies_does_not_crowd_its_language_out_of_the_sample(spark):
+    syllables = {"aa": ("ka", "lo", "mi"), "bb": ("zu", "dre", "wo")}
+    rows = [(prose(seed, 30, parts), lang) for lang, parts in syllables.items() for seed in range(40)]
+    distinct = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(50_000).select(*map(F.lit, rows[0]))
+    plain, crowded = (fit_language_model(docs, rows_per_language=20) for docs in (distinct, distinct.union(copies)))
+    assert np.array_equal(crowded.classifiers, plain.classifiers)
+    assert np.array_equal(crowded.bit_weights, plain.bit_weights)
