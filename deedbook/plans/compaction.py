@@ -2,15 +2,16 @@
 
 import logging
 import math
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.operators.records import union_parts
 from deedbook.sources import files
 from deedbook.sources.lake import silver_table
-from deedbook.sources.tables import Table
+from deedbook.sources.tables import Table, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +39,39 @@ def compact_silver(
     before = _layouts(table)
     crowded = {year: found for year, found in before.items() if found.files > math.ceil(2 * found.size / target_bytes)}
     if crowded:
-        stored = table.read()
-        merged = union_parts(
-            stored.where(F.col("year") == year).repartition(math.ceil(found.size / target_bytes))
-            for year, found in crowded.items()
-        )
-        table.commit(merged, crowded)
+        pieces = [piece for year in crowded for piece in _pieces(table, year, target_bytes)]
+        # Spark runs a union of nothing but single partitions as one task. The empty part keeps them apart.
+        table.commit(union_parts([empty_table(spark, table.schema), *pieces]), crowded)
     after = _layouts(table) if crowded else before
     for year in before:
         log.info("year %s of %s: %s before, %s after", year, silver, before[year], after[year])
     return {year: (before[year], after[year]) for year in before}
 
 
+def _pieces(table: Table, year: str, target_bytes: int) -> Iterator[DataFrame]:
+    """A year's rows, with one partition for each new file. Only a file that has to be split is shuffled."""
+    sizes = files.data_file_sizes(table.spark, f"{table.path}/year={year}")
+    for paths in _file_groups(sizes, target_bytes):
+        rows = table.spark.read.schema(table.schema).parquet(*paths).withColumn("year", F.lit(year))
+        new_files = math.ceil(sum(sizes[path] for path in paths) / target_bytes)
+        yield rows.repartition(new_files) if len(paths) == 1 and new_files > 1 else rows.coalesce(1)
+
+
+def _file_groups(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+    """Each file above half the target alone, and the others in even groups of at most one and a half targets."""
+    small = {path: size for path, size in sizes.items() if 2 * size <= target_bytes}
+    groups = [[] for _ in range(max(1, math.ceil(sum(small.values()) / target_bytes)))]
+    loads = [0] * len(groups)
+    for path in sorted(small, key=small.get, reverse=True):
+        lightest = loads.index(min(loads))
+        groups[lightest].append(path)
+        loads[lightest] += small[path]
+    return [group for group in groups if group] + [[path] for path in sizes if path not in small]
+
+
 def _layouts(table: Table) -> dict[str, Layout]:
     layouts = {}
     for year, rows in sorted(table.read_or_empty().groupBy("year").count().collect()):
         sizes = files.data_file_sizes(table.spark, f"{table.path}/year={year}")
-        layouts[year] = Layout(len(sizes), sum(sizes), rows)
+        layouts[year] = Layout(len(sizes), sum(sizes.values()), rows)
     return layouts

@@ -31,10 +31,11 @@ def ensure_replaceable(spark: SparkSession, path: str, partition: str | None = N
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
 
 
-def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
-    """The sizes of the files in a folder that Spark would read."""
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file in a folder that Spark would read, by its path."""
     fs, located = _locate(spark, folder)
-    return [status.getLen() for status in fs.listStatus(located) if status.getPath().getName()[0] not in "._"]
+    sizes = {status.getPath().getName(): status.getLen() for status in fs.listStatus(located)}
+    return {f"{folder}/{name}": size for name, size in sizes.items() if name[0] not in "._"}
 
 
 def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:

@@ -1,7 +1,9 @@
 """Stored tables that are kept current, by batch and by stream, through repeats, disorder and stops."""
 
+import math
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 from itertools import count
 from pathlib import Path
 
@@ -19,7 +21,7 @@ from deedbook.plans.register import Register
 from deedbook.plans.silver import append_batches, upsert_silver
 from deedbook.quality.batches import sale_versions, versions_in_force
 from deedbook.sources import files
-from deedbook.sources.lake import read_silver, write_silver
+from deedbook.sources.lake import read_silver, silver_table, write_silver
 from deedbook.sources.tables import JournaledTable, Table
 from deedbook.streaming import ingest, monitors, upserts
 from tests.support import AREAS, BNO_DAY, batches, frame, plan_of, record, rows_of, update, values_of, write_parquet
@@ -203,6 +205,26 @@ def test_compaction_aims_at_the_target_size_and_reports_each_year(spark, tmp_pat
     assert (before.files, before.rows, after.files, after.rows) == (12, 600, 3, 600)
 
 
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, tmp_path):
+    appended = [update(number, day=f"{year}-05-04") for number in (1, 2) for year in (2018, 2019, 2020)]
+    append_batches(batches(spark, appended), str(tmp_path))
+    compact_silver(spark, str(tmp_path))
+    writing_tasks = [file.name.split("-")[1] for file in data_files(tmp_path)]
+    assert len(writing_tasks) == len(set(writing_tasks)) == 3
+
+
+def test_compaction_splits_an_oversized_file_of_a_crowded_year(spark, tmp_path):
+    sales = clean_sales(frame(spark, [record(sha256(b"%d" % number).hexdigest()) for number in range(3000)]))
+    write_silver(sales.coalesce(1), str(tmp_path), grouped_by_year=True)
+    target = sum(file.stat().st_size for file in data_files(tmp_path)) // 3
+    silver_table(spark, str(tmp_path)).append(sales.limit(12).repartition(12))
+    rows = rows_of(read_silver(spark, str(tmp_path)))
+    before, after = compact_silver(spark, str(tmp_path), target)["2018"]
+    assert after.files <= math.ceil(2 * before.size / target) < before.files
+    assert max(file.stat().st_size for file in data_files(tmp_path)) <= 2 * target
+    assert rows_of(read_silver(spark, str(tmp_path))) == rows
+
+
 def test_corrections_apply_only_on_request(history, updates):
     corrected = records.merge_monthly(history, updates, records.WITH_CORRECTIONS)
     assert rows_of(corrected.where("transaction_id = 'corrected'"), "price", "record_status") == [(61, "C")]
