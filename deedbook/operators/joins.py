@@ -1,6 +1,8 @@
 """Joins of a large, possibly skewed table with a lookup that is usually, but not surely, small."""
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -16,12 +18,18 @@ _STREAM_SPLITS = 16
 _KEY_BUCKETS = 65_536
 _BYTES_PER_FIELD = 8
 
+# A key sets one bit in each word of one block. At this many keys a block, about 1 in 300 other keys passes too.
+_FILTER_WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
+_KEYS_PER_BLOCK = 16
+_BYTES_PER_BLOCK = 64
+
 
 class Lookup:
     """A table to be joined to larger ones on equally named columns, with null matching null.
 
     It is checkpointed and measured at once. Within the broadcast limits it is broadcast and the larger table is
-    never shuffled. Beyond them both sides are shuffled, with the larger table's frequent keys salted.
+    never shuffled. Beyond them both sides are shuffled, with the larger table's frequent keys salted. ``matched``
+    and ``unmatched`` then shuffle only the rows that pass a Bloom filter of the keys.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
@@ -30,6 +38,7 @@ class Lookup:
         self.table = checkpointed(table.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
         self._on = on
         spark, measured = table.sparkSession, size.get
+        self._rows = measured["rows"]
         self.is_empty = measured["rows"] == 0
         few_rows = measured["rows"] <= limits.BROADCAST_ROWS.of(spark)
         self._is_small = few_rows and (measured["bytes"] or 0) <= limits.BROADCAST_BYTES.of(spark)
@@ -46,6 +55,46 @@ class Lookup:
             return _join_on_salt(salted, self.table, F.lit(_STREAM_SPLITS), self._on, how)
         return _join_salted(rows, self.table, self._on, how)
 
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """The rows with a match."""
+        _, suspects = self.screen(rows)
+        return suspects if self._is_small else self.join(suspects, "left_semi")
+
+    def unmatched(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows without a match: first those that were found where they lie, then any that took a shuffle."""
+        strangers, suspects = self.screen(rows)
+        return [strangers] if self._is_small else [strangers, self.join(suspects, "left_anti")]
+
+    def screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part the rows, without a shuffle, into those that surely have no match and those that may have one."""
+        if self._is_small:
+            return self.join(rows, "left_anti"), self.join(rows, "left_semi")
+        if rows.select(*self._on).dtypes != self.table.select(*self._on).dtypes:
+            # Equal values of different types hash differently.
+            return rows.limit(0), rows
+        block, bits = self._filter_place()
+        probed = rows.withColumn("_block", block).join(F.broadcast(self._filter), "_block", "left")
+        all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+        passes = all_set.eqNullSafe(True)
+        return probed.where(~passes).select(*rows.columns), probed.where(passes).select(*rows.columns)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        """A Bloom filter of the keys, one row per block. Held to the broadcast limits, it just lets more rows pass."""
+        block, bits = self._filter_place()
+        words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+        return checkpointed(self.table.groupBy(block.alias("_block")).agg(*words))
+
+    def _filter_place(self) -> tuple[Column, dict[str, Column]]:
+        """A key's block of the filter, and its bit in each of the block's words."""
+        spark, digest = self.table.sparkSession, F.xxhash64(*self._on)
+        most_blocks = min(limits.BROADCAST_ROWS.of(spark), limits.BROADCAST_BYTES.of(spark) // _BYTES_PER_BLOCK)
+        blocks = max(1, min(self._rows // _KEYS_PER_BLOCK, most_blocks))
+        positions = (F.shiftright(digest, 6 * number).bitwiseAND(63) for number in range(len(_FILTER_WORDS)))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int")) for position in positions)
+        block = F.pmod(F.shiftright(digest, 6 * len(_FILTER_WORDS)), F.lit(blocks))
+        return block, dict(zip(_FILTER_WORDS, bits, strict=True))
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``Lookup`` that is needed only once."""

@@ -5,7 +5,7 @@ The choice is thus independent of row order, and it is an aggregate, so an id wi
 thinned out before the shuffle. A record without an id competes with nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +81,17 @@ def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATU
     return winners.select(*schemas.BATCH_RECORD.names)
 
 
+def deciding_history(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
+    """The rows of ``deciding_records``, for a large table that is cheaper to read three times than to shuffle.
+
+    A count of the ids' hashes finds the records that may have a rival. Only those are shuffled and compared.
+    """
+    effective = effective_records(records, statuses).withColumn("_id_hash", F.xxhash64(ID))
+    repeated = effective.dropna(subset=ID).groupBy("_id_hash").count().where(F.col("count") > 1).drop("count")
+    unrivalled, contested = Lookup(repeated, ["_id_hash"]).screen(effective)
+    return unrivalled.select(*schemas.BATCH_RECORD.names).unionByName(deciding_records(contested, statuses))
+
+
 def merge_monthly(history: DataFrame, updates: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
     """The current register: the history with all monthly batches folded in. Nothing is cleaned."""
     return deciding_records(batch_records(history, updates), statuses).where(F.col("record_status") != DELETED)
@@ -95,8 +106,13 @@ class Change:
 
     def removed_from(self, stored: DataFrame) -> DataFrame:
         """The stored rows that lose their place."""
-        return self._ids.join(stored, "left_semi")
+        return self._ids.matched(stored)
+
+    def applied_to(self, stored: DataFrame, gather: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The stored rows as they will be after the change.
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """The stored rows as they will be after the change."""
-        return self._ids.join(stored, "left_anti").unionByName(self.added)
+        ``gather`` regroups those that are new or were shuffled. The others are still grouped as they were stored.
+        """
+        in_place, *shuffled = self._ids.unmatched(stored)
+        scattered = reduce(lambda left, right: left.unionByName(right), shuffled, self.added)
+        return in_place.unionByName(scattered if gather is None else gather(scattered))

@@ -13,7 +13,7 @@ from deedbook.operators import gold
 from deedbook.operators.cleaning import clean_sales
 from deedbook.operators.enrichment import enrich, label_period
 from deedbook.operators.joins import Lookup
-from deedbook.operators.records import ID, Change
+from deedbook.operators.records import ID, Change, union_parts
 from deedbook.periods import DEFAULT_CALENDAR, PolicyCalendar, Span
 from deedbook.plans.register import Register
 from deedbook.sources import files
@@ -68,8 +68,8 @@ class LiveGoldTable:
         net_moves = self._sales(moves).groupBy(*keys, ID, "price").agg(F.sum("move").alias("move"))
         touched = Lookup(net_moves.where(F.col("move") != 0).select(*keys).distinct(), keys)
         their_years = self.register.read(self._spans_of(touched.table))
-        their_sales = touched.join(self._sales(change.applied_to(their_years)), "left_semi")
-        untouched = touched.join(self.table.read(), "left_anti")
+        their_sales = touched.matched(self._sales(change.applied_to(their_years)))
+        untouched = union_parts(touched.unmatched(self.table.read()))
         self.table.rewrite(untouched.unionByName(self._aggregate(their_sales)))
         self._note(deliveries)
 

@@ -85,7 +85,7 @@ def upsert_silver(
     table = silver_table(history.sparkSession, silver)
     applied = table.recover()
     if not applied:
-        table.start(clean_sales(records.deciding_records(records.batch_records(history)), calendar), [HISTORY])
+        table.start(clean_sales(records.deciding_history(records.batch_records(history)), calendar), [HISTORY])
     pending = batch_labels(updates) - applied
     if pending:
         dates, latest_applied = batch_dates(pending), max(batch_dates(applied), default=date.min)
@@ -102,5 +102,5 @@ def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str],
         deciding = scratch.written(records.deciding_records(updates), workspace)
         change = records.Change(deciding, added=select_silver(clean_sales(deciding, calendar)))
         years = table.partitions_of(change.removed_from(stored).unionByName(change.added))
-        table.commit(table.gathered(change.applied_to(stored.where(F.col("year").isin(years)))), years, labels)
+        table.commit(change.applied_to(stored.where(F.col("year").isin(years)), table.gathered), years, labels)
     log.info("applied the batches %s to the years %s of %s", sorted(labels), years, table.path)

@@ -11,7 +11,7 @@ from deedbook import limits
 from deedbook.analysis.estimates import approximate_caps
 from deedbook.operators import gold, records
 from deedbook.operators.cleaning import clean_sales
-from deedbook.operators.joins import join_lookup
+from deedbook.operators.joins import Lookup, join_lookup
 from deedbook.operators.quantiles import count_values, rank_values
 from deedbook.queries.inputs import tagged_sales
 from deedbook.sources import scratch
@@ -73,6 +73,16 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(fixed_tas
     assert largest_share(join_lookup(rows, fixed_tasks.range(ROWS), ["id"])) < 0.2
 
 
+def test_a_large_lookup_screens_out_nearly_all_other_keys_and_none_of_its_own(spark, set_limit):
+    set_limit(limits.BROADCAST_ROWS, 1000)
+    lookup = Lookup(spark.range(0, 100_000, 10), ["id"])
+    strangers, suspects = lookup.screen(spark.range(100_000))
+    assert suspects.where("id % 10 = 0").count() == 10_000
+    assert 89_000 < strangers.count() == 100_000 - suspects.count()
+    assert records.union_parts(lookup.unmatched(spark.range(100_000))).count() == 90_000
+    assert lookup.matched(spark.range(100_000).selectExpr("int(id) AS id")).count() == 10_000
+
+
 def test_identical_records_without_an_id_are_spread(fixed_tasks):
     copies = fixed_tasks.range(0, ROWS, 1, 64).selectExpr("string(NULL) AS transaction_id", "1 AS price")
     assert largest_share(records.dedupe_transactions(copies)) < 0.2

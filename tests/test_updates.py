@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from deedbook import limits, schemas
-from deedbook.operators import gold, records
+from deedbook.operators import gold, joins, records
 from deedbook.operators.cleaning import clean_sales, select_silver
 from deedbook.operators.enrichment import enrich
 from deedbook.operators.joins import Lookup
@@ -87,6 +88,30 @@ def deliver(spark, tmp_path):
     return land
 
 
+@pytest.fixture
+def long_history(spark):
+    """The history, two rivals for one more id, and 500 sales that no other record refers to."""
+    bystanders = [record(f"bystander {number}") for number in range(500)]
+    return frame(spark, [*HISTORY, record("twice", 1), record("twice", 2), *bystanders])
+
+
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Watch a function, and return a list that gets the row count of each call's first table."""
+
+    def watch(owner, name: str) -> list[int]:
+        real, counts = getattr(owner, name), []
+
+        def counting(*arguments, **options):
+            counts.append(next(value for value in arguments if isinstance(value, DataFrame)).count())
+            return real(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, counting)
+        return counts
+
+    return watch
+
+
 @contextmanager
 def stopping(owner: type, method: str, last_act=None):
     """Inside the block, the method does only ``last_act`` and then the job dies."""
@@ -257,6 +282,15 @@ def test_silver_rewrites_only_touched_years(history, updates, tmp_path):
     assert values_of(silver.where("transaction_id = 'moved'"), "year") == ["2022"]
 
 
+def test_silver_shuffles_unchanged_sales_only_once(long_history, updates, tmp_path, set_limit, rows_given_to):
+    expected = rows_of(select_silver(clean_sales(records.merge_monthly(long_history, updates))))
+    set_limit(limits.BROADCAST_ROWS, 2)
+    compared, joined = rows_given_to(records, "greatest_per_sale"), rows_given_to(joins, "_join_salted")
+    gathered = rows_given_to(Table, "gathered")
+    assert rows_of(upsert_silver(long_history, updates, str(tmp_path)).read()) == expected
+    assert sum(compared + joined + gathered) < 1.1 * len(expected)
+
+
 def test_silver_refuses_a_batch_that_was_passed_over(history, updates, tmp_path):
     upsert_silver(history, month(updates, 2), str(tmp_path))
     with pytest.raises(ValueError, match="2026-01-01"):
