@@ -8,6 +8,7 @@ from deedbook.plans.gold import silver_to_gold
 from deedbook.plans.register import Register
 from deedbook.plans.silver import SilverOptions, bronze_to_silver, build_silver
 from deedbook.plans.versions import store_versions
+from deedbook.sources import scratch
 from deedbook.sources.lake import Lake
 from deedbook.sources.landing import HISTORICAL, read_bronze
 from deedbook.sources.tables import Table
@@ -45,7 +46,11 @@ def update_register(spark: SparkSession, root: str, corrections: bool = False) -
     lake = Lake(root)
     history, updates = _history_and_updates(spark, lake)
     statuses = records.WITH_CORRECTIONS if corrections else records.DEFAULT_STATUSES
-    register = Register(spark, lake.register, statuses).open(history)
+    register = Register(spark, lake.register, statuses)
+    if not register.deliveries():
+        # Opening reads the history three times. Over a Parquet copy the CSV files are still parsed only once.
+        with scratch.temporary_workspace(spark) as workspace:
+            register.open(scratch.written(history, workspace))
     register.merge_batches(updates)
     return register
 

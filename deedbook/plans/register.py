@@ -71,7 +71,7 @@ class Register:
         """Store the history, with any updates folded in, unless the register exists already."""
         if not self.deliveries():
             labels = {HISTORY} if updates is None else {HISTORY, *batch_labels(updates)}
-            deciding = records.deciding_records(records.batch_records(history, updates), self.statuses)
+            deciding = records.deciding_history(records.batch_records(history, updates), self.statuses)
             self.table.start(_with_section(deciding), labels)
         return self
 

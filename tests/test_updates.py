@@ -250,6 +250,21 @@ def test_compaction_splits_an_oversized_file_of_a_crowded_year(spark, tmp_path):
     assert rows_of(read_silver(spark, str(tmp_path))) == rows
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_a_new_register_compares_only_the_records_whose_id_repeats(
+    spark, long_history, updates, tmp_path, set_limit, rows_given_to, max_broadcast_rows
+):
+    rivals = [record("neighbour", 1, record_status="C"), record("untouched", record_status="D"), record(None, 70)]
+    history = long_history.unionByName(frame(spark, rivals))
+    expected = rows_of(records.merge_monthly(history, updates, records.WITH_CORRECTIONS))
+    set_limit(limits.BROADCAST_ROWS, max_broadcast_rows)
+    compared = rows_given_to(records, "greatest_per_sale")
+    register = Register(spark, str(tmp_path), records.WITH_CORRECTIONS).open(history)
+    assert compared == [6]
+    register.merge_batches(updates)
+    assert rows_of(register.read()) == expected
+
+
 def test_corrections_apply_only_on_request(history, updates):
     corrected = records.merge_monthly(history, updates, records.WITH_CORRECTIONS)
     assert rows_of(corrected.where("transaction_id = 'corrected'"), "price", "record_status") == [(61, "C")]
