@@ -2,7 +2,7 @@
 
 Spark's own exact percentile holds all distinct values of a group in the memory of one task. Here a group
 is first reduced to a count per value, which combines map-side, and ranks are running sums of the counts.
-Unless the whole input is known to be small, the values are also cut into bands: the band totals show which
+Unless the whole input, or every group, is small, the values are also cut into bands: the band totals show which
 bands hold the wanted ranks, and only those are ranked value by value. One task then sees either one row per
 band of a group or the values of one band. For 32-bit prices that is at most 65,536 rows, whatever the skew.
 """
@@ -21,6 +21,10 @@ from deedbook.sources.scratch import checkpointed
 Banding = Callable[[Column], Column]
 Regrouping = Callable[[DataFrame], DataFrame]
 
+_UNBANDED_VALUES = 65_536
+_BYTES_PER_VALUE = 128
+_GROUP_BUCKETS = 16_384
+
 
 def linear_bands(value: Column) -> Column:
     """Bands of equal width, for whole numbers such as prices."""
@@ -69,13 +73,18 @@ def rank_values(
 
     Banding reads the counts twice, so they are checkpointed first unless they are ``stored`` already.
     """
-    if keys and regroup is None and reads_at_most(counts, limits.UNBANDED_BYTES.of(counts.sparkSession)):
+    plain_groups, max_bytes = keys and regroup is None, limits.UNBANDED_BYTES.of(counts.sparkSession)
+    if plain_groups and reads_at_most(counts, max_bytes):
+        return _running_sums(counts, keys, value, totals).where(wanted)
+
+    counts = counts if stored else checkpointed(counts)
+    if plain_groups and _groups_have_at_most(counts, keys, min(_UNBANDED_VALUES, max_bytes // _BYTES_PER_VALUE)):
         return _running_sums(counts, keys, value, totals).where(wanted)
 
     regroup = regroup or (lambda unchanged: unchanged)
     counted_by = counts.drop(value, "weight", *totals).columns
     sums = {name: name for name in totals}
-    banded = (counts if stored else checkpointed(counts)).withColumn("band", bands(F.col(value)))
+    banded = counts.withColumn("band", bands(F.col(value)))
     band_totals = regroup(count_values(banded, counted_by, "band", "weight", sums))
     ranked_bands = _running_sums(count_values(band_totals, keys, "band", "weight", sums), keys, "band", totals)
     return _rank_within(ranked_bands.where(wanted), regroup(banded), keys, value, totals).where(wanted)
@@ -115,6 +124,12 @@ def quantiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Seq
     return ranked.select(*keys, F.explode(reached).alias("fraction"), value)
 
 
+def _groups_have_at_most(counts: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
+    """Whether every group is surely this small. Counting hash buckets instead of groups keeps the shuffle small."""
+    buckets = counts.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_GROUP_BUCKETS))).count()
+    return (buckets.agg(F.max("count")).first()[0] or 0) <= max_rows
+
+
 def _running_sums(counts: DataFrame, keys: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
     """Rank all values of each group in one window."""
     in_order = Window.partitionBy(*keys).orderBy(value)

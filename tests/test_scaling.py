@@ -94,6 +94,13 @@ def test_one_group_of_distinct_prices_is_ranked_by_many_tasks(fixed_tasks):
     assert largest_share(ranked.where("below = price / 10")) < 0.2
 
 
+def test_many_small_groups_of_a_large_input_are_ranked_without_a_join(spark):
+    sales = spark.range(30_000).selectExpr("id % 10000 AS key", "int(id * 10) AS price")
+    ranked = rank_values(count_values(sales, ["key"], "price"), ["key"], "price")
+    assert "Join" not in plan_of(ranked)
+    assert ranked.where("size = 3 AND below = price DIV 100000").count() == 30_000
+
+
 def test_the_size_of_an_input_includes_its_checkpoints(spark, tmp_path):
     small = scratch.written(spark.range(3), str(tmp_path / "small"))
     assert reads_at_most(small, 100_000)
