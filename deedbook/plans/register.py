@@ -119,7 +119,9 @@ class Register:
         deltas = self.table.read_deltas()
         if deltas is None:
             return None
-        return Change(decided=deltas, added=_with_section(records.deciding_records(deltas, records.WITH_CORRECTIONS)))
+        # Within one delta no record has a rival.
+        decide = records.effective_records if self.table.delta_count() == 1 else records.deciding_records
+        return Change(decided=deltas, added=_with_section(decide(deltas, records.WITH_CORRECTIONS)))
 
     def _all_versions(self) -> DataFrame:
         """Every stored record, also those that a delta has superseded."""

@@ -126,6 +126,10 @@ class JournaledTable(Table):
         paths = [f"{self._journal}/{name}" for name in self._latest().get("deltas", ())]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
 
+    def delta_count(self) -> int:
+        """The number of deltas that ``read_deltas`` reads."""
+        return len(self._latest().get("deltas", ()))
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal"

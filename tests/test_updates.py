@@ -172,6 +172,18 @@ def test_batches_merge_in_any_order_and_only_once(spark, history, updates, tmp_p
     assert rows_of(register.read()) == rows_of(records.merge_monthly(history, updates))
 
 
+def test_reading_a_large_merge_shuffles_only_the_replaced_records(
+    spark, long_history, updates, tmp_path, set_limit, rows_given_to
+):
+    expected = rows_of(records.merge_monthly(long_history, updates))
+    set_limit(limits.BROADCAST_ROWS, 2)
+    register = Register(spark, str(tmp_path)).open(long_history)
+    register.merge_batches(updates)
+    compared, joined = rows_given_to(records, "greatest_per_sale"), rows_given_to(joins, "_join_salted")
+    assert rows_of(register.read()) == expected
+    assert (compared, joined) == ([], [4])
+
+
 def test_a_late_piece_of_a_batch_is_merged_into_the_register(spark, history, tmp_path):
     first = [update(1, "a", price=1), update(1, "restored", "D"), update(1, None, price=2)]
     late = [update(1, "b", price=3), update(1, "restored", price=4), update(1, None, price=2)]
