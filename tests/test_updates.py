@@ -400,6 +400,18 @@ def test_register_stream_ignores_arrival_order_and_redelivery(spark, history, up
     assert rows_of(register.read()) == rows_of(records.merge_monthly(history, updates))
 
 
+def test_register_stream_keeps_bystanders_out_of_its_contests_and_joins(
+    spark, long_history, updates, deliver, tmp_path, set_limit, rows_given_to
+):
+    expected = rows_of(records.merge_monthly(long_history, updates))
+    set_limit(limits.BROADCAST_ROWS, 2)
+    compared, joined = rows_given_to(records, "greatest_per_sale"), rows_given_to(joins, "_join_salted")
+    register = Register(spark, str(tmp_path / "register")).open(long_history)
+    upserts.upsert_register(deliver(UPDATES[4:], UPDATES[:4]), register)
+    assert rows_of(register.read()) == expected
+    assert max(compared + joined) <= len(UPDATES)
+
+
 def test_median_stream_survives_a_stop_between_its_two_tables(spark, history, updates, areas, deliver, tmp_path):
     def run(stream):
         register = Register(spark, str(tmp_path / "register")).open(history)
