@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.deedbook.broadcast.maxBytes", 64 * 1024 * 1024)
 # The largest input, on disk, whose groups are ranked whole instead of band by band: what one task reads anyway.
 UNBANDED_BYTES = Limit("spark.deedbook.quantiles.maxUnbandedBytes", 128 * 1024 * 1024)
 
+# The fewest rows that the files of a new table must average for it to be written without a shuffle.
+FILE_ROWS = Limit("spark.deedbook.file.minRows", 25_000)
+
 # The most pre-aggregated rows that one task works on in memory.
 TASK_ROWS = Limit("spark.deedbook.task.maxRows", 500_000)
 

@@ -81,15 +81,16 @@ def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATU
     return winners.select(*schemas.BATCH_RECORD.names)
 
 
-def deciding_history(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
+def deciding_history(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> tuple[DataFrame, DataFrame]:
     """The rows of ``deciding_records``, for a large table that is cheaper to read three times than to shuffle.
 
     A count of the ids' hashes finds the records that may have a rival. Only those are shuffled and compared.
+    Returns the other records, which still lie where they were read, and the winners of the comparison.
     """
     effective = effective_records(records, statuses).withColumn("_id_hash", F.xxhash64(ID))
     repeated = effective.dropna(subset=ID).groupBy("_id_hash").count().where(F.col("count") > 1).drop("count")
     unrivalled, contested = Lookup(repeated, ["_id_hash"]).screen(effective)
-    return unrivalled.select(*schemas.BATCH_RECORD.names).unionByName(deciding_records(contested, statuses))
+    return unrivalled.select(*schemas.BATCH_RECORD.names), deciding_records(contested, statuses)
 
 
 def merge_monthly(history: DataFrame, updates: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:

@@ -48,7 +48,7 @@ def update_register(spark: SparkSession, root: str, corrections: bool = False) -
     statuses = records.WITH_CORRECTIONS if corrections else records.DEFAULT_STATUSES
     register = Register(spark, lake.register, statuses)
     if not register.deliveries():
-        # Opening reads the history three times. Over a Parquet copy the CSV files are still parsed only once.
+        # Opening reads the history several times. Over a Parquet copy the CSV files are still parsed only once.
         with scratch.temporary_workspace(spark) as workspace:
             register.open(scratch.written(history, workspace))
     register.merge_batches(updates)

@@ -71,8 +71,8 @@ class Register:
         """Store the history, with any updates folded in, unless the register exists already."""
         if not self.deliveries():
             labels = {HISTORY} if updates is None else {HISTORY, *batch_labels(updates)}
-            deciding = records.deciding_history(records.batch_records(history, updates), self.statuses)
-            self.table.start(_with_section(deciding), labels)
+            unrivalled, winners = records.deciding_history(records.batch_records(history, updates), self.statuses)
+            self.table.start(_with_section(winners), labels, unshuffled=_with_section(unrivalled))
         return self
 
     def merge_batches(self, updates: DataFrame, follower: Follower | None = None) -> None:

@@ -85,7 +85,8 @@ def upsert_silver(
     table = silver_table(history.sparkSession, silver)
     applied = table.recover()
     if not applied:
-        table.start(clean_sales(records.deciding_history(records.batch_records(history)), calendar), [HISTORY])
+        unrivalled, winners = records.deciding_history(records.batch_records(history))
+        table.start(clean_sales(winners, calendar), [HISTORY], unshuffled=clean_sales(unrivalled, calendar))
     pending = batch_labels(updates) - applied
     if pending:
         dates, latest_applied = batch_dates(pending), max(batch_dates(applied), default=date.min)

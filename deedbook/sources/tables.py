@@ -2,15 +2,20 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deedbook import limits
 from deedbook.sources import files
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 64
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -72,6 +77,11 @@ class Table:
         """Rows from all over the cluster, regrouped so that a partition gets few files. Large ones are still split."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition)
 
+    def fills_files(self, rows: DataFrame) -> bool:
+        """Whether the rows need no gathering, because a file per task and partition is large enough on average."""
+        pieces = rows.groupBy(F.spark_partition_id(), self.partition).count()
+        return (pieces.agg(F.avg("count")).first()[0] or 0) >= limits.FILE_ROWS.of(self.spark)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which the rows fall."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
@@ -87,9 +97,16 @@ class JournaledTable(Table):
     Superseded partitions are kept in the journal, in folders ``*/before``, which nothing reads again.
     """
 
-    def start(self, rows: DataFrame, labels: Iterable[str]) -> None:
-        """Make ``rows``, which contain the labelled batches, the whole table, with a new journal."""
-        self.replace(self.gathered(rows))
+    def start(self, rows: DataFrame, labels: Iterable[str], unshuffled: DataFrame | None = None) -> None:
+        """Make ``rows`` and ``unshuffled``, which contain the labelled batches, the whole table, with a new journal.
+
+        ``rows`` are gathered. The others are written by the tasks that read them, unless that gives small files.
+        """
+        if unshuffled is not None and self.fills_files(unshuffled):
+            with _writing_unsorted(self.spark):
+                self.replace(unshuffled.select(*self.schema.names).unionByName(self.gathered(rows)))
+        else:
+            self.replace(self.gathered(rows if unshuffled is None else unshuffled.unionByName(rows)))
         self._note(labels)
 
     def recover(self) -> set[str]:
@@ -157,3 +174,19 @@ class JournaledTable(Table):
             if files.exists(self.spark, after):
                 files.move(self.spark, after, current)
         self._note(labels)
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task keeps a file open per partition instead of sorting its rows, which would spill them.
+
+    A task that meets more partitions than it may open files sorts the rest. A session's own setting is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)

@@ -135,6 +135,12 @@ def plan_of(table: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of the session's latest action, which may be a write."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
 def _order(row: Sequence) -> tuple:
     exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
     return tuple((present, round(value, 5) if isinstance(value, float) else value) for present, value in exact)

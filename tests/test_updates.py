@@ -1,6 +1,7 @@
 """Stored tables that are kept current, by batch and by stream, through repeats, disorder and stops."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import date
 from hashlib import sha256
@@ -10,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedbook import limits, schemas
 from deedbook.operators import gold, joins, records
@@ -25,7 +27,19 @@ from deedbook.sources import files
 from deedbook.sources.lake import read_silver, silver_table, write_silver
 from deedbook.sources.tables import JournaledTable, Table
 from deedbook.streaming import ingest, monitors, upserts
-from tests.support import AREAS, BNO_DAY, batches, frame, plan_of, record, rows_of, update, values_of, write_parquet
+from tests.support import (
+    AREAS,
+    BNO_DAY,
+    batches,
+    frame,
+    last_plan,
+    plan_of,
+    record,
+    rows_of,
+    update,
+    values_of,
+    write_parquet,
+)
 
 HISTORY = [
     record("untouched", 10, "2017-03-01", "M1 1AA"),
@@ -145,6 +159,13 @@ def data_files(table: Path) -> set[Path]:
     return set(table.glob("*=*/*.parquet"))
 
 
+def many_sales(spark, sales: int, years: int, tasks: int) -> DataFrame:
+    """Records with ids of their own, of which every task holds all years."""
+    numbered = spark.range(sales, numPartitions=tasks).crossJoin(F.broadcast(frame(spark, [record()])))
+    day = F.format_string("%d-05-04 00:00", 2024 - F.col("id") % years)
+    return numbered.withColumns({records.ID: F.col("id").cast("string"), "transfer_date": day}).drop("id")
+
+
 def month(updates, number):
     return updates.where(updates.batch_date == date(2026, number, 1))
 
@@ -412,6 +433,41 @@ def test_register_stream_keeps_bystanders_out_of_its_contests_and_joins(
     assert max(compared + joined) <= len(UPDATES)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_register_stream_works_on_a_history_that_was_stored_unshuffled(
+    spark, long_history, updates, deliver, tmp_path, set_limit, max_broadcast_rows
+):
+    set_limit(limits.FILE_ROWS, 1)
+    set_limit(limits.BROADCAST_ROWS, max_broadcast_rows)
+    register = Register(spark, str(tmp_path / "register")).open(long_history)
+    upserts.upsert_register(deliver(UPDATES), register)
+    assert rows_of(register.read()) == rows_of(records.merge_monthly(long_history, updates))
+
+
+def test_a_large_history_is_stored_without_a_shuffle_or_a_sort(spark, tmp_path, rows_given_to):
+    history = many_sales(spark, 160_000, years=2, tasks=2).unionByName(frame(spark, [record("0", 200_000)]))
+    gathered, settings = rows_given_to(Table, "gathered"), spark.conf.getAll
+    register = Register(spark, str(tmp_path / "register")).open(history)
+    plan = last_plan(spark)
+    silver = upsert_silver(history, batches(spark, []), str(tmp_path / "silver"))
+    assert gathered == [1, 1]
+    assert set(re.findall(r"WriteFiles \(\d+\)\W+(\w+)", plan)) == {"CollectMetrics"}
+    assert spark.conf.getAll == settings
+    for stored in (register, silver):
+        assert rows_of(stored.read().groupBy("price").count()) == [(100_000, 159_999), (200_000, 1)]
+
+
+def test_a_thinly_spread_history_is_still_stored_in_few_files(spark, tmp_path):
+    register = Register(spark, str(tmp_path)).open(many_sales(spark, 960, years=3, tasks=32))
+    assert (len(data_files(tmp_path)), register.read().count()) == (3, 960)
+
+
+def test_a_history_of_more_years_than_open_files_is_stored_whole(spark, tmp_path, set_limit):
+    set_limit(limits.FILE_ROWS, 1)
+    history = many_sales(spark, 140, years=70, tasks=1)
+    assert rows_of(Register(spark, str(tmp_path)).open(history).read().drop("batch_date")) == rows_of(history)
+
+
 def test_median_stream_survives_a_stop_between_its_two_tables(spark, history, updates, areas, deliver, tmp_path):
     def run(stream):
         register = Register(spark, str(tmp_path / "register")).open(history)
