sale_version_history: shuffle only the records whose id repeats

Symptom: Building the version history shuffled 356 MB for 64 MB of input, and ten times the records took over eleven times the CPU seconds.
Evidence: All 2.2 million records were sorted, shuffled whole and run through two windows, in 44 of 57 CPU seconds, although only about one in twenty shares its id with another.
Fix: Count the ids' hashes first and write a sole addition as version 1 where it is read; only repeated ids are followed through the batches. The versions command works on a Parquet copy, so its CSV files are still parsed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 580 s, shuffle 3.63 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.44 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 143 -> 168 MB; at 6 GB of input CPU 3174 -> 2140 s, shuffle 21.92 -> 2.87 GB, spill 11.32 -> 0.00 GB, read 9.22 -> 14.83 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 690 -> 610 s, shuffle 3.60 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.43 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 143 -> 168 MB.

@@ -81,15 +81,27 @@ def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATU
     return winners.select(*schemas.BATCH_RECORD.names)
 
 
+class RepeatedIds:
+    """The ids that several of the records share, found by a count of their hashes. No record is shuffled."""
+
+    def __init__(self, records: DataFrame) -> None:
+        counts = records.dropna(subset=ID).groupBy(F.xxhash64(ID).alias("_id_hash")).count()
+        self._hashes = Lookup(counts.where(F.col("count") > 1).drop("count"), ["_id_hash"])
+
+    def screen(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part records into those that surely have no rival and those that may have one. An id is never split."""
+        unrivalled, contested = self._hashes.screen(records.withColumn("_id_hash", F.xxhash64(ID)))
+        return unrivalled.drop("_id_hash"), contested.drop("_id_hash")
+
+
 def deciding_history(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> tuple[DataFrame, DataFrame]:
     """The rows of ``deciding_records``, for a large table that is cheaper to read three times than to shuffle.
 
     A count of the ids' hashes finds the records that may have a rival. Only those are shuffled and compared.
     Returns the other records, which still lie where they were read, and the winners of the comparison.
     """
-    effective = effective_records(records, statuses).withColumn("_id_hash", F.xxhash64(ID))
-    repeated = effective.dropna(subset=ID).groupBy("_id_hash").count().where(F.col("count") > 1).drop("count")
-    unrivalled, contested = Lookup(repeated, ["_id_hash"]).screen(effective)
+    effective = effective_records(records, statuses)
+    unrivalled, contested = RepeatedIds(effective).screen(effective)
     return unrivalled.select(*schemas.BATCH_RECORD.names), deciding_records(contested, statuses)
 
 

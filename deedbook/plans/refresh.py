@@ -63,7 +63,10 @@ def compact_register(spark: SparkSession, root: str) -> None:
 def update_versions(spark: SparkSession, root: str) -> Table:
     """Take in new monthly files and replace the lake's table of all versions of each sale."""
     lake = Lake(root)
-    return store_versions(*_history_and_updates(spark, lake), lake.versions)
+    history, updates = _history_and_updates(spark, lake)
+    # The history is read several times. Over a Parquet copy the CSV files are still parsed only once.
+    with scratch.temporary_workspace(spark) as workspace:
+        return store_versions(scratch.written(history, workspace), updates, lake.versions)
 
 
 def _history_and_updates(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:

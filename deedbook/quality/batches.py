@@ -67,7 +67,26 @@ def sale_versions(history: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``valid_from`` is null for the history, and ``valid_to`` while the version is in force. A record that is
     sent again unchanged opens no version.
+
+    An addition that is its id's only record is that sale's only version, so just the repeated ids are shuffled.
     """
+    repeated = records.RepeatedIds(records.effective_records(records.batch_records(history, updates)))
+    sole_history, contested_history = repeated.screen(history)
+    sole_updates, contested_updates = repeated.screen(updates)
+    sole_records = records.batch_records(sole_history, sole_updates)
+    sole_versions = sole_records.where(F.isnotnull(ID) & (F.col("record_status") == ADDED)).select(
+        ID,
+        F.lit(1).alias("version_no"),
+        *SALE_FIELDS,
+        F.col("batch_date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(None).cast("string").alias("end_reason"),
+    )
+    return sole_versions.unionByName(_successive_versions(contested_history, contested_updates))
+
+
+def _successive_versions(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of ``sale_versions``, found by following each id through the batches."""
     changes = batch_effects(history, updates).where(F.col("effect").isin("inserted", "replaced", "deleted"))
     in_batch_order = Window.partitionBy(ID).orderBy("batch_date")
     dated = changes.withColumns(

@@ -22,6 +22,7 @@ from deedbook.plans.compaction import compact_silver
 from deedbook.plans.live_gold import LiveGoldTable
 from deedbook.plans.register import Register
 from deedbook.plans.silver import append_batches, upsert_silver
+from deedbook.quality import batches as batch_audits
 from deedbook.quality.batches import sale_versions, versions_in_force
 from deedbook.sources import files
 from deedbook.sources.lake import read_silver, silver_table, write_silver
@@ -352,6 +353,37 @@ def test_versions_reproduce_every_past_register(history, updates):
         assert rows_of(versions_in_force(versions, day), records.ID, "price") == rows_of(register, records.ID, "price")
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_versions_compare_only_the_records_whose_id_repeats(
+    long_history, updates, set_limit, rows_given_to, max_broadcast_rows
+):
+    set_limit(limits.BROADCAST_ROWS, max_broadcast_rows)
+    compared = rows_given_to(batch_audits, "_batch_winners")
+    bystanders = sale_versions(long_history, updates).where("transaction_id LIKE 'bystander%'")
+    assert rows_of(bystanders, "version_no", "valid_from", "valid_to", "end_reason") == [(1, None, None, None)] * 500
+    assert compared == [14]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_versions_of_sole_repeated_and_odd_records(spark, set_limit, max_broadcast_rows):
+    set_limit(limits.BROADCAST_ROWS, max_broadcast_rows)
+    history = [record("", None), record("copied", 1), record("copied", 1), record("resent", 2), record("undated", 3)]
+    history += [record(None), record(None), record("gone", record_status="D"), record("odd", record_status=None)]
+    updates = [update(1, "new", price=4), update(1, "odd", price=5), update(1, "unknown", "D"), update(1, None)]
+    updates += [update(1, "resent", price=2), update(2, "resent", price=6), update(2, "new", "C"), update(2, "", "a")]
+    updates += [record("undated", 7, batch_date=None)]
+    versions = sale_versions(frame(spark, history), batches(spark, updates))
+    assert rows_of(versions, records.ID, "version_no", "price", "valid_from", "valid_to", "end_reason") == [
+        ("", 1, None, None, None, None),
+        ("copied", 1, 1, None, None, None),
+        ("new", 1, 4, date(2026, 1, 1), None, None),
+        ("odd", 1, 5, date(2026, 1, 1), None, None),
+        ("resent", 1, 2, None, date(2026, 2, 1), "replaced"),
+        ("resent", 2, 6, date(2026, 2, 1), None, None),
+        ("undated", 1, 7, None, None, None),
+    ]
+
+
 def test_gold_refresh_replaces_only_touched_groups(spark, history, updates, areas, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
