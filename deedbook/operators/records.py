@@ -7,8 +7,9 @@ thinned out before the shuffle. A record without an id competes with nothing.
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from deedbook import schemas
@@ -82,11 +83,24 @@ def deciding_records(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATU
 
 
 class RepeatedIds:
-    """The ids that several of the records share, found by a count of their hashes. No record is shuffled."""
+    """The ids that several of the records share, found by a count of their hashes. No record is shuffled.
 
-    def __init__(self, records: DataFrame) -> None:
-        counts = records.dropna(subset=ID).groupBy(F.xxhash64(ID).alias("_id_hash")).count()
-        self._hashes = Lookup(counts.where(F.col("count") > 1).drop("count"), ["_id_hash"])
+    Given the ``partition`` in which each record is to be stored, or null for none, the count also yields ``file_rows``:
+    about how many of the other ids a file gets if each task writes what it has read.
+    """
+
+    def __init__(self, records: DataFrame, partition: Column | None = None) -> None:
+        hashed, tally = records.dropna(subset=ID).withColumn("_id_hash", F.xxhash64(ID)), Observation()
+        if partition is None:
+            counts = hashed.groupBy("_id_hash").count()
+        else:
+            file = F.when(partition.isNotNull(), F.hash(F.spark_partition_id(), partition))
+            by_id = hashed.withColumn("file", file).groupBy("_id_hash")
+            counts = by_id.agg(F.count("*").alias("count"), F.when(F.count("*") == 1, F.min("file")).alias("file"))
+            average = F.count("file") / F.greatest(F.approx_count_distinct("file"), F.lit(1))
+            counts = counts.observe(tally, average.alias("file_rows"))
+        self._hashes = Lookup(counts.where(F.col("count") > 1).select("_id_hash"), ["_id_hash"])
+        self.file_rows = 0 if partition is None else tally.get["file_rows"]
 
     def screen(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part records into those that surely have no rival and those that may have one. An id is never split."""
@@ -94,15 +108,29 @@ class RepeatedIds:
         return unrivalled.drop("_id_hash"), contested.drop("_id_hash")
 
 
-def deciding_history(records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> tuple[DataFrame, DataFrame]:
+class DecidedHistory(NamedTuple):
+    """The records without a rival, which still lie where they were read, and the winners among the others.
+
+    ``file_rows`` is about how many rows a file gets if each task writes what it has read, without a shuffle.
+    """
+
+    unrivalled: DataFrame
+    winners: DataFrame
+    file_rows: float
+
+
+def deciding_history(
+    records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES, *, partition: Column
+) -> DecidedHistory:
     """The rows of ``deciding_records``, for a large table that is cheaper to read three times than to shuffle.
 
     A count of the ids' hashes finds the records that may have a rival. Only those are shuffled and compared.
-    Returns the other records, which still lie where they were read, and the winners of the comparison.
+    The same pass sizes the files, from the ``partition`` in which each record is to be stored.
     """
-    effective = effective_records(records, statuses)
-    unrivalled, contested = RepeatedIds(effective).screen(effective)
-    return unrivalled.select(*schemas.BATCH_RECORD.names), deciding_records(contested, statuses)
+    effective = effective_records(records, statuses).select(*schemas.BATCH_RECORD.names)
+    repeated = RepeatedIds(effective, partition)
+    unrivalled, contested = repeated.screen(effective)
+    return DecidedHistory(unrivalled, deciding_records(contested, statuses), repeated.file_rows)
 
 
 def merge_monthly(history: DataFrame, updates: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook import schemas
@@ -71,8 +71,9 @@ class Register:
         """Store the history, with any updates folded in, unless the register exists already."""
         if not self.deliveries():
             labels = {HISTORY} if updates is None else {HISTORY, *batch_labels(updates)}
-            unrivalled, winners = records.deciding_history(records.batch_records(history, updates), self.statuses)
-            self.table.start(_with_section(winners), labels, unshuffled=_with_section(unrivalled))
+            all_records = records.batch_records(history, updates)
+            unrivalled, winners, file_rows = records.deciding_history(all_records, self.statuses, partition=_section())
+            self.table.start(_with_section(winners), labels, _with_section(unrivalled), file_rows)
         return self
 
     def merge_batches(self, updates: DataFrame, follower: Follower | None = None) -> None:
@@ -149,6 +150,10 @@ def _come_after(labels: Collection[str], merged: set[str]) -> bool:
     return all_dated and min(batch_dates(labels)) > max(batch_dates(earlier), default=date.min)
 
 
-def _with_section(rows: DataFrame) -> DataFrame:
+def _section() -> Column:
     year = F.coalesce(sale_year(leading_date("transfer_date")), F.lit("undated"))
-    return rows.withColumn("section", F.when(F.col("record_status") == DELETED, "deleted").otherwise(year))
+    return F.when(F.col("record_status") == DELETED, "deleted").otherwise(year)
+
+
+def _with_section(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("section", _section())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.functions.dates import leading_date, sale_year
 from deedbook.operators import records
 from deedbook.operators.cleaning import clean_sales, select_silver, to_sales, valid_records
 from deedbook.operators.outliers import CAP_QUANTILE, trim_outliers
@@ -85,8 +86,7 @@ def upsert_silver(
     table = silver_table(history.sparkSession, silver)
     applied = table.recover()
     if not applied:
-        unrivalled, winners = records.deciding_history(records.batch_records(history))
-        table.start(clean_sales(winners, calendar), [HISTORY], unshuffled=clean_sales(unrivalled, calendar))
+        _store_history(table, history, calendar)
     pending = batch_labels(updates) - applied
     if pending:
         dates, latest_applied = batch_dates(pending), max(batch_dates(applied), default=date.min)
@@ -96,12 +96,21 @@ def upsert_silver(
     return table
 
 
+def _store_history(table: JournaledTable, history: DataFrame, calendar: PolicyCalendar) -> None:
+    day = leading_date("transfer_date")
+    year = F.when(day >= calendar.start, sale_year(day))
+    unrivalled, winners, file_rows = records.deciding_history(records.batch_records(history), partition=year)
+    table.start(clean_sales(winners, calendar), [HISTORY], clean_sales(unrivalled, calendar), file_rows)
+
+
 def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str], calendar: PolicyCalendar) -> None:
     """Every id that the batches decide leaves the table, and comes back if its winner is a valid addition."""
     stored = table.read()
     with scratch.temporary_workspace(table.spark) as workspace:
         deciding = scratch.written(records.deciding_records(updates), workspace)
         change = records.Change(deciding, added=select_silver(clean_sales(deciding, calendar)))
-        years = table.partitions_of(change.removed_from(stored).unionByName(change.added))
+        years = table.partitions_of(change.added)
+        # A year that gains a sale is rewritten anyway, so only the others are searched for sales that leave.
+        years += table.partitions_of(change.removed_from(stored.where(~F.col("year").isin(years))))
         table.commit(change.applied_to(stored.where(F.col("year").isin(years)), table.gathered), years, labels)
     log.info("applied the batches %s to the years %s of %s", sorted(labels), years, table.path)

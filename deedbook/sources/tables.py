@@ -77,10 +77,9 @@ class Table:
         """Rows from all over the cluster, regrouped so that a partition gets few files. Large ones are still split."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition)
 
-    def fills_files(self, rows: DataFrame) -> bool:
-        """Whether the rows need no gathering, because a file per task and partition is large enough on average."""
-        pieces = rows.groupBy(F.spark_partition_id(), self.partition).count()
-        return (pieces.agg(F.avg("count")).first()[0] or 0) >= limits.FILE_ROWS.of(self.spark)
+    def fills_files(self, file_rows: float) -> bool:
+        """Whether rows need no gathering if a file per task and partition holds this many of them on average."""
+        return file_rows >= limits.FILE_ROWS.of(self.spark)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which the rows fall."""
@@ -97,12 +96,14 @@ class JournaledTable(Table):
     Superseded partitions are kept in the journal, in folders ``*/before``, which nothing reads again.
     """
 
-    def start(self, rows: DataFrame, labels: Iterable[str], unshuffled: DataFrame | None = None) -> None:
+    def start(
+        self, rows: DataFrame, labels: Iterable[str], unshuffled: DataFrame | None = None, file_rows: float = 0
+    ) -> None:
         """Make ``rows`` and ``unshuffled``, which contain the labelled batches, the whole table, with a new journal.
 
-        ``rows`` are gathered. The others are written by the tasks that read them, unless that gives small files.
+        ``rows`` are gathered. The others are written by the tasks that read them, if ``file_rows`` fill a file.
         """
-        if unshuffled is not None and self.fills_files(unshuffled):
+        if unshuffled is not None and self.fills_files(file_rows):
             with _writing_unsorted(self.spark):
                 self.replace(unshuffled.select(*self.schema.names).unionByName(self.gathered(rows)))
         else:

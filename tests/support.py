@@ -4,7 +4,8 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -141,6 +142,20 @@ def last_plan(spark: SparkSession) -> str:
     return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that the Spark jobs of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
     return tuple((present, round(value, 5) if isinstance(value, float) else value) for present, value in exact)

@@ -37,6 +37,7 @@ from tests.support import (
     plan_of,
     record,
     rows_of,
+    rows_read_by,
     update,
     values_of,
     write_parquet,
@@ -69,6 +70,14 @@ UPDATES = [
 ]
 PRICES_IN_FORCE = [0, 10, 21, 42, 60, 65, 70, 71, 71]
 
+# The broken dates are made up for the tests.
+ODD_HISTORIES = {
+    "empty": [],
+    "no ids": [record(None), record(None)],
+    "no dates": [record("a", transfer_date=None), record("b", day="2018-02-30"), record("b", transfer_date="")],
+    "all twice": [*HISTORY, *HISTORY, record("neighbour", record_status="D"), record("untouched", 11, postcode=None)],
+}
+
 
 class Stop(Exception):
     """Stands in for the job being killed."""
@@ -110,6 +119,15 @@ def long_history(spark):
     return frame(spark, [*HISTORY, record("twice", 1), record("twice", 2), *bystanders])
 
 
+@pytest.fixture
+def history_file(spark, tmp_path):
+    """A stored history of 1,000 records, nearly all of them sales of 2018 with an id of their own."""
+    rivals = [record("twice", 1), record("twice", 2)]
+    bystanders = [record(f"bystander {number}") for number in range(1000 - len(HISTORY) - len(rivals))]
+    write_parquet(tmp_path / "history.parquet", HISTORY + rivals + bystanders, schemas.RECORD)
+    return spark.read.parquet(str(tmp_path / "history.parquet"))
+
+
 @pytest.fixture
 def rows_given_to(monkeypatch):
     """Watch a function, and return a list that gets the row count of each call's first table."""
@@ -340,6 +358,30 @@ def test_silver_shuffles_unchanged_sales_only_once(long_history, updates, tmp_pa
     assert sum(compared + joined + gathered) < 1.1 * len(expected)
 
 
+def test_silver_makes_no_pass_just_to_plan_its_writes(spark, history_file, updates, tmp_path):
+    rows_read = rows_read_by(spark, lambda: upsert_silver(history_file, updates, str(tmp_path / "silver")))
+    # Three passes over the history, and one over the years that are rewritten.
+    assert round(rows_read / history_file.count()) == 4
+
+
+@pytest.mark.parametrize("added", [[], [update(1, "new", day=BNO_DAY)]], ids=["no additions", "a new year"])
+def test_silver_rewrites_a_year_that_only_loses_sales(spark, history, tmp_path, added):
+    upsert_silver(history, batches(spark, []), str(tmp_path))
+    old_files = data_files(tmp_path)
+    updates = batches(spark, [update(1, "moved", "D"), update(1, "untouched", price=0), *added])
+    silver = upsert_silver(history, updates, str(tmp_path)).read()
+    assert rows_of(silver) == rows_of(select_silver(clean_sales(records.merge_monthly(history, updates))))
+    assert {file.parent.name for file in data_files(tmp_path) & old_files} == {"year=2018"}
+
+
+@pytest.mark.parametrize("kind", ODD_HISTORIES)
+def test_silver_starts_from_an_odd_history(spark, updates, tmp_path, set_limit, kind):
+    set_limit(limits.FILE_ROWS, 1)
+    history = frame(spark, ODD_HISTORIES[kind])
+    silver = upsert_silver(history, updates, str(tmp_path)).read()
+    assert rows_of(silver) == rows_of(select_silver(clean_sales(records.merge_monthly(history, updates))))
+
+
 def test_silver_refuses_a_batch_that_was_passed_over(history, updates, tmp_path):
     upsert_silver(history, month(updates, 2), str(tmp_path))
     with pytest.raises(ValueError, match="2026-01-01"):
@@ -489,6 +531,14 @@ def test_a_large_history_is_stored_without_a_shuffle_or_a_sort(spark, tmp_path,
         assert rows_of(stored.read().groupBy("price").count()) == [(100_000, 159_999), (200_000, 1)]
 
 
+def test_scattered_rivals_do_not_get_a_whole_history_regrouped(spark, tmp_path, set_limit, rows_given_to):
+    set_limit(limits.FILE_ROWS, 100)
+    resent = batches(spark, [update(1, str(number), day=f"{2000 + number}-05-04") for number in range(20)])
+    gathered = rows_given_to(Table, "gathered")
+    Register(spark, str(tmp_path)).open(many_sales(spark, 400, years=1, tasks=2), resent)
+    assert gathered == [20]
+
+
 def test_a_thinly_spread_history_is_still_stored_in_few_files(spark, tmp_path):
     register = Register(spark, str(tmp_path)).open(many_sales(spark, 960, years=3, tasks=32))
     assert (len(data_files(tmp_path)), register.read().count()) == (3, 960)
