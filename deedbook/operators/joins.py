@@ -69,14 +69,24 @@ class Lookup:
         """Part the rows, without a shuffle, into those that surely have no match and those that may have one."""
         if self._is_small:
             return self.join(rows, "left_anti"), self.join(rows, "left_semi")
+        marked, passes = self.mark(rows, "_passes"), F.col("_passes")
+        return marked.where(~passes).drop("_passes"), marked.where(passes).drop("_passes")
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Both parts of ``screen`` in one pass, with ``flag`` true for the rows that may have a match.
+
+        The lookup's keys must be distinct.
+        """
+        if self._is_small:
+            keys = F.broadcast(self.table.select(*self._on, F.lit(True).alias(flag)))
+            return join_null_safe(rows, keys, self._on, "left").withColumn(flag, F.isnotnull(flag))
         if rows.select(*self._on).dtypes != self.table.select(*self._on).dtypes:
             # Equal values of different types hash differently.
-            return rows.limit(0), rows
+            return rows.withColumn(flag, F.lit(True))
         block, bits = self._filter_place()
         probed = rows.withColumn("_block", block).join(F.broadcast(self._filter), "_block", "left")
         all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
-        passes = all_set.eqNullSafe(True)
-        return probed.where(~passes).select(*rows.columns), probed.where(passes).select(*rows.columns)
+        return probed.select(*rows.columns, all_set.eqNullSafe(True).alias(flag))
 
     @cached_property
     def _filter(self) -> DataFrame:

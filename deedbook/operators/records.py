@@ -26,6 +26,9 @@ WITH_CORRECTIONS = (ADDED, CHANGED, DELETED)
 
 SALE_FIELDS = tuple(name for name in schemas.RECORD.names if name not in (ID, "record_status"))
 
+# Stores records that are marked as ``contested`` or not, given the rows a file would get, and returns both parts.
+Storing = Callable[[DataFrame, float], tuple[DataFrame, DataFrame]]
+
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name and null where a part lacks one."""
@@ -107,9 +110,13 @@ class RepeatedIds:
         unrivalled, contested = self._hashes.screen(records.withColumn("_id_hash", F.xxhash64(ID)))
         return unrivalled.drop("_id_hash"), contested.drop("_id_hash")
 
+    def mark(self, records: DataFrame) -> DataFrame:
+        """The records, with ``contested`` true for those that may have a rival."""
+        return self._hashes.mark(records.withColumn("_id_hash", F.xxhash64(ID)), "contested").drop("_id_hash")
+
 
 class DecidedHistory(NamedTuple):
-    """The records without a rival, which still lie where they were read, and the winners among the others.
+    """The records without a rival, which took no part in the comparison, and the winners among the others.
 
     ``file_rows`` is about how many rows a file gets if each task writes what it has read, without a shuffle.
     """
@@ -120,16 +127,21 @@ class DecidedHistory(NamedTuple):
 
 
 def deciding_history(
-    records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES, *, partition: Column
+    records: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES, *, partition: Column, store: Storing | None = None
 ) -> DecidedHistory:
     """The rows of ``deciding_records``, for a large table that is cheaper to read three times than to shuffle.
 
     A count of the ids' hashes finds the records that may have a rival. Only those are shuffled and compared.
     The same pass sizes the files, from the ``partition`` in which each record is to be stored.
+
+    With ``store``, two reads can do, because the rivals can be fetched from what was stored.
     """
     effective = effective_records(records, statuses).select(*schemas.BATCH_RECORD.names)
     repeated = RepeatedIds(effective, partition)
-    unrivalled, contested = repeated.screen(effective)
+    if store is None:
+        unrivalled, contested = repeated.screen(effective)
+    else:
+        unrivalled, contested = store(repeated.mark(effective), repeated.file_rows)
     return DecidedHistory(unrivalled, deciding_records(contested, statuses), repeated.file_rows)
 
 

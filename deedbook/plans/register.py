@@ -23,6 +23,9 @@ Follower = Callable[[Change, set[str]], None]
 
 _STORED_RECORD = schemas.struct_of(schemas.BATCH_RECORD, section=schemas.STRING)
 
+# The section in which records with a repeated id wait for their comparison while a register is being opened.
+_CONTESTED = "contested"
+
 
 def batch_labels(updates: DataFrame) -> set[str]:
     """A journal label for each monthly batch among the updates: its date, its row count and a checksum.
@@ -72,8 +75,9 @@ class Register:
         if not self.deliveries():
             labels = {HISTORY} if updates is None else {HISTORY, *batch_labels(updates)}
             all_records = records.batch_records(history, updates)
-            unrivalled, winners, file_rows = records.deciding_history(all_records, self.statuses, partition=_section())
-            self.table.start(_with_section(winners), labels, _with_section(unrivalled), file_rows)
+            decided = records.deciding_history(all_records, self.statuses, partition=_section(), store=self._store)
+            winner_count = self.table.complete(_CONTESTED, _with_section(decided.winners), labels, decided.file_rows)
+            log.info("opened %s, keeping %d of its contested records", self.table.path, winner_count)
         return self
 
     def merge_batches(self, updates: DataFrame, follower: Follower | None = None) -> None:
@@ -115,6 +119,18 @@ class Register:
             self.table.commit(self.table.gathered(rewritten), sections)
             log.info("compacted the sections %s of %s", sections, self.table.path)
 
+    def _store(self, marked: DataFrame, file_rows: float) -> tuple[DataFrame, DataFrame]:
+        """Write the unrivalled records to their sections and the contested ones to their own, and return both."""
+        section = F.when(F.col("contested"), _CONTESTED).otherwise(_section())
+        filed, is_contested = marked.withColumn("section", section).drop("contested"), F.col("section") == _CONTESTED
+        if self.table.fills_files(file_rows):
+            self.table.start(filed, labels=[], file_rows=file_rows)
+            filed = self.table.read()
+        else:
+            # This write shuffles. Reading the contested records again keeps the copies of a frequent id out of it.
+            self.table.start(filed.where(~is_contested), labels=[])
+        return filed.where(~is_contested).drop("section"), filed.where(is_contested).drop("section")
+
     def _pending_change(self) -> Change | None:
         """What the deltas do to the sections. Each of their records has beaten all that was stored before it."""
         deltas = self.table.read_deltas()

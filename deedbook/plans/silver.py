@@ -100,7 +100,7 @@ def _store_history(table: JournaledTable, history: DataFrame, calendar: PolicyCa
     day = leading_date("transfer_date")
     year = F.when(day >= calendar.start, sale_year(day))
     unrivalled, winners, file_rows = records.deciding_history(records.batch_records(history), partition=year)
-    table.start(clean_sales(winners, calendar), [HISTORY], clean_sales(unrivalled, calendar), file_rows)
+    table.start(clean_sales(unrivalled, calendar), [HISTORY], file_rows, scattered=clean_sales(winners, calendar))
 
 
 def _apply_batches(table: JournaledTable, updates: DataFrame, labels: set[str], calendar: PolicyCalendar) -> None:

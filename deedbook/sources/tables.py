@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -97,19 +97,32 @@ class JournaledTable(Table):
     """
 
     def start(
-        self, rows: DataFrame, labels: Iterable[str], unshuffled: DataFrame | None = None, file_rows: float = 0
+        self, rows: DataFrame, labels: Iterable[str], file_rows: float = 0, scattered: DataFrame | None = None
     ) -> None:
-        """Make ``rows`` and ``unshuffled``, which contain the labelled batches, the whole table, with a new journal.
+        """Make ``rows`` and ``scattered``, which contain the labelled batches, the whole table, with a new journal.
 
-        ``rows`` are gathered. The others are written by the tasks that read them, if ``file_rows`` fill a file.
+        ``rows`` are written by the tasks that read them, if ``file_rows`` fill a file. All others are gathered.
         """
-        if unshuffled is not None and self.fills_files(file_rows):
+        if self.fills_files(file_rows):
+            in_place = rows.select(*self.schema.names)
             with _writing_unsorted(self.spark):
-                self.replace(unshuffled.select(*self.schema.names).unionByName(self.gathered(rows)))
+                self.replace(in_place if scattered is None else in_place.unionByName(self.gathered(scattered)))
         else:
-            self.replace(self.gathered(rows if unshuffled is None else unshuffled.unionByName(rows)))
+            self.replace(self.gathered(rows if scattered is None else rows.unionByName(scattered)))
         self._note(labels)
 
+    def complete(self, provisional: str, rows: DataFrame, labels: Iterable[str], file_rows: float) -> int:
+        """Add ``rows`` to a table that was started without labels, retire one partition, and return the rows' number.
+
+        ``file_rows`` is as in ``start``: only a large table is written unsorted, which changes a session setting.
+        The labels are noted last, so after a stop the table still has none and is started anew.
+        """
+        tally = Observation()
+        with _writing_unsorted(self.spark) if self.fills_files(file_rows) else nullcontext():
+            self.append(self.gathered(rows).observe(tally, F.count("*").alias("rows")))
+        self._publish(uuid.uuid4().hex, [provisional], labels)
+        return tally.get["rows"]
+
     def recover(self) -> set[str]:
         """Finish an interrupted commit, if any. Returns the labels of all batches in the table."""
         latest = self._latest()

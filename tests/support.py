@@ -136,10 +136,11 @@ def plan_of(table: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
-def last_plan(spark: SparkSession) -> str:
-    """The physical plan of the session's latest action, which may be a write."""
+def last_plan(spark: SparkSession, actions: int = 1) -> str:
+    """The physical plans of the session's latest actions, which may be writes."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(actions)
+    return "\n".join(latest.apply(number).physicalPlanDescription() for number in range(actions))
 
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -465,6 +465,42 @@ def test_gold_is_recomputed_from_the_years_of_the_touched_groups(spark, areas, t
     assert scanned == [set(range(2017, 2025)), years]
 
 
+def test_gold_refresh_reads_a_large_history_only_twice(spark, history_file, updates, areas, tmp_path, set_limit):
+    set_limit(limits.FILE_ROWS, 1)
+    register = Register(spark, str(tmp_path / "register"))
+    live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE)
+    steps = [lambda: register.open(history_file, month(updates, 1)), live.open, lambda: live.apply_batches(updates)]
+    assert [round(rows_read_by(spark, step) / history_file.count()) for step in steps] == [2, 1, 2]
+
+
+@pytest.mark.parametrize("kind", ODD_HISTORIES)
+@pytest.mark.parametrize(("max_broadcast_rows", "file_rows"), [(100, 1), (0, 100)])
+def test_a_register_opens_on_an_odd_history(spark, tmp_path, set_limit, kind, max_broadcast_rows, file_rows):
+    set_limit(limits.BROADCAST_ROWS, max_broadcast_rows)
+    set_limit(limits.FILE_ROWS, file_rows)
+    history = frame(spark, ODD_HISTORIES[kind])
+    stored = Register(spark, str(tmp_path)).open(history).table.read().drop("section")
+    assert rows_of(stored) == rows_of(records.deciding_records(records.batch_records(history)))
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [
+        lambda: stopping(Table, "append"),
+        lambda: stopping(Table, "append", Table.append),
+        lambda: stopping_after_moves(1),
+    ],
+    ids=["before the winners are added", "after they are added", "after their rivals have left"],
+)
+def test_a_register_survives_a_stop_while_it_opens(spark, history, updates, tmp_path, set_limit, stop):
+    set_limit(limits.FILE_ROWS, 1)
+    register = Register(spark, str(tmp_path))
+    with stop():
+        register.open(history, updates)
+    assert not register.deliveries()
+    assert rows_of(register.open(history, updates).read()) == rows_of(records.merge_monthly(history, updates))
+
+
 def test_gold_forgets_a_stopped_batch_that_the_next_one_undoes(spark, history, areas, tmp_path):
     register = Register(spark, str(tmp_path / "register")).open(history)
     live = LiveGoldTable(register, areas, str(tmp_path / "gold"), schemas.PERIOD_TABLE).open()
@@ -522,7 +558,7 @@ def test_a_large_history_is_stored_without_a_shuffle_or_a_sort(spark, tmp_path,
     history = many_sales(spark, 160_000, years=2, tasks=2).unionByName(frame(spark, [record("0", 200_000)]))
     gathered, settings = rows_given_to(Table, "gathered"), spark.conf.getAll
     register = Register(spark, str(tmp_path / "register")).open(history)
-    plan = last_plan(spark)
+    plan = last_plan(spark, actions=2)
     silver = upsert_silver(history, batches(spark, []), str(tmp_path / "silver"))
     assert gathered == [1, 1]
     assert set(re.findall(r"WriteFiles \(\d+\)\W+(\w+)", plan)) == {"CollectMetrics"}
@@ -539,6 +575,12 @@ def test_scattered_rivals_do_not_get_a_whole_history_regrouped(spark, tmp_path,
     assert gathered == [20]
 
 
+def test_the_copies_of_a_frequent_id_are_not_regrouped_with_a_small_history(spark, tmp_path, rows_given_to):
+    gathered = rows_given_to(Table, "gathered")
+    Register(spark, str(tmp_path)).open(frame(spark, HISTORY + [record("frequent")] * 100))
+    assert sum(gathered) == len(HISTORY) + 1
+
+
 def test_a_thinly_spread_history_is_still_stored_in_few_files(spark, tmp_path):
     register = Register(spark, str(tmp_path)).open(many_sales(spark, 960, years=3, tasks=32))
     assert (len(data_files(tmp_path)), register.read().count()) == (3, 960)
